@@ -1,0 +1,146 @@
+"""Matrix arithmetic on the bounded blocks that Spark hands to a task."""
+
+import sys
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+
+# These functions travel with the tasks, so executors do not need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# Scores are computed in tiles of at most this many cells and, unless longer lists are wanted, columns.
+_TILE_CELLS = 2**21
+_TILE_COLUMNS = 2**11
+
+# Sorted ids; vectors from the longest down; their lengths; and for each of them the index of its id.
+Shelf = tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]
+
+
+def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1 if len(vectors) else 0)
+
+
+def arrange_shelf(catalog: pa.Table) -> Shelf:
+    """Order a table of ``id`` and ``features`` for :func:`add_matches`."""
+    catalog = catalog.sort_by("id")
+    vectors = _matrix(catalog["features"])
+    lengths = np.linalg.norm(vectors, axis=1)
+    longest_first = np.argsort(-lengths, kind="stable")
+    return catalog["id"].combine_chunks(), vectors[longest_first], lengths[longest_first], longest_first
+
+
+def add_matches(queries: pa.Table, shelf: Shelf, n: int, decimals: int | None = None) -> pa.Table:
+    """Replace each query's ``excluded`` ids by ``matches``: the ``n`` others with the largest dot product."""
+    ids, _, _, id_index = shelf
+    place_of_id = np.argsort(id_index)
+    step = max(1, _TILE_CELLS // max(_TILE_COLUMNS, n))
+    lists = []
+    for start in range(0, queries.num_rows, step):
+        block = queries.slice(start, step)
+        excluded = block["excluded"].combine_chunks()
+        known = pc.index_in(excluded.flatten(), value_set=ids)
+        rows = pc.list_parent_indices(excluded).filter(known.is_valid()).to_numpy()
+        places = place_of_id[known.drop_null().to_numpy()]
+        scores, found = _best_scores(_matrix(block["features"]), shelf, n, (rows, places), decimals)
+        filled = scores > -np.inf
+        entries = pa.StructArray.from_arrays([ids.take(found[filled]), scores[filled].astype(float)], ["id", "score"])
+        lists.append(pa.ListArray.from_arrays(np.append(0, filled.sum(axis=1).cumsum()), entries))
+    return queries.drop_columns("excluded").append_column("matches", pa.chunked_array(lists))
+
+
+def _best_scores(
+    queries: np.ndarray, shelf: Shelf, n: int, excluded: tuple[np.ndarray, np.ndarray], decimals: int | None
+) -> tuple[np.ndarray, np.ndarray]:
+    """Walk along the shelf in widening tiles. A query stops once the vectors are too short to enter its list."""
+    _, vectors, lengths, id_index = shelf
+    best = np.full((len(queries), n), -np.inf, queries.dtype)
+    found = np.full((len(queries), n), -1)
+    reach = np.linalg.norm(queries, axis=1) * (1 + 1e-5)
+    margin = 0 if decimals is None else 10.0**-decimals
+    start = 0
+    while start < len(vectors):
+        stop = start + min(max(start, 4 * n), max(_TILE_COLUMNS, n))
+        is_open = reach * lengths[start] + margin >= best[:, -1]
+        if not is_open.any():
+            break
+        scores = queries[is_open] @ vectors[start:stop].T
+        if decimals is not None:
+            scores = scores.round(decimals)
+        rows, places = excluded
+        here = is_open[rows] & (places >= start) & (places < stop)
+        scores[is_open.cumsum()[rows[here]] - 1, places[here] - start] = -np.inf
+        best[is_open], found[is_open] = _merge_tile(best[is_open], found[is_open], scores, id_index[start:stop])
+        start = stop
+    return best, found
+
+
+def _merge_tile(
+    best: np.ndarray, found: np.ndarray, scores: np.ndarray, ids: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Let the scores of a tile into lists that are sorted by score descending, then id."""
+    n_rows, n = best.shape
+    rows, columns = np.divmod(np.flatnonzero(scores >= best[:, -1:]), scores.shape[1])
+    enters = (scores[rows, columns] > best[rows, -1]) | (ids[columns] < found[rows, -1])
+    rows, columns = rows[enters], columns[enters]
+    all_rows = np.concatenate([np.arange(n_rows).repeat(n), rows])
+    all_scores = np.concatenate([best.ravel(), scores[rows, columns]])
+    all_ids = np.concatenate([found.ravel(), ids[columns]])
+    order = np.lexsort((all_ids, -all_scores, all_rows))
+    kept = order[np.searchsorted(all_rows[order], np.arange(n_rows))[:, None] + np.arange(n)]
+    return all_scores[kept], all_ids[kept]
+
+
+def co_rating_sums(tile: pa.Table, n: int, decimals: int) -> pa.Table:
+    """Multiply a tile's rows of the item-by-user matrix with that matrix's transpose.
+
+    Each input row holds one user's ratings of the tile's items (``own_*``) and of any items (``other_*``). The
+    result has ``item``, ``neighbour``, ``n_common`` and ``dot``. An item whose sums are ``final`` keeps only its
+    ``n`` neighbours of highest cosine; the others keep all, to be added to their sums from elsewhere.
+    """
+    flat = {name: pc.list_flatten(tile[name]).to_numpy() for name in tile.column_names if name != "tile"}
+    lengths = pc.list_value_length(tile["other_number"]).to_numpy().astype(np.int64)
+    user_of_own = np.arange(tile.num_rows).repeat(pc.list_value_length(tile["own_number"]).to_numpy())
+    spans = lengths[user_of_own]
+    own = np.arange(len(spans)).repeat(spans)
+    other = np.arange(len(own)) + (lengths.cumsum()[user_of_own] - spans.cumsum())[own]
+    differs = flat["own_number"][own] != flat["other_number"][other]
+    own, other = own[differs], other[differs]
+
+    cells = flat["own_number"][own].astype(np.int64) << 32 | flat["other_number"][other]
+    _, first, cell, n_common = np.unique(cells, return_index=True, return_inverse=True, return_counts=True)
+    dot = np.bincount(cell, flat["own_rating"][own] * flat["other_rating"][other]).astype(float)
+    own, other = own[first], other[first]
+    item, neighbour = flat["own_number"][own], flat["other_number"][other]
+
+    cosine = dot / (flat["own_norm"][own] * flat["other_norm"][other])
+    order = np.lexsort((-cosine.round(decimals), item))
+    is_leading = np.arange(len(item)) - np.searchsorted(item, item) < n
+    kept = order[is_leading | ~flat["own_final"][own]]
+    return pa.table({"item": item, "neighbour": neighbour, "n_common": n_common, "dot": dot}).take(kept)
+
+
+def moments(observations: np.ndarray, rank: int) -> np.ndarray:
+    """The flattened sum of x xT over flattened rows x of an item vector followed by a rating."""
+    rows = observations.reshape(-1, rank + 1).astype(float)
+    return (rows.T @ rows).ravel()
+
+
+def solve_non_negative(mean_moments: np.ndarray, rank: int, reg_param: float) -> np.ndarray:
+    """For each row of averaged :func:`moments`, the non-negative vector with the least penalized squared error.
+
+    The penalty makes each problem strongly convex, so accelerated projected gradient descent closes in on the
+    minimum at a known rate, which fixes the number of steps.
+    """
+    square = mean_moments.reshape(-1, rank + 1, rank + 1)
+    curvature = square[:, :rank, :rank] + reg_param * np.eye(rank)
+    target = square[:, :rank, rank:]
+    steepest = np.linalg.norm(curvature, axis=(1, 2), keepdims=True)
+    rate = np.sqrt(reg_param / steepest)
+    solution = ahead = np.zeros_like(target)
+    for _ in range(int(20 / rate.min())):
+        previous = solution
+        solution = np.maximum(ahead - (curvature @ ahead - target) / steepest, 0)
+        ahead = solution + (1 - rate) / (1 + rate) * (solution - previous)
+    return solution[:, :, 0].astype(np.float32)

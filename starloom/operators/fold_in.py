@@ -1,0 +1,67 @@
+"""Vectors for new or changed users from their ratings, with the item vectors held fixed."""
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from starloom.functions.kernels import moments, solve_non_negative
+from starloom.operators.factorization import FactorModel
+from starloom.operators.sides import count_per, one_side
+from starloom.operators.skew import combine_vectors, lookup, n_pieces, piece_of, spread
+from starloom.schema import ITEM, USER
+
+RATINGS_PER_PIECE = 512
+
+_USERS_PER_SOLVE = 64
+
+
+def fold_in(model: FactorModel, ratings: DataFrame, ratings_per_piece: int = RATINGS_PER_PIECE) -> DataFrame:
+    """``id`` and ``features`` of each user who rated an item of ``model``, from a stored table of latest ratings.
+
+    Each vector minimizes the loss the model was trained on. That takes only the user's moments, a square of the
+    model's rank, so a prolific user's ratings are summarized in pieces and the pieces added up.
+    """
+    rank, reg_param = model.settings.rank, model.settings.reg_param
+    if model.settings.implicit or reg_param <= 0:
+        raise ValueError("users can only be folded into a regularized model of explicit ratings")
+
+    def solved(summaries: pd.Series, n_ratings: pd.Series, to_moments) -> pd.Series:
+        vectors = []
+        for start in range(0, len(summaries), _USERS_PER_SOLVE):
+            block = slice(start, start + _USERS_PER_SOLVE)
+            sums = np.stack([to_moments(summary) for summary in summaries.iloc[block]])
+            vectors.extend(solve_non_negative(sums / n_ratings.to_numpy()[block, None], rank, reg_param))
+        return pd.Series(vectors, dtype=object)
+
+    @F.pandas_udf("array<float>")
+    def solve_observations(observations: pd.Series, n_ratings: pd.Series) -> pd.Series:
+        return solved(observations, n_ratings, lambda rows: moments(rows, rank))
+
+    @F.pandas_udf("array<double>")
+    def summarize(observations: pd.Series) -> pd.Series:
+        return observations.map(lambda rows: moments(rows, rank))
+
+    @F.pandas_udf("array<float>")
+    def solve_moments(summed: pd.Series, n_ratings: pd.Series) -> pd.Series:
+        return solved(summed, n_ratings, np.asarray)
+
+    sizes = count_per(ratings, USER).select(USER, n_pieces(F.col("n_ratings"), ratings_per_piece).alias("pieces"))
+
+    def observed(users: DataFrame) -> DataFrame:
+        salted = lookup(ratings, users, USER).withColumn("piece", piece_of(ITEM, F.col("pieces")))
+        rated = lookup(salted, one_side(model.vectors, "item", "features"), ITEM)
+        rows = rated.select(USER, "piece", F.array_append("features", F.col("rating").cast("float")).alias("row"))
+        pieces = spread(rows, USER, "piece").groupBy(F.col(USER).alias("id"), "piece")
+        return pieces.agg(F.flatten(F.collect_list("row")).alias("observations"), F.count("*").alias("n"))
+
+    whole = observed(sizes.where(F.col("pieces") == 1))
+    # The count rides along as the last element, so that one element-wise sum covers both.
+    partial = F.array_append(summarize("observations"), F.col("n").cast("double"))
+    summed = combine_vectors(
+        observed(sizes.where(F.col("pieces") > 1)).withColumn("sums", partial), ["id"], "sums", F.sum
+    )
+    from_pieces = solve_moments(F.slice("sums", 1, (rank + 1) ** 2), F.element_at("sums", -1))
+    return whole.select("id", solve_observations("observations", "n").alias("features")).union(
+        summed.select("id", from_pieces)
+    )
