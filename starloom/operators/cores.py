@@ -15,8 +15,8 @@ from starloom.defaults import MIN_RATINGS
 from starloom.functions.aggregates import total
 from starloom.operators.graph import RatingGraph
 from starloom.operators.profiling import matrix_shapes, threshold_sweep
-from starloom.operators.sides import attach_to_pairs, count_per, is_side, one_side, pairs_among, rating_counts
-from starloom.operators.skew import broadcast_if_few, lookup
+from starloom.operators.sides import attach_to_pairs, is_side, one_side, pairs_among, rating_counts
+from starloom.operators.skew import rows_with_ids
 from starloom.schema import PAIR, SIDE_ID, SIDES
 from starloom.sources.outputs import small_table
 from starloom.sources.scratch import Staged, materialize, stage
@@ -59,7 +59,7 @@ def peel(pairs: DataFrame, k: int = MIN_RATINGS, exempt: DataFrame | None = None
     counts = rating_counts(pairs)
     live = _stage_counts(counts if exempt is None else counts.join(exempt, SIDE_ID, "left_anti"), k)
     sizes = [live.figures]
-    while live.figures["n_thin_users"] or live.figures["n_thin_items"]:
+    while live.figures["n_thin"]:
         previous, live = live, _stage_counts(_remove_thin(pairs, live, k), k)
         previous.discard()
         sizes.append(live.figures)
@@ -71,32 +71,28 @@ def peel(pairs: DataFrame, k: int = MIN_RATINGS, exempt: DataFrame | None = None
 
 
 def _stage_counts(counts: DataFrame, k: int) -> Staged:
-    count = F.col("n_ratings")
-    return stage(
-        counts,
-        n_ratings=total(F.when(is_side("user"), count)),
-        n_users=F.count_if(is_side("user")),
-        n_items=F.count_if(is_side("item")),
-        n_thin_users=F.count_if(is_side("user") & (count < k)),
-        n_thin_items=F.count_if(is_side("item") & (count < k)),
-        n_thin_user_ratings=total(F.when(is_side("user") & (count < k), count)),
-    )
+    figures = {
+        "n_ratings": "coalesce(sum(n_ratings) FILTER (WHERE side = 'user'), 0)",
+        "n_users": "count_if(side = 'user')",
+        "n_items": "count_if(side = 'item')",
+        "n_thin": f"count_if(n_ratings < {k})",
+    }
+    return stage(counts, **{name: F.expr(figure) for name, figure in figures.items()})
 
 
 def _remove_thin(pairs: DataFrame, live: Staged, k: int) -> DataFrame:
-    count = F.col("n_ratings")
-
-    def discounted(side: str, counts: DataFrame, leaving_side: str, leaving: DataFrame, at_most: int) -> DataFrame:
-        leavers = broadcast_if_few(one_side(leaving, leaving_side), at_most)
-        lost = lookup(pairs, leavers, SIDES[leaving_side], "left_semi").select(F.col(SIDES[side]).alias("id"))
-        joined = counts.where(is_side(side)).join(count_per(lost, "id", "n_lost"), "id", "left")
-        return joined.select(*SIDE_ID, (count - F.coalesce("n_lost", F.lit(0))).alias("n_ratings")).where(count > 0)
-
-    # An item can only be thin if it was before, or if one of the thin users' ratings is of it.
-    most_thin_items = live.figures["n_thin_items"] + live.figures["n_thin_user_ratings"]
-    items = discounted("item", live.df, "user", live.df.where(count < k), live.figures["n_thin_users"])
-    users = discounted("user", live.df.where(count >= k), "item", items.where(count < k), most_thin_items)
-    return users.union(items.where(count >= k))
+    is_thin = F.col("n_ratings") < k
+    # Besides the ids that are thin already, only the items of thin users can become so.
+    most_leaving = live.figures["n_thin"] * k
+
+    def recounted(side: str, counts: DataFrame, other_side: str, leaving: DataFrame) -> DataFrame:
+        lost = rows_with_ids(pairs, one_side(leaving, other_side), most_leaving)
+        entries = counts.where(is_side(side)).union(lost.selectExpr(f"'{side}'", SIDES[side], "-1"))
+        return entries.groupBy(SIDE_ID).agg(F.sum("n_ratings").alias("n_ratings")).where("n_ratings > 0")
+
+    items = recounted("item", live.df, "user", live.df.where(is_thin))
+    users = recounted("user", live.df.where(~is_thin), "item", items.where(is_thin))
+    return users.union(items.where(~is_thin))
 
 
 def core_additions(core: DataFrame, pairs: DataFrame, k: int = MIN_RATINGS) -> DataFrame:

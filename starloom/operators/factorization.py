@@ -14,7 +14,7 @@ from starloom.operators.sides import attach_to_pairs, is_side, rating_counts
 from starloom.operators.skew import combine_vectors, every_piece, n_pieces, piece_of
 from starloom.schema import ITEM, SIDE_ID, USER
 from starloom.sources.outputs import small_table
-from starloom.sources.scratch import Staged, materialize, stage
+from starloom.sources.scratch import materialize, stage
 
 VECTORS_SCHEMA = "side string, id string, idx int, n_ratings bigint, features array<float>"
 
@@ -72,18 +72,18 @@ class TrainingSet:
 
     def __init__(self, ratings: DataFrame, ratings_per_number: int | None = RATINGS_PER_NUMBER):
         pieces = F.lit(1) if ratings_per_number is None else n_pieces(F.col("n_ratings"), ratings_per_number)
-        salted = rating_counts(ratings).withColumn("pieces", pieces).withColumn("piece", every_piece(pieces))
-        numbered = with_position(salted, [F.desc("n_ratings"), "id", "piece"], group=["side"])
-        self._numbers: Staged = stage(
-            numbered.withColumn("number", F.col("position").cast("int")).drop("position"),
-            is_salted=F.bool_or(F.col("pieces") > 1),
-        )
-        ranges = self._numbers.df.where(F.col("piece") == 0).withColumn("range", F.struct("number", "pieces"))
+        salted = rating_counts(ratings).select("*", pieces.alias("pieces"), every_piece(pieces).alias("piece"))
+        numbered = with_position(salted, [F.desc("n_ratings"), "id", "piece"], per_side=True)
+        self._numbers = numbered.withColumn("number", F.col("position").cast("int"))
+
+        ranges = self._numbers.where("piece = 0").withColumn("range", F.struct("number", "pieces"))
         numbers = [
             (F.col(f"{side}_range.number") + piece_of(partner, F.col(f"{side}_range.pieces"))).alias(side)
             for side, partner in (("user", ITEM), ("item", USER))
         ]
-        self._ratings: Staged = stage(attach_to_pairs(ratings, ranges, "range").select(*numbers, "rating"))
+        is_salted = F.expr("user_range.pieces > 1 OR item_range.pieces > 1").alias("is_salted")
+        rows = attach_to_pairs(ratings, ranges, "range").select(*numbers, "rating", is_salted)
+        self._ratings = stage(rows, is_salted=F.bool_or("is_salted"))
 
     @property
     def n_ratings(self) -> int:
@@ -95,7 +95,7 @@ class TrainingSet:
         spark = self._ratings.df.sparkSession
         if not self.n_ratings:
             return FactorModel(small_table(spark, [], VECTORS_SCHEMA), settings)
-        is_salted = self._numbers.figures["is_salted"]
+        is_salted = self._ratings.figures["is_salted"]
         if settings.implicit and is_salted:
             raise ValueError("an implicit model needs a training set made with ratings_per_number=None")
 
@@ -117,7 +117,7 @@ class TrainingSet:
             for side, factors in (("user", trained.userFactors), ("item", trained.itemFactors))
         )
         ids = [*SIDE_ID, "idx", "n_ratings"]
-        found = users.union(items).join(self._numbers.df, ["side", "number"])
+        found = users.union(items).join(self._numbers, ["side", "number"])
         found = found.withColumn("idx", F.col("number") - F.col("piece"))
         vectors = found.where(F.col("pieces") == 1).select(*ids, "features")
         if is_salted:

@@ -14,7 +14,7 @@ INDEX_SCHEMA = "side string, id string, idx int"
 
 
 def build_index(pairs: DataFrame) -> DataFrame:
-    """Number each side from 0 without gaps: ``side``, ``id``, ``idx`` and ``n_ratings``."""
+    """A stored table that numbers each side from 0 without gaps: ``side``, ``id``, ``idx`` and ``n_ratings``."""
     return _numbered(rating_counts(pairs)).select(*SIDE_ID, F.col("position").cast("int").alias("idx"), "n_ratings")
 
 
@@ -34,4 +34,4 @@ def with_index(ratings: DataFrame, index: DataFrame) -> DataFrame:
 
 
 def _numbered(counts: DataFrame) -> DataFrame:
-    return with_position(counts, [F.desc("n_ratings"), "id"], group=["side"])
+    return with_position(counts, [F.desc("n_ratings"), "id"], per_side=True)

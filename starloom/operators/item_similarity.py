@@ -45,15 +45,17 @@ def item_neighbours(
     """
     users = stage(count_per(ratings, USER, "n_by_user"), cells=total(F.pow("n_by_user", 2)), most=F.max("n_by_user"))
     whales = _find_whales(users, whale_ratings)
-    counted = lookup(ratings.select(*PAIR, "rating"), users.df, USER).withColumn("by_whale", F.col(USER).isin(whales))
+    counted = lookup(ratings.select(*PAIR, "rating"), users.df, USER)
+    counted = counted.withColumn("by_whale", F.col(USER).isin(list(whales)))
     items = _describe_items(counted)
 
-    sums = _tiled_sums(counted.where(~F.col("by_whale")), items, n, cells_per_tile)
+    n_cells = users.figures["cells"] - sum(count**2 for count in whales.values())
+    sums = _tiled_sums(counted.where(~F.col("by_whale")), items, n, n_cells, cells_per_tile)
     if whales:
-        sums = _add_whales(sums, ratings, whales, items.df, n)
+        sums = _add_whales(sums, ratings, list(whales), items, n)
 
     for end, name in (("item", ITEM), ("neighbour", "neighbour_id")):
-        sums = lookup(sums, items.df.select("number", ITEM, "norm").toDF(end, name, f"{end}_norm"), end)
+        sums = lookup(sums, items.select("number", ITEM, "norm").toDF(end, name, f"{end}_norm"), end)
     cosines = sums.withColumn("cosine", F.col("dot") / (F.col("item_norm") * F.col("neighbour_norm")))
     best = top_per_group(cosines, ["item"], [_rounded("cosine").desc(), "neighbour"], n)
     return best.select(ITEM, "rank", F.col("neighbour_id").alias("neighbour"), "n_common", "cosine")
@@ -75,30 +77,30 @@ def _rounded(value: str) -> Column:
     return F.rint(F.col(value) * 10**DECIMALS)
 
 
-def _find_whales(users: Staged, whale_ratings: int) -> list[str]:
+def _find_whales(users: Staged, whale_ratings: int) -> dict[str, int]:
+    """The whales with their numbers of ratings."""
     least = max(whale_ratings, (users.figures["cells"] / MAX_WHALES) ** 0.5)
     if (users.figures["most"] or 0) <= least:
-        return []
-    return sorted(row[USER] for row in users.df.where(F.col("n_by_user") > least).collect())
+        return {}
+    return dict(sorted(users.df.where(F.col("n_by_user") > least).collect()))
 
 
-def _describe_items(counted: DataFrame) -> Staged:
+def _describe_items(counted: DataFrame) -> DataFrame:
     """Per item: a ``number`` in id order, its ``norm``, the ``cells`` to multiply out and whether a whale rated it."""
     items = counted.groupBy(ITEM).agg(
         F.sqrt(F.sum(F.col("rating") * F.col("rating"))).alias("norm"),
         total(F.when(~F.col("by_whale"), F.col("n_by_user"))).alias("cells"),
         F.bool_or("by_whale").alias("has_whale"),
     )
-    numbered = with_position(items, [ITEM]).withColumn("number", F.col("position").cast("int")).drop("position")
-    return stage(numbered, cells=total("cells"))
+    return with_position(items, [ITEM]).withColumn("number", F.col("position").cast("int"))
 
 
-def _tiled_sums(counted: DataFrame, items: Staged, n: int, cells_per_tile: int) -> DataFrame:
+def _tiled_sums(counted: DataFrame, items: DataFrame, n: int, n_cells: float, cells_per_tile: int) -> DataFrame:
     """``n_common`` and ``dot`` per ``item`` and ``neighbour``, at least for every neighbour that can make a list."""
     cores = counted.sparkSession.sparkContext.defaultParallelism
-    n_tiles = max(cores, ceil(items.figures["cells"] / cells_per_tile))
+    n_tiles = max(cores, ceil(n_cells / cells_per_tile))
     item_pieces = n_pieces(F.col("cells"), max(1, cells_per_tile // 4))
-    entries = lookup(counted, items.df, ITEM).withColumns(
+    entries = lookup(counted, items, ITEM).withColumns(
         {
             "tile": F.pmod(F.xxhash64("number", piece_of(USER, item_pieces)), F.lit(n_tiles)),
             "final": (item_pieces == 1) & ~F.col("has_whale"),

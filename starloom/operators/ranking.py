@@ -1,5 +1,6 @@
 """Ranking rows without sorting a whole table, or a whole hot group, in one task."""
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,19 +21,24 @@ def top_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column |
     return df.withColumn("rank", rank).where(F.col("rank") <= n)
 
 
-def with_position(df: DataFrame, order: Sequence[Column | str], group: Sequence[str] = ()) -> DataFrame:
-    """Add every row's ``position`` from 0 within its group. ``order`` must leave no ties.
+def with_position(df: DataFrame, order: Sequence[Column | str], per_side: bool = False) -> DataFrame:
+    """``df`` as a stored table with each row's ``position`` from 0, overall or on its ``side``.
 
-    The rows are range-partitioned and numbered within each partition, so a group of any size is sorted in
-    parallel. Only the sizes of a group's stretches, one per partition it touches, go through a window.
+    ``order`` must leave no ties. The rows are range-partitioned and numbered within each partition, so the sort is
+    parallel. Only the partitions' sizes are gathered, to find by how much each one's numbers have to be shifted.
     """
-    ordered = df.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
+    side = F.col("side") if per_side else F.lit("all")
+    keys = ["side", *order] if per_side else order
+    ordered = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
     numbered = materialize(ordered.withColumn("_row", F.monotonically_increasing_id()))
-    numbered = numbered.withColumn("_part", F.shiftright("_row", _ROW_BITS))
-
-    stretches = numbered.groupBy(*group, "_part").agg(F.count("*").alias("length"), F.min("_row").alias("first"))
-    end = F.sum("length").over(Window.partitionBy(*group).orderBy("_part"))
-    shifts = stretches.select(*group, "_part", (end - F.col("length") - F.col("first")).alias("_shift"))
-
-    position = F.col("_row") + F.col("_shift")
-    return numbered.join(shifts, [*group, "_part"]).select(*df.columns, position.alias("position"))
+    partition = F.shiftright("_row", _ROW_BITS).cast("int")
+
+    shifts: dict[str, list[int]] = {}
+    n_placed: dict[str, int] = {}
+    stretches = numbered.groupBy(side, partition).agg(F.min("_row"), F.count("*"))
+    for name, number, first_row, length in sorted(stretches.collect()):
+        by_partition = shifts.setdefault(name, [])
+        by_partition += [0] * (number - len(by_partition)) + [n_placed.get(name, 0) - first_row]
+        n_placed[name] = n_placed.get(name, 0) + length
+    shift = F.from_json(F.lit(json.dumps(shifts)), "map<string,array<bigint>>")[side][partition]
+    return numbered.select(*df.columns, (F.col("_row") + shift).alias("position"))

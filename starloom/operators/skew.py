@@ -27,9 +27,11 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return joined.drop("_route")
 
 
-def broadcast_if_few(ids: DataFrame, at_most: int) -> DataFrame:
-    """Mark a list of ids for broadcast if its proven row bound ``at_most`` is small; else leave it to a shuffle."""
-    return F.broadcast(ids) if at_most <= BROADCAST_IDS else ids
+def rows_with_ids(rows: DataFrame, ids: DataFrame, at_most: int) -> DataFrame:
+    """A semi join to ``ids``, a list proven to have ``at_most`` rows. If that is few, ``rows`` is only scanned."""
+    if at_most <= BROADCAST_IDS:
+        return rows.join(F.broadcast(ids), ids.columns, "left_semi")
+    return lookup(rows, ids, ids.columns, "left_semi")
 
 
 def n_pieces(group_size: Column, piece_size: int) -> Column:

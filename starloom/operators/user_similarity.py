@@ -69,9 +69,13 @@ def _signatures(items: DataFrame, threshold: Fraction, small_set: int) -> DataFr
     size = F.col("size")
     by_rarity = lookup(items, count_per(items, ITEM, "n_users"), ITEM)
 
-    ordered = with_position(by_rarity.where(size > small_set), ["n_users", ITEM], group=[USER])
-    singles = ordered.select(
-        USER, "size", F.xxhash64(ITEM).alias("signature"), (size - F.col("position")).alias("room"), F.lit(True).alias("native")
+    ordered = with_position(by_rarity.where(size > small_set), [USER, "n_users", ITEM])
+    singles = lookup(ordered, ordered.groupBy(USER).agg(F.max("position").alias("last")), USER).select(
+        USER,
+        "size",
+        F.xxhash64(ITEM).alias("signature"),
+        (F.col("last") - F.col("position") + 1).alias("room"),
+        F.lit(True).alias("native"),
     )
 
     in_order = F.sort_array(F.collect_list(F.struct("n_users", ITEM)))[ITEM]

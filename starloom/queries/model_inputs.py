@@ -10,7 +10,6 @@ from starloom.operators.titles import with_titles
 from starloom.queries.inputs import load_ratings, load_train_and_test
 from starloom.queries.sql_steps import CLEANING_STEPS, SPLIT_STEPS, TITLES_STEP, counts_sql
 from starloom.schema import RATING_COLUMNS, USER
-from starloom.sources.scratch import materialize
 from starloom.sources.shop import read_table
 
 _INDEX_STEPS = f"""{CLEANING_STEPS},
@@ -30,7 +29,7 @@ ID_INDEX_SQL = f"WITH {_INDEX_STEPS} SELECT * FROM numbered"
 def indexed_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned ratings with their user's and item's number."""
     ratings = load_ratings(spark, data_dir)
-    return with_index(ratings, materialize(build_index(ratings)))
+    return with_index(ratings, build_index(ratings))
 
 
 INDEXED_RATINGS_SQL = f"""
