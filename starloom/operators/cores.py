@@ -72,7 +72,7 @@ def peel(pairs: DataFrame, k: int = MIN_RATINGS, exempt: DataFrame | None = None
 
 def _stage_counts(counts: DataFrame, k: int) -> Staged:
     figures = {
-        "n_ratings": "coalesce(sum(n_ratings) FILTER (WHERE side = 'user'), 0)",
+        "n_ratings": "coalesce(sum(if(side = 'user', n_ratings, 0)), 0)",
         "n_users": "count_if(side = 'user')",
         "n_items": "count_if(side = 'item')",
         "n_thin": f"count_if(n_ratings < {k})",
