@@ -1 +1 @@
-"""Column expressions, and the few numeric helpers that run inside Spark tasks."""
+"""Column expressions."""

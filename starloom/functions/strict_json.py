@@ -1,57 +1,67 @@
 """Strict typing of JSON lines with Spark's own JSON functions.
 
-Left to itself Spark ignores whatever follows the first value on a line, accepts single quotes and NaN, and turns
-numbers into text where the schema says string. These expressions tell such lines and fields from good ones.
+Left to itself Spark ignores whatever follows the first value on a line, accepts single quotes and NaN, skips over
+some syntax errors, and turns numbers into text where the schema says string. The expressions here tell such lines
+and fields from good ones.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 
+# The JSON kinds, by the first letters of the SQL type that a variant holds.
+_KINDS = {
+    "BOO": "boolean",
+    "BIG": "integer",
+    "DEC": "float",
+    "DOU": "float",
+    "STR": "string",
+    "ARR": "array",
+    "OBJ": "object",
+}
 
-def parse_object(line: Column, data_type: str) -> Column:
-    """``line`` as a struct or map of ``data_type``; null unless the whole line is exactly one JSON object.
 
-    The line is embedded in a document that ends with a seal computed from the line. Spark only reaches the seal
-    when everything before it is valid, which exposes cut-off lines and trailing text in a single parse.
-    """
-    seal = F.xxhash64(line)
-    document = F.concat(F.lit('{"values":['), line, F.lit('],"seal":'), seal.cast("string"), F.lit("}"))
-    parsed = F.from_json(document, f"struct<values:array<{data_type}>,seal:bigint>", _STANDARD_JSON)
-
-    def only_value(sealed: Column) -> Column:
-        return F.when((sealed["seal"] == seal) & (F.size(sealed["values"]) == 1), sealed["values"][0])
+def with_record(lines: DataFrame, data_type: str) -> DataFrame:
+    """Add ``record``: the ``line`` as a struct or map of ``data_type``, or null unless it is exactly one such object.
 
-    return F.transform(F.array(parsed), only_value)[0]
+    The line is embedded in a document that ends with the line's hash. Spark only gets to the hash when everything
+    before it is valid, which exposes cut-off lines and trailing text in a single parse.
+    """
+    digest = F.xxhash64("line")
+    document = F.concat(F.lit('{"values":['), "line", F.lit('],"digest":'), digest.cast("string"), F.lit("}"))
+    parsed = F.from_json(document, f"struct<values:array<{data_type}>,digest:bigint,error:string>", _STRICT)
+    is_intact = F.expr("_parsed.error IS NULL AND size(_parsed.values) = 1") & (F.col("_parsed.digest") == digest)
+    # Filters cannot move below a generator, so each line is parsed once however the record is used afterwards.
+    once = lines.withColumn("_parsed", F.explode_outer(F.array(parsed)))
+    return once.withColumn("record", F.when(is_intact, F.col("_parsed.values")[0])).drop("_parsed")
 
 
 def kind_of(value: Column) -> Column:
     """What a variant holds: 'null', 'boolean', 'integer' (64-bit), 'float', 'string', 'array' or 'object'."""
-    type_name = F.substring(F.schema_of_variant(value), 1, 3)
-    kinds = {
-        "BOO": "boolean",
-        "BIG": "integer",
-        "DEC": "float",
-        "DOU": "float",
-        "STR": "string",
-        "ARR": "array",
-        "OBJ": "object",
-    }
-    by_type = F.create_map(*[F.lit(text) for entry in kinds.items() for text in entry])
-    return F.coalesce(by_type[type_name], F.lit("null"))
+    kinds = F.map_from_arrays(F.lit(list(_KINDS)), F.lit(list(_KINDS.values())))
+    return F.coalesce(kinds[_type_letters(value)], F.lit("null"))
 
 
 def as_string(value: Column) -> Column:
     """A variant's text if it is a JSON string, else null."""
-    return F.when(kind_of(value) == "string", value.try_cast("string"))
+    return _cast_if(value, {"string"}, "string")
 
 
 def as_number(value: Column) -> Column:
     """A variant's value if it is any JSON number, else null."""
-    return F.when(kind_of(value).isin("integer", "float"), value.try_cast("double"))
+    return _cast_if(value, {"integer", "float"}, "double")
 
 
 def as_integer(value: Column) -> Column:
     """A variant's value if it is a 64-bit number written without point or exponent, else null."""
-    return F.when(kind_of(value) == "integer", value.try_cast("bigint"))
+    return _cast_if(value, {"integer"}, "bigint")
+
+
+def _type_letters(value: Column) -> Column:
+    return F.substring(F.schema_of_variant(value), 1, 3)
+
+
+def _cast_if(value: Column, kinds: set[str], data_type: str) -> Column:
+    accepted = [letters for letters, kind in _KINDS.items() if kind in kinds]
+    return F.when(_type_letters(value).isin(accepted), value.try_cast(data_type))

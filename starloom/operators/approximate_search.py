@@ -1,78 +1,37 @@
-"""Nearly the best matches for every query, at a fraction of the cost of :mod:`starloom.operators.search`.
+"""Nearly the best matches for every query, at a fraction of the cost of exact search.
 
-Queries that point the same way have much the same matches. They are clustered by direction, each cluster gets a
-shortlist, and a query is scored against its cluster's shortlist only. The shortlists are made as long as it takes
-to reach the wanted recall on a sample of queries that is searched exactly.
+Exact search has to go on as long as a vector could enter a list by pointing exactly the query's way. Hardly any
+does, so assuming a lower cosine ends the search much sooner and loses few matches (Teflioudi and Gemulla, 2016).
+How low it may be is measured on a sample of queries that is searched exactly.
 """
 
 import logging
-from math import ceil, isqrt
 
-import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.defaults import SEED
-from starloom.functions.vectors import divided, norm
-from starloom.operators.search import VectorIndex, search_shelves
-from starloom.operators.skew import lookup
-from starloom.sources.outputs import small_table
-from starloom.sources.scratch import materialize, stage
+from starloom.functions.vectors import norm
+from starloom.operators.search import VectorIndex
 
 log = logging.getLogger(__name__)
 
 RECALL = 0.97
 PROBE_QUERIES = 2_000
-SAMPLE_PER_CLUSTER = 64
-
-# Shortlists rank by the score for the cluster's centre plus this share of a vector's length, since a query that
-# leans away from the centre gains most from long vectors.
-LENGTH_BONUS = 0.4
 
 
 def approximate_search(queries: DataFrame, catalog: DataFrame, n: int, recall: float = RECALL) -> DataFrame:
-    """``id``, ``features`` and ``n`` ``matches`` per query, about ``recall`` of them among the true best.
+    """Add ``n`` ``matches`` to every query, about ``recall`` of them among the true best, with exact scores.
 
-    Scores are exact. Both inputs should be stored tables.
+    Both inputs should be stored tables.
     """
-    exact = VectorIndex(catalog)
-    n_queries = queries.count()
-    centres = _cluster_centres(queries, n_queries) if n_queries and exact.size > n else None
-    if centres is None:
-        return exact.search(queries, n)
-
-    nearest = VectorIndex(centres).search(queries, 1)
-    clustered = materialize(nearest.select("id", "features", F.col("matches")[0]["id"].alias("shelf")))
-    probes = clustered.sample(min(1.0, PROBE_QUERIES / n_queries), SEED).withColumnRenamed("shelf", "cluster")
-    wanted = materialize(exact.search(probes, n).select("cluster", F.explode("matches.id")).toDF("shelf", "id"))
-
-    ranker = VectorIndex(catalog.withColumn("features", F.array_append("features", norm("features").cast("float"))))
-    leaning = centres.withColumn("features", F.array_append("features", F.lit(LENGTH_BONUS).cast("float")))
-    depth = max(n, 8 * isqrt(exact.size))
-    while depth <= exact.shelf_size:
-        ranked = ranker.search(leaning, min(depth, exact.size))
-        shortlists = materialize(ranked.select(F.col("id").alias("shelf"), F.posexplode("matches.id").alias("at", "id")))
-        places = wanted.join(shortlists, ["shelf", "id"], "left").fillna(depth, ["at"])
-        needed = places.agg(F.percentile_approx("at", recall)).first()[0] + 1
-        if needed <= depth:
-            log.info("scoring %d of %d vectors per query", max(needed, n), exact.size)
-            shelved = lookup(shortlists.where(F.col("at") < max(needed, n)), catalog, "id")
-            return search_shelves(clustered, shelved, n)
-        depth *= 4
-    return exact.search(queries, n)
-
-
-def _cluster_centres(queries: DataFrame, n_queries: int) -> DataFrame | None:
-    """Unit vectors for about the square root of ``n_queries`` directions; None if there are too few to tell apart."""
-    n_clusters = max(2, ceil(n_queries**0.5))
-    sample = queries.sample(min(1.0, SAMPLE_PER_CLUSTER * n_clusters / n_queries), SEED + 1)
-    pointed = sample.withColumn("length", norm("features")).where(F.col("length") > 0)
-    directions = stage(pointed.select(divided("features", F.col("length")).alias("features")))
-    if directions.n_rows < n_clusters:
-        return None
-    points = directions.df.select(array_to_vector("features").alias("features"))
-    means = KMeans(k=n_clusters, initMode="random", maxIter=5, seed=SEED).fit(points).clusterCenters()
-    rows = [(number, (mean / (np.linalg.norm(mean) or 1)).tolist()) for number, mean in enumerate(means)]
-    return small_table(queries.sparkSession, rows, "id int, features array<float>")
+    index = VectorIndex(catalog)
+    probes = index.search(queries.orderBy(F.xxhash64("id"), "id").limit(PROBE_QUERIES), n)
+    to_beat = F.try_divide(F.array_min("matches.score"), norm("features")).alias("to_beat")
+    true_matches = probes.select(to_beat, "matches").select("to_beat", F.explode("matches.id").alias("id"))
+
+    # A true match is sure to be reached if, at the assumed cosine, it would beat the last of its list.
+    sufficient = F.try_divide("to_beat", norm("features"))
+    measured = catalog.join(true_matches, "id").agg(F.percentile(sufficient, recall)).first()[0]
+    max_cosine = 1.0 if measured is None or measured <= 0 else measured
+    log.info("searching as if no cosine were above %.3f", max_cosine)
+    return index.search(queries, n, max_cosine=max_cosine)

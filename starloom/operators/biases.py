@@ -17,53 +17,54 @@ def fit_biases(ratings: DataFrame, penalty: float = PENALTY, tolerance: float =
 
     Returns every id with ``n_ratings`` and ``adjusted_mean``, the overall mean plus its offset.
 
-    The best user offsets follow directly from the item offsets. Substituting them leaves a linear system in the
-    items alone, which conjugate gradients solve in far fewer passes over the graph than alternating updates need.
+    At the minimum an id's offset times its ``weight`` equals the ``surplus`` of its ratings over the mean, less its
+    partners' offsets. Substituting the users' equations leaves a linear system in the items alone, which conjugate
+    gradients solve in far fewer passes over the graph than alternating updates need.
     """
     if penalty <= 0:
         raise ValueError("without a positive penalty the offsets are not unique")
-    graph = RatingGraph.of(ratings)
-    sums = both_ends(ratings, "rating").groupBy(SIDE_ID).agg(F.sum("rating").alias("rating_sum"))
-    summed = stage(graph.nodes.join(sums, SIDE_ID), mean=F.sum("rating_sum") / F.sum("n_ratings"))
-    mean = F.lit(summed.figures["mean"]).cast("double")
-    nodes = summed.df.withColumns(
-        {"surplus": F.col("rating_sum") - mean * F.col("n_ratings"), "weight": F.col("n_ratings") + F.lit(penalty)}
+    mean = F.lit(ratings.agg(F.avg("rating")).first()[0]).cast("double")
+    summed = both_ends(ratings, "rating").groupBy(SIDE_ID).agg(
+        F.count("*").alias("n_ratings"),
+        (F.count("*") + float(penalty)).alias("weight"),
+        F.sum(F.col("rating") - mean).alias("surplus"),
     )
-    users, items = nodes.where(is_side("user")), nodes.where(is_side("item"))
+    graph = RatingGraph.of(ratings, summed)
+    users, items = graph.nodes.where(is_side("user")), graph.nodes.where(is_side("item"))
     unexplained = F.col("surplus") - F.col("received")
 
     lone_users = users.withColumn("value", F.col("surplus") / F.col("weight"))
     system = items.join(_received(graph, lone_users, "user"), "node").withColumn("residual", unexplained)
     item_offsets = _solve_items(graph, system, penalty, tolerance)
-    user_offsets = users.join(_received(graph, item_offsets, "item"), "node")
+    users = users.join(_received(graph, item_offsets, "item"), "node")
 
     def adjusted(ids: DataFrame, offset: Column) -> DataFrame:
         return ids.select(*SIDE_ID, "n_ratings", (mean + offset).alias("adjusted_mean"))
 
-    return adjusted(user_offsets, unexplained / F.col("weight")).union(
-        adjusted(items.join(item_offsets, "node"), F.col("value"))
-    )
+    adjusted_items = adjusted(items.join(item_offsets, "node"), F.col("value"))
+    return adjusted(users, unexplained / F.col("weight")).union(adjusted_items)
 
 
 def _received(graph: RatingGraph, values: DataFrame, side: str) -> DataFrame:
-    return graph.send(values, side).groupBy("node").agg(F.sum("value").alias("received"))
+    return graph.send(values, side).groupBy("node").agg(F.expr("sum(value) AS received"))
 
 
 def _solve_items(graph: RatingGraph, system: DataFrame, penalty: float, tolerance: float) -> DataFrame:
     """Preconditioned conjugate gradients, arranged to need one Spark action per step (Chronopoulos and Gear, 1989)."""
     correction = F.col("residual") / F.col("weight")
+    absorbed = (F.sum("value") / (F.count("*") + penalty)).alias("value")
+    image = F.col("residual") - F.col("received")
+    figures = {
+        "size": F.sum(correction * F.col("residual")),
+        "curvature": F.sum(correction * F.col("image")),
+        "largest": F.zeroifnull(F.max(F.abs(correction))),
+    }
 
     def with_image(state: DataFrame) -> Staged:
         """Add ``image``, the system's matrix applied to the correction, and gather the step's inner products."""
-        at_users = graph.send(state.withColumn("value", correction), "item").groupBy("node")
-        absorbed = at_users.agg((F.sum("value") / (F.count("*") + penalty)).alias("value"))
-        echoed = state.join(_received(graph, absorbed, "user"), "node")
-        return stage(
-            echoed.withColumn("image", F.col("residual") - F.col("received")).drop("received"),
-            size=F.sum(correction * F.col("residual")),
-            curvature=F.sum(correction * F.col("image")),
-            largest=F.coalesce(F.max(F.abs(correction)), F.lit(0.0)),
-        )
+        at_users = graph.send(state.withColumn("value", correction), "item").groupBy("node").agg(absorbed)
+        echoed = state.join(_received(graph, at_users, "user"), "node")
+        return stage(echoed.withColumn("image", image).drop("received"), **figures)
 
     zeros = dict.fromkeys(["value", "direction", "direction_image"], F.lit(0.0))
     state = with_image(system.select("node", "weight", "residual").withColumns(zeros))

@@ -1,0 +1,78 @@
+"""The cores for many values of k at once.
+
+An id is in the k-core exactly if k of its neighbours are. Starting from upper bounds and applying that rule over and
+over converges for every k in the same passes (Montresor, De Pellegrini and Miorandi, 2013).
+"""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from starloom.functions.aggregates import total
+from starloom.operators.graph import RatingGraph
+from starloom.operators.profiling import matrix_shapes
+from starloom.operators.sides import attach_to_pairs, is_side, rating_counts
+from starloom.schema import SIDE_ID
+from starloom.sources.scratch import materialize, stage
+
+
+def core_numbers(pairs: DataFrame) -> DataFrame:
+    """Every id of a stored table of pairs with ``n_ratings`` and ``core_number``, the largest k whose core holds it."""
+    h_index = _h_index(F.sort_array(F.collect_list(F.struct("value", "count")), asc=False)).alias("value")
+
+    def tighten(received: DataFrame) -> DataFrame:
+        # N pairs allow fewer than sqrt(2N) different values, so even the busiest node's histogram is short.
+        return received.groupBy("node", "value").count().groupBy("node").agg(h_index)
+
+    # Everything is in the 1-core, so the many ids with a single rating need not take part.
+    counts = materialize(rating_counts(pairs))
+    levels = _settle(RatingGraph.of(pairs, counts.where(F.col("n_ratings") > 1)), tighten).drop("n_ratings")
+    core_number = F.coalesce("level", F.lit(1)).cast("int").alias("core_number")
+    return counts.join(levels, SIDE_ID, "left").select(*SIDE_ID, "n_ratings", core_number)
+
+
+def core_sweep(pairs: DataFrame, thresholds: Sequence[int]) -> DataFrame:
+    """The shape of the core for every ``k`` of ``thresholds``, beside the size of the single-pass result."""
+    supported = [F.when(F.count_if(F.col("value") >= k) >= k, k) for k in sorted(thresholds, reverse=True)]
+    highest = F.coalesce(*supported).alias("value")
+
+    def tighten(received: DataFrame) -> DataFrame:
+        return received.groupBy("node").agg(highest).dropna()
+
+    graph = RatingGraph.of(pairs, rating_counts(pairs).where(F.col("n_ratings") >= min(thresholds)))
+    judged = attach_to_pairs(pairs, _settle(graph, tighten), "level", "n_ratings")
+    level = F.least(F.zeroifnull("user_level"), F.zeroifnull("item_level"))
+    cores = matrix_shapes(judged, "k", {k: level >= k for k in thresholds})
+
+    fewest = F.least("user_n_ratings", "item_n_ratings")
+    sizes = [F.struct(F.lit(k).alias("k"), F.count_if(fewest >= k).alias("n_single_pass")) for k in thresholds]
+    single_pass = judged.agg(F.array(*sizes).alias("sizes")).select(F.inline("sizes"))
+    return cores.drop("min_per_user", "min_per_item").join(single_pass, "k")
+
+
+def _h_index(histogram: Column) -> Column:
+    """The largest h such that h values are at least h, from an array of (value, count), highest value first."""
+
+    def add_bar(state: Column, bar: Column) -> Column:
+        n_seen = state["n_seen"] + bar["count"]
+        return F.struct(n_seen.alias("n_seen"), F.greatest(state["h"], F.least(bar["value"], n_seen)).alias("h"))
+
+    return F.aggregate(histogram, F.expr("struct(0L AS n_seen, 0L AS h)"), add_bar)["h"]
+
+
+def _settle(graph: RatingGraph, tighten: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Lower a bound per node, users and items in turn, until it holds still. Adds it to the nodes as ``level``.
+
+    ``tighten`` turns the bounds that nodes received into their own. A node it leaves out gets a null level.
+    """
+    figures = {"sum_of_bounds": total("value")}
+    items = stage(graph.nodes.where(is_side("item")).select("node", F.col("n_ratings").alias("value")), **figures)
+    while True:
+        users = tighten(graph.send(items.df, "item"))
+        lowered = stage(tighten(graph.send(users, "user")), **figures)
+        if lowered.figures == items.figures:
+            levels = users.union(items.df).withColumnRenamed("value", "level")
+            return materialize(graph.nodes.join(levels, "node", "left"))
+        items.discard()
+        items = lowered

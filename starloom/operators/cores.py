@@ -4,25 +4,23 @@ Removing thin items makes users thin and the other way about, so a single filter
 The core is what remains when the filter is repeated until nothing changes. It is unique and may be empty.
 """
 
-from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.defaults import MIN_RATINGS
-from starloom.functions.aggregates import total
-from starloom.operators.graph import RatingGraph
-from starloom.operators.profiling import matrix_shapes, threshold_sweep
-from starloom.operators.sides import attach_to_pairs, is_side, one_side, pairs_among, rating_counts
+from starloom.operators.cleaning import drop_thin
+from starloom.operators.sides import is_side, one_side, pairs_among, rating_counts
 from starloom.operators.skew import rows_with_ids
 from starloom.schema import PAIR, SIDE_ID, SIDES
 from starloom.sources.outputs import small_table
 from starloom.sources.scratch import Staged, materialize, stage
 
 
-class PeelingRound(NamedTuple):
+class PeelingStep(NamedTuple):
     """What is left after one removal of thin users and then of thin items."""
 
     round_no: int
@@ -34,123 +32,83 @@ class PeelingRound(NamedTuple):
 
 @dataclass(frozen=True)
 class Peeling:
-    """The users and items of a core, by ``side`` and ``id``, and the way there."""
+    """The rows of a ``core``, and the way there."""
 
-    survivors: DataFrame
-    trace: list[PeelingRound]
+    core: DataFrame
+    trace: list[PeelingStep]
 
     def trace_table(self) -> DataFrame:
-        """The trace from the untouched input, number 0, to the first repetition that removed nothing."""
+        """The trace from the untouched input, number 0, to the first step that removed nothing."""
         schema = "round_no int, n_ratings bigint, n_users bigint, n_items bigint, n_removed bigint"
-        return small_table(self.survivors.sparkSession, self.trace, schema)
+        return small_table(self.core.sparkSession, self.trace, schema)
 
 
 def k_core(ratings: DataFrame, k: int = MIN_RATINGS) -> DataFrame:
     """The rows of a stored table, one per pair, that form its k-core."""
-    return pairs_among(ratings, peel(ratings, k).survivors)
+    # The single pass is the cheapest way to shed the long tail, which is nearly all that has to go.
+    return peel(materialize(drop_thin(ratings, k)), k).core
+
+
+def core_additions(core: DataFrame, pairs: DataFrame, k: int = MIN_RATINGS) -> DataFrame:
+    """The pairs that join a stored k-core now that the data has grown to ``pairs``.
+
+    More data never pushes anything out, so the core's own ids are exempt and only the pairs outside it are peeled.
+    """
+    outside = materialize(pairs.select(PAIR).join(core, PAIR, "left_anti"))
+    return peel(outside, k, exempt=materialize(rating_counts(core))).core
 
 
 def peel(pairs: DataFrame, k: int = MIN_RATINGS, exempt: DataFrame | None = None) -> Peeling:
-    """Remove thin users and thin items in turn until none is left. Ids in ``exempt`` are neither removed nor listed.
+    """Remove thin users and thin items in turn until none is left. The counted ids in ``exempt`` always stay.
 
-    The stored table ``pairs`` is never rewritten. Only a count per remaining id is kept, and each step subtracts
-    the pairs of the ids that just left.
+    Only a count per remaining id is kept, and each step subtracts the pairs of the ids that just left. The stored
+    table ``pairs`` is merely scanned for those, and rewritten only when half of its ids are gone.
     """
     counts = rating_counts(pairs)
     live = _stage_counts(counts if exempt is None else counts.join(exempt, SIDE_ID, "left_anti"), k)
+    n_stored_ids = live.n_rows
+
+    def remaining_pairs() -> DataFrame:
+        return pairs_among(pairs, live.df if exempt is None else live.df.union(exempt))
+
     sizes = [live.figures]
     while live.figures["n_thin"]:
+        if 2 * live.n_rows <= n_stored_ids:
+            pairs, n_stored_ids = materialize(remaining_pairs()), live.n_rows
         previous, live = live, _stage_counts(_remove_thin(pairs, live, k), k)
         previous.discard()
         sizes.append(live.figures)
+
     trace = [
-        PeelingRound(at, now["n_ratings"], now["n_users"], now["n_items"], before["n_ratings"] - now["n_ratings"])
-        for at, (before, now) in enumerate(zip([sizes[0], *sizes], [*sizes, sizes[-1]], strict=True))
+        PeelingStep(at, now["n_ratings"], now["n_users"], now["n_items"], before["n_ratings"] - now["n_ratings"])
+        for at, (before, now) in enumerate(pairwise([sizes[0], *sizes, sizes[-1]]))
     ]
-    return Peeling(live.df.select(SIDE_ID), trace)
+    return Peeling(remaining_pairs(), trace)
 
 
 def _stage_counts(counts: DataFrame, k: int) -> Staged:
-    figures = {
-        "n_ratings": "coalesce(sum(if(side = 'user', n_ratings, 0)), 0)",
-        "n_users": "count_if(side = 'user')",
-        "n_items": "count_if(side = 'item')",
-        "n_thin": f"count_if(n_ratings < {k})",
-    }
-    return stage(counts, **{name: F.expr(figure) for name, figure in figures.items()})
+    return stage(
+        counts,
+        n_ratings=F.expr("coalesce(sum(if(side = 'user', n_ratings, 0)), 0)"),
+        n_users=F.count_if(is_side("user")),
+        n_items=F.count_if(is_side("item")),
+        n_thin=F.count_if(F.col("n_ratings") < k),
+    )
 
 
 def _remove_thin(pairs: DataFrame, live: Staged, k: int) -> DataFrame:
+    """The counts after the thin users have left, and then the items that are thin without them."""
     is_thin = F.col("n_ratings") < k
     # Besides the ids that are thin already, only the items of thin users can become so.
     most_leaving = live.figures["n_thin"] * k
 
-    def recounted(side: str, counts: DataFrame, other_side: str, leaving: DataFrame) -> DataFrame:
-        lost = rows_with_ids(pairs, one_side(leaving, other_side), most_leaving)
-        entries = counts.where(is_side(side)).union(lost.selectExpr(f"'{side}'", SIDES[side], "-1"))
-        return entries.groupBy(SIDE_ID).agg(F.sum("n_ratings").alias("n_ratings")).where("n_ratings > 0")
+    def recounted(counts: DataFrame, side: str, leaving: DataFrame) -> DataFrame:
+        lost = rows_with_ids(pairs, leaving, most_leaving)
+        losses = lost.selectExpr(f"'{side}' AS side", f"{SIDES[side]} AS id", "-1 AS n_ratings")
+        # A join would add this filter to just one use of the result, and Spark would then shuffle twice.
+        entries = counts.where(is_side(side)).union(losses).where("id IS NOT NULL")
+        return entries.groupBy(SIDE_ID).agg(F.expr("sum(n_ratings) AS n_ratings")).where("n_ratings > 0")
 
-    items = recounted("item", live.df, "user", live.df.where(is_thin))
-    users = recounted("user", live.df.where(~is_thin), "item", items.where(is_thin))
+    items = recounted(live.df, "item", leaving=one_side(live.df.where(is_thin), "user"))
+    users = recounted(live.df.where(~is_thin), "user", leaving=one_side(items.where(is_thin), "item"))
     return users.union(items.where(~is_thin))
-
-
-def core_additions(core: DataFrame, pairs: DataFrame, k: int = MIN_RATINGS) -> DataFrame:
-    """The pairs that join a stored k-core now that the data has grown to ``pairs``.
-
-    More data never pushes anything out, so the core's own ids are exempt and only the pairs outside it are peeled.
-    """
-    outside = materialize(pairs.select(PAIR).join(core, PAIR, "left_anti"))
-    members = materialize(rating_counts(core).select(SIDE_ID))
-    return pairs_among(outside, peel(outside, k, exempt=members).survivors.union(members))
-
-
-def core_numbers(pairs: DataFrame) -> DataFrame:
-    """Every id's ``n_ratings`` and ``core_number``, the largest k whose core holds it.
-
-    A node's core number is the largest h such that h of its neighbours have core number h or more. Applying this
-    rule to upper bounds converges for all k at once (Montresor, De Pellegrini and Miorandi, 2013).
-    """
-
-    def add_step(state: Column, step: Column) -> Column:
-        n_seen = state["n_seen"] + step["count"]
-        return F.struct(n_seen.alias("n_seen"), F.greatest(state["h"], F.least(step["value"], n_seen)).alias("h"))
-
-    start = F.expr("named_struct('n_seen', 0L, 'h', 0L)")
-    h = F.aggregate(F.sort_array(F.collect_list(F.struct("value", "count")), asc=False), start, add_step)["h"]
-
-    def h_index(received: DataFrame) -> DataFrame:
-        # N pairs allow fewer than sqrt(2N) different values, so even the busiest node's histogram is short.
-        return received.groupBy("node", "value").count().groupBy("node").agg(h.alias("value"))
-
-    settled = _settle(pairs, h_index)
-    return settled.select(*SIDE_ID, "n_ratings", F.col("value").cast("int").alias("core_number"))
-
-
-def core_sweep(pairs: DataFrame, thresholds: Sequence[int]) -> DataFrame:
-    """The shape of the core for every ``k`` of ``thresholds``, beside the size of the single-pass result."""
-    supported = [F.when(F.count_if(F.col("value") >= k) >= k, k) for k in thresholds]
-    highest = F.greatest(F.lit(0), *supported).alias("value")
-
-    def highest_threshold(received: DataFrame) -> DataFrame:
-        return received.groupBy("node").agg(highest).where(F.col("value") > 0)
-
-    levelled = attach_to_pairs(pairs, _settle(pairs, highest_threshold), "value")
-    cores = matrix_shapes(levelled, "k", {k: F.least("user_value", "item_value") >= k for k in thresholds})
-    single_pass = threshold_sweep(pairs, thresholds).select("k", F.col("n_ratings").alias("n_single_pass"))
-    return cores.drop("min_per_user", "min_per_item").join(single_pass, "k")
-
-
-def _settle(pairs: DataFrame, tighten: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Lower an upper bound per node, users and items in turn, until it holds still. Returns nodes with ``value``."""
-    graph = RatingGraph.of(pairs)
-    items = graph.nodes.where(is_side("item")).select("node", F.col("n_ratings").alias("value"))
-    previous = None
-    while True:
-        users = tighten(graph.send(items, "item"))
-        current = stage(tighten(graph.send(users, "user")), total=total("value"))
-        if previous is not None and previous.figures == current.figures:
-            return materialize(graph.nodes.join(users.union(items), "node"))
-        if previous is not None:
-            previous.discard()
-        previous, items = current, current.df

@@ -38,7 +38,7 @@ def error_breakdown(predictions: DataFrame, train: DataFrame, bands: Sequence[in
 
 def cold_start_coverage(train: DataFrame, test: DataFrame) -> DataFrame:
     """The number and share of test ratings by whether training saw their user, their item, both or neither."""
-    marked = attach_to_pairs(test, rating_counts(train), "n_ratings", "left")
+    marked = attach_to_pairs(test, rating_counts(train), "n_ratings", how="left")
     user_known, item_known = F.col("user_n_ratings").isNotNull(), F.col("item_n_ratings").isNotNull()
     statuses = {
         "scored": user_known & item_known,
@@ -62,7 +62,7 @@ def judged_users(train: DataFrame, test: DataFrame) -> DataFrame:
 
 
 def ranking_quality(lists: DataFrame, users: DataFrame, test: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
-    """Add to :func:`judged_users` the items ``listed`` for them, ``n_hits`` and ``ndcg``, from ranked lists of ``n``."""
+    """Add to :func:`judged_users` the items ``listed`` for them, ``n_hits`` and ``ndcg``, from lists of ``n``."""
     marked = lists.join(relevant_pairs(test).withColumn("hit", F.lit(True)), PAIR, "left")
     per_user = marked.groupBy(USER).agg(
         collect_in_order(F.col(ITEM), "rank").alias("listed"),
@@ -91,7 +91,7 @@ def mean_ranking_quality(per_user: DataFrame, n: int = LIST_LENGTH) -> DataFrame
 
 
 def exposure(lists: DataFrame, ratings: DataFrame) -> DataFrame:
-    """For every item of ``ratings``: ``n_ratings``, ``n_lists``, its ``user_share`` and its ``mean_rank`` in ``lists``."""
+    """Every rated item's ``n_ratings``, and its ``n_lists``, ``user_share`` and ``mean_rank`` in ``lists``."""
     listed = lists.groupBy(ITEM).agg(F.count("*").alias("n_lists"), F.avg("rank").alias("mean_rank"))
     items = count_per(ratings, ITEM).join(listed, ITEM, "left").fillna(0, ["n_lists"])
     n_users = ratings.agg(F.count_distinct(USER)).scalar()

@@ -1,30 +1,16 @@
-"""The factor model: one vector per user and per item, trained by MLlib's alternating least squares."""
+"""The factor model: one vector per user and per item, whose dot product predicts a rating."""
 
 from dataclasses import dataclass
-from math import ceil
 
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from starloom.defaults import ITERATIONS, SEED
 from starloom.functions.vectors import dot
-from starloom.operators.ranking import with_position
-from starloom.operators.sides import attach_to_pairs, is_side, rating_counts
-from starloom.operators.skew import combine_vectors, every_piece, n_pieces, piece_of
-from starloom.schema import ITEM, SIDE_ID, USER
-from starloom.sources.outputs import small_table
-from starloom.sources.scratch import materialize, stage
+from starloom.operators.sides import attach_to_pairs, is_side
 
+# ``idx`` is the number an id was trained under; it is null if training needed no numbers.
 VECTORS_SCHEMA = "side string, id string, idx int, n_ratings bigint, features array<float>"
 
-# MLlib keeps all ratings of one number in one block, so an id with more than this is trained under several.
-RATINGS_PER_NUMBER = 1_000_000
-
-# Blocks hold about this many ratings at most, and are only made smaller than that to keep every core busy.
-LARGEST_BLOCK = 4_000_000
-SMALLEST_BLOCK = 8_000
-
 
 @dataclass(frozen=True)
 class Settings:
@@ -41,13 +27,17 @@ class Settings:
     alpha: float = 10.0
     seed: int = SEED
 
+    def __post_init__(self) -> None:
+        if min(self.rank, self.reg_param, self.iterations) <= 0:
+            raise ValueError("rank, reg_param and iterations must be positive")
+
 
 DEFAULT_SETTINGS = Settings()
 
 
 @dataclass(frozen=True)
 class FactorModel:
-    """Trained vectors. ``vectors`` follows :data:`VECTORS_SCHEMA`, so it also maps ids to their training numbers."""
+    """Trained vectors. ``vectors`` is a stored table of :data:`VECTORS_SCHEMA`, so it is its own id map."""
 
     vectors: DataFrame
     settings: Settings
@@ -58,78 +48,5 @@ class FactorModel:
 
     def predict(self, pairs: DataFrame, keep_unknown: bool = False) -> DataFrame:
         """Add the unclipped ``prediction``. Rows with an untrained id are dropped, or kept with a null."""
-        joined = attach_to_pairs(pairs, self.vectors, "features", "left" if keep_unknown else "inner")
+        joined = attach_to_pairs(pairs, self.vectors, "features", how="left" if keep_unknown else "inner")
         return joined.select(*pairs.columns, dot("user_features", "item_features").alias("prediction"))
-
-
-class TrainingSet:
-    """A stored table of ratings, numbered once so that any number of models can be fitted to it.
-
-    A very busy id is salted: its ratings are dealt out to several numbers, which land in different blocks, and its
-    vector is the mean of theirs. Each is fitted to a large random share of the same ratings, so they hardly differ.
-    ``ratings_per_number=None`` turns this off, as implicit models require: they read an absent pair as a dislike.
-    """
-
-    def __init__(self, ratings: DataFrame, ratings_per_number: int | None = RATINGS_PER_NUMBER):
-        pieces = F.lit(1) if ratings_per_number is None else n_pieces(F.col("n_ratings"), ratings_per_number)
-        salted = rating_counts(ratings).select("*", pieces.alias("pieces"), every_piece(pieces).alias("piece"))
-        numbered = with_position(salted, [F.desc("n_ratings"), "id", "piece"], per_side=True)
-        self._numbers = numbered.withColumn("number", F.col("position").cast("int"))
-
-        ranges = self._numbers.where("piece = 0").withColumn("range", F.struct("number", "pieces"))
-        numbers = [
-            (F.col(f"{side}_range.number") + piece_of(partner, F.col(f"{side}_range.pieces"))).alias(side)
-            for side, partner in (("user", ITEM), ("item", USER))
-        ]
-        is_salted = F.expr("user_range.pieces > 1 OR item_range.pieces > 1").alias("is_salted")
-        rows = attach_to_pairs(ratings, ranges, "range").select(*numbers, "rating", is_salted)
-        self._ratings = stage(rows, is_salted=F.bool_or("is_salted"))
-
-    @property
-    def n_ratings(self) -> int:
-        """The number of training ratings."""
-        return self._ratings.n_rows
-
-    def fit(self, settings: Settings = DEFAULT_SETTINGS) -> FactorModel:
-        """Train a model. Without ratings it has no vectors and predicts nothing."""
-        spark = self._ratings.df.sparkSession
-        if not self.n_ratings:
-            return FactorModel(small_table(spark, [], VECTORS_SCHEMA), settings)
-        is_salted = self._ratings.figures["is_salted"]
-        if settings.implicit and is_salted:
-            raise ValueError("an implicit model needs a training set made with ratings_per_number=None")
-
-        blocks = _n_blocks(self.n_ratings, spark.sparkContext.defaultParallelism)
-        trained = ALS(
-            rank=settings.rank,
-            regParam=settings.reg_param,
-            maxIter=settings.iterations,
-            implicitPrefs=settings.implicit,
-            alpha=settings.alpha,
-            nonnegative=not settings.implicit,
-            seed=settings.seed,
-            numUserBlocks=blocks,
-            numItemBlocks=blocks,
-        ).fit(self._ratings.df)
-
-        users, items = (
-            factors.select(F.lit(side).alias("side"), F.col("id").alias("number"), "features")
-            for side, factors in (("user", trained.userFactors), ("item", trained.itemFactors))
-        )
-        ids = [*SIDE_ID, "idx", "n_ratings"]
-        found = users.union(items).join(self._numbers, ["side", "number"])
-        found = found.withColumn("idx", F.col("number") - F.col("piece"))
-        vectors = found.where(F.col("pieces") == 1).select(*ids, "features")
-        if is_salted:
-            means = combine_vectors(found.where(F.col("pieces") > 1), ids, "features", F.avg)
-            vectors = vectors.union(means.withColumn("features", F.col("features").cast("array<float>")))
-        return FactorModel(materialize(vectors), settings)
-
-
-def train(ratings: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> FactorModel:
-    """Fit one model to a stored table of ratings."""
-    return TrainingSet(ratings, None if settings.implicit else RATINGS_PER_NUMBER).fit(settings)
-
-
-def _n_blocks(n_ratings: int, cores: int) -> int:
-    return max(ceil(n_ratings / LARGEST_BLOCK), min(cores, ceil(n_ratings / SMALLEST_BLOCK)))

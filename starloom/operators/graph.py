@@ -1,11 +1,12 @@
 """The user-item graph in a form made for repeated passes."""
 
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.sides import attach_to_pairs, is_side, rating_counts
+from starloom.operators.sides import attach_to_pairs, is_side
 from starloom.operators.skew import lookup, n_pieces, piece_of
 from starloom.sources.scratch import materialize
 
@@ -25,24 +26,24 @@ class RatingGraph:
     links: DataFrame
 
     @classmethod
-    def of(cls, pairs: DataFrame, neighbours_per_row: int = NEIGHBOURS_PER_ROW) -> "RatingGraph":
-        """Build the graph of a stored table of distinct pairs."""
-        nodes = materialize(rating_counts(pairs).withColumn("node", F.monotonically_increasing_id()))
-        end = F.struct("node", n_pieces(F.col("n_ratings"), neighbours_per_row).alias("pieces"))
-        edges = attach_to_pairs(pairs, nodes.withColumn("end", end), "end")
+    def of(cls, pairs: DataFrame, counts: DataFrame, neighbours_per_row: int = NEIGHBOURS_PER_ROW) -> Self:
+        """The graph of distinct ``pairs`` among the ids in ``counts``, whose columns the nodes keep."""
+        nodes = materialize(counts.withColumn("node", F.monotonically_increasing_id()))
+        sized = nodes.withColumn("pieces", n_pieces(F.col("n_ratings"), neighbours_per_row))
         directions = [
             F.struct(
                 F.lit(side).alias("side"),
-                F.col(f"{side}_end.node").alias("node"),
-                piece_of(f"{other}_end.node", F.col(f"{side}_end.pieces")).alias("piece"),
-                F.col(f"{other}_end.node").alias("neighbour"),
+                F.col(f"{side}_node").alias("node"),
+                piece_of(f"{other}_node", F.col(f"{side}_pieces")).alias("piece"),
+                F.col(f"{other}_node").alias("neighbour"),
             )
             for side, other in (("user", "item"), ("item", "user"))
         ]
-        lists = edges.select(F.inline(F.array(*directions))).groupBy("side", "node", "piece")
-        return cls(nodes, materialize(lists.agg(F.collect_list("neighbour").alias("neighbours")).drop("piece")))
+        ends = attach_to_pairs(pairs, sized, "node", "pieces").select(F.inline(F.array(*directions)))
+        lists = ends.groupBy("side", "node", "piece").agg(F.collect_list("neighbour").alias("neighbours"))
+        return cls(nodes, materialize(lists.drop("piece")))
 
     def send(self, values: DataFrame, side: str) -> DataFrame:
         """Deliver the ``value`` of each ``node`` on ``side`` to its neighbours: one row per receiving node and link."""
         sent = lookup(self.links.where(is_side(side)), values.select("node", "value"), "node")
-        return sent.select(F.explode("neighbours").alias("node"), "value")
+        return sent.selectExpr("explode(neighbours) AS node", "value")

@@ -15,23 +15,25 @@ INDEX_SCHEMA = "side string, id string, idx int"
 
 def build_index(pairs: DataFrame) -> DataFrame:
     """A stored table that numbers each side from 0 without gaps: ``side``, ``id``, ``idx`` and ``n_ratings``."""
-    return _numbered(rating_counts(pairs)).select(*SIDE_ID, F.col("position").cast("int").alias("idx"), "n_ratings")
+    return number_ids(rating_counts(pairs))
+
+
+def number_ids(counts: DataFrame) -> DataFrame:
+    """:func:`build_index` for ids that are already counted."""
+    placed = with_position(counts, [F.desc("n_ratings"), "id"], per_side=True)
+    return placed.select(*SIDE_ID, F.col("position").cast("int").alias("idx"), "n_ratings")
 
 
 def index_additions(index: DataFrame, pairs: DataFrame) -> DataFrame:
     """Numbers for the ids of ``pairs`` that ``index`` lacks, continuing where each of its sides ends."""
-    newcomers = _numbered(rating_counts(pairs).join(index, SIDE_ID, "left_anti"))
+    newcomers = number_ids(rating_counts(pairs).join(index, SIDE_ID, "left_anti"))
     ends = index.groupBy("side").agg((F.max("idx") + 1).alias("first_free"))
-    idx = (F.coalesce("first_free", F.lit(0)) + F.col("position")).cast("int")
-    # One row per side.
-    return newcomers.join(F.broadcast(ends), "side", "left").select(*SIDE_ID, idx.alias("idx"))
+    # One row per side is broadcast.
+    continued = newcomers.join(F.broadcast(ends), "side", "left")
+    return continued.select(*SIDE_ID, (F.zeroifnull("first_free") + F.col("idx")).alias("idx"))
 
 
 def with_index(ratings: DataFrame, index: DataFrame) -> DataFrame:
     """Add ``user_id_idx`` and ``parent_asin_idx``, skipping rows with an id that ``index`` does not know."""
     numbers = [F.col(f"{side}_idx").alias(f"{key}_idx") for side, key in SIDES.items()]
     return attach_to_pairs(ratings, index, "idx").select(*ratings.columns, *numbers)
-
-
-def _numbered(counts: DataFrame) -> DataFrame:
-    return with_position(counts, [F.desc("n_ratings"), "id"], per_side=True)

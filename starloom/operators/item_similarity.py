@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from starloom.defaults import LIST_LENGTH
 from starloom.functions.aggregates import total
-from starloom.functions.kernels import co_rating_sums
 from starloom.functions.vectors import divided, dot
+from starloom.kernels.co_ratings import co_rating_sums
 from starloom.operators.ranking import top_per_group, with_position
 from starloom.operators.search import VectorIndex
 from starloom.operators.sides import count_per

@@ -11,7 +11,7 @@ from starloom.functions.rules import is_complete
 from starloom.operators.cleaning import drop_thin, with_activity
 from starloom.operators.sides import both_ends, count_per, is_side, rating_counts
 from starloom.schema import ITEM, PAIR, SIDE_ID
-from starloom.sources.scratch import materialize, stage
+from starloom.sources.scratch import stage
 
 
 def density(n_ratings: str) -> Column:

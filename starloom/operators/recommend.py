@@ -8,20 +8,24 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.defaults import LIST_LENGTH
+from starloom.functions.aggregates import collect_in_order
 from starloom.functions.vectors import divided, norm
 from starloom.operators.approximate_search import RECALL, approximate_search
 from starloom.operators.baselines import best_unseen
 from starloom.operators.factorization import FactorModel
 from starloom.operators.ranking import top_per_group
 from starloom.operators.search import VectorIndex
-from starloom.operators.sides import one_side
+from starloom.operators.sides import one_side, seen_from, stack_sides
 from starloom.operators.skew import lookup
 from starloom.operators.titles import with_titles
 from starloom.schema import ITEM, PAIR, USER
 from starloom.sources.scratch import materialize
 
 RECOMMENDATIONS = "array<struct<parent_asin:string,score:double>>"
+LISTS_SCHEMA = f"user_id string, features array<float>, recommendations {RECOMMENDATIONS}"
+
 SCORE_DECIMALS = 3
+CROWD_DISCOUNT = 0.75
 
 
 def top_items(
@@ -41,7 +45,7 @@ def top_items_for(
     user_vectors: DataFrame, items: VectorIndex, n: int = LIST_LENGTH, exclude: DataFrame | None = None
 ) -> DataFrame:
     """:func:`top_items` for any user vectors, against an index that can be used again."""
-    return _nested(items.search(user_vectors, n, None if exclude is None else exclude.select(PAIR).toDF("id", "match")))
+    return _nested(items.search(user_vectors, n, None if exclude is None else seen_from(exclude, "user")))
 
 
 def approximate_top_items(model: FactorModel, n: int = LIST_LENGTH, recall: float = RECALL) -> DataFrame:
@@ -49,6 +53,23 @@ def approximate_top_items(model: FactorModel, n: int = LIST_LENGTH, recall: floa
     return _nested(approximate_search(model.side("user"), model.side("item"), n, recall))
 
 
+def distinctive_top_items(
+    model: FactorModel, exclude: DataFrame | None = None, n: int = LIST_LENGTH, discount: float = CROWD_DISCOUNT
+) -> DataFrame:
+    """Nested lists that lean toward what sets each user apart, as a remedy for popularity bias.
+
+    An item's score is the user's prediction less ``discount`` times the mean prediction over all users. That is
+    the dot product with a shifted user vector, so the search stays exact and costs no more than the plain one.
+    """
+    users = model.side("user")
+    elements = users.select(F.posexplode("features").alias("at", "element"))
+    means = elements.groupBy("at").agg(F.avg("element").alias("mean"))
+    crowd = means.agg(collect_in_order(F.col("mean"), "at")).scalar()
+    difference = F.zip_with("features", "crowd", lambda own, mean: (own - discount * mean).cast("float"))
+    shifted = users.withColumn("crowd", crowd).select("id", difference.alias("features"))
+    return top_items_for(shifted, VectorIndex(model.side("item")), n, exclude)
+
+
 def _nested(found: DataFrame) -> DataFrame:
     recommendations = F.col("matches").cast(RECOMMENDATIONS).alias("recommendations")
     return found.select(F.col("id").alias(USER), "features", recommendations)
@@ -68,8 +89,7 @@ def readable(lists: DataFrame, products: DataFrame) -> DataFrame:
 
 def with_item_vectors(nested: DataFrame, model: FactorModel) -> DataFrame:
     """Nested lists and the vectors they came from in one table by ``side`` and ``id``. Items have no list."""
-    users = nested.select(F.lit("user").alias("side"), F.col(USER).alias("id"), "features", "recommendations")
-    return users.unionByName(model.side("item").withColumn("side", F.lit("item")), allowMissingColumns=True)
+    return stack_sides(nested.withColumnRenamed(USER, "id"), model.side("item"))
 
 
 def unseen_or_popular(model: FactorModel, users: DataFrame, reviews: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
@@ -121,7 +141,6 @@ def best_unrated_candidates(
     requests: DataFrame, scores: DataFrame, ratings: DataFrame, n: int = LIST_LENGTH
 ) -> DataFrame:
     """For each of the distinct ``requests``, the ``n`` candidates of highest item ``score`` its user has not rated."""
-    rated = lookup(ratings.select(PAIR), requests.select(USER).distinct(), USER, "left_semi")
-    unrated = lookup(request_candidates(requests), rated, PAIR, "left_anti")
+    unrated = lookup(request_candidates(requests), ratings, PAIR, "left_anti")
     best = top_per_group(lookup(unrated, scores, ITEM), ["request_id"], [F.desc("score"), ITEM], n)
     return best.select("request_id", "rank", USER, ITEM, "score")

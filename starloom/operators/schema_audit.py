@@ -5,23 +5,23 @@ import string
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.strict_json import kind_of
+from starloom.functions.strict_json import kind_of, with_record
 from starloom.operators.sides import count_per
 from starloom.operators.skew import lookup
-from starloom.sources.json_lines import with_record
 from starloom.sources.scratch import materialize
 
 # A field's number with more than 18 digits before any point. Variants would file a whole one among the floats.
-_LONG_NUMBER = r'(?<=")(\s*:\s*-?[1-9])\d{18,}'
+_LONG_NUMBER = r'("\s*:\s*-?[1-9])\d{18,}'
 
 
 def field_kinds(lines: DataFrame) -> DataFrame:
     """Count the lines per top-level ``field`` and JSON ``kind``, beside the type ``inferred`` for the field."""
     shortened = lines.select(F.regexp_replace("line", _LONG_NUMBER, "$1").alias("line"))
-    entries = F.map_entries(F.transform_values("record", lambda _, value: kind_of(value)))
-    found = with_record(shortened, "map<string,variant>").select(
-        F.inline(F.array_distinct(entries)).alias("field", "kind")
-    )
+    records = with_record(shortened, "map<string,variant>")
+    entries = records.select("record", F.posexplode("record").alias("at", "field", "value"))
+    # A field that a line names twice has the value it is given last.
+    is_last = F.array_position(F.reverse(F.map_keys("record")), F.col("field")) == F.size("record") - F.col("at")
+    found = entries.where(is_last).select("field", kind_of(F.col("value")).alias("kind"))
     counts = found.groupBy("field", "kind").agg(F.count("*").alias("n_lines"))
 
     kinds = F.sort_array(F.collect_set(F.nullif("kind", F.lit("null"))).over(Window.partitionBy("field")))

@@ -5,19 +5,20 @@ first, with the smaller id winning a tie. No query-candidate pair ever becomes a
 and hand back only the winners.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, DoubleType, StructType
+from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from starloom.functions.aggregates import collect_in_order
-from starloom.functions.kernels import add_matches, arrange_shelf
 from starloom.functions.vectors import norm
+from starloom.kernels.top_scores import ROUNDING_SLACK, ShelfScanner
 from starloom.operators.ranking import top_per_group, with_position
 from starloom.operators.sides import count_per
-from starloom.operators.skew import lookup, n_pieces, piece_of, spread
+from starloom.operators.skew import every_piece, lookup, n_pieces, piece_of, spread
 from starloom.sources.scratch import materialize
 
 # A shelf is the part of a catalog that one task holds: at most this many vectors and this many numbers.
@@ -28,115 +29,114 @@ QUERIES_PER_TASK = 50_000
 
 
 class VectorIndex:
-    """Exact search in a stored catalog of any size.
+    """Search in a stored catalog of any size.
 
     The catalog is sorted by vector length and cut into shelves. Only the first shelf is broadcast, and every query
     is scored against it. No dot product exceeds the product of the two lengths, so a query then travels only to the
     shelves whose longest vector could still improve its list (after Teflioudi, Gemulla and Mykytiuk, 2015).
     """
 
-    def __init__(self, catalog: DataFrame, shelf_vectors: int = SHELF_VECTORS):
+    def __init__(
+        self, catalog: DataFrame, shelf_vectors: int = SHELF_VECTORS, queries_per_task: int = QUERIES_PER_TASK
+    ):
         catalog = catalog.select("id", "features")
-        self.size, width = catalog.agg(F.count("*"), F.max(F.size("features"))).first()
-        self.shelf_size = min(shelf_vectors, SHELF_NUMBERS // (width or 1))
+        size, width = catalog.agg(F.count("*"), F.max(F.size("features"))).first()
+        shelf_size = min(shelf_vectors, SHELF_NUMBERS // (width or 1))
+        self._has_more_shelves = size > shelf_size
+        self._queries_per_task = queries_per_task
         self._id_type = catalog.schema["id"].dataType
-        if self.size <= self.shelf_size:
-            self._shelved = catalog.withColumn("shelf", F.lit(0))
-        else:
+        self._shelved = catalog.withColumn("shelf", F.lit(0))
+        if self._has_more_shelves:
             ordered = with_position(catalog.withColumn("length", norm("features")), [F.desc("length"), "id"])
-            self._shelved = materialize(ordered.withColumn("shelf", F.expr(f"int(position div {self.shelf_size})")))
-        first_shelf = self._shelved.where(F.col("shelf") == 0).select("id", "features")
-        self._first_shelf = catalog.sparkSession.sparkContext.broadcast(arrange_shelf(first_shelf.toArrow()))
+            self._shelved = ordered.withColumn("shelf", F.expr(f"int(position div {shelf_size})"))
+        first_shelf = self._shelved.where("shelf = 0").select("id", "features")
+        self._first_shelf = catalog.sparkSession.sparkContext.broadcast(first_shelf.toArrow())
 
     def search(
-        self, queries: DataFrame, n: int, exclude: DataFrame | None = None, decimals: int | None = None
+        self,
+        queries: DataFrame,
+        n: int,
+        exclude: DataFrame | None = None,
+        decimals: int | None = None,
+        max_cosine: float = 1.0,
     ) -> DataFrame:
-        """Add each query's ``n`` best ``matches``.
+        """``id``, ``features`` and the ``n`` best ``matches`` of each query.
 
-        ``exclude`` lists a query's ``id`` beside a catalog id, ``match``, that it must not get. With ``decimals``
-        scores are rounded before they are compared.
+        ``exclude`` lists a query's ``id`` beside a catalog id, ``partner``, that it must not get. With ``decimals``
+        scores are rounded before they are compared. The search is exact unless ``max_cosine`` is below 1, which
+        lets it skip the vectors that could only enter a list at a higher cosine.
         """
-        shelved_exclusions = None
         if exclude is not None:
-            shelved_exclusions = lookup(exclude, self._shelved.select(F.col("id").alias("match"), "shelf"), "match")
-        first_shelf = self._first_shelf
-
-        def match_first_shelf(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield from add_matches(pa.table(batch), first_shelf.value, n, decimals).to_batches()
-
-        visits = self._with_exclusions(queries.withColumn("shelf", F.lit(0)), shelved_exclusions).drop("shelf")
-        found = spread(visits, "id").mapInArrow(match_first_shelf, _with_matches(queries.schema, self._id_type))
-        if self.size <= self.shelf_size:
+            exclude = lookup(exclude, self._shelved.select(F.col("id").alias("partner"), "shelf"), "partner")
+        scanner_for = partial(ShelfScanner, n=n, decimals=decimals, max_cosine=max_cosine)
+        found = self._search_first_shelf(self._visits(queries, F.lit(0), exclude), scanner_for)
+        if not self._has_more_shelves:
             return found
 
-        found = materialize(found)
-        onward = found.select("id", "features", F.explode(self._promising_shelves(n, decimals)).alias("shelf"))
-        further = search_shelves(self._with_exclusions(onward, shelved_exclusions), self._shelved, n, decimals)
-        return found.drop("matches").join(_merged(found, further, n), "id", "left").withColumn(
-            "matches", F.coalesce("matches", F.array())
-        )
+        found = materialize(found.withColumn("reach", norm("features") * max_cosine * ROUNDING_SLACK))
+        onward = self._visits(self._with_promising_shelves(found, n, decimals), F.explode("shelves"), exclude)
+        lists = found.select("id", "matches").union(self._search_later_shelves(onward, scanner_for))
+        merged = found.select("id", "features").join(_best_of(lists, n), "id", "left")
+        return merged.withColumn("matches", F.coalesce("matches", F.array()))
 
     def release(self) -> None:
         """Free the broadcast shelf, once no search result is needed any more."""
         self._first_shelf.destroy()
 
-    def _with_exclusions(self, visits: DataFrame, exclusions: DataFrame | None) -> DataFrame:
-        """Add the ids ``excluded`` on the visited shelf, of which there are no more than the shelf holds."""
-        if exclusions is None:
+    def _visits(self, queries: DataFrame, shelf: Column, exclude: DataFrame | None) -> DataFrame:
+        """Queries with a ``shelf`` and the ids ``excluded`` on it, of which there are no more than the shelf holds."""
+        visits = queries.select("id", shelf.alias("shelf"), "features")
+        if exclude is None:
             return visits.withColumn("excluded", F.lit(None).cast(ArrayType(self._id_type)))
-        per_shelf = exclusions.groupBy("id", "shelf").agg(F.collect_set("match").alias("excluded"))
-        return visits.join(per_shelf, ["id", "shelf"], "left").select(*visits.columns, "excluded")
-
-    def _promising_shelves(self, n: int, decimals: int | None) -> Column:
-        """The later shelves that could improve on a query's ``matches`` from the first."""
-        longest = self._shelved.where(F.col("shelf") > 0).groupBy("shelf").agg(F.max("length").alias("length"))
-        shelves = longest.agg(F.collect_list(F.struct("shelf", "length"))).scalar()
-        to_beat = F.coalesce(F.get("matches", n - 1)["score"], F.lit(float("-inf")))
-        to_beat = to_beat - (0.0 if decimals is None else 10.0**-decimals)
+        per_shelf = exclude.groupBy("id", "shelf").agg(F.collect_set("partner").alias("excluded"))
+        return visits.join(per_shelf, ["id", "shelf"], "left")
 
-        def within(reach: Column) -> Column:
-            return F.filter(shelves, lambda shelf: reach * shelf["length"] >= to_beat)["shelf"]
-
-        return F.transform(F.array(norm("features") * (1 + 1e-5)), within)[0]
+    def _search_first_shelf(self, visits: DataFrame, scanner_for: Callable[[pa.Table], ShelfScanner]) -> DataFrame:
+        first_shelf = self._first_shelf
 
+        def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            scanner = scanner_for(first_shelf.value)
+            for batch in batches:
+                yield from scanner.add_matches(pa.table(batch)).to_batches()
 
-def search_shelves(
-    visits: DataFrame,
-    shelved: DataFrame,
-    n: int,
-    decimals: int | None = None,
-    queries_per_task: int = QUERIES_PER_TASK,
-) -> DataFrame:
-    """``id``, ``features`` and ``matches`` of each visit, searched among the catalog rows of the same ``shelf``.
+        schema = self._with_matches(visits.select("id", "features"))
+        return spread(visits.drop("shelf"), "id").mapInArrow(match, schema)
 
-    A shelf with many visitors is copied, and the visitors are dealt out to the copies.
-    """
-    id_type = shelved.schema["id"].dataType
-    if "excluded" not in visits.columns:
-        visits = visits.withColumn("excluded", F.lit(None).cast(ArrayType(id_type)))
-    demand = count_per(visits, "shelf", "n").select("shelf", n_pieces(F.col("n"), queries_per_task).alias("copies"))
-    demand = materialize(demand)
-    dealt = lookup(visits, demand, "shelf").withColumn("copy", piece_of("id", F.col("copies")))
-    copied = lookup(shelved, demand, "shelf").withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
+    def _with_promising_shelves(self, found: DataFrame, n: int, decimals: int | None) -> DataFrame:
+        """Add the later ``shelves`` that are within the ``reach`` of a query, given its ``matches`` from the first."""
+        longest = self._shelved.where("shelf > 0").groupBy("shelf").agg(F.max("length").alias("length"))
+        shelves = longest.agg(F.collect_list(F.struct("shelf", "length"))).scalar()
+        to_beat = F.coalesce(F.get("matches", n - 1)["score"], F.lit(float("-inf")))
+        margin = 0.0 if decimals is None else 10.0**-decimals
+        promising = F.filter("shelves", lambda shelf: F.col("reach") * shelf["length"] + margin >= to_beat)
+        return found.withColumn("shelves", shelves).withColumn("shelves", promising["shelf"])
 
-    def match_shelf(queries: pa.Table, catalog: pa.Table) -> pa.Table:
-        return add_matches(queries.drop_columns(["shelf", "copy"]), arrange_shelf(catalog), n, decimals)
+    def _search_later_shelves(self, visits: DataFrame, scanner_for: Callable[[pa.Table], ShelfScanner]) -> DataFrame:
+        """``id`` and ``matches`` per visit. A shelf with many visitors is copied, and they are dealt to the copies."""
+        copies = n_pieces(F.col("n_visits"), self._queries_per_task).alias("copies")
+        demand = materialize(count_per(visits, "shelf", "n_visits").select("shelf", copies))
 
-    def by_copy(rows: DataFrame, *columns: str):
-        return spread(rows.select("shelf", "copy", "id", "features", *columns), "shelf", "copy").groupBy("shelf", "copy")
+        def by_copy(rows: DataFrame, copy: Column) -> GroupedData:
+            salted = lookup(rows, demand, "shelf").withColumn("copy", copy).drop("copies")
+            # Both sides of the cogroup stem from the same tables, so each needs columns of its own.
+            return spread(salted.toDF(*salted.columns), "shelf", "copy").groupBy("shelf", "copy")
 
-    schema = _with_matches(visits.select("id", "features").schema, id_type)
-    return by_copy(dealt, "excluded").cogroup(by_copy(copied)).applyInArrow(match_shelf, schema)
+        def match(queries: pa.Table, shelf: pa.Table) -> pa.Table:
+            if not queries.num_rows:
+                return pa.table({})
+            return scanner_for(shelf).add_matches(queries).select(["id", "matches"])
 
+        dealt = by_copy(visits, piece_of("id", F.col("copies")))
+        copied = by_copy(self._shelved.select("shelf", "id", "features"), every_piece(F.col("copies")))
+        return dealt.cogroup(copied).applyInArrow(match, self._with_matches(visits.select("id")))
 
-def _with_matches(schema: StructType, id_type: DataType) -> StructType:
-    match = StructType().add("id", id_type).add("score", DoubleType())
-    return StructType(list(schema)).add("matches", ArrayType(match))
+    def _with_matches(self, columns: DataFrame) -> StructType:
+        match = StructType().add("id", self._id_type).add("score", DoubleType())
+        return StructType(list(columns.schema)).add("matches", ArrayType(match))
 
 
-def _merged(first: DataFrame, further: DataFrame, n: int) -> DataFrame:
-    lists = first.select("id", "matches").union(further.select("id", "matches"))
+def _best_of(lists: DataFrame, n: int) -> DataFrame:
+    """Merge the ``matches`` that each ``id`` found on different shelves."""
     matches = lists.select("id", F.explode("matches").alias("match"))
     best = top_per_group(matches, ["id"], [F.desc("match.score"), "match.id"], n)
     return best.groupBy("id").agg(collect_in_order(F.col("match"), "rank").alias("matches"))

@@ -4,48 +4,54 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.skew import lookup
-from starloom.schema import ITEM, SIDE_ID, SIDES, USER
+from starloom.schema import PARTNERS, SIDE_ID, SIDES
 
 
 def is_side(side: str) -> Column:
     """The row describes a 'user' or an 'item'."""
-    return F.col("side") == side
+    return F.expr(f"side = '{side}'")
+
+
+def seen_from(pairs: DataFrame, side: str, *columns: str) -> DataFrame:
+    """Every pair as an ``id`` on ``side`` with its ``partner``, and ``columns``."""
+    return pairs.select(SIDES[side], PARTNERS[side], *columns).toDF("id", "partner", *columns)
 
 
 def both_ends(pairs: DataFrame, *columns: Column | str) -> DataFrame:
     """Every pair twice, seen from its user and from its item: ``side``, ``id``, ``partner`` and ``columns``."""
-    ends = [
-        F.struct(F.lit(side).alias("side"), F.col(own).alias("id"), F.col(other).alias("partner"))
-        for side, own, other in (("user", USER, ITEM), ("item", ITEM, USER))
-    ]
-    return pairs.select(F.inline(F.array(*ends)), *columns)
+    ends = [f"struct('{side}' AS side, {key} AS id, {PARTNERS[side]} AS partner)" for side, key in SIDES.items()]
+    return pairs.select(F.inline(F.array(*map(F.expr, ends))), *columns)
 
 
 def rating_counts(pairs: DataFrame) -> DataFrame:
     """``side``, ``id`` and ``n_ratings`` of every user and item, in one scan."""
-    return both_ends(pairs).groupBy(SIDE_ID).agg(F.count("*").alias("n_ratings"))
+    return both_ends(pairs).groupBy(SIDE_ID).count().withColumnRenamed("count", "n_ratings")
 
 
-def count_per(pairs: DataFrame, column: str, name: str = "n_ratings") -> DataFrame:
+def count_per(rows: DataFrame, column: str, name: str = "n_ratings") -> DataFrame:
     """The number of rows per value of ``column``."""
-    return pairs.groupBy(column).agg(F.count("*").alias(name))
+    return rows.groupBy(column).count().withColumnRenamed("count", name)
 
 
 def one_side(ids: DataFrame, side: str, *columns: Column | str) -> DataFrame:
     """The users or the items of ``ids``, with ``id`` under the name it has in a table of pairs."""
-    return ids.where(is_side(side)).select(F.col("id").alias(SIDES[side]), *columns)
+    return ids.where(is_side(side)).select("id", *columns).withColumnRenamed("id", SIDES[side])
+
 
+def stack_sides(users: DataFrame, items: DataFrame) -> DataFrame:
+    """One table of both, told apart by a first column ``side``. A column that only one has is null for the other."""
+    users, items = users.selectExpr("'user' AS side", "*"), items.selectExpr("'item' AS side", "*")
+    return users.unionByName(items, allowMissingColumns=True)
 
-def attach_to_pairs(pairs: DataFrame, ids: DataFrame, column: str, how: str = "inner") -> DataFrame:
-    """Add ``column`` of each pair's user and item in ``ids`` as ``user_<column>`` and ``item_<column>``."""
+
+def attach_to_pairs(pairs: DataFrame, ids: DataFrame, *columns: str, how: str = "inner") -> DataFrame:
+    """Add ``columns`` of each pair's user and item in ``ids``, as ``user_<column>`` and ``item_<column>``."""
     for side, key in SIDES.items():
-        pairs = lookup(pairs, one_side(ids, side, F.col(column).alias(f"{side}_{column}")), key, how)
+        renamed = one_side(ids, side, *columns).toDF(key, *[f"{side}_{column}" for column in columns])
+        pairs = lookup(pairs, renamed, key, how)
     return pairs
 
 
 def pairs_among(pairs: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows whose user and item are both listed in ``ids``."""
-    kept = pairs
-    for side, key in SIDES.items():
-        kept = lookup(kept, one_side(ids, side), key, "left_semi")
-    return kept.select(pairs.columns)
+    return attach_to_pairs(pairs, ids, how="left_semi").select(pairs.columns)

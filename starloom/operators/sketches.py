@@ -95,7 +95,10 @@ def estimate_heavy_items(reviews: DataFrame, share: float = 0.002) -> DataFrame:
     partial = items.groupBy("merge_group").agg(
         F.count("*").alias("n"), F.expr(f"approx_top_k_accumulate({ITEM}, {tracked})").alias("sketch")
     )
-    merged = partial.agg(F.sum("n").alias("n"), F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"))
+    # Grouping by a constant gives no row for no input, where a plain aggregate would fail to combine no sketches.
+    merged = partial.groupBy(F.lit("all")).agg(
+        F.sum("n").alias("n"), F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch")
+    )
     frequent = F.expr(f"approx_top_k_estimate(sketch, {ceil(2 / share)})")
     estimates = merged.select("n", F.inline(frequent).alias(ITEM, "n_reviews"))
     shares = estimates.select(ITEM, "n_reviews", (F.col("n_reviews") / F.col("n")).alias("share"))

@@ -1,10 +1,11 @@
 """Joins and groupings that stay parallel when one key holds a large share of the rows."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.defaults import SEED
 from starloom.functions.aggregates import collect_in_order
 from starloom.sources.scratch import materialize
 
@@ -31,7 +32,7 @@ def rows_with_ids(rows: DataFrame, ids: DataFrame, at_most: int) -> DataFrame:
     """A semi join to ``ids``, a list proven to have ``at_most`` rows. If that is few, ``rows`` is only scanned."""
     if at_most <= BROADCAST_IDS:
         return rows.join(F.broadcast(ids), ids.columns, "left_semi")
-    return lookup(rows, ids, ids.columns, "left_semi")
+    return lookup(rows, ids.distinct(), ids.columns, "left_semi")
 
 
 def n_pieces(group_size: Column, piece_size: int) -> Column:
@@ -49,13 +50,11 @@ def every_piece(pieces: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), pieces - 1))
 
 
-def combine_vectors(
-    pieces: DataFrame, group: Sequence[str], vector: str, aggregate: Callable[[str], Column]
-) -> DataFrame:
-    """Reunite the pieces of each group by aggregating their array column ``vector`` element by element."""
+def sum_vectors(pieces: DataFrame, group: Sequence[str], vector: str) -> DataFrame:
+    """Reunite the pieces of each group by adding up their array column ``vector`` element by element."""
     elements = pieces.select(*group, F.posexplode(vector).alias("at", "element"))
-    combined = elements.groupBy(*group, "at").agg(aggregate("element").alias("element"))
-    return combined.groupBy(*group).agg(collect_in_order(F.col("element"), "at").alias(vector))
+    sums = elements.groupBy(*group, "at").agg(F.sum("element").alias("element"))
+    return sums.groupBy(*group).agg(collect_in_order(F.col("element"), "at").alias(vector))
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
@@ -65,6 +64,11 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(partitions, *keys)
 
 
+def deal_out(scan: DataFrame) -> DataFrame:
+    """:func:`spread` the rows of a file scan by lot. A retried task reads them in the same order and draws the same."""
+    return spread(scan.withColumn("_lot", F.rand(SEED)), "_lot").drop("_lot")
+
+
 def tiled_join(left: DataFrame, right: DataFrame, on: str, tile_rows: int = TILE_ROWS) -> DataFrame:
     """A many-to-many inner join in which a key's matches are cut into tiles of ``tile_rows`` by ``tile_rows``.
 

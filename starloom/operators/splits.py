@@ -1,13 +1,14 @@
 """Repeatable ways to hold out ratings and to sample users.
 
-Each decision is a hash of ids. ``randomSplit`` draws by row position instead, so its result changes with the
+Each random decision is a hash of ids. ``randomSplit`` draws by row position instead, so its result changes with the
 partitioning and can differ when a lost task is run again.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.defaults import SAMPLE_USERS, SEED, TEST_SHARE
+from starloom.functions.times import MILLIS_PER_DAY
 from starloom.operators.skew import lookup
 from starloom.schema import ITEM, PAIR, USER
 
@@ -39,6 +40,19 @@ def leave_last_out(ratings: DataFrame) -> DataFrame:
     return marked.select(*ratings.columns, "split")
 
 
+def split_by_time(ratings: DataFrame, test_share: float = TEST_SHARE) -> DataFrame:
+    """Add ``split``: 'test' for the newest whole UTC days that together hold at most ``test_share`` of a stored table.
+
+    A random split lets a model learn from ratings made after those it is tested on; this one does not.
+    """
+    day = F.floor(F.col("timestamp") / MILLIS_PER_DAY)
+    # One row per day, so the windows stay small.
+    days = ratings.groupBy(day.alias("day")).count()
+    share_from_here = F.sum("count").over(Window.orderBy(F.desc("day"))) / F.sum("count").over(Window.partitionBy())
+    test_days = days.withColumn("share", share_from_here).where(F.col("share") <= test_share)
+    return _with_split(ratings, day >= test_days.agg(F.min("day")).scalar())
+
+
 def part(ratings: DataFrame, split: str) -> DataFrame:
     """The rows of one ``split``."""
     return ratings.where(F.col("split") == split).drop("split")

@@ -16,7 +16,7 @@ from starloom.operators.ranking import with_position
 from starloom.operators.sides import count_per
 from starloom.operators.skew import lookup, tiled_join
 from starloom.schema import ITEM, PAIR, USER
-from starloom.sources.scratch import materialize, stage
+from starloom.sources.scratch import Staged, materialize, stage
 
 MIN_JACCARD = 0.5
 
@@ -46,7 +46,7 @@ def similar_users(
     )
 
 
-def _group_equal_sets(pairs: DataFrame, min_items: int):
+def _group_equal_sets(pairs: DataFrame, min_items: int) -> Staged:
     """Every user's ``size`` and ``leader``, the first user with the same set, who is matched on behalf of all."""
     digests = [F.bit_xor(F.xxhash64(F.lit(seed), ITEM)).alias(f"digest_{seed}") for seed in (1, 2)]
     sets = pairs.groupBy(USER).agg(F.count("*").alias("size"), *digests).where(F.col("size") >= min_items)
@@ -101,7 +101,8 @@ def _candidates(items: DataFrame, threshold: Fraction, small_set: int) -> DataFr
     as_smaller = F.col("native") & (F.col("room") >= _at_least(2 * of_both_sizes, F.col("size")))
     met = tiled_join(role(signatures, "large"), role(signatures.where(as_smaller), "small"), "signature")
     in_order = F.expr("(small_size, small) < (large_size, large)")
-    has_room = F.least("large_room", "small_room") >= _at_least(of_both_sizes, F.col("large_size") + F.col("small_size"))
+    needed = _at_least(of_both_sizes, F.col("large_size") + F.col("small_size"))
+    has_room = F.least("large_room", "small_room") >= needed
     return met.where(in_order & has_room).select("large", "large_size", "small", "small_size").distinct()
 
 

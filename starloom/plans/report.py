@@ -10,9 +10,10 @@ from starloom.concurrency import side_by_side
 from starloom.defaults import HIGHEST_RATING, LOWEST_RATING, MIN_RATINGS
 from starloom.operators.cleaning import clean_ratings
 from starloom.operators.cores import k_core
-from starloom.operators.factorization import FactorModel, Settings, TrainingSet
+from starloom.operators.factorization import FactorModel, Settings
 from starloom.operators.sides import pairs_among
 from starloom.operators.splits import part, portable_split
+from starloom.operators.training import TrainingSet
 from starloom.operators.tuning import STANDARD_GRID, Trial
 from starloom.plans.train import tune_on_random_split
 from starloom.sources.outputs import small_table, write_report_csv

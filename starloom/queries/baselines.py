@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.operators import baselines, evaluation, item_similarity
 from starloom.operators.biases import fit_biases
-from starloom.operators.recommend import readable
 from starloom.operators.user_similarity import similar_users
+from starloom.plans.export import export_lists
 from starloom.queries.inputs import load_pairs, load_ratings, load_train_and_test
 from starloom.queries.sql_steps import CLEANING_STEPS, SCORES_STEP, SPLIT_STEPS, TITLES_STEP
-from starloom.schema import PAIR, USER
-from starloom.sources.outputs import read_csv, write_csv
+from starloom.schema import USER
 from starloom.sources.scratch import materialize, scratch_path
 from starloom.sources.shop import read_table
 
@@ -53,11 +52,8 @@ _TOP_RATED_STEPS = f"""{CLEANING_STEPS}, {SCORES_STEP},
 
 def top_rated_unseen_titled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's ten best-rated unrated items with titles, exported as CSV and read back."""
-    lists = readable(_top_rated_lists(load_ratings(spark, data_dir)), read_table(spark, data_dir, "products"))
-    path = scratch_path(spark, "top_rated")
-    write_csv(lists, path, order=[USER, "rank"])
-    # An id is never null, so one that reads back as null was empty.
-    return read_csv(spark, path, lists.schema).fillna("", PAIR)
+    lists = _top_rated_lists(load_ratings(spark, data_dir))
+    return export_lists(lists, read_table(spark, data_dir, "products"), scratch_path(spark, "top_rated"))
 
 
 TOP_RATED_LISTS_SQL = f"""

@@ -1,16 +1,17 @@
 """Training, tuning, judging and using the factor model."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starloom.operators import evaluation, recommend
 from starloom.operators.cleaning import clean_ratings, latest_per_pair, usable_rows
-from starloom.operators.factorization import Settings, train
-from starloom.operators.fold_in import fold_in
-from starloom.operators.sides import one_side
+from starloom.operators.factorization import Settings
+from starloom.operators.least_squares import fold_in
+from starloom.operators.sides import one_side, stack_sides
 from starloom.operators.skew import lookup
 from starloom.operators.titles import with_titles
+from starloom.operators.training import train
 from starloom.operators.tuning import tune
+from starloom.plans.export import export_lists
 from starloom.plans.promotion import retrain_and_promote
 from starloom.plans.report import compare_with_core
 from starloom.plans.wide_search import search_settings
@@ -70,8 +71,7 @@ def als_fold_in_users(spark: SparkSession, data_dir: str) -> DataFrame:
     model = train(load_ratings(spark, data_dir))
     delivered = latest_per_pair(usable_rows(read_table(spark, data_dir, "review_feed")))
     of_newcomers = materialize(lookup(delivered, one_side(model.vectors, "user"), USER, "left_anti"))
-    users = fold_in(model, of_newcomers).select(F.lit("user").alias("side"), "*")
-    return users.union(model.side("item").select(F.lit("item"), "*"))
+    return stack_sides(fold_in(model, of_newcomers), model.side("item"))
 
 
 def als_retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,6 +89,18 @@ def als_top_n_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_parquet(recommend.with_item_vectors(recommend.top_items(model), model), scratch_path(spark, "lists"))
 
 
+def recs_titled_als(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user's ten highest-predicted items with titles, exported as CSV and read back."""
+    lists = recommend.flatten(recommend.top_items(train(load_ratings(spark, data_dir))))
+    return export_lists(lists, read_table(spark, data_dir, "products"), scratch_path(spark, "lists"))
+
+
+def als_distinctive_top_n(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten unrated items per user that they should like more than most people do, against popularity bias."""
+    ratings = load_ratings(spark, data_dir)
+    return recommend.flatten(recommend.distinctive_top_items(train(ratings), exclude=ratings))
+
+
 def approx_als_top_n(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly the best ten items for every user, without scoring every user against every item."""
     model = train(load_ratings(spark, data_dir))

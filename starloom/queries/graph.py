@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.operators import cores
+from starloom.operators import core_levels, cores
 from starloom.operators.cleaning import drop_thin
 from starloom.operators.components import connected_components
 from starloom.queries.inputs import load_latest, load_pairs
@@ -46,7 +46,7 @@ CORE_TRACE_SQL = f"""
 
 def k_core_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and density of the k-core for several k, beside the size of the single-pass result."""
-    return cores.core_sweep(materialize(load_pairs(spark, data_dir)), CORE_THRESHOLDS)
+    return core_levels.core_sweep(materialize(load_pairs(spark, data_dir)), CORE_THRESHOLDS)
 
 
 CORE_SWEEP_SQL = f"WITH {CLEANING_STEPS} " + " UNION ALL ".join(
@@ -60,7 +60,7 @@ CORE_SWEEP_SQL = f"WITH {CLEANING_STEPS} " + " UNION ALL ".join(
 
 def core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The largest threshold that every user and item survives, which makes any k-core a plain filter."""
-    return cores.core_numbers(materialize(load_pairs(spark, data_dir)))
+    return core_levels.core_numbers(materialize(load_pairs(spark, data_dir)))
 
 
 def rating_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,6 +66,19 @@ LEAVE_LAST_OUT_SQL = f"""
     FROM ratings"""
 
 
+def time_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned ratings with the newest fifth held out, so that training never sees the future."""
+    return splits.split_by_time(load_ratings(spark, data_dir))
+
+
+TIME_SPLIT_SQL = f"""
+    WITH {CLEANING_STEPS}
+    SELECT *,
+        CASE WHEN count(*) OVER (ORDER BY floor(timestamp / 86400000) DESC) / count(*) OVER () <= 0.2
+            THEN 'test' ELSE 'train' END AS split
+    FROM ratings"""
+
+
 def cold_start_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many test ratings evaluation drops because training never saw their user or item."""
     return evaluation.cold_start_coverage(*load_train_and_test(spark, data_dir))

@@ -11,6 +11,7 @@ PAIR = [USER, ITEM]
 RATING_COLUMNS = [USER, ITEM, "rating", "timestamp"]
 
 SIDES = {"user": USER, "item": ITEM}
+PARTNERS = {"user": ITEM, "item": USER}
 SIDE_ID = ["side", "id"]
 
 # Columns named ``timestamp`` hold epoch milliseconds; ``timestamp_ntz`` columns hold UTC clock time.

@@ -8,23 +8,28 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.rules import has_null
-from starloom.functions.strict_json import as_integer, as_number, as_string, parse_object
+from starloom.functions.strict_json import as_integer, as_number, as_string, with_record
+from starloom.operators.skew import deal_out
 from starloom.schema import ITEM, RATING_COLUMNS, USER
 
+# A gzip file cannot be split. Above this size its one task only decompresses, and others parse the lines.
+LARGE_GZIP_BYTES = 32 * 2**20
+
 _REVIEW_FIELDS = {USER: as_string, ITEM: as_string, "rating": as_number, "timestamp": as_integer, "text": as_string}
 _PRODUCT = "struct<parent_asin:string,title:string>"
 
 _READ_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, large_gzip_bytes: int = LARGE_GZIP_BYTES) -> DataFrame:
     """``file_name`` and ``line`` for every non-blank line of a file, a folder or a pattern."""
-    return _named_lines(spark.read.options(**_READ_OPTIONS).text(path))
+    return _balanced_lines(spark.read.options(**_READ_OPTIONS).text(path), large_gzip_bytes)
 
 
 def stream_lines(spark: SparkSession, path: str, files_per_batch: int = 10_000) -> DataFrame:
     """:func:`read_lines` as a stream of the files that land under ``path``."""
-    return _named_lines(spark.readStream.options(**_READ_OPTIONS, maxFilesPerTrigger=files_per_batch).text(path))
+    text = spark.readStream.options(**_READ_OPTIONS, maxFilesPerTrigger=files_per_batch).text(path)
+    return _balanced_lines(text, LARGE_GZIP_BYTES)
 
 
 def write_lines(lines: DataFrame, path: str) -> str:
@@ -36,25 +41,6 @@ def write_lines(lines: DataFrame, path: str) -> str:
     return path
 
 
-def _named_lines(text: DataFrame) -> DataFrame:
-    def unescaped(name: Column) -> Column:
-        return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
-
-    folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
-    file_name = (
-        F.when(folder == "file_name=__HIVE_DEFAULT_PARTITION__", "")
-        .when(folder.startswith("file_name="), unescaped(unescaped(F.substring_index(folder, "=", -1))))
-        .otherwise(unescaped(F.col("_metadata.file_name")))
-    )
-    return text.select(file_name.alias("file_name"), F.col("value").alias("line")).where(F.trim("line") != "")
-
-
-def with_record(lines: DataFrame, data_type: str) -> DataFrame:
-    """Add ``record``: the line as ``data_type``, or null if it is not exactly one JSON object."""
-    # Filters cannot move below a generator, so each line is parsed once however the record is used afterwards.
-    return lines.withColumn("record", F.explode_outer(F.array(parse_object(F.col("line"), data_type))))
-
-
 def parse_reviews(lines: DataFrame, with_text: bool = False) -> DataFrame:
     """Add the four rating columns, optionally ``text``, and a ``status`` to raw review lines.
 
@@ -77,3 +63,25 @@ def read_reviews(spark: SparkSession, path: str) -> DataFrame:
 def read_products(spark: SparkSession, path: str) -> DataFrame:
     """``parent_asin`` and ``title`` of every well-formed line of raw product files."""
     return with_record(read_lines(spark, path), _PRODUCT).where(F.col("record").isNotNull()).select("record.*")
+
+
+def _balanced_lines(text: DataFrame, large_gzip_bytes: int) -> DataFrame:
+    # Conditions on a file's name and size are decided from the listing, so each file is still read once.
+    is_large = F.col("_metadata.file_name").endswith(".gz") & (F.col("_metadata.file_size") > large_gzip_bytes)
+    columns = [_file_name().alias("file_name"), F.col("value").alias("line")]
+    lines = text.where(~is_large).select(columns).union(deal_out(text.where(is_large).select(columns)))
+    return lines.where(F.trim("line") != "")
+
+
+def _file_name() -> Column:
+    """The name of a line's file, or the name that :func:`write_lines` gave to the folder of its parts."""
+
+    def unescaped(name: Column) -> Column:
+        return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+
+    folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+    return (
+        F.when(folder == "file_name=__HIVE_DEFAULT_PARTITION__", "")
+        .when(folder.startswith("file_name="), unescaped(unescaped(F.substring_index(folder, "=", -1))))
+        .otherwise(unescaped(F.col("_metadata.file_name")))
+    )

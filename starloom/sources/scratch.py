@@ -10,9 +10,10 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import lru_cache
-from typing import Any
+from pathlib import Path
+from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +33,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="starloom-")
+        folder = _session_folder(spark, Path(tempfile.gettempdir()).as_uri())
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -89,6 +90,10 @@ class Staged:
         """The number of rows written."""
         return self.figures["n_rows"]
 
+    def in_session(self, spark: SparkSession) -> Self:
+        """The same table, read through another session."""
+        return replace(self, df=spark.read.schema(self.df.schema).parquet(self.folder.path))
+
     def discard(self) -> None:
         """Free the files early, once nothing reads them any more."""
         self.folder.remove()

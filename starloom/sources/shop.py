@@ -25,8 +25,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
-    """One of :data:`TABLES` as a stream of the files it has and those that are added to it."""
-    reader = spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", bytes_per_batch)
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of :data:`TABLES` as a stream."""
     # The braces make the path a pattern, which a file stream accepts for a single file as well as for a folder.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    return stream_parquet(spark, f"{data_dir}/{{{name}.parquet}}", TABLES[name])
+
+
+def stream_parquet(spark: SparkSession, path: str, columns: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
+    """A Parquet folder as a stream of the files it has and those that are added to it."""
+    return spark.readStream.schema(columns).option("maxBytesPerTrigger", bytes_per_batch).parquet(path)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from starloom import schema
 from starloom.schema import RATING_COLUMNS
 from starloom.sources.json_lines import parse_reviews
+from starloom.sources.scratch import Staged
 from starloom.sources.tables import AppendTable
 from starloom.streaming.job import StreamJob
 
@@ -24,10 +25,10 @@ class ReviewFileIntake(StreamJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         return parse_reviews(stream).select("file_name", "status", *RATING_COLUMNS)
 
-    def absorb(self, batch: DataFrame, batch_id: int) -> None:
+    def absorb(self, batch: Staged, batch_id: int) -> None:
         status = F.col("status")
-        self.ratings.append(batch.where(status == "ok"), batch_id)
-        entries = batch.groupBy("file_name").agg(
+        self.ratings.append(batch.df.where(status == "ok"), batch_id)
+        entries = batch.df.groupBy("file_name").agg(
             F.count("*").alias("n_lines"),
             F.count_if(status == "malformed").alias("n_malformed"),
             F.count_if(status == "incomplete").alias("n_incomplete"),

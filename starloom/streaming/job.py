@@ -5,7 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from starloom.sources.scratch import scratch_path, scratch_scope
+from starloom.sources.scratch import Staged, scratch_scope, stage
 
 
 class StreamJob(ABC):
@@ -21,13 +21,13 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = folder
 
+    @abstractmethod
     def transform(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job, including any state that Spark keeps for it."""
-        return stream
 
     @abstractmethod
-    def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        """Bring the tables up to date with one micro-batch of :meth:`transform`, which comes as a stored table."""
+    def absorb(self, batch: Staged, batch_id: int) -> None:
+        """Bring the tables up to date with one non-empty micro-batch of :meth:`transform`."""
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -50,10 +50,10 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
         return self.read()
 
-    def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
+    def _on_batch(self, rows: DataFrame, batch_id: int) -> None:
         # Writing the batch out runs its stateful part exactly once. Reading it back in the job's own session gives
         # the joins that follow its true size and adaptive execution, which stateful streams switch off.
         with scratch_scope(self.spark):
-            path = scratch_path(self.spark, "batch")
-            batch.write.parquet(path)
-            self.absorb(self.spark.read.schema(batch.schema).parquet(path), batch_id)
+            batch = stage(rows).in_session(self.spark)
+            if batch.n_rows:
+                self.absorb(batch, batch_id)

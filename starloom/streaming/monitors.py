@@ -1,57 +1,62 @@
 """Figures per hour and per day that show whether the feed, and the model, are still healthy.
 
 Two of the monitors have to remember the rows they have seen. By default they do so for ever and are exact whatever
-the order of delivery. Given ``max_delay``, how far behind the newest ``arrived_at`` a row can still come in, they
-forget what cannot be needed again; rows that come in later than that may be miscounted.
+the order of delivery. Given ``max_delay``, how far behind the newest ``arrived_at`` a row can still come in, a
+watermark makes them forget what cannot be needed again; rows that come in later than that may be miscounted.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.rules import has_null, is_usable, out_of_range
 from starloom.functions.times import MILLIS_PER_DAY, epoch_millis, hour_start, utc_date
-from starloom.schema import ITEM, PAIR, RATING_COLUMNS, USER
+from starloom.operators.factorization import FactorModel
+from starloom.operators.sides import both_ends
+from starloom.operators.skew import rows_with_ids
+from starloom.schema import ITEM, PAIR, RATING_COLUMNS, SIDE_ID, USER
 from starloom.sources.models import has_model, load_model, save_model
-from starloom.sources.tables import KeyedTable
+from starloom.sources.scratch import Staged, materialize
 from starloom.streaming.job import StreamJob
+from starloom.streaming.state import RunningTotals, first_occurrences, recent_first_occurrences
 
 # A review counts toward its day if it was written at most this many days before, or after, its arrival.
 DAYS_LATE = 7
 DAYS_EARLY = 1
 
 
-def _first_occurrences(rows: DataFrame, key: list[str], apart: timedelta, max_delay: timedelta | None) -> DataFrame:
-    """Drop the repeats from a stream in which rows with the same ``key`` arrive at most ``apart``."""
-    if max_delay is None:
-        return rows.dropDuplicates(key)
-    arrival = F.timestamp_millis(epoch_millis(F.col("arrived_at")).cast("bigint"))
-    horizon = f"{int((apart + max_delay).total_seconds())} seconds"
-    timed = rows.withColumn("arrival", arrival).withWatermark("arrival", horizon)
-    return timed.dropDuplicatesWithinWatermark(key).drop("arrival")
+class _RememberingMonitor(StreamJob):
+    output_mode = "update"
 
+    def __init__(self, spark: SparkSession, folder: str, max_delay: timedelta | None):
+        super().__init__(spark, folder)
+        self._max_delay = max_delay
 
-class DailyDistributionStream(StreamJob):
-    """Reviews per rating and UTC day of writing. Redeliveries count once and very late reviews not at all."""
+    def _distinct(self, rows: DataFrame, key: list[str], millis: Column, span: timedelta) -> DataFrame:
+        """Each ``key`` once. The times ``millis`` of keys that arrive together are at most ``span`` apart."""
+        if self._max_delay is None:
+            return first_occurrences(rows, key)
+        return recent_first_occurrences(rows, key, millis, span + self._max_delay)
 
-    output_mode = "update"
+
+class DailyDistributionStream(_RememberingMonitor):
+    """Reviews per rating and UTC day of writing. Redeliveries count once and very late reviews not at all."""
 
     def __init__(self, spark: SparkSession, folder: str, max_delay: timedelta | None = None):
-        super().__init__(spark, folder)
-        self._max_delay = max_delay
+        super().__init__(spark, folder, max_delay)
         columns = "review_day date, rating double, n_reviews bigint"
-        self._counts = KeyedTable(spark, f"{folder}/counts", columns, ["review_day", "rating"])
+        self._counts = RunningTotals(spark, f"{folder}/counts", columns, ["review_day", "rating"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        age = epoch_millis(F.col("arrived_at")) - F.col("timestamp")
+        written = F.col("timestamp")
+        age = epoch_millis(F.col("arrived_at")) - written
         timely = stream.where(is_usable() & age.between(-DAYS_EARLY * MILLIS_PER_DAY, DAYS_LATE * MILLIS_PER_DAY))
-        reviews = _first_occurrences(timely, RATING_COLUMNS, timedelta(DAYS_LATE + DAYS_EARLY), self._max_delay)
-        review_day = utc_date(F.col("timestamp")).alias("review_day")
-        return reviews.groupBy(review_day, "rating").agg(F.count("*").alias("n_reviews"))
+        reviews = self._distinct(timely, RATING_COLUMNS, written, timedelta(days=DAYS_LATE + DAYS_EARLY))
+        return reviews.select(utc_date(written).alias("review_day"), "rating", F.lit(1).alias("n_reviews"))
 
-    def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        self._counts.upsert(batch, batch_id)
+    def absorb(self, batch: Staged, batch_id: int) -> None:
+        self._counts.add(batch.df, batch_id)
 
     def read(self) -> DataFrame:
         """The counts, each with its ``share`` of the day."""
@@ -61,17 +66,13 @@ class DailyDistributionStream(StreamJob):
         return counts.join(days, "review_day").select(*counts.columns, share)
 
 
-class QualityMonitorStream(StreamJob):
+class QualityMonitorStream(_RememberingMonitor):
     """How many rows of each hour of arrival break the null, range and repeat rules."""
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, folder: str, max_delay: timedelta | None = None):
-        super().__init__(spark, folder)
-        self._max_delay = max_delay
+        super().__init__(spark, folder, max_delay)
         counts = "n_rows bigint, n_with_null bigint, n_out_of_range bigint, n_repeats bigint"
-        columns = f"hour_start timestamp_ntz, {counts}, passed boolean"
-        self._hours = KeyedTable(spark, f"{folder}/hours", columns, ["hour_start"])
+        self._hours = RunningTotals(spark, f"{folder}/hours", f"hour_start timestamp_ntz, {counts}", ["hour_start"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         rows = stream.withColumn("hour_start", hour_start(F.col("arrived_at")))
@@ -85,17 +86,16 @@ class QualityMonitorStream(StreamJob):
         marked = rows.select("hour_start", *[mark.cast("int").alias(name) for name, mark in marks.items()])
 
         # Every row with a pair is booked as a repeat, and the pair's first row of the hour takes that back.
-        firsts = _first_occurrences(rows.where(has_pair), ["hour_start", *PAIR], timedelta(hours=1), self._max_delay)
-        refunds = firsts.select("hour_start", F.lit(-1).alias("n_repeats"))
-        booked = marked.unionByName(refunds, allowMissingColumns=True)
-        hours = booked.groupBy("hour_start").agg(*[F.sum(name).alias(name) for name in marks])
-        return hours.withColumn("passed", F.greatest("n_with_null", "n_out_of_range", "n_repeats") == 0)
+        hour = epoch_millis(F.col("hour_start")).cast("bigint")
+        firsts = self._distinct(rows.where(has_pair), ["hour_start", *PAIR], hour, timedelta(hours=1))
+        return marked.unionByName(firsts.select("hour_start", F.lit(-1).alias("n_repeats")), allowMissingColumns=True)
 
-    def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        self._hours.upsert(batch, batch_id)
+    def absorb(self, batch: Staged, batch_id: int) -> None:
+        self._hours.add(batch.df, batch_id)
 
     def read(self) -> DataFrame:
-        return self._hours.read()
+        """The counts, and whether each hour ``passed`` all three rules."""
+        return self._hours.read().withColumn("passed", F.greatest("n_with_null", "n_out_of_range", "n_repeats") == 0)
 
 
 class ModelErrorStream(StreamJob):
@@ -111,18 +111,23 @@ class ModelErrorStream(StreamJob):
             save_model(load_model(spark, model_path), f"{folder}/model")
         self._model = load_model(spark, f"{folder}/model")
         columns = "arrival_day date, n_ratings bigint, n_scored bigint, squared_error double"
-        self._days = KeyedTable(spark, f"{folder}/days", columns, ["arrival_day"])
+        self._days = RunningTotals(spark, f"{folder}/days", columns, ["arrival_day"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.where(is_usable()).select(F.col("arrived_at").cast("date").alias("arrival_day"), *PAIR, "rating")
 
-    def absorb(self, batch: DataFrame, batch_id: int) -> None:
+    def absorb(self, batch: Staged, batch_id: int) -> None:
+        # Only the vectors of the batch's own ids are joined, so the whole model is never shuffled for a small batch.
+        needed = rows_with_ids(self._model.vectors, both_ends(batch.df).select(SIDE_ID), 2 * batch.n_rows)
+        scored = FactorModel(materialize(needed), self._model.settings).predict(batch.df, keep_unknown=True)
         error = F.col("prediction") - F.col("rating")
-        scored = self._model.predict(batch, keep_unknown=True)
-        entries = scored.select("arrival_day", F.lit(1), error.isNotNull().cast("int"), error * error)
-        so_far = self._days.read()
-        sums = [F.sum(name).alias(name) for name in so_far.columns[1:]]
-        self._days.upsert(so_far.union(entries).groupBy("arrival_day").agg(*sums), batch_id)
+        entries = scored.select(
+            "arrival_day",
+            F.lit(1).alias("n_ratings"),
+            error.isNotNull().cast("int").alias("n_scored"),
+            F.pow(error, 2).alias("squared_error"),
+        )
+        self._days.add(entries, batch_id)
 
     def read(self) -> DataFrame:
         """Per day: ``n_ratings``, the ``n_scored`` whose user and item the model knows, and their ``rmse``."""

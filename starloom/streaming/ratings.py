@@ -8,15 +8,16 @@ from starloom.defaults import MIN_RATINGS
 from starloom.functions.aggregates import collect_in_order
 from starloom.functions.rules import is_usable
 from starloom.operators.cleaning import distinct_pairs, latest_per_pair, usable_rows
-from starloom.operators.merging import EXACT_SUM, item_figure_changes, rating_changes
+from starloom.operators.merging import EXACT_SUM, item_figure_entries
 from starloom.operators.ranking import top_per_group
 from starloom.operators.sides import both_ends
 from starloom.operators.titles import with_titles
-from starloom.plans.refresh import ReducedRatings
+from starloom.plans.refresh import LatestRatings, ReducedRatings
 from starloom.schema import ITEM, PAIR, SIDE_ID
-from starloom.sources.scratch import materialize
+from starloom.sources.scratch import Staged
 from starloom.sources.tables import KeyedTable
 from starloom.streaming.job import StreamJob
+from starloom.streaming.state import RunningTotals
 
 
 class LatestRatingsStream(StreamJob):
@@ -31,8 +32,8 @@ class LatestRatingsStream(StreamJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         return latest_per_pair(usable_rows(stream))
 
-    def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        self._ratings.upsert(batch, batch_id)
+    def absorb(self, batch: Staged, batch_id: int) -> None:
+        self._ratings.upsert(batch.df, batch_id)
 
     def read(self) -> DataFrame:
         return self._ratings.read()
@@ -48,8 +49,8 @@ class ReducedRatingsStream(StreamJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         return usable_rows(stream)
 
-    def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        self._ratings.refresh(batch, gated=False)
+    def absorb(self, batch: Staged, batch_id: int) -> None:
+        self._ratings.refresh(batch.df, gated=False)
 
     def read(self) -> DataFrame:
         return self._ratings.table.read()
@@ -61,18 +62,18 @@ class ItemFiguresStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, products: DataFrame):
         super().__init__(spark, folder)
         self._products = products
-        self._ratings = KeyedTable(spark, f"{folder}/ratings", schema.RATINGS, PAIR)
+        self._ratings = LatestRatings(spark, f"{folder}/ratings")
         figures = f"{ITEM} string, n_ratings bigint, n_five_star bigint, rating_sum {EXACT_SUM}"
-        self._figures = KeyedTable(spark, f"{folder}/figures", figures, [ITEM])
+        self._figures = RunningTotals(spark, f"{folder}/figures", figures, [ITEM])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return usable_rows(stream)
 
-    def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        changes = materialize(rating_changes(self._ratings.read(), batch))
+    def absorb(self, batch: Staged, batch_id: int) -> None:
+        changes = self._ratings.changes(batch.df).df
         # The figures go first and only once. Until the ratings follow, another attempt finds the same changes.
-        self._figures.upsert(item_figure_changes(self._figures.read(), changes), batch_id)
-        self._ratings.upsert(changes, batch_id)
+        self._figures.add(item_figure_entries(changes), batch_id)
+        self._ratings.table.upsert(changes, batch_id)
 
     def read(self) -> DataFrame:
         mean = (F.col("rating_sum").cast("double") / F.col("n_ratings")).alias("mean_rating")
@@ -99,9 +100,9 @@ class ThresholdCrossingsStream(StreamJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         return both_ends(stream.where(is_usable()), "arrived_at")
 
-    def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        touched = self._firsts.read().join(batch.select(SIDE_ID).distinct(), SIDE_ID, "left_semi")
-        arrivals = touched.select(*SIDE_ID, F.inline("firsts")).union(batch)
+    def absorb(self, batch: Staged, batch_id: int) -> None:
+        touched = self._firsts.find(batch.df.select(SIDE_ID), batch.n_rows)
+        arrivals = touched.select(*SIDE_ID, F.inline("firsts")).unionByName(batch.df)
         # Inside a struct, the null of a known pair is not skipped but sorts first.
         earliest = F.min(F.struct("arrived_at"))["arrived_at"].alias("arrived_at")
         self._firsts.upsert(self._first_partners(arrivals.groupBy(*SIDE_ID, "partner").agg(earliest)), batch_id)
