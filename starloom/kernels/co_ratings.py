@@ -6,11 +6,11 @@ import pyarrow.compute as pc
 
 
 def co_rating_sums(tile: pa.Table, n: int, decimals: int) -> pa.Table:
-    """``n_common`` and ``dot`` per ``item`` of the tile and ``neighbour`` that shares a user with it.
+    """``n_common`` and ``dot`` per ``item`` of the tile and ``neighbour`` that can be among its ``n`` most similar.
 
-    Each input row holds one user's ratings of the tile's items (``own_*``) and of any items (``other_*``). An item
-    whose sums are ``final`` keeps only its ``n`` neighbours of highest cosine, compared at ``decimals``. The others
-    keep all, to be added to their sums from elsewhere.
+    Each input row holds one user's ratings of the tile's items (``own_*``) and of any items (``other_*``). Cosines
+    are compared at ``decimals``. Users outside the tile can add at most the product of two items' ``slack`` to
+    theirs. An item that is not ``whole`` keeps all its neighbours, to be added to its sums from other tiles.
     """
     flat = {name: pc.list_flatten(tile[name]).to_numpy() for name in tile.column_names if name != "tile"}
     own, other = _terms(*(pc.list_value_length(tile[name]).to_numpy() for name in ("own_number", "other_number")))
@@ -22,9 +22,14 @@ def co_rating_sums(tile: pa.Table, n: int, decimals: int) -> pa.Table:
     own, other = own[by_cell[starts]], other[by_cell[starts]]
     item, neighbour = flat["own_number"][own], flat["other_number"][other]
 
-    cosine = np.where(item == neighbour, 0, dot / (flat["own_norm"][own] * flat["other_norm"][other]))
-    kept = ~flat["own_final"][own]
-    kept[_leaders(item, 10**decimals - np.rint(cosine * 10**decimals).astype(np.int64), n)] = True
+    def distance(cosine: np.ndarray) -> np.ndarray:
+        return 10**decimals - np.rint(cosine * 10**decimals).astype(np.int64)
+
+    at_least = np.where(item == neighbour, 0, dot / (flat["own_norm"][own] * flat["other_norm"][other]))
+    slack = flat["own_slack"][own] * flat["other_slack"][other]
+    leaders, cutoff = _nearest(item, distance(at_least), n)
+    kept = ~flat["own_whole"][own] | ((slack > 0) & (distance(at_least + slack) <= cutoff + 1))
+    kept[leaders] = True
     kept &= item != neighbour
     return pa.table({"item": item[kept], "neighbour": neighbour[kept], "n_common": n_common[kept], "dot": dot[kept]})
 
@@ -42,11 +47,14 @@ def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(values))
 
 
-def _leaders(item: np.ndarray, distance: np.ndarray, n: int) -> np.ndarray:
-    """The places of the ``n`` smallest distances, all below 2**32, of each sorted item; the first wins a tie."""
+def _nearest(item: np.ndarray, distance: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places of each sorted item's ``n`` smallest distances, and the largest of those for every place.
+
+    Distances must be below 2**32. The first place wins a tie.
+    """
     keys = item.astype(np.int64) << 32 | distance
     starts, lengths = _runs(item)
-    cutoffs = np.sort(keys)[starts + np.minimum(lengths, n) - 1]
-    close = np.flatnonzero(keys <= cutoffs.repeat(lengths))
+    cutoff = np.sort(keys)[starts + np.minimum(lengths, n) - 1].repeat(lengths)
+    close = np.flatnonzero(keys <= cutoff)
     close = close[np.argsort(keys[close], kind="stable")]
-    return close[np.arange(len(close)) - np.searchsorted(item[close], item[close]) < n]
+    return close[np.arange(len(close)) - np.searchsorted(item[close], item[close]) < n], cutoff & (2**32 - 1)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from starloom.defaults import LIST_LENGTH
 from starloom.functions.aggregates import total
-from starloom.functions.vectors import divided, dot
+from starloom.functions.vectors import divided
 from starloom.kernels.co_ratings import co_rating_sums
 from starloom.operators.ranking import top_per_group, with_position
 from starloom.operators.search import VectorIndex
@@ -28,12 +28,12 @@ from starloom.sources.scratch import Staged, materialize, stage
 # Cosines and scores that agree to this many decimals are tied.
 DECIMALS = 9
 
-CELLS_PER_TILE = 2_000_000
+CELLS_PER_TILE = 1_000_000
 RATINGS_PER_LIST = 4_096
 
-# A whale has more ratings than this and over 1 / MAX_WHALES of all cells, so there are fewer than MAX_WHALES.
+# A whale has more ratings than this, and over 1 / MOST_WHALES of the cells that the larger whales leave.
 WHALE_RATINGS = 2_000
-MAX_WHALES = 32
+MOST_WHALES = 64
 
 
 def item_neighbours(
@@ -44,15 +44,13 @@ def item_neighbours(
     Returns ``parent_asin``, ``rank``, ``neighbour``, ``n_common`` and ``cosine``; the smaller neighbour wins a tie.
     """
     users = stage(count_per(ratings, USER, "n_by_user"), cells=total(F.pow("n_by_user", 2)), most=F.max("n_by_user"))
-    whales = _find_whales(users, whale_ratings)
-    counted = lookup(ratings.select(*PAIR, "rating"), users.df, USER)
-    counted = counted.withColumn("by_whale", F.col(USER).isin(list(whales)))
+    whales, n_cells = _find_whales(users, whale_ratings)
+    counted = lookup(ratings.select(*PAIR, "rating"), users.df, USER).withColumn("by_whale", F.col(USER).isin(whales))
     items = _describe_items(counted)
 
-    n_cells = users.figures["cells"] - sum(count**2 for count in whales.values())
     sums = _tiled_sums(counted.where(~F.col("by_whale")), items, n, n_cells, cells_per_tile)
     if whales:
-        sums = _add_whales(sums, ratings, list(whales), items, n)
+        sums = _add_whales(sums, ratings, whales, items, n)
 
     for end, name in (("item", ITEM), ("neighbour", "neighbour_id")):
         sums = lookup(sums, items.select("number", ITEM, "norm").toDF(end, name, f"{end}_norm"), end)
@@ -77,20 +75,25 @@ def _rounded(value: str) -> Column:
     return F.rint(F.col(value) * 10**DECIMALS)
 
 
-def _find_whales(users: Staged, whale_ratings: int) -> dict[str, int]:
-    """The whales with their numbers of ratings."""
-    least = max(whale_ratings, (users.figures["cells"] / MAX_WHALES) ** 0.5)
-    if (users.figures["most"] or 0) <= least:
-        return {}
-    return dict(sorted(users.df.where(F.col("n_by_user") > least).collect()))
+def _find_whales(users: Staged, whale_ratings: int) -> tuple[list[str], float]:
+    """The whales, and the number of cells of all other users."""
+    whales, n_cells = [], users.figures["cells"]
+    if (users.figures["most"] or 0) > whale_ratings:
+        for user, n_ratings in users.df.orderBy(F.desc("n_by_user"), USER).take(MOST_WHALES):
+            if n_ratings <= whale_ratings or n_ratings**2 <= n_cells / MOST_WHALES:
+                break
+            whales.append(user)
+            n_cells -= n_ratings**2
+    return whales, n_cells
 
 
 def _describe_items(counted: DataFrame) -> DataFrame:
-    """Per item: a ``number`` in id order, its ``norm``, the ``cells`` to multiply out and whether a whale rated it."""
+    """Per item: a ``number`` in id order, the ``cells`` to multiply out, its ``norm`` and the whales' part of that."""
+    square = F.col("rating") * F.col("rating")
     items = counted.groupBy(ITEM).agg(
-        F.sqrt(F.sum(F.col("rating") * F.col("rating"))).alias("norm"),
         total(F.when(~F.col("by_whale"), F.col("n_by_user"))).alias("cells"),
-        F.bool_or("by_whale").alias("has_whale"),
+        F.sqrt(F.sum(square)).alias("norm"),
+        F.sqrt(total(F.when(F.col("by_whale"), square)) / F.sum(square)).alias("slack"),
     )
     return with_position(items, [ITEM]).withColumn("number", F.col("position").cast("int"))
 
@@ -99,11 +102,11 @@ def _tiled_sums(counted: DataFrame, items: DataFrame, n: int, n_cells: float, ce
     """``n_common`` and ``dot`` per ``item`` and ``neighbour``, at least for every neighbour that can make a list."""
     cores = counted.sparkSession.sparkContext.defaultParallelism
     n_tiles = max(cores, ceil(n_cells / cells_per_tile))
-    item_pieces = n_pieces(F.col("cells"), max(1, cells_per_tile // 4))
+    item_pieces = n_pieces(F.col("cells"), max(1, cells_per_tile // 2))
     entries = lookup(counted, items, ITEM).withColumns(
         {
             "tile": F.pmod(F.xxhash64("number", piece_of(USER, item_pieces)), F.lit(n_tiles)),
-            "final": (item_pieces == 1) & ~F.col("has_whale"),
+            "whole": item_pieces == 1,
             "piece": piece_of("number", n_pieces(F.col("n_by_user"), RATINGS_PER_LIST)),
         }
     )
@@ -112,8 +115,8 @@ def _tiled_sums(counted: DataFrame, items: DataFrame, n: int, n_cells: float, ce
         grouped = entries.groupBy(USER, per).agg(F.collect_list(F.struct(*fields)).alias("list"))
         return grouped.select(USER, per, *[F.col("list")[field].alias(f"{name}_{field}") for field in fields])
 
-    own = lists("own", "tile", ["number", "rating", "norm", "final"])
-    other = lists("other", "piece", ["number", "rating", "norm"])
+    own = lists("own", "tile", ["number", "rating", "norm", "slack", "whole"])
+    other = lists("other", "piece", ["number", "rating", "norm", "slack"])
     tiles = spread(lookup(own, other, USER).drop(USER, "piece"), "tile").groupBy("tile")
     sums = tiles.applyInArrow(
         lambda tile: co_rating_sums(tile, n, DECIMALS), "item int, neighbour int, n_common bigint, dot double"
@@ -128,19 +131,15 @@ def _add_whales(sums: DataFrame, ratings: DataFrame, whales: list[str], items: D
     """
     by_whale = [total(F.when(F.col(USER) == whale, F.col("rating"))) for whale in whales]
     rated = ratings.where(F.col(USER).isin(whales)).groupBy(ITEM).agg(F.array(*by_whale).alias("stars"))
-    vectors = materialize(
-        rated.join(items, ITEM).select(
-            F.col("number").alias("id"), "stars", divided("stars", F.col("norm")).alias("features")
-        )
-    )
-    found = VectorIndex(vectors).search(vectors.drop("stars"), n + 1, decimals=DECIMALS)
+    features = divided("stars", F.col("norm")).alias("features")
+    vectors = materialize(rated.join(items, ITEM).select(F.col("number").alias("id"), "stars", features))
+    found = VectorIndex(vectors).search(vectors, n + 1, decimals=DECIMALS)
     suggested = found.select(F.col("id").alias("item"), F.explode("matches.id").alias("neighbour"))
 
     cells = sums.join(suggested.where(F.col("item") != F.col("neighbour")), ["item", "neighbour"], "full")
     for end in ("item", "neighbour"):
         cells = lookup(cells, vectors.select("id", "stars").toDF(end, f"{end}_stars"), end, "left")
-    both_rated = F.zip_with("item_stars", "neighbour_stars", lambda a, b: a * b > 0)
-    n_common = F.zeroifnull("n_common") + F.zeroifnull(F.array_size(F.array_remove(both_rated, False)))
-    total_dot = F.zeroifnull("dot") + F.zeroifnull(dot("item_stars", "neighbour_stars"))
-    completed = cells.select("item", "neighbour", n_common.alias("n_common"), total_dot.alias("dot"))
-    return completed.where(F.col("n_common") > 0)
+    products = [F.zeroifnull(F.col("item_stars")[at] * F.col("neighbour_stars")[at]) for at in range(len(whales))]
+    n_common = sum(((product > 0).cast("bigint") for product in products), F.zeroifnull("n_common"))
+    completed = cells.withColumns({"n_common": n_common, "dot": sum(products, F.zeroifnull("dot"))})
+    return completed.where(F.col("n_common") > 0).select(sums.columns)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.operators.cleaning import clean_ratings, complete_rows, distinct_pairs, latest_per_pair
 from starloom.operators.quality import ValidationError
+from starloom.operators.skew import deal_out
 from starloom.operators.splits import part, portable_split
 from starloom.sources.json_lines import write_lines
 from starloom.sources.outputs import small_table
@@ -37,9 +38,15 @@ def load_train_and_test(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
     return part(split, "train"), part(split, "test")
 
 
+def load_lines(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """A table of raw lines. They are costly to work on, so those of a table with few files are dealt to all cores."""
+    lines = read_table(spark, data_dir, table)
+    return deal_out(lines) if len(lines.inputFiles()) < spark.sparkContext.defaultParallelism else lines
+
+
 def unpack_files(spark: SparkSession, data_dir: str, table: str) -> str:
     """Restore the gzip files that a table of lines archives, and return their folder."""
-    return write_lines(read_table(spark, data_dir, table), scratch_path(spark, table))
+    return write_lines(load_lines(spark, data_dir, table), scratch_path(spark, table))
 
 
 def unless_invalid(spark: SparkSession, job: Callable[[], DataFrame], schema: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.operators import profiling, schema_audit, sketches
 from starloom.operators.titles import with_titles
-from starloom.queries.inputs import load_latest, load_pairs
+from starloom.queries.inputs import load_latest, load_lines, load_pairs
 from starloom.queries.sql_steps import (
     CLEANING_STEPS,
     TITLES_STEP,
@@ -121,7 +121,7 @@ POPULARITY_PERCENTILES_SQL = f"""
 
 def infer_review_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and JSON kinds of the raw review lines, showing where mixed kinds would turn numbers into text."""
-    return schema_audit.field_kinds(read_table(spark, data_dir, "review_lines"))
+    return schema_audit.field_kinds(load_lines(spark, data_dir, "review_lines"))
 
 
 FIELD_KINDS_SQL = f"""
@@ -141,7 +141,7 @@ FIELD_KINDS_SQL = f"""
 
 def detail_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product attribute names that differ only in case and so break schema inference."""
-    return schema_audit.key_collisions(read_table(spark, data_dir, "product_lines"))
+    return schema_audit.key_collisions(load_lines(spark, data_dir, "product_lines"))
 
 
 KEY_COLLISIONS_SQL = f"""

@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 
 from starloom.sources.files import OwnFolder
 
+# Ids rarely repeat within a file, so dictionaries only slow the write down, and nobody waits for a success marker.
+_WRITE_OPTIONS = {"parquet.enable.dictionary": "false", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -105,12 +108,15 @@ def stage(df: DataFrame, **figures: Column) -> Staged:
     folder = OwnFolder(spark, _current_folder(spark), "table")
     observation = Observation()
     aggregates = [value.alias(name) for name, value in figures.items()]
-    df.observe(observation, F.count("*").alias("n_rows"), *aggregates).write.parquet(folder.path)
-    return Staged(spark.read.schema(df.schema).parquet(folder.path), observation.get, folder)
+    stored = _stored(df.observe(observation, F.count("*").alias("n_rows"), *aggregates), folder.path)
+    return Staged(stored, observation.get, folder)
 
 
 def materialize(df: DataFrame) -> DataFrame:
     """``df`` computed once and read back from the scratch space."""
-    path = scratch_path(df.sparkSession, "table")
-    df.write.parquet(path)
+    return _stored(df, scratch_path(df.sparkSession, "table"))
+
+
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    df.write.options(**_WRITE_OPTIONS).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
