@@ -29,6 +29,7 @@ from starloom.sources.models import ModelRegistry, load_model, save_model
 from starloom.sources.outputs import UnfinishedTableError, read_finished, write_parquet
 from starloom.sources.scratch import scratch_scope
 from starloom.sources.shop import stream_parquet
+from starloom.sources.tables import KeyedTable
 from starloom.streaming import monitors, ratings, serving
 from starloom.streaming.files import ReviewFileIntake
 from starloom.streaming.job import StreamJob
@@ -45,6 +46,7 @@ _OPTIONS = {
     "ratings": {"required": True, "help": "a Parquet table written by the prepare command"},
     "feed": {"required": True, "help": "a Parquet folder of reviews with their time of arrival, arrived_at"},
     "requests": {"required": True, "help": "a Parquet folder of recommendation requests"},
+    "table": {"required": True, "help": "a table kept by a merge or stream command: a folder with _layout.json"},
     "model": {"required": True, "help": "a saved model"},
     "registry": {"required": True, "help": "the folder of model releases"},
     "output": {"required": True, "help": "the folder to write to"},
@@ -215,6 +217,12 @@ def _merge_reduced(spark: SparkSession, args: Arguments) -> None:
     ReducedRatings(spark, args.output, args.min_ratings).refresh(_reviews(spark, args)).groupBy("change").count().show()
 
 
+@_command("snapshot", "table output")
+def _snapshot(spark: SparkSession, args: Arguments) -> None:
+    """Copy the current rows of a merged or streamed table to plain Parquet, for training or for other tools."""
+    write_parquet(KeyedTable.open(spark, args.table).read(), args.output)
+
+
 @_command("stream-files", "reviews output interval")
 def _stream_files(spark: SparkSession, args: Arguments) -> None:
     """Add the complete reviews of landing files to a table, and keep a ledger per file."""

@@ -1,14 +1,14 @@
 """From raw reviews to one rating per pair, without users and items that are too thin to learn from."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.defaults import MIN_RATINGS
 from starloom.functions.rules import in_range, is_complete, is_usable
 from starloom.operators.sides import both_ends, count_per
-from starloom.operators.skew import lookup
+from starloom.operators.skew import lookup, rows_with_ids
 from starloom.schema import ITEM, PAIR, RATING_COLUMNS, SIDE_ID, USER
-from starloom.sources.scratch import materialize
+from starloom.sources.scratch import materialize, stage
 
 
 def complete_rows(reviews: DataFrame) -> DataFrame:
@@ -39,18 +39,23 @@ def drop_thin(ratings: DataFrame, min_ratings: int = MIN_RATINGS) -> DataFrame:
     """The single-pass filter: keep rows whose user and item each have ``min_ratings`` rows in ``ratings``.
 
     Nothing is recounted, so some survivors end up below the minimum; the k-core gives a guarantee instead.
-    ``ratings`` is read three times and should be a stored table.
     """
+    stored = stage(ratings)
+    return drop_thin_stored(stored.df, stored.n_rows, min_ratings)
+
+
+def drop_thin_stored(ratings: DataFrame, at_most: int, min_ratings: int = MIN_RATINGS) -> DataFrame:
+    """:func:`drop_thin` for a stored table of ``at_most`` rows, which also bounds how many ids can pass."""
     kept = ratings
     for key in PAIR:
-        active = count_per(ratings, key).where(F.col("n_ratings") >= min_ratings)
-        kept = lookup(kept, active, key, "left_semi")
+        active = count_per(ratings, key).where(F.col("n_ratings") >= min_ratings).select(key)
+        kept = rows_with_ids(kept, active, at_most // max(min_ratings, 1))
     return kept.select(ratings.columns)
 
 
 def reduce_reviews(reviews: DataFrame, min_ratings: int = MIN_RATINGS) -> DataFrame:
     """The latest complete ratings after the single-pass filter. Those off the scale stay, for validation to find."""
-    return drop_thin(materialize(latest_per_pair(complete_rows(reviews))), min_ratings)
+    return drop_thin(latest_per_pair(complete_rows(reviews)), min_ratings)
 
 
 def clean_ratings(reviews: DataFrame, min_ratings: int = MIN_RATINGS) -> DataFrame:
@@ -64,9 +69,14 @@ def with_activity(pairs: DataFrame) -> DataFrame:
     return lookup(with_users, count_per(pairs, ITEM, "n_of_item"), ITEM)
 
 
+def fewest_ratings() -> Column:
+    """The highest minimum at which a row of :func:`with_activity` passes the single-pass filter."""
+    return F.least("n_by_user", "n_of_item")
+
+
 def left_thin(pairs: DataFrame, min_ratings: int = MIN_RATINGS) -> DataFrame:
     """Users and items that the single-pass filter keeps but leaves below the minimum, with both counts."""
-    kept = (F.least("n_by_user", "n_of_item") >= min_ratings).alias("kept")
+    kept = (fewest_ratings() >= min_ratings).alias("kept")
     counts = both_ends(with_activity(pairs), kept).groupBy(SIDE_ID).agg(
         F.count("*").alias("n_before"), F.count_if("kept").alias("n_after")
     )

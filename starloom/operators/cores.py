@@ -4,15 +4,19 @@ Removing thin items makes users thin and the other way about, so a single filter
 The core is what remains when the filter is repeated until nothing changes. It is unique and may be empty.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.concurrency import side_by_side
 from starloom.defaults import MIN_RATINGS
-from starloom.operators.cleaning import drop_thin
+from starloom.operators.cleaning import drop_thin, fewest_ratings, with_activity
+from starloom.operators.profiling import density
 from starloom.operators.sides import is_side, one_side, pairs_among, rating_counts
 from starloom.operators.skew import rows_with_ids
 from starloom.schema import PAIR, SIDE_ID, SIDES
@@ -44,7 +48,7 @@ class Peeling:
 
 
 def k_core(ratings: DataFrame, k: int = MIN_RATINGS) -> DataFrame:
-    """The rows of a stored table, one per pair, that form its k-core."""
+    """The rows of a table, one per pair, that form its k-core."""
     # The single pass is the cheapest way to shed the long tail, which is nearly all that has to go.
     return peel(materialize(drop_thin(ratings, k)), k).core
 
@@ -58,6 +62,20 @@ def core_additions(core: DataFrame, pairs: DataFrame, k: int = MIN_RATINGS) -> D
     return peel(outside, k, exempt=materialize(rating_counts(core))).core
 
 
+def core_sweep(pairs: DataFrame, thresholds: Sequence[int]) -> DataFrame:
+    """The shape of a stored table's core for every ``k`` of ``thresholds``, beside the size of its single pass."""
+    graded = materialize(with_activity(pairs).select(*PAIR, fewest_ratings().alias("fewest")))
+
+    def shape(k: int) -> tuple[int, ...]:
+        single_pass, *_, core = peel(graded.where(F.col("fewest") >= k), k).trace
+        return k, core.n_ratings, core.n_users, core.n_items, single_pass.n_ratings
+
+    spark = pairs.sparkSession
+    rows = side_by_side(spark, [partial(shape, k) for k in thresholds], at_once=len(thresholds))
+    shapes = small_table(spark, rows, "k int, n_ratings bigint, n_users bigint, n_items bigint, n_single_pass bigint")
+    return shapes.select("k", "n_ratings", "n_users", "n_items", density("n_ratings").alias("density"), "n_single_pass")
+
+
 def peel(pairs: DataFrame, k: int = MIN_RATINGS, exempt: DataFrame | None = None) -> Peeling:
     """Remove thin users and thin items in turn until none is left. The counted ids in ``exempt`` always stay.
 

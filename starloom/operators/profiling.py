@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starloom.defaults import HIGHEST_RATING, MIN_RATINGS
 from starloom.functions.aggregates import total
 from starloom.functions.rules import is_complete
-from starloom.operators.cleaning import drop_thin, with_activity
+from starloom.operators.cleaning import drop_thin_stored, fewest_ratings, with_activity
 from starloom.operators.sides import both_ends, count_per, is_side, rating_counts
 from starloom.schema import ITEM, PAIR, SIDE_ID
 from starloom.sources.scratch import stage
@@ -70,7 +70,7 @@ def reduction_funnel(reviews: DataFrame, min_ratings: int = MIN_RATINGS) -> Data
     pairs = stage(counted, n_raw=total("n_raw"))
     is_rated = F.col("n_complete") > 0
     early = {"raw": F.col("n_raw"), "complete": F.col("n_complete"), "distinct": is_rated}
-    reduced = drop_thin(pairs.df.where(is_rated), min_ratings)
+    reduced = drop_thin_stored(pairs.df.where(is_rated), pairs.n_rows, min_ratings)
     stages = matrix_shapes(pairs.df, "stage", early).union(matrix_shapes(reduced, "stage", {"reduced": F.lit(1)}))
     share = F.try_divide("n_ratings", F.lit(pairs.figures["n_raw"])).alias("share_of_raw")
     return stages.select("stage", F.col("n_ratings").alias("n_rows"), "n_users", "n_items", share)
@@ -78,8 +78,7 @@ def reduction_funnel(reviews: DataFrame, min_ratings: int = MIN_RATINGS) -> Data
 
 def threshold_sweep(pairs: DataFrame, thresholds: Sequence[int]) -> DataFrame:
     """The shape of what the single-pass filter keeps of a stored table of pairs, for every threshold ``k``."""
-    passes_up_to = F.least("n_by_user", "n_of_item")
-    return matrix_shapes(with_activity(pairs), "k", {k: passes_up_to >= k for k in thresholds})
+    return matrix_shapes(with_activity(pairs), "k", {k: fewest_ratings() >= k for k in thresholds})
 
 
 def activity(ratings: DataFrame, key: str, min_ratings: int = MIN_RATINGS) -> DataFrame:

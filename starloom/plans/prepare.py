@@ -48,7 +48,7 @@ def prepare_ratings(
         raw = materialize(reviews.select(RATING_COLUMNS))
 
         def reduce() -> Staged:
-            latest = materialize(latest_per_pair(complete_rows(raw)))
+            latest = latest_per_pair(complete_rows(raw))
             return stage(k_core(latest, min_ratings) if to_core else drop_thin(latest, min_ratings))
 
         (profile, distribution), kept = side_by_side(spark, [lambda: _report_raw(raw), reduce])

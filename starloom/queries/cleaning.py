@@ -114,7 +114,7 @@ QUALITY_REPORT_SQL = f"""
 
 def quality_report_core(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every data-quality rule on the 5-core, where the minimum per user and per item is a hard rule too."""
-    return quality.quality_report(cores.k_core(materialize(load_latest(spark, data_dir))), MIN_RATINGS)
+    return quality.quality_report(cores.k_core(load_latest(spark, data_dir)), MIN_RATINGS)
 
 
 CORE_QUALITY_REPORT_SQL = f"WITH {CLEANING_STEPS}, core AS {core_sql('latest')} {_rules_sql('core', '5')}"

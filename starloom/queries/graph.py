@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.operators import core_levels, cores
+from starloom.operators import core_decomposition, cores
 from starloom.operators.cleaning import drop_thin
 from starloom.operators.components import connected_components
 from starloom.queries.inputs import load_latest, load_pairs
@@ -14,7 +14,7 @@ CORE_THRESHOLDS = (2, 3, 5, 10, 20)
 
 def k_core(spark: SparkSession, data_dir: str) -> DataFrame:
     """The largest set of latest ratings in which every user and every item has five."""
-    return cores.k_core(materialize(load_latest(spark, data_dir)))
+    return cores.k_core(load_latest(spark, data_dir))
 
 
 CORE_RATINGS_SQL = f"WITH {CLEANING_STEPS} SELECT * FROM {core_sql('latest')}"
@@ -46,7 +46,7 @@ CORE_TRACE_SQL = f"""
 
 def k_core_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and density of the k-core for several k, beside the size of the single-pass result."""
-    return core_levels.core_sweep(materialize(load_pairs(spark, data_dir)), CORE_THRESHOLDS)
+    return cores.core_sweep(materialize(load_pairs(spark, data_dir)), CORE_THRESHOLDS)
 
 
 CORE_SWEEP_SQL = f"WITH {CLEANING_STEPS} " + " UNION ALL ".join(
@@ -60,12 +60,12 @@ CORE_SWEEP_SQL = f"WITH {CLEANING_STEPS} " + " UNION ALL ".join(
 
 def core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The largest threshold that every user and item survives, which makes any k-core a plain filter."""
-    return core_levels.core_numbers(materialize(load_pairs(spark, data_dir)))
+    return core_decomposition.core_numbers(materialize(load_pairs(spark, data_dir)))
 
 
 def rating_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The islands of the reduced ratings, between which collaborative filtering has nothing to go on."""
-    return connected_components(materialize(drop_thin(materialize(load_pairs(spark, data_dir)))))
+    return connected_components(materialize(drop_thin(load_pairs(spark, data_dir))))
 
 
 COMPONENTS_SQL = f"""

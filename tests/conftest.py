@@ -44,8 +44,9 @@ def configure(spark):
 
 
 @pytest.fixture
-def as_if_large(configure):
-    """Plan like a large table is planned: nothing is broadcast unasked, and shuffles keep all their partitions."""
+def as_if_large(configure, monkeypatch):
+    """Plan like a large table is planned: nothing is broadcast, and shuffles keep all their partitions."""
+    monkeypatch.setattr("starloom.operators.skew.BROADCAST_IDS", 1)
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 

@@ -21,8 +21,7 @@ def pairs_table(spark, pairs):
     return ratings_table(spark, pairs).select(PAIR)
 
 
-def test_peeling_unravels_a_chain_without_any_broadcast(spark, as_if_large, monkeypatch):
-    monkeypatch.setattr("starloom.operators.skew.BROADCAST_IDS", 0)
+def test_peeling_unravels_a_chain_without_any_broadcast(spark, as_if_large):
     pairs = skewed_pairs(2, n_users=300, n_draws=500) + chain("c", 24, width=3)
     peeling = peel(pairs_table(spark, pairs), 3)
     assert_rows(peeling.core, brute_force.k_core(pairs, 3))

@@ -46,14 +46,14 @@ def lift(listed_items, ratings):
     return fmean(means[item] for item in listed_items) - fmean(rating[2] for rating in ratings)
 
 
-def checked_lists(rows, length=10):
+def checked_lists(rows, length_for=lambda user: 10):
     """Flat lists by user, once they are seen to be ranked from 1, without repeats and with falling scores."""
     lists = defaultdict(list)
     for row in sorted(rows, key=lambda row: row.rank):
         lists[row.user_id].append(row)
-    for entries in lists.values():
-        assert [entry.rank for entry in entries] == list(range(1, length + 1))
-        assert len({entry.parent_asin for entry in entries}) == length
+    for user, entries in lists.items():
+        assert [entry.rank for entry in entries] == list(range(1, length_for(user) + 1))
+        assert len({entry.parent_asin for entry in entries}) == len(entries)
         assert entries == sorted(entries, key=lambda entry: -entry.score)
     return lists
 
@@ -223,12 +223,13 @@ def test_requesting_users_get_unreviewed_items_and_strangers_popular_ones(spark,
     rows = factor_model.als_top_n_unseen(spark, either_shop.data_dir).collect()
     reviewed = brute_force.items_by_user(either_shop.select("user_id, parent_asin FROM reviews"))
     popularity = Counter(rating[1] for rating in either_shop.ratings)
-    for (user,) in either_shop.select("DISTINCT user_id FROM rec_requests WHERE user_id IS NOT NULL"):
-        popular = brute_force.best(popularity, 10, reviewed[user])
-        entries = checked_lists([row for row in rows if row.user_id == user], len(popular))[user]
+    lists = checked_lists(rows, lambda user: min(10, len(either_shop.items - reviewed[user].keys())))
+    assert_rows(list(zip(lists)), either_shop.select("DISTINCT user_id FROM rec_requests WHERE user_id IS NOT NULL"))
+    for user, entries in lists.items():
         assert all(entry.source == ("model" if user in either_shop.users else "popular") for entry in entries)
         assert not any(entry.parent_asin in reviewed[user] for entry in entries)
-        assert user in either_shop.users or [entry[-2:] for entry in entries] == popular
+        if user not in either_shop.users:
+            assert [entry[-2:] for entry in entries] == brute_force.best(popularity, 10, reviewed[user])
     assert lift([row.parent_asin for row in rows if row.source == "model"], either_shop.ratings) >= 0.15
 
 
@@ -249,11 +250,12 @@ def test_similar_items_have_the_highest_cosines(spark, shop):
     rows = factor_model.als_similar_items(spark, shop.data_dir).collect()
     directions = {row.parent_asin: np.array(row.features) / np.linalg.norm(row.features) for row in rows}
     assert sorted(row.parent_asin for row in rows) == sorted(shop.items)
+    catalog = np.array(list(directions.values()))
     for item, _, neighbours in rows:
-        cosines = {other: float(directions[item] @ directions[other]) for other in directions if other != item}
-        highest = [cosine for _, cosine in brute_force.best(cosines, 10)]
+        highest = np.sort(catalog @ directions[item])[::-1][1:11]
+        assert item not in dict(neighbours)
         assert [cosine for _, cosine in neighbours] == pytest.approx(highest, abs=1e-5)
-        assert [cosines[other] for other in dict(neighbours)] == pytest.approx(highest, abs=1e-5)
+        assert [directions[item] @ directions[other] for other in dict(neighbours)] == pytest.approx(highest, abs=1e-5)
 
 
 def test_plain_lists_crowd_around_a_few_items_and_distinctive_lists_less_so(spark, shop):

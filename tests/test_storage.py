@@ -87,7 +87,7 @@ def test_keyed_table_follows_a_dictionary_through_compactions(spark, tmp_path):
         expected |= change
         assert_rows(table.read(), expected.items())
     assert_rows(table.find(entries(spark, k0=0, k1=0, absent=0).select("key"), 3), [("k0", None), ("k1", 7)])
-    assert len(list(tmp_path.iterdir())) <= 6
+    assert len(list(tmp_path.glob("0*"))) <= 6
     assert len(table.superseded()) == 3
 
 
