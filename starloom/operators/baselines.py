@@ -1,21 +1,16 @@
-"""Predictors and recommenders without factors: the bar that a factor model has to beat."""
+"""Predictors and item scores without factors: the bar that a factor model has to beat."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.defaults import LIST_LENGTH
 from starloom.functions.aggregates import rmse
-from starloom.operators.ranking import top_per_group, with_position
-from starloom.operators.sides import count_per
-from starloom.operators.skew import every_piece, lookup, n_pieces
+from starloom.operators.skew import lookup
 from starloom.schema import ITEM, USER
 
 # An item's smoothed mean counts this many imaginary ratings of this many stars besides its real ones.
 PRIOR_RATINGS = 5
 PRIOR_STARS = 3.0
 
-_PAGE = 64
-
 
 def mean_predictor_errors(train: DataFrame, test: DataFrame) -> DataFrame:
     """The RMSE of the global, user and item training mean, on the test ratings whose user and item are known."""
@@ -44,30 +39,3 @@ def smoothed_means(ratings: DataFrame) -> DataFrame:
 def popularity(ratings: DataFrame) -> DataFrame:
     """Each item's ``score``: its number of ratings."""
     return ratings.groupBy(ITEM).agg(F.count("*").cast("double").alias("score"))
-
-
-def best_unseen(scores: DataFrame, users: DataFrame, seen: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
-    """For each of the distinct ``users``, the ``n`` items of highest ``score`` outside their pairs in ``seen``.
-
-    Returns ``user_id``, ``rank``, ``parent_asin`` and ``score``; the smaller item wins a tie.
-
-    Users are not joined to items. The items form one chart, cut into pages of 64 places, and what a user has seen
-    of a page is one bit mask. Someone who has seen d items finds their list within the first d + n places, which
-    for nearly everyone is the first page, and a user who has seen everything is spread over many masks.
-    """
-    chart = with_position(scores, [F.desc("score"), ITEM])
-    places = chart.select(
-        ITEM,
-        F.expr(f"int(position div {_PAGE})").alias("page"),
-        F.expr(f"shiftleft(1L, int(position % {_PAGE}))").alias("bit"),
-    )
-    masks = lookup(seen, places, ITEM).groupBy(USER, "page").agg(F.bit_or("bit").alias("taken"))
-
-    depths = users.select(USER).join(count_per(seen, USER, "n_seen"), USER, "left").fillna(0, ["n_seen"])
-    pages = depths.select(USER, every_piece(n_pieces(F.col("n_seen") + n, _PAGE)).alias("page"))
-    free_slots = F.filter(F.lit(list(range(_PAGE))), lambda slot: F.bit_get("taken", slot) == 0)
-    free = pages.join(masks, [USER, "page"], "left").fillna(0, ["taken"])
-    free = free.withColumn("slot", F.explode(F.slice(free_slots, 1, n)))
-    candidates = free.select(USER, (F.col("page").cast("bigint") * _PAGE + F.col("slot")).alias("position"))
-    lists = top_per_group(candidates, [USER], ["position"], n)
-    return lookup(lists, chart, "position").select(USER, "rank", ITEM, "score")

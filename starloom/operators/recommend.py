@@ -11,7 +11,7 @@ from starloom.defaults import LIST_LENGTH
 from starloom.functions.aggregates import collect_in_order
 from starloom.functions.vectors import divided, norm
 from starloom.operators.approximate_search import RECALL, approximate_search
-from starloom.operators.baselines import best_unseen
+from starloom.operators.chart_lists import best_unseen
 from starloom.operators.factorization import FactorModel
 from starloom.operators.ranking import top_per_group
 from starloom.operators.search import VectorIndex

@@ -28,6 +28,9 @@ LARGEST_BLOCK = 2_000_000
 SMALLEST_BLOCK = 8_000
 MOST_BLOCKS = 1_000
 
+# A lost executor costs its share of at most this many iterations.
+CHECKPOINT_ITERATIONS = 5
+
 
 class TrainingSet:
     """A stored table of ratings, prepared once so that any number of models can be fitted to it."""
@@ -68,6 +71,7 @@ class TrainingSet:
             seed=settings.seed,
             numUserBlocks=self._n_blocks,
             numItemBlocks=self._n_blocks,
+            checkpointInterval=CHECKPOINT_ITERATIONS,
         ).fit(self._ratings)
         return stack_sides(trained.userFactors, trained.itemFactors).withColumnRenamed("id", "idx")
 

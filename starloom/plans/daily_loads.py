@@ -9,12 +9,17 @@ from starloom.functions.rules import is_complete
 from starloom.operators.cleaning import latest_per_pair
 from starloom.operators.quality import COUNTED_RULES, quality_figures, rule_results
 from starloom.operators.sides import count_per
+from starloom.sources.outputs import small_table
 from starloom.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
 DAY = "load_day"
 
+_VERDICTS = (
+    f"{DAY} date, n_raw bigint, n_clean bigint, n_out_of_range bigint, published boolean, broken_rules array<string>"
+)
+
 
 def load_days(feed: DataFrame, table: str) -> DataFrame:
     """Clean and validate ``feed`` by day of arrival, and replace the folders of the passing days in ``table``.
@@ -26,24 +31,20 @@ def load_days(feed: DataFrame, table: str) -> DataFrame:
     cleaned = materialize(latest_per_pair(rows.where(is_complete()), DAY))
     figures = count_per(rows, DAY, "n_raw").join(quality_figures(cleaned, DAY), DAY, "left").fillna(0, COUNTED_RULES)
     broken = F.filter(rule_results(), lambda result: ~result["passed"])["rule"]
-    verdicts = materialize(
-        figures.select(
-            DAY,
-            "n_raw",
-            F.col("non_empty").alias("n_clean"),
-            F.col("rating_range").alias("n_out_of_range"),
-            (F.size(broken) == 0).alias("published"),
-            broken.alias("broken_rules"),
-        )
-    )
-
-    # There is one verdict per calendar day, few enough to log and to broadcast.
-    for verdict in verdicts.where(~F.col("published")).collect():
-        log.warning("holding back %s, which breaks: %s", verdict[DAY], ", ".join(verdict.broken_rules))
-    passing = cleaned.join(F.broadcast(verdicts.where("published")), DAY, "left_semi")
+    # There is only one verdict per calendar day.
+    verdicts = figures.select(
+        DAY, "n_raw", "non_empty", "rating_range", (F.size(broken) == 0).alias("published"), broken.alias("broken")
+    ).collect()
+    for verdict in sorted(verdicts):
+        if not verdict.published:
+            log.warning("holding back %s, which breaks: %s", verdict[DAY], ", ".join(verdict.broken))
+
+    passing = cleaned.where(F.col(DAY).isin([verdict[DAY] for verdict in verdicts if verdict.published]))
     # Rebalancing gives each day few files, yet splits a day that is too large for one task.
     writer = passing.hint("rebalance", DAY).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(DAY).parquet(table)
 
-    stored = count_per(feed.sparkSession.read.schema(cleaned.schema).parquet(table), DAY, "n_stored")
-    return verdicts.join(stored, DAY, "left").fillna(0, ["n_stored"])
+    spark = feed.sparkSession
+    stored = spark.read.schema(cleaned.schema).parquet(table)
+    counts = count_per(stored.where(F.col(DAY).isin([verdict[DAY] for verdict in verdicts])), DAY, "n_stored")
+    return small_table(spark, verdicts, _VERDICTS).join(counts, DAY, "left").fillna(0, ["n_stored"])

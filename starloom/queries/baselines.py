@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.operators import baselines, evaluation, item_similarity
 from starloom.operators.biases import fit_biases
+from starloom.operators.chart_lists import best_unseen
 from starloom.operators.user_similarity import similar_users
 from starloom.plans.export import export_lists
 from starloom.queries.inputs import load_pairs, load_ratings, load_train_and_test
@@ -38,7 +39,7 @@ def user_item_bias_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _top_rated_lists(ratings: DataFrame) -> DataFrame:
-    return baselines.best_unseen(baselines.smoothed_means(ratings), ratings.select(USER).distinct(), ratings)
+    return best_unseen(baselines.smoothed_means(ratings), ratings.select(USER).distinct(), ratings)
 
 
 _TOP_RATED_STEPS = f"""{CLEANING_STEPS}, {SCORES_STEP},
@@ -81,7 +82,7 @@ def popularity_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall and NDCG of most-rated-first lists on the held-out ratings."""
     train, test = load_train_and_test(spark, data_dir)
     users = materialize(evaluation.judged_users(train, test))
-    lists = baselines.best_unseen(baselines.popularity(train), users, train)
+    lists = best_unseen(baselines.popularity(train), users, train)
     return evaluation.mean_ranking_quality(evaluation.ranking_quality(lists, users, test))
 
 

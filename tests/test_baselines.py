@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from starloom.operators.baselines import best_unseen
+from starloom.operators.chart_lists import best_unseen
 from starloom.operators.item_similarity import item_neighbours
 from starloom.operators.user_similarity import similar_users
 from starloom.sources.outputs import small_table
@@ -11,7 +11,8 @@ from tests.shops import block, skewed_pairs, with_stars
 from tests.support import assert_rows, ratings_table
 
 
-def test_best_unseen_reaches_as_deep_as_a_user_has_seen(spark):
+@pytest.mark.parametrize("n", [10, 70])
+def test_best_unseen_reaches_as_deep_as_a_user_has_seen(spark, n):
     draw = random.Random(0)
     scores = {f"i{at}": float(draw.randrange(20)) for at in range(200)}
     chart = [item for item, _ in brute_force.best(scores, 200)]
@@ -22,9 +23,10 @@ def test_best_unseen_reaches_as_deep_as_a_user_has_seen(spark):
         small_table(spark, scores.items(), "parent_asin string, score double"),
         small_table(spark, zip(seen), "user_id string"),
         ratings_table(spark, [(user, item) for user in seen for item in seen[user]] + [("not asked for", "i1")]),
+        n,
     )
 
-    expected = {user: brute_force.best(scores, 10, items) for user, items in seen.items()}
+    expected = {user: brute_force.best(scores, n, items) for user, items in seen.items()}
     assert_rows(lists, [(user, rank, *entry) for user in seen for rank, entry in enumerate(expected[user], 1)])
 
 
