@@ -16,5 +16,6 @@ def norm(vector: Column | str) -> Column:
 
 
 def divided(vector: Column | str, divisor: Column) -> Column:
-    """Every element over ``divisor``, which should be a plain column: it is evaluated once per element."""
-    return F.transform(vector, lambda element: element / divisor)
+    """Every element over ``divisor``."""
+    # Inside the lambda, the divisor would be worked out anew for each element.
+    return F.zip_with(vector, F.array_repeat(divisor, F.size(vector)), lambda element, by: element / by)

@@ -73,8 +73,10 @@ class ShelfScanner:
 def _merge(best: np.ndarray, found: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Let the scores of a tile into lists that are sorted by score descending, then by id."""
     n = best.shape[1]
-    rows, columns = np.divmod(np.flatnonzero(scores >= best[:, -1:]), scores.shape[1])
-    enters = (scores[rows, columns] > best[rows, -1]) | (ids[columns] < found[rows, -1])
+    last_score, last_id = best[:, -1], found[:, -1]
+    needed = np.where(ids.min() < last_id, last_score, np.nextafter(last_score, np.inf))
+    rows, columns = np.divmod(np.flatnonzero(scores >= needed[:, None]), scores.shape[1])
+    enters = (scores[rows, columns] > last_score[rows]) | (ids[columns] < last_id[rows])
     rows, columns = rows[enters], columns[enters]
     changed = np.unique(rows)
     all_rows = np.concatenate([changed.repeat(n), rows])

@@ -59,4 +59,5 @@ def _taken_places() -> Column:
 
 def _free_places(n: int) -> Column:
     """The first ``n`` places of a page that are not ``taken``."""
-    return F.slice(F.filter(F.expr(f"sequence(0, {_PAGE - 1})"), lambda place: F.bit_get("taken", place) == 0), 1, n)
+    enough_places = F.expr(f"sequence(0, least({n} + bit_count(taken), {_PAGE}) - 1)")
+    return F.slice(F.filter(enough_places, lambda place: F.bit_get("taken", place) == 0), 1, n)

@@ -58,7 +58,7 @@ def core_additions(core: DataFrame, pairs: DataFrame, k: int = MIN_RATINGS) -> D
 
     More data never pushes anything out, so the core's own ids are exempt and only the pairs outside it are peeled.
     """
-    outside = materialize(pairs.select(PAIR).join(core, PAIR, "left_anti"))
+    outside = materialize(drop_thin(pairs.select(PAIR), k).join(core, PAIR, "left_anti"))
     return peel(outside, k, exempt=materialize(rating_counts(core))).core
 
 

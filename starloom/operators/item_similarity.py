@@ -19,7 +19,7 @@ from starloom.functions.aggregates import total
 from starloom.functions.vectors import divided
 from starloom.kernels.co_ratings import co_rating_sums
 from starloom.operators.ranking import top_per_group, with_position
-from starloom.operators.search import VectorIndex
+from starloom.operators.search import search_within
 from starloom.operators.sides import count_per
 from starloom.operators.skew import lookup, n_pieces, piece_of, spread
 from starloom.schema import ITEM, PAIR, USER
@@ -133,10 +133,10 @@ def _add_whales(sums: DataFrame, ratings: DataFrame, whales: list[str], items: D
     rated = ratings.where(F.col(USER).isin(whales)).groupBy(ITEM).agg(F.array(*by_whale).alias("stars"))
     features = divided("stars", F.col("norm")).alias("features")
     vectors = materialize(rated.join(items, ITEM).select(F.col("number").alias("id"), "stars", features))
-    found = VectorIndex(vectors).search(vectors, n + 1, decimals=DECIMALS)
+    found = search_within(vectors, n, DECIMALS)
     suggested = found.select(F.col("id").alias("item"), F.explode("matches.id").alias("neighbour"))
 
-    cells = sums.join(suggested.where(F.col("item") != F.col("neighbour")), ["item", "neighbour"], "full")
+    cells = sums.join(suggested, ["item", "neighbour"], "full")
     for end in ("item", "neighbour"):
         cells = lookup(cells, vectors.select("id", "stars").toDF(end, f"{end}_stars"), end, "left")
     products = [F.zeroifnull(F.col("item_stars")[at] * F.col("neighbour_stars")[at]) for at in range(len(whales))]

@@ -14,7 +14,7 @@ from starloom.operators.approximate_search import RECALL, approximate_search
 from starloom.operators.chart_lists import best_unseen
 from starloom.operators.factorization import FactorModel
 from starloom.operators.ranking import top_per_group
-from starloom.operators.search import VectorIndex
+from starloom.operators.search import VectorIndex, search_within
 from starloom.operators.sides import one_side, seen_from, stack_sides
 from starloom.operators.skew import lookup
 from starloom.operators.titles import with_titles
@@ -113,10 +113,8 @@ def similar_items(model: FactorModel, n: int = LIST_LENGTH) -> DataFrame:
     items = model.side("item")
     pointed = items.withColumn("length", norm("features")).where(F.col("length") > 0)
     unit = divided("features", F.col("length")).cast("array<float>")
-    directions = materialize(pointed.select("id", unit.alias("features")))
-    found = VectorIndex(directions).search(directions, n + 1).drop("features")
-    others = F.slice(F.filter("matches", lambda match: match["id"] != F.col("id")), 1, n)
-    neighbours = F.coalesce(others, F.array()).cast("array<struct<parent_asin:string,cosine:double>>")
+    found = search_within(pointed.select("id", unit.alias("features")), n)
+    neighbours = F.coalesce("matches", F.array()).cast("array<struct<parent_asin:string,cosine:double>>")
     return items.join(found, "id", "left").select(F.col("id").alias(ITEM), "features", neighbours.alias("neighbours"))
 
 

@@ -100,7 +100,8 @@ class VectorIndex:
                 yield from scanner.add_matches(pa.table(batch)).to_batches()
 
         schema = self._with_matches(visits.select("id", "features"))
-        return spread(visits.drop("shelf"), "id").mapInArrow(match, schema)
+        # Spreading by the id itself would be skipped after a join on it, which may have left few partitions.
+        return spread(visits.drop("shelf"), F.xxhash64("id")).mapInArrow(match, schema)
 
     def _with_promising_shelves(self, found: DataFrame, n: int, decimals: int | None) -> DataFrame:
         """Add the later ``shelves`` that are within the ``reach`` of a query, given its ``matches`` from the first."""
@@ -135,6 +136,17 @@ class VectorIndex:
         return StructType(list(columns.schema)).add("matches", ArrayType(match))
 
 
+def search_within(vectors: DataFrame, n: int, decimals: int | None = None) -> DataFrame:
+    """``id`` and the ``n`` best ``matches`` of each vector of a stored table among the others.
+
+    Of many equal vectors only those with the smallest ids can win, so the rest are left out of the catalog.
+    """
+    catalog = materialize(top_per_group(vectors.select("id", "features"), ["features"], ["id"], n + 1))
+    found = VectorIndex(catalog).search(vectors, n + 1, decimals=decimals)
+    others = F.filter("matches", lambda match: match["id"] != F.col("id"))
+    return found.select("id", F.slice(others, 1, n).alias("matches"))
+
+
 def _best_of(lists: DataFrame, n: int) -> DataFrame:
     """Merge the ``matches`` that each ``id`` found on different shelves."""
     matches = lists.select("id", F.explode("matches").alias("match"))

@@ -57,7 +57,7 @@ def sum_vectors(pieces: DataFrame, group: Sequence[str], vector: str) -> DataFra
     return sums.groupBy(*group).agg(collect_in_order(F.col("element"), "at").alias(vector))
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
+def spread(df: DataFrame, *keys: Column | str) -> DataFrame:
     """Hash ``df`` over all cores ahead of work that is far larger than its input, which Spark cannot foresee."""
     spark = df.sparkSession
     partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

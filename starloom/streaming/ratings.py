@@ -7,14 +7,15 @@ from starloom import schema
 from starloom.defaults import MIN_RATINGS
 from starloom.functions.aggregates import collect_in_order
 from starloom.functions.rules import is_usable
-from starloom.operators.cleaning import distinct_pairs, latest_per_pair, usable_rows
+from starloom.operators.cleaning import latest_per_pair, usable_rows
 from starloom.operators.merging import EXACT_SUM, item_figure_entries
 from starloom.operators.ranking import top_per_group
 from starloom.operators.sides import both_ends
+from starloom.operators.skew import rows_with_ids
 from starloom.operators.titles import with_titles
 from starloom.plans.refresh import LatestRatings, ReducedRatings
 from starloom.schema import ITEM, PAIR, SIDE_ID
-from starloom.sources.scratch import Staged
+from starloom.sources.scratch import Staged, materialize
 from starloom.sources.tables import KeyedTable
 from starloom.streaming.job import StreamJob
 from starloom.streaming.state import RunningTotals
@@ -82,10 +83,10 @@ class ItemFiguresStream(StreamJob):
 
 
 class ThresholdCrossingsStream(StreamJob):
-    """When each user and item reached the minimum number of pairs, counting on from the ``known`` reviews.
+    """When each user and item reached the minimum number of pairs, counting on from the stored reviews ``known``.
 
-    All that is kept of an id is its first ``min_ratings`` partners with their arrival times, null for known ones.
-    That stays small for the busiest id, and is enough to correct the answer when an earlier arrival turns up late.
+    All that is kept of an id on the feed is its first ``min_ratings`` partners with their arrival times, null for known
+    ones. That stays small for the busiest id, and is enough to correct the answer when an earlier arrival comes late.
     """
 
     def __init__(self, spark: SparkSession, folder: str, known: DataFrame, min_ratings: int = MIN_RATINGS):
@@ -93,19 +94,23 @@ class ThresholdCrossingsStream(StreamJob):
         self._min_ratings = min_ratings
         columns = "side string, id string, firsts array<struct<partner:string,arrived_at:timestamp_ntz>>"
         self._firsts = KeyedTable(spark, f"{folder}/first_partners", columns, SIDE_ID)
-        if not self._firsts.exists():
-            no_time = F.lit(None).cast("timestamp_ntz").alias("arrived_at")
-            self._firsts.replace(self._first_partners(both_ends(distinct_pairs(usable_rows(known)), no_time)))
+        self._known = both_ends(usable_rows(known), F.lit(None).cast("timestamp_ntz").alias("arrived_at"))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return both_ends(stream.where(is_usable()), "arrived_at")
 
     def absorb(self, batch: Staged, batch_id: int) -> None:
-        touched = self._firsts.find(batch.df.select(SIDE_ID), batch.n_rows)
-        arrivals = touched.select(*SIDE_ID, F.inline("firsts")).unionByName(batch.df)
+        ids = batch.df.select(SIDE_ID).distinct()
+        met_before = materialize(self._firsts.find(ids, batch.n_rows))
+        of_newcomers = rows_with_ids(self._known, ids.join(met_before, SIDE_ID, "left_anti"), batch.n_rows)
+        arrivals = met_before.select(*SIDE_ID, F.inline("firsts")).unionByName(of_newcomers).unionByName(batch.df)
+
         # Inside a struct, the null of a known pair is not skipped but sorts first.
         earliest = F.min(F.struct("arrived_at"))["arrived_at"].alias("arrived_at")
-        self._firsts.upsert(self._first_partners(arrivals.groupBy(*SIDE_ID, "partner").agg(earliest)), batch_id)
+        partners = arrivals.groupBy(*SIDE_ID, "partner").agg(earliest)
+        leading = top_per_group(partners, SIDE_ID, ["arrived_at", "partner"], self._min_ratings)
+        firsts = collect_in_order(F.struct("partner", "arrived_at"), "rank").alias("firsts")
+        self._firsts.upsert(leading.groupBy(SIDE_ID).agg(firsts), batch_id)
 
     def read(self) -> DataFrame:
         """The ids that have crossed, with ``n_before``, their known pairs, and ``reached_at``."""
@@ -113,7 +118,3 @@ class ThresholdCrossingsStream(StreamJob):
         n_before = (F.size(times) - F.size(F.array_compact(times))).cast("bigint").alias("n_before")
         ids = self._firsts.read().select(*SIDE_ID, n_before, F.get(times, self._min_ratings - 1).alias("reached_at"))
         return ids.where(F.col("reached_at").isNotNull())
-
-    def _first_partners(self, arrivals: DataFrame) -> DataFrame:
-        firsts = top_per_group(arrivals, SIDE_ID, ["arrived_at", "partner"], self._min_ratings)
-        return firsts.groupBy(SIDE_ID).agg(collect_in_order(F.struct("partner", "arrived_at"), "rank").alias("firsts"))

@@ -4,7 +4,7 @@ import pytest
 from starloom.operators.approximate_search import approximate_search
 from starloom.operators.factorization import VECTORS_SCHEMA, FactorModel, Settings
 from starloom.operators.recommend import distinctive_top_items, flatten, similar_items, top_items
-from starloom.operators.search import VectorIndex
+from starloom.operators.search import VectorIndex, search_within
 from starloom.sources.outputs import small_table
 from tests import brute_force
 from tests.shops import AWKWARD_IDS
@@ -54,6 +54,14 @@ def test_approximate_search_stops_early_yet_reaches_the_wanted_recall(spark, mon
     assert 0.9 <= np.mean(hits) < 1
 
 
+def test_among_many_equal_vectors_the_smallest_other_ids_win(spark):
+    vectors = {f"i{at:02d}": np.array([at % 3, 1]) for at in range(60)}
+    found = search_within(vectors_table(spark, vectors), 4).collect()
+    assert {row.id: list(map(tuple, row.matches)) for row in found} == {
+        name: brute_force.best(scores_of(vector, vectors), 4, {name}) for name, vector in vectors.items()
+    }
+
+
 def test_a_zero_vector_has_no_neighbours_and_is_nobodys(spark):
     model = model_of(spark, {}, {"a": [1.0, 0.0], "twin": [2.0, 0.0], "b": [3.0, 4.0], "zero": [0.0, 0.0]})
     neighbours = {row.parent_asin: dict(row.neighbours) for row in similar_items(model).collect()}
