@@ -49,7 +49,7 @@ def top_items_for(
 
 
 def approximate_top_items(model: FactorModel, n: int = LIST_LENGTH, recall: float = RECALL) -> DataFrame:
-    """:func:`top_items` for all users, scoring only a shortlist of items for each."""
+    """:func:`top_items` for all users, with about ``recall`` of the entries from the true lists."""
     return _nested(approximate_search(model.side("user"), model.side("item"), n, recall))
 
 
@@ -59,7 +59,7 @@ def distinctive_top_items(
     """Nested lists that lean toward what sets each user apart, as a remedy for popularity bias.
 
     An item's score is the user's prediction less ``discount`` times the mean prediction over all users. That is
-    the dot product with a shifted user vector, so the search stays exact and costs no more than the plain one.
+    the dot product with a shifted user vector, which is returned as ``features``, so the search stays exact.
     """
     users = model.side("user")
     elements = users.select(F.posexplode("features").alias("at", "element"))

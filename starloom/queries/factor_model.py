@@ -15,8 +15,8 @@ from starloom.plans.export import export_lists
 from starloom.plans.promotion import retrain_and_promote
 from starloom.plans.report import compare_with_core
 from starloom.plans.wide_search import search_settings
-from starloom.queries.inputs import load_ratings, load_train_and_test
-from starloom.schema import ITEM, RATING_COLUMNS, USER
+from starloom.queries.inputs import load_grown_ratings, load_ratings, load_train_and_test
+from starloom.schema import ITEM, USER
 from starloom.sources.models import ModelRegistry, load_model, save_model
 from starloom.sources.outputs import write_parquet, write_report_csv
 from starloom.sources.scratch import materialize, scratch_path
@@ -77,10 +77,8 @@ def als_fold_in_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def als_retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
     """A model of the reviews against one that has also seen the feed, and which of them ends up being served."""
     registry = ModelRegistry(spark, scratch_path(spark, "registry"))
-    reviews = read_table(spark, data_dir, "reviews")
-    retrain_and_promote(clean_ratings(reviews), registry)
-    delivered = usable_rows(read_table(spark, data_dir, "review_feed"))
-    return retrain_and_promote(clean_ratings(reviews.select(RATING_COLUMNS).union(delivered)), registry)
+    retrain_and_promote(clean_ratings(read_table(spark, data_dir, "reviews")), registry)
+    return retrain_and_promote(load_grown_ratings(spark, data_dir), registry)
 
 
 def als_top_n_all_users(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.operators.cleaning import clean_ratings, complete_rows, distinct_pairs, latest_per_pair
+from starloom.operators.cleaning import clean_ratings, complete_rows, distinct_pairs, latest_per_pair, usable_rows
 from starloom.operators.quality import ValidationError
 from starloom.operators.skew import deal_out
 from starloom.operators.splits import part, portable_split
@@ -32,6 +32,12 @@ def load_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(clean_ratings(read_table(spark, data_dir, "reviews")))
 
 
+def load_grown_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned ratings of the reviews and the feed together, as a stored table."""
+    delivered = usable_rows(read_table(spark, data_dir, "review_feed"))
+    return materialize(clean_ratings(read_table(spark, data_dir, "reviews").unionByName(delivered)))
+
+
 def load_train_and_test(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The two parts of the portable split of the cleaned ratings, as stored tables."""
     split = materialize(portable_split(clean_ratings(read_table(spark, data_dir, "reviews"))))

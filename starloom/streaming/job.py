@@ -1,6 +1,8 @@
 """What all streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -50,6 +52,21 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
         return self.read()
 
+    @contextmanager
+    def running(self, stream: DataFrame, interval: str = "100 milliseconds") -> Iterator[Callable[[], None]]:
+        """Keep the job running inside a ``with`` block. Gives a function that waits until it has caught up."""
+        query = self.start(stream, interval)
+
+        def wait_until_caught_up() -> None:
+            # The first wait can be ended by a trigger that listed the files before the newest had landed.
+            query.processAllAvailable()
+            query.processAllAvailable()
+
+        try:
+            yield wait_until_caught_up
+        finally:
+            query.stop()
+
     def _on_batch(self, rows: DataFrame, batch_id: int) -> None:
         # Writing the batch out runs its stateful part exactly once. Reading it back in the job's own session gives
         # the joins that follow its true size and adaptive execution, which stateful streams switch off.

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from starloom.queries import factor_model, jobs, streams
-from starloom.queries.sql_steps import SPLIT_STEPS, TITLES_STEP, latest_sql, usable_sql
+from starloom.queries.sql_steps import SPLIT_STEPS, TITLES_STEP, latest_sql, single_pass_sql, usable_sql
 from tests import brute_force
 from tests.support import assert_rows, run_sql, vectors_of
 
@@ -307,14 +307,17 @@ def test_the_saved_model_beats_the_mean_on_the_feed(spark, shop):
     assert 0.4 < pooled / error_of_the_mean(shop.ratings, scored) < 0.95
 
 
-def test_users_on_the_feed_get_fresh_lists_and_the_others_keep_theirs(spark, awkward):
+def test_users_on_the_feed_get_fresh_lists_and_the_others_those_of_the_retrained_model(spark, awkward):
     rows = streams.stream_refresh_recommendations(spark, awkward.data_dir).collect()
     delivered = awkward.select(f"user_id, parent_asin FROM {usable_sql('review_feed')}")
     earlier = awkward.select(f"user_id, parent_asin FROM {usable_sql('reviews')}")
-    rated = brute_force.items_by_user(pair for pair in delivered + earlier if pair[1] in awkward.items)
+    together = f"(SELECT * FROM complete UNION ALL BY NAME SELECT * FROM {usable_sql('review_feed')})"
+    trained = awkward.select(f"* FROM {single_pass_sql(latest_sql(together))} WHERE rating BETWEEN 1 AND 5")
+    users, items = ({rating[at] for rating in trained} for at in (0, 1))
+    rated = brute_force.items_by_user(pair for pair in delivered + earlier if pair[1] in items)
     refreshed = rated.keys() & {user for user, _ in delivered}
-    assert sorted(row.user_id for row in rows) == sorted(awkward.users | refreshed)
+    assert sorted(row.user_id for row in rows) == sorted(users | refreshed)
     for row in rows:
-        unrated = awkward.items - rated[row.user_id].keys()
-        assert row.refreshed == (row.user_id in refreshed)
+        unrated = items - rated[row.user_id].keys()
+        assert (row.release, row.refreshed) == (2, row.user_id in refreshed)
         assert len(unrated & dict(row.recommendations).keys()) == len(row.recommendations) == min(10, len(unrated))

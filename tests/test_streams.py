@@ -133,13 +133,11 @@ def test_lists_follow_new_ratings_and_a_new_release_without_a_restart(spark, tmp
     registry.publish(models[0], top_items(models[0]))
     job = FreshListsStream(spark, str(tmp_path / "job"), registry, ratings_table(spark, history))
     (tmp_path / "in").mkdir()
-    query = job.start(stream_parquet(spark, str(tmp_path / "in"), schema.FEED), interval="100 milliseconds")
 
     def rate(user, item, stars):
         current[user][item] = stars
         write_table(tmp_path / "draft.parquet", "review_feed", [(NOON, user, item, stars, 2)])
         (tmp_path / "draft.parquet").rename(tmp_path / "in" / f"{user}-{item}.parquet")
-        query.processAllAvailable()
 
     def assert_fresh(release, users):
         rows = job.read().collect()
@@ -153,12 +151,17 @@ def test_lists_follow_new_ratings_and_a_new_release_without_a_restart(spark, tmp
             expected = brute_force.best({item: vector @ items[item] for item in items}, 10, rated)
             assert dict(row.recommendations) == pytest.approx(dict(expected), abs=1e-3)
 
-    try:
+    regular = history[0][0]
+    with job.running(stream_parquet(spark, str(tmp_path / "in"), schema.FEED)) as wait_until_caught_up:
         rate("newcomer", "i3", 5.0)
-        rate(*history[0][:2], 1.0)
-        assert_fresh(1, {"newcomer", history[0][0]})
+        rate(regular, history[0][1], 1.0)
+        wait_until_caught_up()
+        assert_fresh(1, {"newcomer", regular})
+
         registry.publish(models[1], top_items(models[1]))
+        wait_until_caught_up()
+        assert_fresh(2, {"newcomer", regular})
+
         rate("u7", "i9", 2.0)
-        assert_fresh(2, {"newcomer", history[0][0], "u7"})
-    finally:
-        query.stop()
+        wait_until_caught_up()
+        assert_fresh(2, {"newcomer", regular, "u7"})
