@@ -29,6 +29,10 @@ class Folder:
         """Whether the relative path ``name`` exists."""
         return self._fs.exists(self._child(name))
 
+    def size_of(self, name: str) -> int:
+        """The number of bytes in or under ``name``."""
+        return self._fs.getContentSummary(self._child(name)).getLength()
+
     def read_manifest(self, name: str) -> Any:
         """The content of a small JSON file, or None if there is none."""
         if not self.has(name):

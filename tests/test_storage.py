@@ -79,7 +79,7 @@ def test_a_cluster_must_name_its_shared_folder():
 
 
 def test_keyed_table_follows_a_dictionary_through_compactions(spark, tmp_path):
-    table, expected = KeyedTable(spark, str(tmp_path), ENTRIES, ["key"], changes_before_compaction=2), {}
+    table, expected = KeyedTable(spark, str(tmp_path), ENTRIES, ["key"], most_versions=3), {}
     assert_rows(table.read(), [])
     for step in range(8):
         change = {"always": step, f"k{step % 3}": None if step == 6 else step}
@@ -87,14 +87,25 @@ def test_keyed_table_follows_a_dictionary_through_compactions(spark, tmp_path):
         expected |= change
         assert_rows(table.read(), expected.items())
     assert_rows(table.find(entries(spark, k0=0, k1=0, absent=0).select("key"), 3), [("k0", None), ("k1", 7)])
-    assert len(list(tmp_path.glob("0*"))) <= 6
-    assert len(table.superseded()) == 3
+    folders = {str(folder) for folder in tmp_path.glob("0*")}
+    assert len(folders) <= 7
+    assert 1 <= len(folders - set(table.superseded())) <= 3
+
+
+def test_small_changes_never_make_a_large_table_be_rewritten(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ENTRIES, ["key"], most_versions=3)
+    table.replace(spark.range(20_000).selectExpr("string(id) AS key", "id AS value"))
+    large_files = set(table.read().inputFiles())
+    for step in range(5):
+        table.upsert(entries(spark, **{str(step): -1}))
+    assert large_files < set(table.read().inputFiles())
+    assert_rows(table.read().agg(F.count("*"), F.count_if(F.col("value") < 0)), [(20_000, 5)])
 
 
 def test_a_later_writer_removes_nothing_of_an_earlier_one(spark, tmp_path):
     written = set()
-    for step in range(4):
-        KeyedTable(spark, str(tmp_path), ENTRIES, ["key"], changes_before_compaction=1).upsert(entries(spark, a=step))
+    for step in range(5):
+        KeyedTable(spark, str(tmp_path), ENTRIES, ["key"], most_versions=2).upsert(entries(spark, a=step))
         assert written < set(tmp_path.iterdir())
         written = set(tmp_path.iterdir())
 
