@@ -52,7 +52,10 @@ _TOP_RATED_STEPS = f"""{CLEANING_STEPS}, {SCORES_STEP},
 
 
 def top_rated_unseen_titled(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every user's ten best-rated unrated items with titles, exported as CSV and read back."""
+    """Every user's ten best-rated unrated items with titles, exported as CSV and read back.
+
+    An item's score is its mean with five three-star ratings added, so that a single rave does not top the chart.
+    """
     lists = _top_rated_lists(load_ratings(spark, data_dir))
     return export_lists(lists, read_table(spark, data_dir, "products"), scratch_path(spark, "top_rated"))
 
@@ -118,7 +121,7 @@ _NEIGHBOUR_STEPS = f"""{CLEANING_STEPS},
 
 
 def item_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every item, the ten most alike in who rated them and how."""
+    """For every item, the ten most alike in who rated them and how: by the cosine of their rating columns."""
     return item_similarity.item_neighbours(load_ratings(spark, data_dir))
 
 

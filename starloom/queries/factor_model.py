@@ -75,7 +75,10 @@ def als_fold_in_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def als_retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A model of the reviews against one that has also seen the feed, and which of them ends up being served."""
+    """A model of the reviews against one that has also seen the feed, and which of them ends up being served.
+
+    Both are judged on the same held-out ratings, and are charged the mean's error where they lack the user or item.
+    """
     registry = ModelRegistry(spark, scratch_path(spark, "registry"))
     retrain_and_promote(clean_ratings(read_table(spark, data_dir, "reviews")), registry)
     return retrain_and_promote(load_grown_ratings(spark, data_dir), registry)
@@ -137,7 +140,7 @@ def als_score_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def als_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's top-10 list judged by the held-out items they liked."""
+    """Each user's top-10 list of new items, judged by the held-out items they gave four stars or more."""
     training, test = load_train_and_test(spark, data_dir)
     users = materialize(evaluation.judged_users(training, test))
     lists = recommend.flatten(recommend.top_items(train(training), users=users, exclude=training))

@@ -28,7 +28,10 @@ _TITLED_LISTS = "user_id string, rank int, parent_asin string, title string, sco
 
 
 def prepare_ratings_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The validated ratings table made from the raw review files; no rows if validation fails."""
+    """The validated ratings table made from the raw review files; no rows if validation fails.
+
+    Ratings off the scale are not dropped quietly: any that survive the filter fail the run, so a bad source is noticed.
+    """
     reviews = read_reviews(spark, unpack_files(spark, data_dir, "review_lines"))
     output = scratch_path(spark, "ratings")
     return unless_invalid(spark, lambda: prepare_ratings(reviews, output).ratings, schema.RATINGS)
@@ -42,7 +45,10 @@ PREPARED_RATINGS_SQL = f"""
 
 
 def prepare_core_ratings_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The validated 5-core of the latest ratings; no rows if validation fails."""
+    """The validated 5-core of the latest ratings; no rows if validation fails.
+
+    Unlike the single pass, it lets later jobs rely on five ratings for every user and every item.
+    """
     reviews, output = read_table(spark, data_dir, "reviews"), scratch_path(spark, "core")
     return unless_invalid(spark, lambda: prepare_ratings(reviews, output, to_core=True).ratings, schema.RATINGS)
 
@@ -53,7 +59,10 @@ PREPARED_CORE_SQL = f"""
 
 
 def train_and_recommend_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Titled top-10 lists for ten users from the best model of the standard grid."""
+    """Titled top-10 lists for ten users from the best model of the standard grid.
+
+    The settings are compared on a random 80/20 split. The lists may hold items that their user has already rated.
+    """
     ratings_path = scratch_path(spark, "ratings")
     write_parquet(clean_ratings(read_table(spark, data_dir, "reviews")), ratings_path)
     products = read_table(spark, data_dir, "products")
