@@ -58,6 +58,11 @@ def part(ratings: DataFrame, split: str) -> DataFrame:
     return ratings.where(F.col("split") == split).drop("split")
 
 
+def training_mean() -> Column:
+    """The aggregate mean of the ratings in the 'train' split."""
+    return F.avg(F.when(F.col("split") == "train", F.col("rating")))
+
+
 def sample_users(rows: DataFrame, n: int = SAMPLE_USERS, seed: int = SEED) -> DataFrame:
     """``n`` distinct users of ``rows``, or all if there are fewer; the same ones on every run."""
     return rows.select(USER).distinct().orderBy(F.md5(F.concat(F.lit(f"{seed}|"), USER)), USER).limit(n)

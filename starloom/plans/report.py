@@ -1,4 +1,4 @@
-"""The numbers behind the charts and comparisons of a project report."""
+"""The numbers behind the charts of a project report."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -6,18 +6,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.concurrency import side_by_side
-from starloom.defaults import HIGHEST_RATING, LOWEST_RATING, MIN_RATINGS
+from starloom.defaults import HIGHEST_RATING, LOWEST_RATING
 from starloom.operators.cleaning import clean_ratings
-from starloom.operators.cores import k_core
-from starloom.operators.factorization import FactorModel, Settings
-from starloom.operators.sides import pairs_among
-from starloom.operators.splits import part, portable_split
-from starloom.operators.training import TrainingSet
-from starloom.operators.tuning import STANDARD_GRID, Trial
+from starloom.operators.factorization import Settings
+from starloom.operators.tuning import STANDARD_GRID
 from starloom.plans.train import tune_on_random_split
 from starloom.sources.outputs import small_table, write_report_csv
-from starloom.sources.scratch import materialize, scratch_scope, stage
+from starloom.sources.scratch import scratch_scope, stage
 
 _CHART = "label string, value double, best boolean"
 
@@ -46,26 +41,3 @@ def write_chart_tables(reviews: DataFrame, output_dir: str, grid: Sequence[Setti
     for figure, chart in charts.items():
         write_report_csv(chart, f"{output_dir}/{figure}", order=["label"])
     return reduce(DataFrame.union, [chart.select(F.lit(name).alias("figure"), "*") for name, chart in charts.items()])
-
-
-def compare_with_core(ratings: DataFrame, settings: Settings, k: int = MIN_RATINGS) -> DataFrame:
-    """Whether the denser k-core trains a better model than all ``ratings``, judged on the same test ratings.
-
-    Returns ``n_train``, ``n_scored`` and ``rmse`` for each ``variant``, 'single_pass' and 'core'.
-    """
-    spark = ratings.sparkSession
-
-    def fitted(split: DataFrame) -> tuple[int, FactorModel]:
-        training = TrainingSet(part(split, "train"))
-        return training.n_ratings, training.fit(settings)
-
-    with scratch_scope(spark):
-        whole = materialize(portable_split(ratings))
-        single_pass, core = side_by_side(spark, [lambda: fitted(whole), lambda: fitted(materialize(k_core(whole, k)))])
-        # A pair whose user and item are both in the core is in the core itself.
-        test = materialize(pairs_among(part(whole, "test"), core[1].vectors))
-        rows = []
-        for variant, (n_train, model) in {"single_pass": single_pass, "core": core}.items():
-            trial = Trial.of(model, test)
-            rows.append((variant, n_train, trial.n_scored, trial.rmse))
-    return small_table(spark, rows, "variant string, n_train bigint, n_scored bigint, rmse double")

@@ -11,9 +11,9 @@ from starloom.operators.skew import lookup
 from starloom.operators.titles import with_titles
 from starloom.operators.training import train
 from starloom.operators.tuning import tune
+from starloom.plans.comparisons import compare_splits, compare_with_core
 from starloom.plans.export import export_lists
 from starloom.plans.promotion import retrain_and_promote
-from starloom.plans.report import compare_with_core
 from starloom.plans.wide_search import search_settings
 from starloom.queries.inputs import load_grown_ratings, load_ratings, load_train_and_test
 from starloom.schema import ITEM, USER
@@ -59,6 +59,11 @@ def als_single_pass_vs_core(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_with_core(clean_ratings(read_table(spark, data_dir, "reviews")), Settings(rank=10))
 
 
+def als_split_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model's error and coverage on a random split beside two splits in time, which are closer to real use."""
+    return compare_splits(load_ratings(spark, data_dir), Settings())
+
+
 def als_implicit_top_n(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten new items per training user from a model of what users pick rather than of how they rate."""
     training, _ = load_train_and_test(spark, data_dir)

@@ -9,6 +9,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Beyond 2,000 shuffle partitions Spark averages block sizes, which would hide hot keys from the skew join.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # A join whose per-id side turns out this small in every partition hashes it, instead of sorting both sides.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Observed metrics arrive through this queue, which must not overflow while thousands of tasks finish.
     "spark.scheduler.listenerbus.eventqueue.shared.capacity": "500000",
     # Model training shuffles JVM objects and writes checkpoints of its own.

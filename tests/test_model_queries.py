@@ -7,7 +7,7 @@ from statistics import fmean, pstdev
 import numpy as np
 import pytest
 
-from starloom.queries import factor_model, jobs, streams
+from starloom.queries import factor_model, jobs, model_inputs, streams
 from starloom.queries.sql_steps import SPLIT_STEPS, TITLES_STEP, latest_sql, single_pass_sql, usable_sql
 from tests import brute_force
 from tests.support import assert_rows, run_sql, vectors_of
@@ -171,6 +171,23 @@ def test_both_variants_are_scored_on_the_same_core_ratings(spark, shop):
     assert all(0.5 < row.rmse / pstdev(rating[2] for rating in scored) < 0.95 for row in rows)
 
 
+def test_each_split_is_judged_on_its_own_held_out_ratings(spark, shop):
+    statements = {
+        "random": model_inputs.PORTABLE_SPLIT_SQL,
+        "leave_last_out": model_inputs.LEAVE_LAST_OUT_SQL,
+        "by_time": model_inputs.TIME_SPLIT_SQL,
+    }
+    rows = factor_model.als_split_comparison(spark, shop.data_dir).collect()
+    assert [row.split for row in rows] == list(statements)
+    for row in rows:
+        _, ratings = run_sql(shop.data_dir, statements[row.split])
+        train, test = ([rating for rating in ratings if rating[-1] == split] for split in ("train", "test"))
+        scored = among(test, brute_force.degrees(train))
+        assert (row.n_test, row.n_scored) == (len(test), len(scored))
+        assert row.baseline_rmse == pytest.approx(error_of_the_mean(train, scored))
+        assert 0.5 < row.rmse / row.baseline_rmse < 1
+
+
 def test_implicit_lists_find_held_out_picks_among_far_more_items_than_the_chart(spark, shop):
     rows = factor_model.als_implicit_top_n(spark, shop.data_dir).collect()
     seen, popularity = brute_force.items_by_user(shop.train), Counter(rating[1] for rating in shop.train)
