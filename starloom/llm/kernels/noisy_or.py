@@ -1,0 +1,70 @@
+"""A noisy-or classifier over words: each term of a text has its own chance of making the text toxic.
+
+One insult is enough however long the text is, and harmless words have a chance of zero, so length counts for nothing.
+"""
+
+from typing import NamedTuple, Self
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from starloom.llm.kernels.hashing import SpanHasher, word_spans
+from starloom.llm.kernels.lattice import in_word
+from starloom.llm.kernels.ragged import changes, flat_bytes, owners
+
+STEM_BYTES = 5
+
+_ITERATIONS = 200
+
+# Each term is refused this much of one text's blame per step, so that terms which only accompany others fade to zero.
+_DISCOUNT = 0.05
+
+
+def terms_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every word and of the stem of every longer word, with the number of its text."""
+    data, offsets = flat_bytes(texts)
+    starts, ends = word_spans(in_word(data), offsets)
+    rows, has_stem = owners(np.searchsorted(starts, offsets)), np.flatnonzero(ends - starts > STEM_BYTES)
+    hashes = SpanHasher(data)(np.append(starts, starts[has_stem]), np.append(ends, starts[has_stem] + STEM_BYTES))
+    return hashes.view(np.int64), np.append(rows, rows[has_stem])
+
+
+def distinct_cells(rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each pair of row and column once, in order."""
+    cells = np.sort(rows << 32 | columns)
+    return np.divmod(cells[changes(cells)], 2**32)
+
+
+def occurrences(texts: pa.Array, lexicon: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's number with the place in ``lexicon`` of every distinct term that it has from there."""
+    terms, rows = terms_of(texts)
+    places = pc.index_in(terms, pa.array(lexicon)).fill_null(-1).to_numpy()
+    return distinct_cells(rows[places >= 0], places[places >= 0])
+
+
+class NoisyOr(NamedTuple):
+    """The ``chances`` of the terms in ``lexicon``, and the ``leak``: the chance of a text that has none of them."""
+
+    lexicon: np.ndarray
+    chances: np.ndarray
+    leak: float
+
+    @classmethod
+    def fit(cls, lexicon: np.ndarray, rows: np.ndarray, places: np.ndarray, labels: np.ndarray) -> Self:
+        """Expectation-maximisation over :func:`occurrences`, in which a toxic text's terms share the blame for it."""
+        n_texts = np.bincount(places, minlength=len(lexicon)) + 1
+        model = cls(lexicon, np.bincount(places, labels[rows], len(lexicon)) / n_texts, 0.01)
+        for _ in range(_ITERATIONS):
+            blame = labels / model._probabilities(rows, places, len(labels))
+            earned = model.chances * np.bincount(places, blame[rows], len(lexicon))
+            leak = (model.leak * blame.sum() + 0.01) / (len(labels) + 1)
+            model = cls(lexicon, np.maximum(earned - _DISCOUNT, 0) / n_texts, leak)
+        return cls(lexicon[model.chances > 0], model.chances[model.chances > 0], model.leak)
+
+    def score(self, texts: pa.Array) -> np.ndarray:
+        """The probability that each text is toxic."""
+        return self._probabilities(*occurrences(texts, self.lexicon), len(texts))
+
+    def _probabilities(self, rows: np.ndarray, places: np.ndarray, n_texts: int) -> np.ndarray:
+        return -np.expm1(np.log1p(-self.leak) + np.bincount(rows, np.log1p(-self.chances)[places], n_texts))
