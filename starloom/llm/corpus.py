@@ -25,6 +25,11 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text"), F.lit("")).alias("text")
 
 
+def readable(text: Column | str = "text") -> Column:
+    """``text`` for kernels that need characters: null counts as empty, and invalid UTF-8 is replaced."""
+    return F.make_valid_utf8(F.coalesce(text, F.lit("")))
+
+
 def key_columns(*details: Column) -> list[Column]:
     """The columns :data:`KEY`. Rows share them if they agree in id, text and ``details``."""
     version = F.xxhash64(F.col("doc_id").isNull(), whole_text(), *details)

@@ -10,6 +10,7 @@ GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 _INVERSE = np.uint64(pow(int(GOLDEN), -1, 2**64))
+_POWERS_PER_ROW = 1_024
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -31,10 +32,10 @@ class SpanHasher:
     """Hashes any span of ``data`` in constant time, as a difference of polynomial prefix sums."""
 
     def __init__(self, data: np.ndarray):
-        self._sums = np.cumprod(np.full(len(data) + 1, GOLDEN))
+        self._sums = _powers(GOLDEN, len(data) + 1)
         self._sums[1:] *= data + np.uint16(1)
         np.cumsum(self._sums, out=self._sums)
-        self._scales = np.cumprod(np.full(len(data) + 1, _INVERSE))
+        self._scales = _powers(_INVERSE, len(data) + 1)
 
     def __call__(self, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
         return scramble((self._sums[ends] - self._sums[starts]) * self._scales[starts])
@@ -62,5 +63,12 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return SpanHasher(data)(starts, ends), np.searchsorted(starts, offsets)
 
 
+def _powers(base: np.uint64, count: int) -> np.ndarray:
+    """``count`` successive powers, as the products of two short rows of them."""
+    fine = base ** np.arange(_POWERS_PER_ROW + 1, dtype=np.uint64)
+    coarse = fine[-1] ** np.arange(count // _POWERS_PER_ROW + 1, dtype=np.uint64)
+    return np.outer(coarse, fine[:-1]).ravel()[:count]
+
+
 def _is_visible(data: np.ndarray) -> np.ndarray:
     return (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r")))

@@ -42,8 +42,8 @@ SPACERS = b" .-_*/"
 # These follow words so often that they are no sign of disguise there.
 _CLOSING_MARKS = b"!|+*"
 
-# The channel's costs, as negative natural logarithms.
-_STAND_IN, _REPEAT, _SPACER, _PUNCTUATION = 2.0, 1.0, 1.0, 3.0
+# The channel's costs, as negative natural logarithms. A doubled letter is mostly meant; a third one hardly ever is.
+_STAND_IN, _DOUBLING, _STRETCHING, _SPACER, _PUNCTUATION = 2.0, 4.0, 0.5, 1.0, 3.0
 
 _MOST_PATHS = 16
 _REMEMBERED_PASSAGES = 2**15
@@ -118,6 +118,7 @@ class Restorer:
         for at, byte in enumerate(written):
             may_be_spacer = byte in SPACERS and _between_lone_characters(written, at)
             is_repeat = at > 0 and written[at - 1] == byte
+            repeating = _STRETCHING if bytes([byte] * 3) in written[max(at - 2, 0) : at + 2] else _DOUBLING
             steps = []
             for state, (cost, output) in paths.items():
                 if may_be_spacer:
@@ -129,7 +130,7 @@ class Restorer:
                     gram = state * N_SYMBOLS + symbol
                     steps.append((symbol and gram % n_states, cost + price + costs[gram], (output, meant)))
                     if symbol == state % N_SYMBOLS and symbol < _DIGIT:
-                        steps.append((state, cost + _REPEAT + price * (not is_repeat), output))
+                        steps.append((state, cost + repeating + price * (not is_repeat), output))
             paths = {}
             for state, cost, output in steps:
                 if state not in paths or cost < paths[state][0]:

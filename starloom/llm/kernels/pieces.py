@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
 from starloom.llm.kernels.character_map import SPACE, SPACE_MARK, CharacterMap, Normaliser
-from starloom.llm.kernels.ragged import flat_bytes, offsets_of, ranges, to_binary
+from starloom.llm.kernels.ragged import flat_bytes, offsets_of, to_binary
 
 # Field numbers and values of the model file, a protocol-buffer message.
 _PIECE, _TRAINER, _NORMALISER, _DENORMALISER = 1, 2, 3, 5
@@ -108,6 +108,11 @@ class PieceCodec:
         # Control ids, unknown pieces and byte pieces that are not UTF-8 have rules of their own.
         return pa.array([self._decoder.decode(row) for row in lists.to_pylist()], pa.string())
 
+    def round_trip(self, texts: pa.Array) -> pa.StructArray:
+        """The fields of :meth:`encode`, and the text ``decoded`` from the ids."""
+        ids, offsets = self.encode(texts).flatten()
+        return pa.StructArray.from_arrays([ids, offsets, self.decode(ids)], ["ids", "offsets", "decoded"])
+
     def _split(self, words: list[bytes]) -> tuple[pa.ListArray, pa.ListArray]:
         """The ids of each normalised word's pieces, and how many of its bytes each piece takes."""
         ids = pa.array(self._splitter.encode(words, num_threads=1), pa.list_(pa.int32()))

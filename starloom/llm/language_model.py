@@ -20,7 +20,7 @@ from starloom.llm.batches import block_udf, text_blocks
 from starloom.llm.corpus import KEY, doc_id, freeing_shuffles, key_columns, whole_text
 from starloom.llm.kernels.bloom import build_shard, expected_counts, read_levels, shard_of
 from starloom.llm.kernels.ngrams import AdditiveSmoothing, count_ngrams, log_probabilities, ngram_keys, split_words
-from starloom.llm.kernels.ragged import changes, flat_bytes, offsets_of, sum_by_key
+from starloom.llm.kernels.ragged import changes, offsets_of, sum_by_key
 from starloom.operators.skew import every_piece, lookup, piece_of, spread
 from starloom.sources.scratch import Staged, materialize, stage
 
@@ -77,12 +77,17 @@ class LanguageModel:
             scores = materialize(scoring(texts))
         return lookup(self._base_scores(texts), scores, KEY).drop(*KEY)
 
+    def _whole_filter(self) -> tuple[np.ndarray, np.ndarray]:
+        """The words of all shards end to end, and their offsets. Only for a filter that may be broadcast."""
+        sizes = dict(self._filter.df.select("shard", F.length("bits")).collect())
+        offsets = offsets_of(np.array([sizes.get(shard, 0) // 8 for shard in range(self._n_shards)]))
+        words = np.empty(offsets[-1], np.uint64)
+        for shard, bits in self._filter.df.toLocalIterator():
+            words[offsets[shard] : offsets[shard + 1]] = np.frombuffer(bits, np.uint64)
+        return words, offsets
+
     def _score_in_place(self, texts: DataFrame) -> DataFrame:
-        shards = self._filter.df.toArrow().sort_by("shard")
-        bits, bounds = flat_bytes(shards["bits"].combine_chunks())
-        sizes = np.zeros(self._n_shards, np.int64)
-        sizes[shards["shard"].to_numpy()] = np.diff(bounds) // 8
-        shared = texts.sparkSession.sparkContext.broadcast((bits.view(np.uint64), offsets_of(sizes)))
+        shared = texts.sparkSession.sparkContext.broadcast(self._whole_filter())
         order, unigrams = self._order, self.unigrams
 
         def score(block: pa.Array) -> pa.Array:

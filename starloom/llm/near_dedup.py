@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from starloom.kernels.arrays import to_lists
 from starloom.llm.batches import block_udf, text_blocks
-from starloom.llm.corpus import KEY, doc_id, freeing_shuffles, key_columns, pick_rows, whole_text
+from starloom.llm.corpus import KEY, doc_id, freeing_shuffles, key_columns, pick_rows, readable
 from starloom.llm.kernels.prob_minhash import band_keys, joining_links, shingle_bags, signatures
 from starloom.llm.kernels.ragged import owners
 from starloom.operators.components import collapse_links
@@ -66,7 +66,7 @@ def _classified(docs: DataFrame, likeness: Likeness) -> DataFrame:
         bags = shingle_bags(texts, likeness.shingle_words)
         return to_lists(band_keys(signatures(bags, likeness.n_bands * likeness.band_slots), likeness.n_bands))
 
-    text = F.make_valid_utf8(whole_text())
+    text = readable()
     digest, buckets = F.unhex(F.md5(text)), block_udf(lambda: buckets_of, "array<bigint>")(text)
     sketched = docs.select(*key_columns(), doc_id(), digest.alias("digest"), buckets.alias("buckets"))
     with freeing_shuffles(docs.sparkSession):

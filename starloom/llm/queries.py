@@ -42,13 +42,13 @@ def standard_toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
 
 def round_trip(docs: DataFrame) -> DataFrame:
     """Per row: ``doc_id``, ``n_tokens``, digests of the ids and of their decoding, the ``ids`` and their ``offsets``."""
-    tokenizer = PieceTokenizer(docs.sparkSession)
-    return docs.select(doc_id(), tokenizer.encode("text").alias("pieces")).select(
+    return docs.select(doc_id(), PieceTokenizer(docs.sparkSession).round_trip("text").alias("pieces")).select(
         "doc_id",
         F.size("pieces.ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("pieces.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode("pieces.ids"), 256).alias("decoded_sha256"),
-        "pieces.*",
+        F.sha2("pieces.decoded", 256).alias("decoded_sha256"),
+        "pieces.ids",
+        "pieces.offsets",
     )
 
 

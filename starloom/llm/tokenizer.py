@@ -7,6 +7,8 @@ the normalised words; the pieces are then projected back through that alignment.
 """
 
 import os
+from collections.abc import Callable
+from functools import partial
 from pathlib import Path
 
 from pyspark import cloudpickle
@@ -14,18 +16,21 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.batches import block_udf
+from starloom.llm.corpus import readable
 from starloom.llm.kernels.pieces import PieceCodec
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
 # A word is split once per block, so these blocks are larger than usual.
-_ENCODE_BYTES = 2**22
+_BLOCK_BYTES = 2**22
+
+_PIECES = "ids:array<int>,offsets:array<int>"
 
 
 class PieceTokenizer:
     """Column functions for the model file ``path``, by default :data:`DEFAULT_MODEL` in ``$TOKENIZER_DIR``.
 
-    The file is read on the submitting machine and broadcast; its size depends on the vocabulary alone. Both functions
+    The file is read on the submitting machine and broadcast; its size depends on the vocabulary alone. All functions
     work row by row without a shuffle, so repeated rows, ids, other columns and empty tables need no care.
     """
 
@@ -39,13 +44,16 @@ class PieceTokenizer:
         Piece ``i`` stands for the text's UTF-8 bytes from ``offsets[i]`` up to ``offsets[i + 1]``. Of the byte pieces
         that spell one character, the last has its span. A null or empty text has no ids; a long one is encoded whole.
         """
-        codec = self._codec
-        encode = block_udf(
-            lambda: cloudpickle.loads(codec.value).encode, "struct<ids:array<int>,offsets:array<int>>", _ENCODE_BYTES
-        )
-        return encode(F.make_valid_utf8(F.coalesce(text, F.lit(""))))
+        return self._column_function(PieceCodec.encode, f"struct<{_PIECES}>")(readable(text))
 
     def decode(self, ids: Column | str) -> Column:
         """The text that the library decodes from ``ids``. A null or empty list gives an empty text."""
+        return self._column_function(PieceCodec.decode, "string")(F.coalesce(ids, F.array()))
+
+    def round_trip(self, text: Column | str) -> Column:
+        """:meth:`encode` with a further field, the text ``decoded`` from the ids, in one visit to Python."""
+        return self._column_function(PieceCodec.round_trip, f"struct<{_PIECES},decoded:string>")(readable(text))
+
+    def _column_function(self, method: Callable, data_type: str) -> Callable[[Column], Column]:
         codec = self._codec
-        return block_udf(lambda: cloudpickle.loads(codec.value).decode, "string")(F.coalesce(ids, F.array()))
+        return block_udf(lambda: partial(method, cloudpickle.loads(codec.value)), data_type, _BLOCK_BYTES)

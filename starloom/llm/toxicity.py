@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from starloom.functions.aggregates import total
 from starloom.llm.batches import Kernel, block_udf, text_blocks
-from starloom.llm.corpus import doc_id, freeing_shuffles, whole_text
+from starloom.llm.corpus import doc_id, freeing_shuffles, readable, whole_text
 from starloom.llm.kernels.lattice import N_SYMBOLS, ORDER, Restorer, character_costs, count_character_grams
-from starloom.llm.kernels.noisy_or import NoisyOr, distinct_cells, occurrences, terms_of
+from starloom.llm.kernels.term_weights import Occurrences, TermWeights, terms_of
 from starloom.operators.skew import rows_with_ids
 from starloom.sources.scratch import Staged, stage
 
@@ -24,8 +24,9 @@ MAX_LABELLED = 50_000
 MAX_TERMS = 5_000
 THRESHOLD = 0.5
 
-# A term is considered if its texts are this much more likely under its own rate than under the overall one, in nats.
-_LEAST_EVIDENCE = 8.0
+# A term is considered if it raises the odds of toxicity by this factor, and if the labels of its texts are this much
+# likelier, in nats, under its own rate than under the overall one.
+_LEAST_ODDS_RATIO, _LEAST_EVIDENCE = 3.0, 5.0
 
 _COUNT_BYTES = 2**22
 
@@ -51,7 +52,7 @@ class ToxicityModel:
     def restore(self, text: Column | str) -> Column:
         """The whole text in lower case with its disguises undone. A null text is empty."""
         costs = self._costs
-        return block_udf(lambda: Restorer(costs.value), "string")(_readable(text))
+        return block_udf(lambda: Restorer(costs.value), "string")(readable(text))
 
     def score(self, text: Column | str) -> Column:
         """The probability that the whole text is toxic. Null and empty texts get that of a text without insults."""
@@ -61,17 +62,13 @@ class ToxicityModel:
             restore = Restorer(costs.value)
             return lambda texts: pa.array(classifier.score(restore(texts)))
 
-        return block_udf(make_scorer, "double")(_readable(text))
+        return block_udf(make_scorer, "double")(readable(text))
 
     def drop_toxic(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """The rows that score below ``threshold``, with all their columns. Repeated rows stay or go together."""
         return docs.where(self.score("text") < threshold)
 
 
-def _readable(text: Column | str) -> Column:
-    return F.make_valid_utf8(F.coalesce(text, F.lit("")))
-
-
 def _character_counts(docs: DataFrame) -> np.ndarray:
     """The counts of the whole corpus. Their number is fixed by the alphabet and the model's order."""
 
@@ -81,7 +78,7 @@ def _character_counts(docs: DataFrame) -> np.ndarray:
             counts += count_character_grams(block["text"])
         yield pa.record_batch({"gram": np.flatnonzero(counts), "count": counts[counts > 0]})
 
-    counted = docs.select(_readable("text").alias("text")).mapInArrow(subtotals, "gram bigint, count bigint")
+    counted = docs.select(readable("text").alias("text")).mapInArrow(subtotals, "gram bigint, count bigint")
     totals = counted.groupBy("gram").agg(F.sum("count").alias("count")).toArrow()
     return np.bincount(totals["gram"].to_numpy(), totals["count"].to_numpy(), N_SYMBOLS**ORDER)
 
@@ -101,7 +98,7 @@ def _telling_terms(examples: Staged, max_terms: int) -> np.ndarray:
         for block in text_blocks(batches, _COUNT_BYTES):
             hashes, rows = terms_of(block["text"])
             terms = pa.array(hashes).dictionary_encode()
-            rows, places = distinct_cells(rows, terms.indices.to_numpy())
+            rows, places, _ = Occurrences.tally(rows, terms.indices.to_numpy())
             n_toxic = np.bincount(places, block["toxic"].to_numpy()[rows]).astype(np.int64)
             yield pa.record_batch({"term": terms.dictionary, "n_texts": np.bincount(places), "n_toxic": n_toxic})
 
@@ -110,17 +107,19 @@ def _telling_terms(examples: Staged, max_terms: int) -> np.ndarray:
     overall = (examples.figures["n_toxic"] + 0.5) / (examples.n_rows + 1)
     rate = (n_toxic + overall) / (n_texts + 1)
     evidence = n_toxic * F.log(rate / overall) + (n_texts - n_toxic) * F.log((1 - rate) / (1 - overall))
-    judged = counted.agg(F.when(rate > overall, evidence).alias("evidence")).where(F.col("evidence") > _LEAST_EVIDENCE)
+    is_raised = rate / (1 - rate) > _LEAST_ODDS_RATIO * overall / (1 - overall)
+    judged = counted.agg(F.when(is_raised, evidence).alias("evidence")).where(F.col("evidence") > _LEAST_EVIDENCE)
     return judged.orderBy(F.desc("evidence"), "term").limit(max_terms).toArrow()["term"].to_numpy()
 
 
-def _fit(examples: Staged, lexicon: np.ndarray) -> NoisyOr:
-    def places_of(texts: pa.Array) -> pa.Array:
-        rows, places = occurrences(texts, lexicon)
-        return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(texts) + 1)), places.astype(np.int32))
+def _fit(examples: Staged, lexicon: np.ndarray) -> TermWeights:
+    def terms_in(texts: pa.Array) -> pa.Array:
+        rows, places, counts = Occurrences.of(texts, lexicon)
+        cells = pa.StructArray.from_arrays([places, counts], ["place", "count"])
+        return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(texts) + 1)), cells)
 
-    places = block_udf(lambda: places_of, "array<int>")("text").alias("places")
-    table = examples.df.select("doc_id", "toxic", places).toArrow().sort_by("doc_id")
-    lists = table["places"].combine_chunks()
-    rows, labels = pc.list_parent_indices(lists).to_numpy(), table["toxic"].to_numpy()
-    return NoisyOr.fit(lexicon, rows, pc.list_flatten(lists).to_numpy(), labels)
+    terms = block_udf(lambda: terms_in, "array<struct<place:bigint,count:bigint>>")("text").alias("terms")
+    table = examples.df.select("doc_id", "toxic", terms).toArrow().sort_by("doc_id")
+    lists = table["terms"].combine_chunks()
+    found = Occurrences(*[values.to_numpy() for values in (pc.list_parent_indices(lists), *lists.flatten().flatten())])
+    return TermWeights.fit(lexicon, found, table["toxic"].to_numpy())
