@@ -6,7 +6,6 @@ Zhang, 2012). An empty bin probes other bins in a random order of its own and bo
 and the estimate is corrected for that (Li and König, 2010).
 """
 
-import random
 from dataclasses import dataclass
 from functools import reduce
 
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 from starloom.defaults import SEED
 
 _WORD_BITS = 64
-_LISTED_PROBES = 12
+_DIRECT_PROBES = 12
 
 
 @dataclass(frozen=True)
@@ -70,9 +69,11 @@ class Fingerprinter:
 
     def _sorted_shingles(self, words: Column) -> Column:
         n_shingles = F.greatest(F.size(words) - self.shingle_words + 1, F.lit(1))
-        shingles = F.arrays_zip(*[F.slice(words, first + 1, n_shingles) for first in range(self.shingle_words)])
-        hashes = F.transform(shingles, lambda shingle: F.xxhash64(F.lit(self.seed), shingle))
-        return F.when(F.size(words) > 0, F.sort_array(hashes)).otherwise(F.array(F.xxhash64(F.lit(self.seed))))
+
+        def hashed(first: Column) -> Column:
+            return F.xxhash64(F.lit(self.seed), *[F.get(words, first + step) for step in range(self.shingle_words)])
+
+        return F.sort_array(F.transform(F.sequence(F.lit(0), n_shingles - 1), hashed))
 
     def _bin_minima(self, hashes: Column) -> Column:
         return F.filter(hashes, lambda value, at: ~self._bin(value).eqNullSafe(self._bin(F.get(hashes, at - 1))))
@@ -88,14 +89,13 @@ class Fingerprinter:
 
     def _densified(self, sparse: Column) -> Column:
         minima, bins = sparse[0], sparse[1]
-        draw = random.Random(self.seed)
-        probes = [F.lit([draw.randrange(self.n_bins) for _ in range(self.n_bins)]) for _ in range(_LISTED_PROBES)]
 
         def filled(number: Column) -> Column:
-            # After its listed probes a bin goes through all bins in the order of a hash. For a text with so few
+            probes = [F.pmod(F.hash(number, F.lit(attempt)), self.n_bins) for attempt in range(_DIRECT_PROBES)]
+            # After these probes a bin goes through all bins in the order of a hash. For a text with so few
             # filled bins, it is quicker to ask which of them comes first in that order.
             turns = F.transform(minima, lambda value: F.struct(F.xxhash64(number, self._bin(value)), value.alias("v")))
-            borrowed = F.coalesce(*[F.get(bins, probe[number]) for probe in probes], F.array_min(turns)["v"])
+            borrowed = F.coalesce(*[F.get(bins, probe) for probe in probes], F.array_min(turns)["v"])
             # Rehashing keeps two bins that borrow from the same one from agreeing by the same chance.
             return F.coalesce(F.get(bins, number), F.xxhash64(borrowed, number))
 
@@ -105,10 +105,12 @@ class Fingerprinter:
         per_word = _WORD_BITS // self.bits
 
         def word(first: Column) -> Column:
-            fields = [F.get(bins, first + place).bitwiseAND(2**self.bits - 1) for place in range(per_word)]
-            return reduce(lambda high, low: F.shiftleft(high, self.bits).bitwiseOR(low), fields)
+            def append(high: Column, number: Column) -> Column:
+                return F.shiftleft(high, self.bits).bitwiseOR(F.get(bins, number).bitwiseAND(2**self.bits - 1))
+
+            return F.aggregate(F.sequence(first, first + per_word - 1), F.lit(0).cast("bigint"), append)
 
-        return F.transform(F.sequence(F.lit(0), F.lit(self.n_bins - 1), F.lit(per_word)), word)
+        return F.transform(F.sequence(F.lit(0), F.size(bins) - 1, F.lit(per_word)), word)
 
 
 def as_hex(fingerprint: Column | str) -> Column:

@@ -1,7 +1,7 @@
 """SentencePiece text normalisation that remembers which source byte every normalised byte came from."""
 
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 
@@ -16,17 +16,19 @@ SPACE_MARK = "▁".encode()
 class Aligned(NamedTuple):
     """Texts end to end, with the place in the source bytes at which the character behind each byte starts.
 
-    ``ends`` is where in the source each text's last character ends.
+    ``ends`` is where in the source each text's last character ends, and ``is_blank`` marks the source bytes
+    that start nothing other than a single space.
     """
 
     data: np.ndarray
     offsets: np.ndarray
     sources: np.ndarray
     ends: np.ndarray
+    is_blank: np.ndarray
 
-    def only(self, kept: np.ndarray) -> "Aligned":
+    def only(self, kept: np.ndarray) -> Self:
         """The same without some bytes."""
-        return Aligned(self.data[kept], offsets_of(kept)[self.offsets], self.sources[kept], self.ends)
+        return self._replace(data=self.data[kept], offsets=offsets_of(kept)[self.offsets], sources=self.sources[kept])
 
 
 class CharacterMap:
@@ -43,16 +45,17 @@ class CharacterMap:
         opens = (data & 0xC0) != 0x80
         starts, ends, values = self._leftmost_longest(data, offsets, opens)
         sources = np.maximum.accumulate(np.arange(len(data), dtype=np.int32) * opens)
-        copied = Aligned(data, offsets, sources, offsets[1:])
         if not len(starts):
-            return copied
+            return Aligned(data, offsets, sources, offsets[1:], data == SPACE)
 
-        sizes, origins = np.ones(len(data), np.int64), np.arange(len(data))
-        sizes[ranges(starts, ends - starts)] = 0
+        sizes, origins, is_blank = np.ones(len(data), np.int64), np.arange(len(data)), data == SPACE
+        matched = ranges(starts, ends - starts)
+        sizes[matched], is_blank[matched] = 0, True
         sizes[starts] = self._terminators[np.searchsorted(self._terminators, values)] - values
+        is_blank[starts] = (sizes[starts] == 1) & (self._replacements[values] == SPACE)
         origins[starts] = len(data) + values
         replaced = np.concatenate([data, self._replacements])[ranges(origins, sizes)]
-        return Aligned(replaced, offsets_of(sizes)[offsets], np.repeat(sources, sizes), copied.ends)
+        return Aligned(replaced, offsets_of(sizes)[offsets], np.repeat(sources, sizes), offsets[1:], is_blank)
 
     def _leftmost_longest(self, data: np.ndarray, offsets: np.ndarray, opens: np.ndarray) -> np.ndarray:
         """Start, end and replacement of each match. The trie is walked from all characters at once."""
@@ -95,14 +98,18 @@ class Normaliser:
         if self.removes_extra_spaces:
             texts = _without_trailing_spaces(_with_plain_spaces(_without_repeated_spaces(texts)))
             has_content = np.diff(texts.offsets) > 0
-            beginnings = np.append(texts.sources, 0)[texts.offsets[:-1]]
+            others = np.append(np.flatnonzero(~texts.is_blank), len(data))
+            beginnings = others[np.searchsorted(others, beginnings)]
         else:
             texts = _with_plain_spaces(texts)
         if not self.adds_leading_space:
             return texts
         before = texts.offsets[:-1][has_content]
-        sources = np.insert(texts.sources, before, beginnings[has_content])
-        return Aligned(np.insert(texts.data, before, SPACE), texts.offsets + offsets_of(has_content), sources, texts.ends)
+        return texts._replace(
+            data=np.insert(texts.data, before, SPACE),
+            offsets=texts.offsets + offsets_of(has_content),
+            sources=np.insert(texts.sources, before, beginnings[has_content]),
+        )
 
 
 def _children(units: np.ndarray) -> np.ndarray:

@@ -2,8 +2,8 @@
 
 Broad patterns propose spans, and regex, gazetteer and context labelers vote on them. Expectation-maximisation learns
 from the votes of the whole corpus how reliable each labeler is. The soft labels that follow train a classifier, which
-also sees who proposed a span and how it looks, and that classifier decides. Well-formed e-mail addresses, IP addresses,
-card numbers and international phone numbers are base spans and stay whatever it says.
+also sees who proposed a span and how it looks, and that classifier decides on every span that got a vote. Well-formed
+e-mail addresses, IP addresses, card numbers and international phone numbers are base spans and stay whatever it says.
 """
 
 import numpy as np
@@ -17,9 +17,6 @@ from starloom.sources.scratch import materialize
 
 THRESHOLD = 0.6
 
-# The soft label of a span on which every labeler abstains.
-_UNSUPPORTED = 0.1
-
 _CHARS_BEFORE, _CHARS_AFTER = 48, 2
 
 
@@ -32,17 +29,17 @@ class PersonalDataFinder:
 
     def __init__(self, docs: DataFrame):
         self._rows = materialize(_with_proposals(docs))
-        self._candidates = materialize(_candidates(self._rows))
+        names = list(votes())
+        has_votes = F.exists(F.slice("features", 1, len(names)), lambda vote: vote != 0)
+        self._candidates = materialize(_candidates(self._rows)).where(F.col("is_base") | has_votes)
 
         patterns = self._candidates.groupBy("features").count().orderBy("features").collect()
         features = np.array([row.features for row in patterns], float).reshape(-1, len(_features()))
-        counts, names = np.array([row["count"] for row in patterns], float), list(votes())
-        cast = features[:, : len(names)]
+        counts, cast = np.array([row["count"] for row in patterns], float), features[:, : len(names)]
         reliabilities = estimate_reliabilities(cast, counts)
-        labels = np.where(cast.any(axis=1), soft_labels(cast, reliabilities), _UNSUPPORTED)
         start = np.pad(np.log(reliabilities / (1 - reliabilities)), (0, features.shape[1] - len(names)))
         self.reliabilities = dict(zip(names, reliabilities.tolist(), strict=True))
-        self._weights = fit_classifier(features, labels, counts, start).tolist()
+        self._weights = fit_classifier(features, soft_labels(cast, reliabilities), counts, start).tolist()
 
     def spans(self, threshold: float = THRESHOLD) -> DataFrame:
         """For every row its ``doc_id`` and ``spans``, in order of position.
