@@ -13,80 +13,80 @@ from starloom.llm.kernels.ragged import changes, flat_bytes, offsets_of
 
 # A byte is stored as its value plus one. Texts end with 0, and patterns with a symbol that no text has.
 _SYMBOL_BITS = 9
-_PATTERN_END = 257
-_ROW_BITS = 32
+_TEXT_END, _PATTERN_END = 0, 257
 
-_SORTED_AT_ONCE = 5
+_ROW_BITS = 32
 _SHORT_MATCH = 8
 
-MOST_TAGS = 2 ** (63 - _SORTED_AT_ONCE * _SYMBOL_BITS)
-
 
 class RunIndex:
-    """An index of short ``texts``. Those with the same tag, a number below :data:`MOST_TAGS`, form one collection."""
+    """An index of a few megabytes of short ``texts``. Those with the same of the ascending ``tags`` are a collection."""
 
     def __init__(self, texts: pa.Array, tags: np.ndarray):
-        data, offsets = flat_bytes(texts)
-        self._text = np.insert(data + np.uint16(1), offsets[1:], 0)
-        tag_at = np.repeat(tags.astype(np.int64), np.diff(offsets) + 1)
-        suffixes = _suffix_array(self._text, tag_at)
-        transform = tag_at[suffixes] << _SYMBOL_BITS | self._text[suffixes - 1]
-
-        # Runs are kept in order of symbol and row, which is the order of the rows that they lead back to.
-        first_rows = np.flatnonzero(changes(transform))
-        lengths = np.diff(first_rows, append=len(transform))
-        keys = transform[first_rows] << _ROW_BITS | first_rows
-        order = np.argsort(keys, kind="stable")
-        first_rows, self._keys, self._lengths = first_rows[order], keys[order], lengths[order]
-        self._leads_to = offsets_of(self._lengths)
-        self._first_sample = suffixes[first_rows]
-        self._last_sample = suffixes[first_rows + self._lengths - 1]
+        self._text, offsets = _symbols(texts, _TEXT_END)
+        sizes = np.diff(offsets)
+        suffixes = _suffix_array(self._text, np.repeat(np.maximum.accumulate(offsets[:-1] * changes(tags)), sizes))
+        transform = np.repeat(tags.astype(np.int32) << _SYMBOL_BITS, sizes) | self._text[suffixes - 1]
+
+        opens_run = changes(transform)
+        self._run_bits = np.packbits(np.pad(opens_run, (0, -len(opens_run) % 64)), bitorder="little").view("<u8")
+        self._runs_before = offsets_of(np.bitwise_count(self._run_bits)) - 1
+        self._bounds = np.append(np.flatnonzero(opens_run), len(transform))
+        self._heads = transform[self._bounds[:-1]]
+        self._first_sample, self._last_sample = suffixes[self._bounds[:-1]], suffixes[self._bounds[1:] - 1]
+
+        # In order of symbol, the runs lead back to consecutive rows.
+        self._by_symbol = np.sort(self._heads.astype(np.int64) << _ROW_BITS | np.arange(self.n_runs))
+        runs = self._by_symbol & (2**_ROW_BITS - 1)
+        self._shifts = -self._bounds[:-1]
+        self._shifts[runs] += offsets_of(np.diff(self._bounds)[runs])[:-1]
 
     @property
     def n_runs(self) -> int:
         """The number of runs in the transform. It hardly grows when a collection repeats itself."""
-        return len(self._keys)
-
-    def matching_statistics(self, patterns: pa.Array, tags: np.ndarray) -> np.ndarray:
-        """Cell ``[p, i]``: how many bytes from byte ``i`` of pattern ``p`` occur in a text with the pattern's tag."""
-        data, offsets = flat_bytes(patterns)
-        sizes = np.diff(offsets)
-        longest = int(sizes.max())
-        symbols = np.full((len(sizes), longest + _SHORT_MATCH), _PATTERN_END, np.uint16)
-        symbols[np.arange(symbols.shape[1]) < sizes[:, None]] = data + np.uint16(1)
-        text_from = sliding_window_view(np.pad(self._text, (0, symbols.shape[1])), symbols.shape[1])
-
-        # Longest patterns first, so that those that have begun are always a prefix of all.
-        order = np.argsort(-sizes, kind="stable")
-        symbols, sizes, tags = symbols[order], sizes[order], tags[order].astype(np.int64) << _SYMBOL_BITS
-        rows = np.zeros(len(sizes), np.int64)
-        matched = np.zeros((longest + 1, len(sizes)), np.int32)
-        for at in reversed(range(longest)):
-            begun = slice(np.count_nonzero(sizes > at))
-            wanted = tags[begun] | symbols[begun, at]
-            keys = wanted << _ROW_BITS | rows[begun]
-            runs = np.searchsorted(self._keys, keys, "right") - 1
-            into_run = keys - self._keys[runs]
-            rows[begun] = self._leads_to[runs] + into_run
-            matched[at, begun] = matched[at + 1, begun] + 1
-            failed = np.flatnonzero((runs < 0) | (into_run >= self._lengths[runs]))
+        return len(self._heads)
+
+    def matching_statistics(self, patterns: pa.Array, tags: np.ndarray, shortest: int = 0) -> np.ndarray:
+        """Cell ``[p, i]``: how many bytes from byte ``i`` of pattern ``p`` occur in a text with the pattern's tag.
+
+        A pattern is given up, and its remaining cells are 0, once it cannot yield a match of ``shortest`` bytes.
+        """
+        symbols, offsets = _symbols(patterns, _PATTERN_END)
+        width = int(np.diff(offsets).max()) + _SHORT_MATCH
+        text_from, pattern_from = _views(self._text, width), _views(symbols, width)
+        lengths = np.zeros(len(symbols), np.int32)
+
+        starts, places, tags = offsets[:-1], offsets[1:] - 1, tags.astype(np.int32) << _SYMBOL_BITS
+        rows, matched = np.zeros(len(starts), np.int64), np.zeros(len(starts), np.int32)
+        while len(places):
+            places -= 1
+            wanted, runs = tags | symbols[places], self._run_at(rows)
+            rows += self._shifts[runs]
+            matched += 1
+            (failed,) = (self._heads[runs] != wanted).nonzero()
             if len(failed):
-                rest = symbols[failed, at + 1 :]
-                rows[failed], matched[at, failed] = self._jump(runs[failed], wanted[failed], rest, text_from)
-        return matched[:longest].T[np.argsort(order)]
-
-    def _jump(
-        self, above: np.ndarray, wanted: np.ndarray, rest: np.ndarray, text_from: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Row and match length after going on from the nearest run of the ``wanted`` symbol, above or below."""
-
-        def length_via(runs: np.ndarray, samples: np.ndarray) -> np.ndarray:
-            inside = np.clip(runs, 0, self.n_runs - 1)
-            fits = (inside == runs) & (self._keys[inside] >> _ROW_BITS == wanted)
-            return np.where(fits, _common_prefix(text_from, samples[inside], rest) + 1, 0)
-
-        upward, downward = length_via(above, self._last_sample), length_via(above + 1, self._first_sample)
-        return self._leads_to[above + 1] - (upward > downward), np.maximum(upward, downward)
+                ends, samples, fits = self._nearest_run_ends(runs[failed], wanted[failed])
+                onwards = _common_prefix(text_from, samples.ravel(), pattern_from, np.tile(places[failed] + 1, 2))
+                above, below = (onwards.reshape(2, -1) + 1) * fits
+                rows[failed], matched[failed] = np.where(above > below, *ends), np.maximum(above, below)
+            lengths[places] = matched
+
+            (alive,) = (places - starts >= np.maximum(shortest - matched, 1)).nonzero()
+            if len(alive) < len(places):
+                starts, places, tags, rows, matched = (values[alive] for values in (starts, places, tags, rows, matched))
+        return _views(lengths, width)[offsets[:-1]] * (np.arange(width) < np.diff(offsets)[:, None])
+
+    def _run_at(self, rows: np.ndarray) -> np.ndarray:
+        words = rows >> 6
+        return self._runs_before[words] + np.bitwise_count(self._run_bits[words] << (~rows & 63).view(np.uint64))
+
+    def _nearest_run_ends(self, runs: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For the closest row above and below with the ``wanted`` symbol: where it leads, its sample, and if it exists."""
+        place = self._by_symbol.searchsorted(wanted.astype(np.int64) << _ROW_BITS | runs)
+        nearest = self._by_symbol.take([place - 1, place], mode="clip")
+        above, below = nearest & (2**_ROW_BITS - 1)
+        ends = np.array([self._bounds[above + 1] - 1 + self._shifts[above], self._bounds[below] + self._shifts[below]])
+        return ends, np.array([self._last_sample[above], self._first_sample[below]]), nearest >> _ROW_BITS == wanted
 
 
 def repeated_windows(pieces: pa.Array, groups: np.ndarray, window: int) -> np.ndarray:
@@ -105,7 +105,7 @@ def repeated_windows(pieces: pa.Array, groups: np.ndarray, window: int) -> np.nd
         indexed, streamed = ~is_later & np.isin(tags, tags[is_later]), is_later & np.isin(tags, tags[~is_later])
         if streamed.any():
             index = RunIndex(pieces.take(members[indexed]), tags[indexed])
-            lengths = index.matching_statistics(pieces.take(members[streamed]), tags[streamed])
+            lengths = index.matching_statistics(pieces.take(members[streamed]), tags[streamed], window)
             is_long = lengths[:, : found.shape[1]] >= window
             found[members[streamed], : is_long.shape[1]] |= is_long
         return found[members].sum(axis=1) < n_windows[members]
@@ -113,41 +113,65 @@ def repeated_windows(pieces: pa.Array, groups: np.ndarray, window: int) -> np.nd
     is_first = changes(groups)
     members = np.flatnonzero(meet(np.arange(len(pieces)), is_first, ~is_first) & ~is_first)
     places = np.arange(len(members))
-    ranks = places - np.maximum.accumulate(np.where(changes(groups[members]), places, 0))
+    ranks = places - np.maximum.accumulate(places * changes(groups[members]))
     while ranks.any():
         stays = meet(members, changes(groups[members]) | changes(ranks >> 1), ranks & 1 == 1)
         members, ranks = members[stays], ranks[stays] >> 1
     return found
 
 
-def _suffix_array(text: np.ndarray, tag_at: np.ndarray) -> np.ndarray:
-    """Positions in order of tag, then of the symbols up to the text's end, then of position; by prefix doubling."""
-    size = len(text)
-    padded, keys, goes_on = np.pad(text, (0, _SORTED_AT_ONCE)), tag_at.copy(), np.ones(size, bool)
-    for step in range(_SORTED_AT_ONCE):
-        symbols = padded[step : step + size] * goes_on
+def _symbols(texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
+    data, offsets = flat_bytes(texts)
+    return np.insert(data + np.uint16(1), offsets[1:], end), offsets + np.arange(len(offsets))
+
+
+def _views(values: np.ndarray, width: int) -> np.ndarray:
+    """Row ``i`` is ``width`` values from ``i`` on, without a copy for each."""
+    return sliding_window_view(np.pad(values, (0, width)), width)
+
+
+def _suffix_array(text: np.ndarray, origins: np.ndarray) -> np.ndarray:
+    """Positions by collection, then by the symbols up to their text's end, then by position; by prefix doubling.
+
+    ``origins`` has, for every position, the first of its collection. A suffix never leaves those rows, so its place
+    among them fits into the low bits of its sort key, and plain numbers can be sorted.
+    """
+    rows = np.arange(len(text))
+    bits = int((rows - origins).max()).bit_length()
+    if len(text).bit_length() + 2 * bits > 63:
+        raise ValueError("the texts are too large for one index")
+
+    def sort(keys: np.ndarray, suffixes: np.ndarray, origins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        keys <<= bits
+        keys |= suffixes - origins
+        keys.sort()
+        return (keys & (2**bits - 1)) + origins, changes(keys >> bits)
+
+    keys, goes_on = np.cumsum(changes(origins)), True
+    depth = (63 - int(keys[-1]).bit_length() - bits) // _SYMBOL_BITS
+    for following in _views(text, depth)[: len(text)].T:
+        symbols = following * goes_on
         keys <<= _SYMBOL_BITS
         keys |= symbols
-        goes_on = symbols > 0
-    order = np.argsort(keys, kind="stable")
-    opens_class = changes(keys[order]) | ~goes_on[order]
+        goes_on = symbols != _TEXT_END
+    suffixes, opens_class = sort(keys, rows, origins)
+    opens_class |= ~goes_on[suffixes]
 
-    rank, rows, suffixes, depth = np.empty(size, np.int64), np.arange(size), order, _SORTED_AT_ONCE
+    order, rank = suffixes, np.empty_like(suffixes)
     while len(rows):
         rank[suffixes] = np.maximum.accumulate(rows * opens_class)
-        is_tied = ~(opens_class & np.append(opens_class[1:], True))
-        rows, suffixes = rows[is_tied], suffixes[is_tied]
-        keys = rank[suffixes] * size + rank[suffixes + depth]
-        by_key = np.argsort(keys, kind="stable")
-        order[rows] = suffixes = suffixes[by_key]
-        opens_class, depth = changes(keys[by_key]), depth * 2
+        tied = np.flatnonzero(~(opens_class & np.append(opens_class[1:], True)))
+        rows, suffixes, origins = rows[tied], suffixes[tied], origins[tied]
+        suffixes, opens_class = sort(rank[suffixes] << bits | rank[suffixes + depth] - origins, suffixes, origins)
+        order[rows] = suffixes
+        depth *= 2
     return order
 
 
-def _common_prefix(text_from: np.ndarray, positions: np.ndarray, patterns: np.ndarray) -> np.ndarray:
-    """How many symbols each pattern shares with the text from its position. Most differ within the first few."""
-    agrees = text_from[positions, :_SHORT_MATCH] == patterns[:, :_SHORT_MATCH]
+def _common_prefix(text_from: np.ndarray, here: np.ndarray, pattern_from: np.ndarray, there: np.ndarray) -> np.ndarray:
+    """How many symbols the text from ``here`` shares with the patterns from ``there``. Most differ in the first few."""
+    agrees = text_from[here, :_SHORT_MATCH] == pattern_from[there, :_SHORT_MATCH]
     lengths = agrees.argmin(axis=1)
-    longer = np.flatnonzero((lengths == 0) & agrees[:, 0])
-    lengths[longer] = (text_from[positions[longer], : patterns.shape[1]] == patterns[longer]).argmin(axis=1)
+    (longer,) = ((lengths == 0) & agrees[:, 0]).nonzero()
+    lengths[longer] = (text_from[here[longer]] == pattern_from[there[longer]]).argmin(axis=1)
     return lengths

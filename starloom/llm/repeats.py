@@ -22,11 +22,13 @@ from starloom.llm.corpus import KEY, doc_id, freeing_shuffles, key_columns, whol
 from starloom.llm.kernels.anchors import find_stretches
 from starloom.llm.kernels.ragged import changes, flat_bytes, offsets_of, ranges, to_binary
 from starloom.llm.kernels.run_index import repeated_windows
-from starloom.operators.skew import lookup, n_pieces, piece_of, spread
+from starloom.operators.skew import n_pieces, piece_of, spread
 from starloom.sources.scratch import Staged, materialize, stage
 
 MIN_BYTES = 100
-PIECES_PER_GROUP = 2_048
+
+# An anchor is salted if one window for each of its pieces would take more than this.
+GROUP_BYTES = 200_000
 
 _SCAN_BYTES = 2**17
 _INDEX_BYTES = 2**21
@@ -37,7 +39,7 @@ _STRETCHES = "id bigint, version bigint, offset int, start int, n_windows int, a
 _FINDINGS = "id bigint, version bigint, offset int, n_windows int, text binary"
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, pieces_per_group: int = PIECES_PER_GROUP) -> DataFrame:
+def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, group_bytes: int = GROUP_BYTES) -> DataFrame:
     """Remove every byte covered by a string of ``min_bytes`` UTF-8 bytes that also starts earlier in the corpus.
 
     Earlier means in a document with a smaller id, or further up in the same one. Occurrences may overlap, never
@@ -48,8 +50,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, pieces_per_group
     result; other ties on the id are broken by a hash of the text. Texts may have any length. Other columns are
     ignored, and an empty table gives an empty result.
     """
-    if min_bytes < 1 or pieces_per_group < 2:
-        raise ValueError("min_bytes must be positive and pieces_per_group at least 2")
+    if not 0 < 2 * min_bytes <= group_bytes <= _INDEX_BYTES // 4:
+        raise ValueError(f"group_bytes must be at least twice a positive min_bytes, and at most {_INDEX_BYTES // 4}")
     texts = docs.select(*key_columns(), doc_id(), whole_text().cast("binary").alias("text"))
     fragments, anchor_bytes, matches = texts.select(*KEY, F.lit(0).alias("offset"), "text"), max(min_bytes // 3, 1), []
     with freeing_shuffles(docs.sparkSession):
@@ -57,10 +59,12 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, pieces_per_group
             stretches = stage(_stretches(fragments, min_bytes, anchor_bytes))
             echoes = stretches.df.where(F.col("anchor").isNull())
             matches.append(materialize(echoes.select(*KEY, F.expr("offset + start AS offset"), "n_windows")))
-            shared = _with_shared_anchor(stretches.df, pieces_per_group)
+            shared = _with_shared_anchor(stretches.df, group_bytes // min_bytes)
             stretches.discard()
-            findings = stage(_match(fragments, shared.df, min_bytes), n_unsettled=F.count("text"))
+            pieces = stage(_pieces(fragments, shared.df, min_bytes))
             shared.discard()
+            findings = stage(_match(pieces.df, min_bytes), n_unsettled=F.count("text"))
+            pieces.discard()
             matches.append(findings.df.where(F.col("text").isNull()).drop("text"))
             if not findings.figures["n_unsettled"]:
                 return _cut_out(texts, reduce(DataFrame.union, matches), min_bytes)
@@ -86,29 +90,36 @@ def _stretches(fragments: DataFrame, window: int, anchor_bytes: int) -> DataFram
 
 
 def _with_shared_anchor(stretches: DataFrame, pieces_per_group: int) -> Staged:
-    """The stretches whose anchor occurs more than once, with the number of ``salts`` that it needs."""
+    """The stretches whose anchor occurs more than once, with its ``salts`` and the ``magnitude`` of its count."""
     anchored = stretches.where(F.col("anchor").isNotNull())
     counts = anchored.groupBy("anchor").count().where(F.col("count") > 1)
-    anchors = stage(counts.select("anchor", n_pieces(F.col("count"), pieces_per_group).alias("salts")))
-    shared = stage(lookup(anchored, anchors.df, "anchor"))
+    salts, magnitude = n_pieces(F.col("count"), pieces_per_group), F.log2("count").cast("tinyint")
+    anchors = stage(counts.select("anchor", salts.alias("salts"), magnitude.alias("magnitude")))
+    shared = stage(anchored.join(anchors.df, "anchor"))
     anchors.discard()
     return shared
 
 
-def _match(fragments: DataFrame, stretches: DataFrame, window: int) -> DataFrame:
-    """Runs of windows that repeat earlier ones, and, with their ``text``, runs that have other salts yet to meet."""
-    stretch = F.struct("start", "n_windows", "anchor", "salts")
-    per_fragment = stretches.groupBy(_FRAGMENT).agg(F.collect_set(stretch).alias("stretches"))
+def _pieces(fragments: DataFrame, stretches: DataFrame, window: int) -> DataFrame:
+    """The ``text`` of each stretch, with its place in its document and the ``group`` of its anchor and salt."""
+    stretch = F.struct("start", "n_windows", "anchor", "salts", "magnitude")
+    per_fragment = stretches.groupBy(_FRAGMENT).agg(F.sort_array(F.collect_set(stretch)).alias("stretches"))
     cut = fragments.dropDuplicates(_FRAGMENT).join(per_fragment, _FRAGMENT).select("*", F.inline("stretches"))
     offset = (F.col("offset") + F.col("start")).alias("offset")
-    pieces = cut.select(
+    return cut.select(
         F.xxhash64("anchor", piece_of(F.struct(*KEY, offset, "salts"), F.col("salts"))).alias("group"),
+        "magnitude",
         *KEY,
         offset,
         (F.col("salts") > 1).alias("is_split"),
         F.substring("text", F.col("start") + 1, F.col("n_windows") + window - 1).alias("text"),
     )
-    ordered = spread(pieces, "group").sortWithinPartitions("group", *_FRAGMENT)
+
+
+def _match(pieces: DataFrame, window: int) -> DataFrame:
+    """Runs of windows that repeat earlier ones, and, with their ``text``, runs that have other salts yet to meet."""
+    # A block takes as many passes as its largest group needs, so groups of a size are kept together.
+    ordered = spread(pieces, "group").sortWithinPartitions("magnitude", "group", *_FRAGMENT)
     return ordered.mapInArrow(lambda batches: map(partial(_findings, window), _whole_groups(batches)), _FINDINGS)
 
 

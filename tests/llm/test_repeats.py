@@ -17,8 +17,12 @@ def byte_strings(shortest):
     return st.lists(st.sampled_from(b"\x00a\xff"), min_size=shortest, max_size=30).map(bytes)
 
 
+def by_tag(pairs):
+    return sorted(pairs, key=lambda pair: pair[0])
+
+
 def tagged(shortest):
-    return st.lists(st.tuples(st.integers(0, 2), byte_strings(shortest)), min_size=1, max_size=12)
+    return st.lists(st.tuples(st.integers(0, 2), byte_strings(shortest)), min_size=1, max_size=12).map(by_tag)
 
 
 def columns(pairs):
@@ -59,7 +63,6 @@ def test_copies_add_no_runs_to_the_index():
 @settings(max_examples=100, deadline=None)
 @given(tagged(3))
 def test_windows_are_found_in_earlier_pieces_of_their_own_group(pieces):
-    pieces.sort(key=lambda piece: piece[0])
     for at, found in enumerate(repeated_windows(*columns(pieces), 3)):
         group, piece = pieces[at]
         earlier = [text for own_group, text in pieces[:at] if own_group == group]
@@ -106,7 +109,7 @@ def test_odd_rows_and_matches_of_every_shape(spark):
 def test_splitting_hot_anchors_changes_nothing(spark, as_if_large):
     passage = prose(0, 10)
     rows = [(at, f"{prose(at % 17, 4)} {passage} {prose(at % 23, 4)}") for at in range(60, 0, -1)]
-    assert_rows(remove_repeats(documents(spark, rows), 30, pieces_per_group=10), by_brute_force(rows, 30))
+    assert_rows(remove_repeats(documents(spark, rows), 30, group_bytes=300), by_brute_force(rows, 30))
 
 
 def test_no_documents(no_docs):
@@ -114,5 +117,5 @@ def test_no_documents(no_docs):
 
 
 def test_a_group_must_be_able_to_shrink(no_docs):
-    with pytest.raises(ValueError, match="pieces_per_group"):
-        remove_repeats(no_docs, pieces_per_group=1)
+    with pytest.raises(ValueError, match="group_bytes"):
+        remove_repeats(no_docs, group_bytes=199)
