@@ -4,15 +4,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def dot(left: Column | str, right: Column | str) -> Column:
-    """The dot product; null if either vector is null."""
-    products = F.zip_with(left, right, lambda a, b: a.cast("double") * b)
-    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+def dot(left: str, right: str, size: int) -> Column:
+    """The dot product of two columns of ``size`` elements; null if either vector is null.
+
+    The sum is written out term by term, because Spark generates no code for functions that loop over an array.
+    """
+    return F.expr(" + ".join(f"double(get({left}, {at})) * get({right}, {at})" for at in range(size)))
 
 
 def norm(vector: Column | str) -> Column:
     """The Euclidean length."""
-    return F.sqrt(dot(vector, vector))
+    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, element: total + element.cast("double") * element))
 
 
 def divided(vector: Column | str, divisor: Column) -> Column:

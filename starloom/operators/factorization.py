@@ -8,7 +8,7 @@ from starloom.defaults import ITERATIONS, SEED
 from starloom.functions.vectors import dot
 from starloom.operators.sides import attach_to_pairs, is_side
 
-# ``idx`` is the number an id was trained under; it is null if training needed no numbers.
+# ``idx`` is the number an id was trained under.
 VECTORS_SCHEMA = "side string, id string, idx int, n_ratings bigint, features array<float>"
 
 
@@ -49,4 +49,5 @@ class FactorModel:
     def predict(self, pairs: DataFrame, keep_unknown: bool = False) -> DataFrame:
         """Add the unclipped ``prediction``. Rows with an untrained id are dropped, or kept with a null."""
         joined = attach_to_pairs(pairs, self.vectors, "features", how="left" if keep_unknown else "inner")
-        return joined.select(*pairs.columns, dot("user_features", "item_features").alias("prediction"))
+        prediction = dot("user_features", "item_features", self.settings.rank)
+        return joined.select(*pairs.columns, prediction.alias("prediction"))

@@ -1,63 +1,52 @@
-"""Training the factor model by alternating least squares.
+"""Training the factor model by MLlib's alternating least squares.
 
-MLlib does the training wherever it can. It keeps all ratings of an id in one task, numbers ids with 32 bits and
-needs memory for the square of its number of blocks. Data beyond those limits is trained to the same objective by
-:func:`starloom.operators.least_squares.alternate`, which has none of them but more overhead per iteration.
+MLlib keeps all ratings of one id in one task and numbers ids with 32 bits, which limits how busy an id may be.
 """
 
-import logging
-from math import ceil
+from math import ceil, sqrt
 
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from starloom.functions.aggregates import total
 from starloom.operators.factorization import DEFAULT_SETTINGS, VECTORS_SCHEMA, FactorModel, Settings
 from starloom.operators.indexing import number_ids, with_index
-from starloom.operators.least_squares import alternate
 from starloom.operators.sides import rating_counts, stack_sides
 from starloom.schema import SIDE_ID
 from starloom.sources.outputs import small_table
 from starloom.sources.scratch import materialize, stage
 
-log = logging.getLogger(__name__)
-
-# A block of MLlib's holds about this many ratings at most, and is only made smaller to keep every core busy.
-LARGEST_BLOCK = 2_000_000
+# Small tables are cut into a few blocks of at least this many ratings. From there, the number of blocks and their size
+# both grow with the root of the table's size. MLlib needs memory for the square of the number, hence the ceiling.
 SMALLEST_BLOCK = 8_000
+FEW_BLOCKS = 8
 MOST_BLOCKS = 1_000
 
 # A lost executor costs its share of at most this many iterations.
 CHECKPOINT_ITERATIONS = 5
 
 
+def block_count(n_ratings: int) -> int:
+    """Into how many blocks each side is cut. The random start depends on that, so the cluster's size must not."""
+    n_smallest = n_ratings / SMALLEST_BLOCK
+    return min(ceil(max(min(n_smallest, FEW_BLOCKS), sqrt(n_smallest / 2), 1)), MOST_BLOCKS)
+
+
 class TrainingSet:
     """A stored table of ratings, prepared once so that any number of models can be fitted to it."""
 
-    def __init__(self, ratings: DataFrame, largest_block: int = LARGEST_BLOCK):
-        counts = stage(rating_counts(ratings), n_ends=total("n_ratings"), busiest=F.max("n_ratings"))
+    def __init__(self, ratings: DataFrame):
+        counts = stage(rating_counts(ratings), n_ends=total("n_ratings"))
         self.n_ratings = counts.figures["n_ends"] // 2
-        cores = ratings.sparkSession.sparkContext.defaultParallelism
-        self._n_blocks = max(ceil(self.n_ratings / largest_block), min(cores, ceil(self.n_ratings / SMALLEST_BLOCK)))
-        self._suits_mllib = 0 < self._n_blocks <= MOST_BLOCKS and counts.figures["busiest"] <= largest_block
-
-        self._ids, self._ratings = counts.df, ratings
-        if self._suits_mllib:
-            self._ids = number_ids(counts.df)
-            numbered = with_index(ratings, self._ids).select("user_id_idx", "parent_asin_idx", "rating")
-            self._ratings = materialize(numbered.toDF("user", "item", "rating"))
+        self._ids = number_ids(counts.df)
+        numbered = with_index(ratings, self._ids).select("user_id_idx", "parent_asin_idx", "rating")
+        self._ratings = materialize(numbered.toDF("user", "item", "rating"))
 
     def fit(self, settings: Settings = DEFAULT_SETTINGS) -> FactorModel:
         """Train a model. Without ratings it has no vectors and predicts nothing."""
         if not self.n_ratings:
             return FactorModel(small_table(self._ratings.sparkSession, [], VECTORS_SCHEMA), settings)
-        if self._suits_mllib:
-            vectors = self._ids.join(self._mllib_vectors(settings), ["side", "idx"])
-        else:
-            log.info("%d ratings are too many or too skewed for MLlib; training in pieces", self.n_ratings)
-            unnumbered = self._ids.withColumn("idx", F.lit(None).cast("int"))
-            vectors = unnumbered.join(alternate(self._ratings, settings), SIDE_ID)
+        vectors = self._ids.join(self._mllib_vectors(settings), ["side", "idx"])
         return FactorModel(materialize(vectors.select(*SIDE_ID, "idx", "n_ratings", "features")), settings)
 
     def _mllib_vectors(self, settings: Settings) -> DataFrame:
@@ -69,8 +58,8 @@ class TrainingSet:
             alpha=settings.alpha,
             nonnegative=not settings.implicit,
             seed=settings.seed,
-            numUserBlocks=self._n_blocks,
-            numItemBlocks=self._n_blocks,
+            numUserBlocks=block_count(self.n_ratings),
+            numItemBlocks=block_count(self.n_ratings),
             checkpointInterval=CHECKPOINT_ITERATIONS,
         ).fit(self._ratings)
         return stack_sides(trained.userFactors, trained.itemFactors).withColumnRenamed("id", "idx")

@@ -1,10 +1,11 @@
 import numpy as np
 import pytest
+from pyspark import SparkContext
 
 from starloom.operators.factorization import Settings
-from starloom.operators.least_squares import alternate, fold_in
+from starloom.operators.least_squares import fold_in
 from starloom.operators.splits import part, random_split
-from starloom.operators.training import TrainingSet, train
+from starloom.operators.training import block_count, train
 from starloom.operators.tuning import Trial, lowest, tune
 from starloom.sources.models import load_model, save_model
 from starloom.sources.outputs import UnfinishedTableError
@@ -60,18 +61,20 @@ def test_a_saved_model_comes_back_whole_or_not_at_all(spark, model, tmp_path):
         load_model(spark, str(tmp_path))
 
 
-def test_ids_too_busy_for_one_block_are_trained_to_the_same_loss(model, split):
-    in_pieces = TrainingSet(split[0], largest_block=10).fit(SMALL)
-    assert in_pieces.vectors.schema == model.vectors.schema
-    ours, theirs = in_pieces.vectors.collect(), model.vectors.collect()
-    assert {row.idx for row in ours} == {None}
-    assert_rows(in_pieces.vectors.drop("idx", "features"), model.vectors.drop("idx", "features").collect())
+def test_the_model_is_the_same_on_a_cluster_of_any_size(split, monkeypatch):
+    monkeypatch.setattr("starloom.operators.training.SMALLEST_BLOCK", 300)
 
-    def loss(rows):
-        return brute_force.loss(split[0].collect(), vectors_of(rows, "user"), vectors_of(rows, "item"), SMALL.reg_param)
+    def trained_on(n_cores):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", n_cores)
+        rows = train(materialize(split[0].repartition(n_cores)), Settings(rank=2, iterations=2)).vectors.collect()
+        assert None not in {row.idx for row in rows}
+        return [(row.side, row.id, row.idx, *row.features) for row in rows]
 
-    assert loss(ours) < 1.05 * loss(theirs)
-    assert Trial.of(in_pieces, split[1]).rmse < error_of_the_mean(split) / 2
+    assert_rows(trained_on(1), trained_on(16), tolerance=1e-5)
+
+
+def test_blocks_grow_in_number_and_in_size_with_the_ratings():
+    assert [block_count(n) for n in (0, 8_000, 56_000, 10**6, 10**8, 10**12)] == [1, 1, 7, 8, 80, 1_000]
 
 
 @pytest.mark.parametrize("settings", [SMALL, IMPLICIT], ids=["explicit", "implicit"])
@@ -92,10 +95,10 @@ def test_folding_in_ignores_unknown_items(spark, model):
     assert folded == {"new": pytest.approx(expected["new"], abs=1e-4)}
 
 
-def test_implicit_training_in_pieces_tells_two_audiences_apart(spark):
+def test_implicit_training_tells_two_audiences_apart(spark):
     picks = [(user, item) for user in range(20) for item in range(10) if user % 2 == item % 2]
     ratings = ratings_table(spark, [(f"u{user}", f"i{item}") for user, item in picks if user != item])
-    rows = alternate(ratings, Settings(rank=2, implicit=True, iterations=4), ratings_per_piece=5).collect()
+    rows = train(ratings, Settings(rank=2, implicit=True)).vectors.collect()
     users, items = vectors_of(rows, "user"), vectors_of(rows, "item")
     for held_out in range(10):
         user = users[f"u{held_out}"]
