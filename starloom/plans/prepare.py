@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from starloom.concurrency import side_by_side
 from starloom.defaults import MIN_RATINGS
+from starloom.functions.rules import in_range
 from starloom.operators.cleaning import complete_rows, drop_thin, latest_per_pair
 from starloom.operators.cores import k_core
 from starloom.operators.profiling import matrix_profile, rating_distribution
@@ -18,8 +19,8 @@ from starloom.sources.scratch import Staged, materialize, scratch_scope, stage
 
 log = logging.getLogger(__name__)
 
-# The report names the most common rating values, in case a broken source sends millions of different ones.
-REPORTED_RATING_VALUES = 100
+# Where the raw rating distribution is kept inside the published table, whose readers skip the folder.
+DISTRIBUTION_REPORT = "_report/rating_distribution"
 
 
 @dataclass(frozen=True)
@@ -28,7 +29,7 @@ class Preparation:
 
     ratings: DataFrame
     raw_profile: Row
-    raw_distribution: list[Row]
+    raw_distribution: DataFrame
     n_kept: int
     rules: list[RuleResult]
 
@@ -41,7 +42,8 @@ def prepare_ratings(
     Thin ids are removed in a single pass, or with ``to_core`` until the minimum holds for everyone, which is then
     validated too. If any rule is broken, ``ValidationError`` names them all and ``output`` is not touched.
 
-    ``reviews`` is read once, and the rows that are validated are the very rows that are written.
+    ``reviews`` is read once, and the rows that are validated are the very rows that are written. The count of every
+    raw rating value is published with them, as the table :data:`DISTRIBUTION_REPORT`.
     """
     spark = reviews.sparkSession
     with scratch_scope(spark):
@@ -54,13 +56,14 @@ def prepare_ratings(
         (profile, distribution), kept = side_by_side(spark, [lambda: _report_raw(raw), reduce])
         log.info("kept %d ratings, %.1f%% of raw", kept.n_rows, 100 * kept.n_rows / max(profile.n_reviews, 1))
         rules = validate(kept.df, min_ratings if to_core else None)
-        return Preparation(write_parquet(kept.df, output), profile, distribution, kept.n_rows, rules)
+        ratings = write_parquet(kept.df, output)
+        report = write_parquet(distribution, f"{output}/{DISTRIBUTION_REPORT}")
+        return Preparation(ratings, profile, report, kept.n_rows, rules)
 
 
-def _report_raw(raw: DataFrame) -> tuple[Row, list[Row]]:
+def _report_raw(raw: DataFrame) -> tuple[Row, DataFrame]:
     profile = matrix_profile(raw).first()
-    common = rating_distribution(raw).orderBy(F.desc("n_reviews"), "rating").limit(REPORTED_RATING_VALUES)
-    distribution = common.orderBy("rating").collect()
+    distribution = materialize(rating_distribution(raw))
     log.info(
         "raw: %d reviews, %d users, %d items, matrix fill %s",
         profile.n_reviews,
@@ -68,8 +71,7 @@ def _report_raw(raw: DataFrame) -> tuple[Row, list[Row]]:
         profile.n_items,
         profile.density,
     )
-    for row in distribution:
-        log.info("rating %s: %d reviews (%.1f%%)", row.rating, row.n_reviews, 100 * row.share)
-    if n_other := profile.n_reviews - sum(row.n_reviews for row in distribution):
-        log.info("rarer ratings: %d reviews", n_other)
+    stars = F.when(in_range(), F.format_string("%d stars", F.floor("rating"))).otherwise("missing or off the scale")
+    for label, n_reviews, share in sorted(distribution.groupBy(stars).sum("n_reviews", "share").collect()):
+        log.info("%s: %d reviews (%.1f%%)", label, n_reviews, 100 * share)
     return profile, distribution

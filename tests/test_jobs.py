@@ -11,7 +11,7 @@ from starloom.operators.training import TrainingSet
 from starloom.plans import end_to_end
 from starloom.plans.daily_loads import load_days
 from starloom.plans.ingest import ingest_reviews
-from starloom.plans.prepare import prepare_ratings
+from starloom.plans.prepare import DISTRIBUTION_REPORT, prepare_ratings
 from starloom.plans.promotion import retrain_and_promote
 from starloom.plans.wide_search import search_settings
 from starloom.sources.files import Folder
@@ -27,7 +27,8 @@ def test_preparation_reports_its_figures_and_a_failed_run_keeps_the_earlier_tabl
     caplog.set_level("INFO", "starloom")
     done = prepare_ratings(ratings_table(spark, [*block("b"), *block("b"), ("thin", "b-item0", 9.0)]), str(tmp_path))
     assert done.raw_profile[:3] == (51, 6, 5)
-    assert [row[:2] for row in done.raw_distribution] == [(4.0, 50), (9.0, 1)]
+    assert_rows(done.raw_distribution.drop("share"), [(4.0, 50), (9.0, 1)])
+    assert "4 stars: 50 reviews (98.0%)" in caplog.text
     assert "kept 25 ratings, 49.0% of raw" in caplog.text
     assert caplog.text.count(" pass ") == 4
 
@@ -36,6 +37,12 @@ def test_preparation_reports_its_figures_and_a_failed_run_keeps_the_earlier_tabl
     assert_rows(spark.read.parquet(str(tmp_path)), [(*pair, 4.0, 1) for pair in block("b")])
 
 
+def test_every_rating_value_is_in_the_report_however_many_there_are(spark, tmp_path):
+    rows = [(*pair, 1 + at / 128) for at, pair in enumerate(block("b", 20, 20))]
+    assert prepare_ratings(ratings_table(spark, rows), str(tmp_path)).ratings.count() == 400
+    assert_rows(spark.read.parquet(str(tmp_path / DISTRIBUTION_REPORT)), [(row[2], 1, 1 / 400) for row in rows])
+
+
 def test_malformed_lines_are_quarantined_with_their_text(spark, tmp_path):
     # The cut-off line is made up for the test.
     source = write_gzip(tmp_path / "in.gz", [review_line("u", "i", text="fine"), '{"rating": 5', "{}"])
