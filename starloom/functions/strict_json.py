@@ -5,11 +5,15 @@ some syntax errors, and turns numbers into text where the schema says string. Th
 and fields from good ones.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+
 # The JSON kinds, by the first letters of the SQL type that a variant holds.
 _KINDS = {
     "BOO": "boolean",
@@ -27,7 +31,10 @@ def with_record(lines: DataFrame, data_type: str) -> DataFrame:
 
     The line is embedded in a document that ends with the line's hash. Spark only gets to the hash when everything
     before it is valid, which exposes cut-off lines and trailing text in a single parse.
+
+    JSON lets an object name a key twice. Spark has only a session setting for accepting that, which is switched on.
     """
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     digest = F.xxhash64("line")
     document = F.concat(F.lit('{"values":['), "line", F.lit('],"digest":'), digest.cast("string"), F.lit("}"))
     parsed = F.from_json(document, f"struct<values:array<{data_type}>,digest:bigint,error:string>", _STRICT)
@@ -37,6 +44,12 @@ def with_record(lines: DataFrame, data_type: str) -> DataFrame:
     return once.withColumn("record", F.when(is_intact, F.col("_parsed.values")[0])).drop("_parsed")
 
 
+def quote_numbers(line: Column | str, keys: Sequence[str]) -> Column:
+    """``line`` with the numbers under ``keys`` in quotes. Asked for a number's text, Spark would write it anew."""
+    spellings = ["".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in key) for key in keys]
+    return F.regexp_replace(line, rf'("(?:{"|".join(spellings)})"\s*:\s*)({_NUMBER})(?=\s*[,}}])', '$1"$2"')
+
+
 def kind_of(value: Column) -> Column:
     """What a variant holds: 'null', 'boolean', 'integer' (64-bit), 'float', 'string', 'array' or 'object'."""
     kinds = F.map_from_arrays(F.lit(list(_KINDS)), F.lit(list(_KINDS.values())))

@@ -24,8 +24,9 @@ _VERDICTS = (
 def load_days(feed: DataFrame, table: str) -> DataFrame:
     """Clean and validate ``feed`` by day of arrival, and replace the folders of the passing days in ``table``.
 
-    Other days' folders are not touched. Returns one row per day of ``feed``: ``n_raw``, ``n_clean``,
-    ``n_out_of_range``, ``published``, the ``broken_rules`` and ``n_stored``, the day's rows in the table afterwards.
+    Other days' folders are not touched, so a day that is held back keeps any earlier load. Returns one row per day of
+    ``feed``: ``n_raw``, ``n_clean``, ``n_out_of_range``, ``published``, the ``broken_rules`` and ``n_stored``, the
+    rows of this load that the table holds afterwards.
     """
     rows = feed.withColumn(DAY, F.col("arrived_at").cast("date"))
     cleaned = materialize(latest_per_pair(rows.where(is_complete()), DAY))
@@ -37,14 +38,16 @@ def load_days(feed: DataFrame, table: str) -> DataFrame:
     ).collect()
     for verdict in sorted(verdicts):
         if not verdict.published:
-            log.warning("holding back %s, which breaks: %s", verdict[DAY], ", ".join(verdict.broken))
+            rules = ", ".join(verdict.broken)
+            log.warning("holding back %s, which breaks: %s; any earlier load of that day stays", verdict[DAY], rules)
 
-    passing = cleaned.where(F.col(DAY).isin([verdict[DAY] for verdict in verdicts if verdict.published]))
+    is_published = F.col(DAY).isin([verdict[DAY] for verdict in verdicts if verdict.published])
+    passing = cleaned.where(is_published)
     # Rebalancing gives each day few files, yet splits a day that is too large for one task.
     writer = passing.hint("rebalance", DAY).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(DAY).parquet(table)
 
     spark = feed.sparkSession
     stored = spark.read.schema(cleaned.schema).parquet(table)
-    counts = count_per(stored.where(F.col(DAY).isin([verdict[DAY] for verdict in verdicts])), DAY, "n_stored")
+    counts = count_per(stored.where(is_published), DAY, "n_stored")
     return small_table(spark, verdicts, _VERDICTS).join(counts, DAY, "left").fillna(0, ["n_stored"])

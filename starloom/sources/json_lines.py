@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.rules import has_null
-from starloom.functions.strict_json import as_integer, as_number, as_string, with_record
+from starloom.functions.strict_json import as_integer, as_number, as_string, quote_numbers, with_record
 from starloom.operators.skew import deal_out
 from starloom.schema import ITEM, RATING_COLUMNS, USER
 
@@ -61,8 +61,9 @@ def read_reviews(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_products(spark: SparkSession, path: str) -> DataFrame:
-    """``parent_asin`` and ``title`` of every well-formed line of raw product files."""
-    return with_record(read_lines(spark, path), _PRODUCT).where(F.col("record").isNotNull()).select("record.*")
+    """``parent_asin`` and ``title`` of every well-formed line of raw product files. Numbers stay as written."""
+    lines = read_lines(spark, path).withColumn("line", quote_numbers("line", [ITEM, "title"]))
+    return with_record(lines, _PRODUCT).where(F.col("record").isNotNull()).select("record.*")
 
 
 def _balanced_lines(text: DataFrame, large_gzip_bytes: int) -> DataFrame:

@@ -122,7 +122,8 @@ def test_loading_a_day_again_replaces_only_that_day(spark, tmp_path, caplog):
 
     assert_rows(load((3, None, 4.0)), [(date(2023, 9, 3), 1, 0, 0, False, ["non_empty"], 0)])
     load((1, "kept", 4.0), (2, "replaced", 4.0), (3, "held back", 4.0), (3, "out of ten", 8.0))
-    load((2, "new", 5.0))
+    reloaded = [(date(2023, 9, 1), 1, 1, 1, False, ["rating_range"], 0), (date(2023, 9, 2), 1, 1, 0, True, [], 1)]
+    assert_rows(load((1, "out of ten", 8.0), (2, "new", 5.0)), reloaded)
     stored = spark.read.parquet(str(tmp_path / "table")).select("load_day", "user_id")
     assert_rows(stored, [(date(2023, 9, 1), "kept"), (date(2023, 9, 2), "new")])
     assert "holding back 2023-09-03, which breaks: rating_range" in caplog.text

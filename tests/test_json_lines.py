@@ -27,6 +27,8 @@ ODD_LINES = [
     *(f'{{"user_id":{value},"rating":1}}' for value in ("5", '"5"', "true", '"true"', '{"a":1}', '""', '"\\u00e9"')),
     '{"User_Id":"u","reply":{"user_id":"other"}}',
     '{"user_id":"first","user_id":"last"}',
+    '{"user_id":"u","parent_asin":"i","timestamp":1,"rating":5,"text":{"a":1,"a":2}}',
+    '{"user_id":{"a":1,"a":1},"rating":5}',
     '{"user_id":"a\\x, "rating":4}',
     '{"user_id":"raw\ttab"}',
 ]
@@ -110,6 +112,20 @@ def test_products_are_read_despite_details_that_collide_in_case(spark, tmp_path)
     assert_rows(read_products(spark, write_gzip(tmp_path / "p.gz", lines)), [("a", " A "), ("7", "false"), ("b", None)])
 
 
+def test_numbers_in_products_keep_the_text_they_were_written_in(spark, tmp_path):
+    numbers = ["12345678.9", "0.0001", "1.50", "-0", "1E+3", "9" * 30]
+    lines = [f'{{"parent_asin":{number}, "tit\\u006Ce" : {number} }}' for number in numbers]
+    lines += ['{"parent_asin": "a", "title": "\\"title\\": 1.50, so to say"}', '{"parent_asin": "b", "title": 01}']
+    expected = [*zip(numbers, numbers, strict=True), ("a", '"title": 1.50, so to say')]
+    assert_rows(read_products(spark, write_gzip(tmp_path / "p.gz", lines)), expected)
+
+
+def test_a_key_repeated_deep_in_a_line_does_not_hide_its_fields(spark, configure):
+    configure({"spark.sql.variant.allowDuplicateKeys": "false"})
+    lines = small_table(spark, [('{"images":[{"a":1,"a":2}]}',)], "line string")
+    assert_rows(field_kinds(lines), [("images", "array", 1, "array")])
+
+
 def test_field_kinds_go_by_how_a_number_is_written(spark):
     lines = [f'{{"n": {10**50}, "N": 5.0, "twice": 1, "twice": "last"}}', f'{{"n" : -{10**20}.5, "N": 5e0, "z": null}}']
     assert_rows(
