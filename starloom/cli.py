@@ -27,7 +27,7 @@ from starloom.session import STREAM_SETTINGS, build_session
 from starloom.sources.json_lines import read_products, read_reviews, stream_lines
 from starloom.sources.models import ModelRegistry, load_model, save_model
 from starloom.sources.outputs import UnfinishedTableError, read_finished, write_parquet
-from starloom.sources.scratch import materialize, scratch_scope
+from starloom.sources.scratch import scratch_scope
 from starloom.sources.shop import stream_parquet
 from starloom.sources.tables import KeyedTable
 from starloom.streaming import monitors, ratings, serving
@@ -250,8 +250,7 @@ def _stream_items(spark: SparkSession, args: Arguments) -> None:
 @_command("stream-crossings", "feed reviews format output interval min-ratings")
 def _stream_crossings(spark: SparkSession, args: Arguments) -> None:
     """Note when each user and item reaches the minimum number of ratings."""
-    known = materialize(_reviews(spark, args))
-    _follow_feed(ratings.ThresholdCrossingsStream(spark, args.output, known, args.min_ratings), args)
+    _follow_feed(ratings.ThresholdCrossingsStream(spark, args.output, _reviews(spark, args), args.min_ratings), args)
 
 
 @_command("stream-distribution", "feed output interval max-delay-hours")
@@ -275,7 +274,7 @@ def _stream_error(spark: SparkSession, args: Arguments) -> None:
 @_command("stream-lists", "feed registry reviews format output interval")
 def _stream_lists(spark: SparkSession, args: Arguments) -> None:
     """Keep users' vectors and lists fresh as they rate, following the served model."""
-    registry, history = ModelRegistry(spark, args.registry), materialize(_reviews(spark, args))
+    registry, history = ModelRegistry(spark, args.registry), _reviews(spark, args)
     _follow_feed(serving.FreshListsStream(spark, args.output, registry, history), args)
 
 

@@ -14,6 +14,9 @@ SIDES = {"user": USER, "item": ITEM}
 PARTNERS = {"user": ITEM, "item": USER}
 SIDE_ID = ["side", "id"]
 
+# The same as the key of a stored table, which is split by its first column.
+ID_SIDE = ["id", "side"]
+
 # Columns named ``timestamp`` hold epoch milliseconds; ``timestamp_ntz`` columns hold UTC clock time.
 RATINGS = "user_id string, parent_asin string, rating double, timestamp bigint"
 FEED = f"arrived_at timestamp_ntz, {RATINGS}"

@@ -14,8 +14,8 @@ from starloom.functions.rules import has_null, is_usable, out_of_range
 from starloom.functions.times import MILLIS_PER_DAY, epoch_millis, hour_start, utc_date
 from starloom.operators.factorization import FactorModel
 from starloom.operators.sides import both_ends
-from starloom.operators.skew import rows_with_ids
 from starloom.schema import ITEM, PAIR, RATING_COLUMNS, SIDE_ID, USER
+from starloom.sources.buckets import IdFolder
 from starloom.sources.models import has_model, load_model, save_model
 from starloom.sources.scratch import Staged, materialize
 from starloom.streaming.job import StreamJob
@@ -109,7 +109,8 @@ class ModelErrorStream(StreamJob):
         super().__init__(spark, folder)
         if not has_model(spark, f"{folder}/model"):
             save_model(load_model(spark, model_path), f"{folder}/model")
-        self._model = load_model(spark, f"{folder}/model")
+        model = load_model(spark, f"{folder}/model")
+        self._vectors, self._settings = IdFolder.copy_of(model.vectors, "id"), model.settings
         columns = "arrival_day date, n_ratings bigint, n_scored bigint, squared_error double"
         self._days = RunningTotals(spark, f"{folder}/days", columns, ["arrival_day"])
 
@@ -117,9 +118,9 @@ class ModelErrorStream(StreamJob):
         return stream.where(is_usable()).select(F.col("arrived_at").cast("date").alias("arrival_day"), *PAIR, "rating")
 
     def absorb(self, batch: Staged, batch_id: int) -> None:
-        # Only the vectors of the batch's own ids are joined, so the whole model is never shuffled for a small batch.
-        needed = rows_with_ids(self._model.vectors, both_ends(batch.df).select(SIDE_ID), 2 * batch.n_rows)
-        scored = FactorModel(materialize(needed), self._model.settings).predict(batch.df, keep_unknown=True)
+        # Only the vectors of the batch's own ids are joined, so the whole model is never read for a small batch.
+        needed = self._vectors.find(both_ends(batch.df).select(SIDE_ID), 2 * batch.n_rows)
+        scored = FactorModel(materialize(needed), self._settings).predict(batch.df, keep_unknown=True)
         error = F.col("prediction") - F.col("rating")
         entries = scored.select(
             "arrival_day",

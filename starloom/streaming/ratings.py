@@ -11,11 +11,10 @@ from starloom.operators.cleaning import latest_per_pair, usable_rows
 from starloom.operators.merging import EXACT_SUM, item_figure_entries
 from starloom.operators.ranking import top_per_group
 from starloom.operators.sides import both_ends
-from starloom.operators.skew import rows_with_ids
 from starloom.operators.titles import with_titles
 from starloom.plans.refresh import LatestRatings, ReducedRatings
-from starloom.schema import ITEM, PAIR, SIDE_ID
-from starloom.sources.scratch import Staged, materialize
+from starloom.schema import ID_SIDE, ITEM, PAIR, SIDE_ID
+from starloom.sources.scratch import Staged
 from starloom.sources.tables import KeyedTable
 from starloom.streaming.job import StreamJob
 from starloom.streaming.state import RunningTotals
@@ -83,34 +82,36 @@ class ItemFiguresStream(StreamJob):
 
 
 class ThresholdCrossingsStream(StreamJob):
-    """When each user and item reached the minimum number of pairs, counting on from the stored reviews ``known``.
+    """When each user and item reached the minimum number of pairs, counting on from the reviews ``known``.
 
-    All that is kept of an id on the feed is its first ``min_ratings`` partners with their arrival times, null for known
-    ones. That stays small for the busiest id, and is enough to correct the answer when an earlier arrival comes late.
+    All that is kept of an id is its first ``min_ratings`` partners with their arrival times, null for known ones. That
+    stays small for the busiest id, and is enough to correct the answer when an earlier arrival comes late. ``known``
+    is read only at the first start.
     """
 
     def __init__(self, spark: SparkSession, folder: str, known: DataFrame, min_ratings: int = MIN_RATINGS):
         super().__init__(spark, folder)
         self._min_ratings = min_ratings
         columns = "side string, id string, firsts array<struct<partner:string,arrived_at:timestamp_ntz>>"
-        self._firsts = KeyedTable(spark, f"{folder}/first_partners", columns, SIDE_ID)
-        self._known = both_ends(usable_rows(known), F.lit(None).cast("timestamp_ntz").alias("arrived_at"))
+        self._firsts = KeyedTable(spark, f"{folder}/first_partners", columns, ID_SIDE)
+        if not self._firsts.exists():
+            unknown_time = F.lit(None).cast("timestamp_ntz").alias("arrived_at")
+            self._firsts.replace(self._first_partners(both_ends(usable_rows(known), unknown_time)))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return both_ends(stream.where(is_usable()), "arrived_at")
 
     def absorb(self, batch: Staged, batch_id: int) -> None:
-        ids = batch.df.select(SIDE_ID).distinct()
-        met_before = materialize(self._firsts.find(ids, batch.n_rows))
-        of_newcomers = rows_with_ids(self._known, ids.join(met_before, SIDE_ID, "left_anti"), batch.n_rows)
-        arrivals = met_before.select(*SIDE_ID, F.inline("firsts")).unionByName(of_newcomers).unionByName(batch.df)
+        met_before = self._firsts.find(batch.df.select(SIDE_ID), batch.n_rows).select(*SIDE_ID, F.inline("firsts"))
+        self._firsts.upsert(self._first_partners(met_before.unionByName(batch.df)), batch_id)
 
+    def _first_partners(self, arrivals: DataFrame) -> DataFrame:
         # Inside a struct, the null of a known pair is not skipped but sorts first.
         earliest = F.min(F.struct("arrived_at"))["arrived_at"].alias("arrived_at")
         partners = arrivals.groupBy(*SIDE_ID, "partner").agg(earliest)
         leading = top_per_group(partners, SIDE_ID, ["arrived_at", "partner"], self._min_ratings)
         firsts = collect_in_order(F.struct("partner", "arrived_at"), "rank").alias("firsts")
-        self._firsts.upsert(leading.groupBy(SIDE_ID).agg(firsts), batch_id)
+        return leading.groupBy(SIDE_ID).agg(firsts)
 
     def read(self) -> DataFrame:
         """The ids that have crossed, with ``n_before``, their known pairs, and ``reached_at``."""

@@ -5,6 +5,8 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from starloom.sources.buckets import IdFolder
+from starloom.sources.files import Folder
 from starloom.sources.outputs import (
     UnfinishedTableError,
     read_csv,
@@ -119,6 +121,30 @@ def test_finding_few_keys_does_not_shuffle_the_table(spark, tmp_path, as_if_larg
     assert_rows(table.find(keys.union(keys), 10**9), [("a", 1)])
 
 
+def test_ten_keys_read_a_fraction_of_a_large_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("starloom.sources.buckets.BUCKET_BYTES", 4_000)
+    rows = spark.range(20_000).selectExpr("string(id) AS key", "id AS value")
+    table = KeyedTable(spark, str(tmp_path), ENTRIES, ["key"])
+    table.upsert(rows, 0)
+    table.upsert(entries(spark, repeated=0), 0)
+    wanted = {str(value): value for value in range(0, 9_000, 1_000)}
+    for stored in (table, IdFolder.copy_of(rows, "key")):
+        found = stored.find(entries(spark, absent=0, **wanted).select("key"), 10)
+        assert_rows(found, wanted.items())
+        assert len(found.inputFiles()) <= 10 < len(stored.read().inputFiles()) / 3
+        assert stored.read().count() == 20_000
+        assert_rows(stored.find(entries(spark).select("key"), 0), [])
+
+
+def test_reading_appended_batches_looks_for_one_success_marker_only(spark, tmp_path, monkeypatch):
+    table, has, asked = AppendTable(spark, str(tmp_path), ENTRIES), Folder.has, []
+    for batch_id in (8, 9, 10):
+        table.append(entries(spark, a=batch_id), batch_id)
+    monkeypatch.setattr(Folder, "has", lambda folder, name: asked.append(name) or has(folder, name))
+    assert_rows(table.read(), [("a", 8), ("a", 9), ("a", 10)])
+    assert asked == ["batch=10/_SUCCESS"]
+
+
 def test_a_failed_write_leaves_tables_as_they_were_and_a_repeated_batch_counts_once(spark, tmp_path):
     keyed = KeyedTable(spark, str(tmp_path / "keyed"), ENTRIES, ["key"])
     appended = AppendTable(spark, str(tmp_path / "appended"), ENTRIES)

@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from starloom import schema
 from starloom.operators.factorization import Settings
@@ -98,6 +99,15 @@ def test_a_promised_delay_bounds_the_state_and_changes_no_count(
     assert_rows(job.read(), run_sql(awkward_shop, statement)[1])
 
 
+def test_crossings_read_the_known_reviews_at_the_first_start_only(spark, tmp_path):
+    known = ratings_table(spark, [("u", "i"), ("u", "i")])
+    ThresholdCrossingsStream(spark, str(tmp_path / "job"), known, min_ratings=2)
+    unreadable = known.withColumn("rating", F.raise_error("read again").cast("double"))
+    resumed = ThresholdCrossingsStream(spark, str(tmp_path / "job"), unreadable, min_ratings=2)
+    write_table(tmp_path / "in" / "a.parquet", "review_feed", [(NOON, "u", "j", 4.0, 1)])
+    assert_rows(resumed.catch_up(stream_parquet(spark, str(tmp_path / "in"), schema.FEED)), [("user", "u", 1, NOON)])
+
+
 def test_landing_files_are_stored_once_across_a_crash(spark, tmp_path):
     # The broken lines are made up for the test.
     write_gzip(tmp_path / "in" / "a.gz", [review_line("u", "i", 4, 7), review_line("u", "i", 4, 7), "{}"])
