@@ -23,7 +23,7 @@ from starloom.plans.report import write_chart_tables
 from starloom.plans.train import train_and_recommend
 from starloom.plans.wide_search import WIDE_RANKS, WIDE_REG_PARAMS, search_settings
 from starloom.queries import all_queries
-from starloom.session import STREAM_SETTINGS, build_session
+from starloom.session import build_session
 from starloom.sources.json_lines import read_products, read_reviews, stream_lines
 from starloom.sources.models import ModelRegistry, load_model, save_model
 from starloom.sources.outputs import UnfinishedTableError, read_finished, write_parquet
@@ -77,8 +77,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("starloom").setLevel(logging.INFO)
-    settings = STREAM_SETTINGS if args.command.startswith("stream-") else {}
-    spark = build_session(f"starloom-{args.command}", args.master, settings | dict(args.conf))
+    spark = build_session(f"starloom-{args.command}", args.master, dict(args.conf))
     try:
         with scratch_scope(spark):
             args.run(spark, args)

@@ -1,6 +1,7 @@
 """A Spark session with the settings the jobs are tuned for. No result depends on any of them."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -24,14 +25,6 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
-# Streams remember a row per pair, which is more than fits on the heap of a long-running job.
-STREAM_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def build_session(name: str, master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Cluster size, memory and ``spark.checkpoint.dir`` come from the deployment."""
@@ -39,3 +32,16 @@ def build_session(name: str, master: str | None = None, settings: Mapping[str, s
     if master is not None:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Put in force, inside a ``with`` block, those of ``settings`` that the session leaves open."""
+    left_open = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in left_open:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in left_open:
+            spark.conf.unset(key)

@@ -3,12 +3,25 @@
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from starloom.session import default_settings
 from starloom.sources.scratch import Staged, scratch_scope, stage
 
+# Streams remember a row per pair, which is more than fits on the heap of a long-running job.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+# A stream copies the session's settings as it starts, so two must not change them at once.
+_STARTING = Lock()
+
 
 class StreamJob(ABC):
     """A stream that keeps tables in ``folder`` current.
@@ -38,14 +51,9 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Run a micro-batch every ``interval``, such as '5 minutes', or without one until the backlog is done."""
         trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
-        return (
-            self.transform(stream)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .trigger(**trigger)
-            .foreachBatch(self._on_batch)
-            .start()
-        )
+        writer = self.transform(stream).writeStream.outputMode(self.output_mode).trigger(**trigger)
+        with _STARTING, default_settings(stream.sparkSession, STATE_SETTINGS):
+            return writer.foreachBatch(self._on_batch).start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Work off whatever has arrived, stop, and return :meth:`read`."""

@@ -19,12 +19,14 @@ from starloom.sources.buckets import IdFolder
 from starloom.sources.models import has_model, load_model, save_model
 from starloom.sources.scratch import Staged, materialize
 from starloom.streaming.job import StreamJob
-from starloom.streaming.state import RunningTotals, first_occurrences, recent_first_occurrences
+from starloom.streaming.state import RunningTotals, first_occurrences, recent_sightings, sightings
 
 # A review counts toward its day if it was written at most this many days before, or after, its arrival.
 DAYS_LATE = 7
 DAYS_EARLY = 1
 
+_HOUR_AND_PAIR = ["hour_start", *PAIR]
+
 
 class _RememberingMonitor(StreamJob):
     output_mode = "update"
@@ -33,11 +35,11 @@ class _RememberingMonitor(StreamJob):
         super().__init__(spark, folder)
         self._max_delay = max_delay
 
-    def _distinct(self, rows: DataFrame, key: list[str], millis: Column, span: timedelta) -> DataFrame:
-        """Each ``key`` once. The times ``millis`` of keys that arrive together are at most ``span`` apart."""
+    def _sightings(self, rows: DataFrame, key: list[str], millis: Column, span: timedelta) -> DataFrame:
+        """The sightings of ``key``. The times ``millis`` of keys that arrive together are at most ``span`` apart."""
         if self._max_delay is None:
-            return first_occurrences(rows, key)
-        return recent_first_occurrences(rows, key, millis, span + self._max_delay)
+            return sightings(rows, key)
+        return recent_sightings(rows, key, millis, span + self._max_delay)
 
 
 class DailyDistributionStream(_RememberingMonitor):
@@ -52,11 +54,12 @@ class DailyDistributionStream(_RememberingMonitor):
         written = F.col("timestamp")
         age = epoch_millis(F.col("arrived_at")) - written
         timely = stream.where(is_usable() & age.between(-DAYS_EARLY * MILLIS_PER_DAY, DAYS_LATE * MILLIS_PER_DAY))
-        reviews = self._distinct(timely, RATING_COLUMNS, written, timedelta(days=DAYS_LATE + DAYS_EARLY))
-        return reviews.select(utc_date(written).alias("review_day"), "rating", F.lit(1).alias("n_reviews"))
+        seen = self._sightings(timely, RATING_COLUMNS, written, timedelta(days=DAYS_LATE + DAYS_EARLY))
+        return timely.select(RATING_COLUMNS).unionByName(seen, allowMissingColumns=True)
 
     def absorb(self, batch: Staged, batch_id: int) -> None:
-        self._counts.add(batch.df, batch_id)
+        reviews, day = first_occurrences(batch.df, RATING_COLUMNS), utc_date(F.col("timestamp")).alias("review_day")
+        self._counts.add(reviews.select(day, "rating", F.lit(1).alias("n_reviews")), batch_id)
 
     def read(self) -> DataFrame:
         """The counts, each with its ``share`` of the day."""
@@ -83,15 +86,15 @@ class QualityMonitorStream(_RememberingMonitor):
             "n_out_of_range": out_of_range(),
             "n_repeats": has_pair,
         }
-        marked = rows.select("hour_start", *[mark.cast("int").alias(name) for name, mark in marks.items()])
-
-        # Every row with a pair is booked as a repeat, and the pair's first row of the hour takes that back.
+        marked = rows.select(*_HOUR_AND_PAIR, *[mark.cast("int").alias(name) for name, mark in marks.items()])
         hour = epoch_millis(F.col("hour_start")).cast("bigint")
-        firsts = self._distinct(rows.where(has_pair), ["hour_start", *PAIR], hour, timedelta(hours=1))
-        return marked.unionByName(firsts.select("hour_start", F.lit(-1).alias("n_repeats")), allowMissingColumns=True)
+        seen = self._sightings(rows.where(has_pair), _HOUR_AND_PAIR, hour, timedelta(hours=1))
+        return marked.unionByName(seen, allowMissingColumns=True)
 
     def absorb(self, batch: Staged, batch_id: int) -> None:
-        self._hours.add(batch.df, batch_id)
+        # Every row with a pair is booked as a repeat, and the pair's first row of the hour takes that back.
+        firsts = first_occurrences(batch.df, _HOUR_AND_PAIR).select("hour_start", F.lit(-1).alias("n_repeats"))
+        self._hours.add(batch.df.drop(*PAIR, "n_sightings").unionByName(firsts, allowMissingColumns=True), batch_id)
 
     def read(self) -> DataFrame:
         """The counts, and whether each hour ``passed`` all three rules."""

@@ -10,24 +10,28 @@ from starloom.sources.scratch import stage
 from starloom.sources.tables import KeyedTable
 
 
-def first_occurrences(stream: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Each distinct ``key`` once, in the micro-batch that first brings it. Needs the 'update' output mode.
+def sightings(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """For each ``key`` in a micro-batch, ``n_sightings``: how often it has come so far. Needs the 'update' output mode.
 
     Unlike ``dropDuplicates`` this is an aggregate, so a flood of copies collapses before the shuffle.
     """
-    stamped = stream.withColumn("batch_time", F.current_timestamp())
-    seen = stamped.groupBy(*key).agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-    return seen.where("is_new").drop("is_new")
+    return stream.groupBy(*key).agg(F.count("*").alias("n_sightings"))
 
 
-def recent_first_occurrences(stream: DataFrame, key: Sequence[str], millis: Column, horizon: timedelta) -> DataFrame:
-    """:func:`first_occurrences` with bounded state, for keys that each have a time in epoch ``millis``.
+def recent_sightings(stream: DataFrame, key: Sequence[str], millis: Column, horizon: timedelta) -> DataFrame:
+    """:func:`sightings` with bounded state, for keys that each have a time in epoch ``millis``.
 
     A key more than ``horizon`` behind the newest time is forgotten, and left out if it still comes.
     """
     timed = stream.withColumn("event_time", F.timestamp_millis(millis))
     watermarked = timed.withWatermark("event_time", f"{int(horizon.total_seconds()) + 1} seconds")
-    return first_occurrences(watermarked, [*key, "event_time"]).drop("event_time")
+    return sightings(watermarked, [*key, "event_time"]).drop("event_time")
+
+
+def first_occurrences(batch: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
+    """The new keys of a micro-batch that holds both rows and their :func:`sightings`: those seen nowhere but here."""
+    is_new = F.count_if(F.col("n_sightings").isNull()) == F.max("n_sightings")
+    return batch.groupBy(*key).agg(is_new.alias("is_new"), *aggregates).where("is_new").drop("is_new")
 
 
 class RunningTotals(KeyedTable):

@@ -14,7 +14,6 @@ from starloom.operators.recommend import top_items
 from starloom.operators.training import train
 from starloom.queries import streams
 from starloom.queries.inputs import load_ratings
-from starloom.session import STREAM_SETTINGS
 from starloom.sources.json_lines import stream_lines
 from starloom.sources.models import ModelRegistry, save_model
 from starloom.sources.shop import TABLES, read_table, stream_parquet
@@ -82,10 +81,7 @@ def test_shuffled_deliveries_with_restarts(spark, tmp_path, awkward_shop, job_ty
     [(DailyDistributionStream, streams.DAILY_DISTRIBUTION_SQL), (QualityMonitorStream, streams.HOURLY_QUALITY_SQL)],
     ids=["daily distribution", "hourly quality"],
 )
-def test_a_promised_delay_bounds_the_state_and_changes_no_count(
-    spark, tmp_path, awkward_shop, configure, job_type, statement
-):
-    configure(STREAM_SETTINGS)
+def test_a_promised_delay_bounds_the_state_and_changes_no_count(spark, tmp_path, awkward_shop, job_type, statement):
     draw, delay = random.Random(0), timedelta(hours=6)
     rows = sorted(awkward_tables()["review_feed"], key=lambda row: row[0] + draw.random() * delay)
     job = job_type(spark, str(tmp_path / "job"), delay)
@@ -99,6 +95,13 @@ def test_a_promised_delay_bounds_the_state_and_changes_no_count(
     assert_rows(job.read(), run_sql(awkward_shop, statement)[1])
 
 
+def test_state_is_kept_off_the_heap_in_a_session_that_does_not_ask_for_it(spark, tmp_path, awkward_shop, monkeypatch):
+    monkeypatch.setattr(streams, "_job_folder", lambda _: str(tmp_path))
+    streams.stream_quality_monitor(spark, awkward_shop)
+    assert "RocksDBStateStoreProvider" in (tmp_path / "checkpoint" / "offsets" / "0").read_text()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
 def test_crossings_read_the_known_reviews_at_the_first_start_only(spark, tmp_path):
     known = ratings_table(spark, [("u", "i"), ("u", "i")])
     ThresholdCrossingsStream(spark, str(tmp_path / "job"), known, min_ratings=2)
