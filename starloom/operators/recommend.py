@@ -4,7 +4,7 @@ A *nested* list is one row per user with ``recommendations``, an array of (paren
 list has one row per user and ``rank``.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.defaults import LIST_LENGTH
@@ -102,12 +102,21 @@ def unseen_or_popular(model: FactorModel, users: DataFrame, reviews: DataFrame,
     seen = materialize(lookup(reviews.select(PAIR).dropna(), asking, USER, "left_semi").distinct())
     personal = flatten(top_items(model, n, asking, exclude=seen))
     strangers = asking.join(one_side(model.vectors, "user"), USER, "left_anti")
-    counts = one_side(model.vectors, "item", F.col("n_ratings").cast("double").alias("score"))
-    popular = best_unseen(counts, strangers, seen, n)
+    popular = best_unseen(_popularity(model), strangers, seen, n)
     lists = personal.withColumn("source", F.lit("model")).union(popular.withColumn("source", F.lit("popular")))
     return lists.select(USER, "rank", "source", ITEM, "score")
 
 
+def popular_list(model: FactorModel, n: int = LIST_LENGTH) -> Column:
+    """The model's ``n`` most rated items as constant ``recommendations``, scored by their number of ratings."""
+    entries = _popularity(model).orderBy(F.desc("score"), ITEM).take(n)
+    return F.array(*[F.struct(F.lit(item), F.lit(score)) for item, score in entries]).cast(RECOMMENDATIONS)
+
+
+def _popularity(model: FactorModel) -> DataFrame:
+    return one_side(model.vectors, "item", F.col("n_ratings").cast("double").alias("score"))
+
+
 def similar_items(model: FactorModel, n: int = LIST_LENGTH) -> DataFrame:
     """Each item's ``features`` and the ``n`` ``neighbours`` closest by cosine. A zero vector is close to nothing."""
     items = model.side("item")

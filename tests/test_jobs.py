@@ -7,6 +7,7 @@ import pytest
 from starloom import schema
 from starloom.operators.factorization import Settings
 from starloom.operators.quality import ValidationError
+from starloom.operators.splits import part, portable_split
 from starloom.operators.training import TrainingSet
 from starloom.plans import end_to_end
 from starloom.plans.daily_loads import load_days
@@ -115,6 +116,15 @@ def test_only_a_better_model_is_promoted_and_only_once_it_is_whole(spark, tmp_pa
     assert listed.isdisjoint(rating[:2] for rating in planted_ratings())
 
 
+def test_a_user_with_held_out_ratings_only_is_served_too(spark, tmp_path):
+    held_out = part(portable_split(ratings_table(spark, [("unlucky", f"i{item}") for item in range(30)])), "test")
+    registry = ModelRegistry(spark, str(tmp_path))
+    retrain_and_promote(ratings_table(spark, planted_ratings()).union(held_out), registry, POOR)
+    release = registry.served()
+    assert release.trial.vectors.where("id = 'unlucky'").isEmpty()
+    assert len(release.lists.where("user_id = 'unlucky'").first().recommendations) == 10
+
+
 def test_loading_a_day_again_replaces_only_that_day(spark, tmp_path, caplog):
     def load(*rows):
         feed = [(datetime(2023, 9, day, 23, 59), user, "i", stars, 1) for day, user, stars in rows]

@@ -332,7 +332,7 @@ def test_users_on_the_feed_get_fresh_lists_and_the_others_those_of_the_retrained
     trained = awkward.select(f"* FROM {single_pass_sql(latest_sql(together))} WHERE rating BETWEEN 1 AND 5")
     users, items = ({rating[at] for rating in trained} for at in (0, 1))
     rated = brute_force.items_by_user(pair for pair in delivered + earlier if pair[1] in items)
-    refreshed = rated.keys() & {user for user, _ in delivered}
+    refreshed = {user for user, _ in delivered}
     assert sorted(row.user_id for row in rows) == sorted(users | refreshed)
     for row in rows:
         unrated = items - rated[row.user_id].keys()

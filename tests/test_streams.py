@@ -1,7 +1,7 @@
 """The streams give the results of their SQL however the input is cut up, ordered and interrupted."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 
 import pytest
@@ -140,6 +140,16 @@ def test_model_error_resumes_with_the_model_it_started_with(spark, tmp_path, mod
     assert_rows(restarted_with(models[1]).catch_up(stream), [(NOON.date(), 3, 3, rmse), (next_day.date(), 1, 0, None)])
 
 
+def test_a_user_who_has_rated_unknown_items_only_gets_the_most_rated_ones(spark, tmp_path, models):
+    registry = ModelRegistry(spark, str(tmp_path / "registry"))
+    registry.publish(models[0], top_items(models[0]))
+    write_table(tmp_path / "in" / "a.parquet", "review_feed", [(NOON, "pioneer", "brand new", 5.0, 1)])
+    job = FreshListsStream(spark, str(tmp_path / "job"), registry, ratings_table(spark, planted_ratings()))
+    lists = job.catch_up(stream_parquet(spark, str(tmp_path / "in"), schema.FEED))
+    most_rated = brute_force.best(Counter(rating[1] for rating in planted_ratings()), 10)
+    assert_rows(lists.where("refreshed"), [("pioneer", None, most_rated, True, 1)])
+
+
 def test_lists_follow_new_ratings_and_a_new_release_without_a_restart(spark, tmp_path, models):
     history, registry = planted_ratings(), ModelRegistry(spark, str(tmp_path / "registry"))
     current = defaultdict(dict, brute_force.items_by_user(history))
