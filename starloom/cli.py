@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom import defaults, schema
 from starloom.operators.factorization import DEFAULT_SETTINGS, Settings
 from starloom.operators.quality import ValidationError
-from starloom.operators.recommend import flatten, top_items
 from starloom.operators.tuning import settings_grid
+from starloom.plans.backtest import TEST_YEARS, backtest
 from starloom.plans.daily_loads import load_days
 from starloom.plans.end_to_end import raw_files_to_recommendations
-from starloom.plans.export import export_lists
+from starloom.plans.export import export_from_saved_model
 from starloom.plans.ingest import ingest_products, ingest_reviews
 from starloom.plans.prepare import prepare_ratings
 from starloom.plans.promotion import retrain_and_promote
@@ -26,7 +26,7 @@ from starloom.queries import all_queries
 from starloom.session import build_session
 from starloom.sources.json_lines import read_products, read_reviews, stream_lines
 from starloom.sources.models import ModelRegistry, load_model, save_model
-from starloom.sources.outputs import UnfinishedTableError, read_finished, write_parquet
+from starloom.sources.outputs import UnfinishedTableError, read_finished, write_parquet, write_report_csv
 from starloom.sources.scratch import scratch_scope
 from starloom.sources.shop import stream_parquet
 from starloom.sources.tables import KeyedTable
@@ -39,6 +39,8 @@ log = logging.getLogger(__name__)
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], None]
 
+_SHOWN_ROWS = 100
+
 _OPTIONS = {
     "reviews": {"required": True, "help": "raw reviews: a file, a folder or a pattern"},
     "products": {"required": True, "help": "product metadata: a file, a folder or a pattern"},
@@ -57,6 +59,13 @@ _OPTIONS = {
     "reg-params": {"type": float, "nargs": "+", "help": "the regularization strengths to try"},
     "rank": {"type": int, "default": DEFAULT_SETTINGS.rank, "help": "the model's rank"},
     "reg-param": {"type": float, "default": DEFAULT_SETTINGS.reg_param, "help": "the regularization strength"},
+    "iterations": {"type": int, "default": defaults.ITERATIONS, "help": "how often to solve for users and items"},
+    "train-weight": {"type": float, "default": defaults.TRAIN_WEIGHT, "help": "the share of ratings to train on"},
+    "seed": {"type": int, "default": defaults.SEED, "help": "of the split, the first vectors and the sample"},
+    "feedback": {"choices": ["explicit", "implicit"], "default": "explicit", "help": "learn from stars, or from picks"},
+    "years": {"type": int, "nargs": "+", "default": TEST_YEARS, "help": "the years to replay"},
+    "for-users": {"help": "a Parquet table with the user_id of those to make lists for; by default everyone"},
+    "exclude-rated": {"metavar": "RATINGS", "help": "leave out the pairs in this table of the prepare command"},
     "min-gain": {"type": float, "default": 0.0, "help": "by how much RMSE a new model must be better"},
     "users": {"type": int, "default": defaults.SAMPLE_USERS, "help": "the number of users in the sample"},
     "list-length": {"type": int, "default": defaults.LIST_LENGTH, "help": "the number of items per user"},
@@ -122,8 +131,8 @@ def _products(spark: SparkSession, args: Arguments) -> DataFrame:
     return read_products(spark, args.products)
 
 
-def _grid(args: Arguments) -> Sequence[Settings]:
-    return settings_grid(args.ranks or defaults.RANKS, args.reg_params or defaults.REG_PARAMS)
+def _grid(args: Arguments, base: Settings = DEFAULT_SETTINGS) -> Sequence[Settings]:
+    return settings_grid(args.ranks or defaults.RANKS, args.reg_params or defaults.REG_PARAMS, base)
 
 
 def _max_delay(args: Arguments) -> timedelta | None:
@@ -140,15 +149,20 @@ def _prepare(spark: SparkSession, args: Arguments) -> None:
     prepare_ratings(_reviews(spark, args), args.output, args.min_ratings, args.core)
 
 
-@_command("train", "ratings products format output ranks reg-params users list-length save-model")
+@_command(
+    "train",
+    "ratings products format output ranks reg-params iterations train-weight seed feedback users list-length save-model",
+)
 def _train(spark: SparkSession, args: Arguments) -> None:
     """Tune the model, and write the tuning table and sample recommendations as CSV."""
+    grid = _grid(args, Settings(iterations=args.iterations, implicit=args.feedback == "implicit", seed=args.seed))
+    products = _products(spark, args)
     training = train_and_recommend(
-        spark, args.ratings, _products(spark, args), args.output, _grid(args), args.users, args.list_length
+        spark, args.ratings, products, args.output, grid, args.users, args.list_length, args.train_weight, args.seed
     )
     if args.save_model:
         save_model(training.tuning.best.model, args.save_model)
-    training.recommendations.orderBy(schema.USER, "rank").show(args.users * args.list_length, truncate=60)
+    training.recommendations.orderBy(schema.USER, "rank").show(_SHOWN_ROWS, truncate=60)
 
 
 @_command("run", "reviews products output min-ratings core ranks reg-params start-over")
@@ -179,11 +193,19 @@ def _retrain(spark: SparkSession, args: Arguments) -> None:
     retrain_and_promote(table, registry, Settings(args.rank, args.reg_param), args.min_gain).show()
 
 
-@_command("export", "model products format output list-length")
+@_command("backtest", "reviews format output years rank reg-param")
+def _backtest(spark: SparkSession, args: Arguments) -> None:
+    """Clean and train as of each New Year, and write each model's error in the following year as CSV."""
+    errors = backtest(_reviews(spark, args), args.years, Settings(args.rank, args.reg_param))
+    write_report_csv(errors, args.output, order=["test_year"])
+
+
+@_command("export", "model products format output for-users list-length exclude-rated")
 def _export(spark: SparkSession, args: Arguments) -> None:
-    """Write every user's titled list from a saved model as CSV."""
-    lists = flatten(top_items(load_model(spark, args.model), args.list_length))
-    export_lists(lists, _products(spark, args), args.output)
+    """Write titled lists from a saved model as CSV, for everyone or for chosen users."""
+    users = spark.read.parquet(args.for_users) if args.for_users else None
+    rated = read_finished(spark, args.exclude_rated, schema.RATINGS) if args.exclude_rated else None
+    export_from_saved_model(args.model, _products(spark, args), args.output, users, args.list_length, rated)
 
 
 @_command("ingest-reviews", "reviews output quarantine")

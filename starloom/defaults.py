@@ -7,8 +7,9 @@ HIGHEST_RATING = 5.0
 # Users and items with fewer ratings than this are "thin": there is too little to learn from.
 MIN_RATINGS = 5
 
-# The held-out share of the ratings and the seed that picks it.
+# The held-out share of the ratings, the share that is left for training, and the seed that parts them.
 TEST_SHARE = 0.2
+TRAIN_WEIGHT = 1 - TEST_SHARE
 SEED = 42
 
 # The standard tuning grid and the number of alternating least squares iterations.

@@ -42,11 +42,19 @@ class ShelfScanner:
         rows = pc.list_parent_indices(excluded).filter(on_shelf.is_valid()).to_numpy()
         places = self._place_of_id[on_shelf.drop_null().to_numpy()]
 
-        scores, found = self._scan(to_matrix(queries["features"]), rows, places)
+        vectors = to_matrix(queries["features"])
+        scores, found = self._scan(vectors, rows, places)
         filled = scores > -np.inf
-        fields = [self._ids.take(found[filled]), scores[filled].astype(float)]
-        offsets = np.append(0, filled.sum(axis=1).cumsum())
-        return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, ["id", "score"]))
+        owners, found = filled.nonzero()[0], found[filled]
+
+        # A matrix product rounds differently with the shape of its tile. The winners' scores must not depend on that.
+        winners = self._vectors[self._place_of_id[found]].reshape(-1, vectors.shape[1])
+        scores = (vectors[owners].astype(float) * winners).sum(axis=1)
+        if self._decimals is not None:
+            scores = scores.round(self._decimals)
+        order = np.lexsort((found, -scores, owners))
+        matches = pa.StructArray.from_arrays([self._ids.take(found[order]), scores[order]], ["id", "score"])
+        return pa.ListArray.from_arrays(np.append(0, filled.sum(axis=1).cumsum()), matches)
 
     def _scan(self, queries: np.ndarray, rows: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The best scores and their ids, leaving out the cells (``rows``, ``places``). Tiles widen along the way."""

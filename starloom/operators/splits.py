@@ -15,6 +15,8 @@ from starloom.schema import ITEM, PAIR, USER
 
 def random_split(ratings: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
     """Add ``split``: 'test' for a random ``test_share`` of the pairs, else 'train'."""
+    if not 0 <= test_share <= 1:
+        raise ValueError("the shares of a split must lie between 0 and 1")
     uniform = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *PAIR), 11) / 2**53
     return _with_split(ratings, uniform < test_share)
 

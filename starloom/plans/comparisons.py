@@ -1,25 +1,53 @@
-"""Experiments that train the same model on different data, to judge a choice made in preparing it."""
+"""Experiments that vary one choice at a time: how the data is prepared or split, or which model is trained."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from starloom.concurrency import side_by_side
-from starloom.defaults import MIN_RATINGS
+from starloom.defaults import ITERATIONS, MIN_RATINGS, SEED, TRAIN_WEIGHT
 from starloom.functions.aggregates import rmse
+from starloom.operators import evaluation
+from starloom.operators.baselines import popularity
+from starloom.operators.chart_lists import best_unseen
 from starloom.operators.cores import k_core
 from starloom.operators.factorization import FactorModel, Settings
+from starloom.operators.recommend import flatten, top_items
 from starloom.operators.sides import pairs_among
-from starloom.operators.splits import leave_last_out, part, portable_split, split_by_time, training_mean
+from starloom.operators.splits import leave_last_out, part, portable_split, random_split, split_by_time
 from starloom.operators.training import TrainingSet, train
 from starloom.operators.tuning import Trial
+from starloom.schema import ITEM, USER
 from starloom.sources.outputs import small_table
 from starloom.sources.scratch import materialize, scratch_scope, stage
 
 SPLITS = {"random": portable_split, "leave_last_out": leave_last_out, "by_time": split_by_time}
 
+HELD_OUT_ERRORS = "n_test bigint, n_scored bigint, rmse double, baseline_rmse double"
+
+
+class TrainingOptions(NamedTuple):
+    """How long to train, on what share of the ratings, and the seed of both the split and the first vectors."""
+
+    iterations: int = ITERATIONS
+    train_weight: float = TRAIN_WEIGHT
+    seed: int = SEED
+
+
+def held_out_errors(training: DataFrame, test: DataFrame, settings: Settings) -> Row:
+    """Train on a stored table, and give the figures :data:`HELD_OUT_ERRORS`.
+
+    Both errors, the model's and that of the training mean, are over the ratings whose user and item training saw.
+    """
+    prediction = F.col("prediction")
+    baseline = F.when(prediction.isNotNull(), training.agg(F.avg("rating")).first()[0])
+    predicted = train(training, settings).predict(test, keep_unknown=True)
+    return predicted.agg(F.count("*"), F.count(prediction), rmse(prediction), rmse(baseline)).first()
+
 
 def compare_with_core(ratings: DataFrame, settings: Settings, k: int = MIN_RATINGS) -> DataFrame:
     """Whether the denser k-core trains a better model than all ``ratings``, judged on the same test ratings.
@@ -49,18 +77,55 @@ def compare_with_core(ratings: DataFrame, settings: Settings, k: int = MIN_RATIN
 def compare_splits(ratings: DataFrame, settings: Settings) -> DataFrame:
     """How the way of holding out part of a stored table changes the picture of a model.
 
-    Returns, for each ``split`` of :data:`SPLITS`, ``n_test`` and the ``n_scored`` ratings whose user and item training
-    saw, with the model's ``rmse`` on those and the ``baseline_rmse`` of predicting the training mean.
+    Returns the figures of :func:`held_out_errors` for each ``split`` of :data:`SPLITS`.
     """
 
     def judged(name: str, add_split: Callable[[DataFrame], DataFrame]) -> tuple:
-        split = stage(add_split(ratings), mean=training_mean())
-        predicted = train(part(split.df, "train"), settings).predict(part(split.df, "test"), keep_unknown=True)
-        prediction = F.col("prediction")
-        baseline = F.when(prediction.isNotNull(), split.figures["mean"])
-        return name, *predicted.agg(F.count("*"), F.count(prediction), rmse(prediction), rmse(baseline)).first()
+        split = materialize(add_split(ratings))
+        return name, *held_out_errors(part(split, "train"), part(split, "test"), settings)
 
     spark = ratings.sparkSession
     with scratch_scope(spark):
         rows = side_by_side(spark, [partial(judged, name, add_split) for name, add_split in SPLITS.items()])
-    return small_table(spark, rows, "split string, n_test bigint, n_scored bigint, rmse double, baseline_rmse double")
+    return small_table(spark, rows, f"split string, {HELD_OUT_ERRORS}")
+
+
+def compare_options(ratings: DataFrame, variants: Sequence[TrainingOptions], settings: Settings) -> DataFrame:
+    """Each of ``variants`` with the ``n_train``, ``n_test``, ``n_scored`` and ``rmse`` that it gives a stored table."""
+
+    def judged(options: TrainingOptions) -> tuple:
+        split = random_split(ratings, 1 - options.train_weight, options.seed)
+        training = TrainingSet(part(split, "train"))
+        model = training.fit(replace(settings, iterations=options.iterations, seed=options.seed))
+        trial = Trial.of(model, part(split, "test"))
+        return *options, training.n_ratings, n_ratings - training.n_ratings, trial.n_scored, trial.rmse
+
+    spark, n_ratings = ratings.sparkSession, ratings.count()
+    with scratch_scope(spark):
+        rows = side_by_side(spark, [partial(judged, options) for options in variants])
+    figures = "n_train bigint, n_test bigint, n_scored bigint, rmse double"
+    return small_table(spark, rows, f"iterations int, train_weight double, seed int, {figures}")
+
+
+def compare_recommenders(training: DataFrame, test: DataFrame, models: Mapping[str, Settings]) -> DataFrame:
+    """Judge the lists of new items that 'popularity' and each of ``models`` give all users of a stored ``training``.
+
+    Returns per ``model`` the mean precision, recall and NDCG on ``test``, and the ``catalog_coverage``: the share of
+    training items that are in any list.
+    """
+
+    def judged(name: str) -> tuple:
+        if name in models:
+            lists = materialize(flatten(top_items(prepared.fit(models[name]), exclude=training)))
+        else:
+            lists = materialize(best_unseen(chart.df, training.select(USER).distinct(), training))
+        quality = evaluation.mean_ranking_quality(evaluation.ranking_quality(lists, users, test)).first()
+        return name, *quality, lists.select(ITEM).distinct().count() / chart.n_rows if chart.n_rows else None
+
+    spark = training.sparkSession
+    with scratch_scope(spark):
+        prepared, chart = TrainingSet(training), stage(popularity(training))
+        users = materialize(evaluation.judged_users(training, test))
+        rows = side_by_side(spark, [partial(judged, name) for name in ("popularity", *models)])
+    figures = "mean_precision double, mean_recall double, mean_ndcg double, catalog_coverage double"
+    return small_table(spark, rows, f"model string, n_users bigint, {figures}")

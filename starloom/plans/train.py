@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom import schema
-from starloom.defaults import LIST_LENGTH, SAMPLE_USERS
+from starloom.defaults import LIST_LENGTH, SAMPLE_USERS, SEED, TRAIN_WEIGHT
 from starloom.operators.factorization import Settings
 from starloom.operators.recommend import flatten, readable, top_items
 from starloom.operators.sides import one_side
@@ -33,9 +33,11 @@ class Training:
     recommendations: DataFrame
 
 
-def tune_on_random_split(ratings: DataFrame, grid: Sequence[Settings] = STANDARD_GRID) -> Tuning:
-    """Try ``grid`` on a seeded 80/20 split of a stored table of ratings, and report every error and the winner."""
-    split = random_split(ratings)
+def tune_on_random_split(
+    ratings: DataFrame, grid: Sequence[Settings] = STANDARD_GRID, train_weight: float = TRAIN_WEIGHT, seed: int = SEED
+) -> Tuning:
+    """Try ``grid`` on a seeded split of a stored table of ratings, and report every error and the winner."""
+    split = random_split(ratings, 1 - train_weight, seed)
     tuning = tune(part(split, "train"), part(split, "test"), grid)
     for trial in tuning.trials:
         log.info(
@@ -57,17 +59,20 @@ def train_and_recommend(
     grid: Sequence[Settings] = STANDARD_GRID,
     n_users: int = SAMPLE_USERS,
     list_length: int = LIST_LENGTH,
+    train_weight: float = TRAIN_WEIGHT,
+    seed: int = SEED,
 ) -> Training:
     """Tune a model on the Parquet table ``ratings_path`` and replace the two CSV reports under ``output_dir``.
 
-    The sample lists may hold items that their user has already rated.
+    ``seed`` picks the ``train_weight`` of the ratings to train on, and the sampled users. Iterations and the kind of
+    feedback are part of ``grid``. The sample lists may hold items that their user has already rated.
     """
-    tuning = tune_on_random_split(read_finished(spark, ratings_path, schema.RATINGS), grid)
+    tuning = tune_on_random_split(read_finished(spark, ratings_path, schema.RATINGS), grid, train_weight, seed)
     errors = tuning.table().select("rank", F.col("reg_param").alias("regParam"), "rmse")
     write_report_csv(errors, f"{output_dir}/{TUNING_RESULTS}", order=["rank", "regParam"])
 
     model = tuning.best.model
-    users = sample_users(one_side(model.vectors, "user"), n_users)
+    users = sample_users(one_side(model.vectors, "user"), n_users, seed)
     lists = materialize(readable(flatten(top_items(model, list_length, users)), products))
     report = lists.select(USER, "rank", "title", "score")
     write_report_csv(report, f"{output_dir}/{RECOMMENDATIONS_SAMPLE}", order=[USER, "rank"])

@@ -1,6 +1,7 @@
 """Training, tuning, judging and using the factor model."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starloom.operators import evaluation, recommend
 from starloom.operators.cleaning import clean_ratings, latest_per_pair, usable_rows
@@ -11,8 +12,9 @@ from starloom.operators.skew import lookup
 from starloom.operators.titles import with_titles
 from starloom.operators.training import train
 from starloom.operators.tuning import tune
-from starloom.plans.comparisons import compare_splits, compare_with_core
-from starloom.plans.export import export_lists
+from starloom.plans import comparisons
+from starloom.plans.backtest import backtest
+from starloom.plans.export import export_from_saved_model, export_lists
 from starloom.plans.promotion import retrain_and_promote
 from starloom.plans.wide_search import search_settings
 from starloom.queries.inputs import load_grown_ratings, load_ratings, load_train_and_test
@@ -22,6 +24,8 @@ from starloom.sources.outputs import write_parquet, write_report_csv
 from starloom.sources.scratch import materialize, scratch_path
 from starloom.sources.shop import read_table
 
+IMPLICIT_SETTINGS = Settings(rank=10, implicit=True)
+
 
 def als_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user and item vectors of a model that was trained, saved and loaded again."""
@@ -56,18 +60,36 @@ def als_error_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def als_single_pass_vs_core(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether training on the denser 5-core predicts better than training on the single-pass table."""
-    return compare_with_core(clean_ratings(read_table(spark, data_dir, "reviews")), Settings(rank=10))
+    return comparisons.compare_with_core(clean_ratings(read_table(spark, data_dir, "reviews")), Settings(rank=10))
 
 
 def als_split_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's error and coverage on a random split beside two splits in time, which are closer to real use."""
-    return compare_splits(load_ratings(spark, data_dir), Settings())
+    return comparisons.compare_splits(load_ratings(spark, data_dir), Settings())
+
+
+def als_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaning and training replayed as of each New Year from 2020 to 2023, and scored on that year's new pairs."""
+    return backtest(read_table(spark, data_dir, "reviews"))
+
+
+def als_training_options_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the held-out error moves with more or fewer iterations, another seed, or less to train on."""
+    changes = [{}, {"iterations": 20}, {"seed": 43}, {"iterations": 2}, {"train_weight": 0.5}]
+    variants = [comparisons.TrainingOptions(**change) for change in changes]
+    return comparisons.compare_options(load_ratings(spark, data_dir), variants, Settings())
+
+
+def compare_recommenders_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall, NDCG and catalog coverage of the most rated items, the explicit model and the implicit one."""
+    models = {"explicit": Settings(), "implicit": IMPLICIT_SETTINGS}
+    return comparisons.compare_recommenders(*load_train_and_test(spark, data_dir), models)
 
 
 def als_implicit_top_n(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten new items per training user from a model of what users pick rather than of how they rate."""
     training, _ = load_train_and_test(spark, data_dir)
-    model = train(training, Settings(rank=10, implicit=True))
+    model = train(training, IMPLICIT_SETTINGS)
     return recommend.flatten(recommend.top_items(model, exclude=training))
 
 
@@ -101,6 +123,19 @@ def recs_titled_als(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_lists(lists, read_table(spark, data_dir, "products"), scratch_path(spark, "lists"))
 
 
+def recommend_from_saved_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two titled lists from a saved model for each known user who made a request: with and without rated items."""
+    ratings, model_path = load_ratings(spark, data_dir), scratch_path(spark, "model")
+    save_model(train(ratings), model_path)
+    products, users = read_table(spark, data_dir, "products"), read_table(spark, data_dir, "rec_requests")
+
+    def exported(exclude: DataFrame | None) -> DataFrame:
+        lists = export_from_saved_model(model_path, products, scratch_path(spark, "lists"), users, exclude=exclude)
+        return lists.select(USER, F.lit(exclude is not None).alias("exclude_rated"), "rank", ITEM, "title", "score")
+
+    return exported(None).union(exported(ratings))
+
+
 def als_distinctive_top_n(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten unrated items per user that they should like more than most people do, against popularity bias."""
     ratings = load_ratings(spark, data_dir)

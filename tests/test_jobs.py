@@ -11,6 +11,7 @@ from starloom.operators.splits import part, portable_split
 from starloom.operators.training import TrainingSet
 from starloom.plans import end_to_end
 from starloom.plans.daily_loads import load_days
+from starloom.plans.export import export_lists
 from starloom.plans.ingest import ingest_reviews
 from starloom.plans.prepare import DISTRIBUTION_REPORT, prepare_ratings
 from starloom.plans.promotion import retrain_and_promote
@@ -116,6 +117,19 @@ def test_only_a_better_model_is_promoted_and_only_once_it_is_whole(spark, tmp_pa
     assert listed.isdisjoint(rating[:2] for rating in planted_ratings())
 
 
+def test_an_export_computes_its_lists_once(spark, tmp_path):
+    n_computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_computed.add(len(batch))
+            yield batch
+
+    lists = spark.range(40).selectExpr("string(id) AS user_id", "1 AS rank", "'i' AS parent_asin", "4D AS score")
+    products = small_table(spark, [("i", "One")], schema.PRODUCTS)
+    assert export_lists(lists.mapInArrow(counted, lists.schema), products, str(tmp_path)).count() == n_computed.value
+
+
 def test_a_user_with_held_out_ratings_only_is_served_too(spark, tmp_path):
     held_out = part(portable_split(ratings_table(spark, [("unlucky", f"i{item}") for item in range(30)])), "test")
     registry = ModelRegistry(spark, str(tmp_path))

@@ -7,7 +7,7 @@ from statistics import fmean, pstdev
 import numpy as np
 import pytest
 
-from starloom.queries import factor_model, jobs, model_inputs, streams
+from starloom.queries import baselines, factor_model, jobs, model_inputs, streams
 from starloom.queries.sql_steps import SPLIT_STEPS, TITLES_STEP, latest_sql, single_pass_sql, usable_sql
 from tests import brute_force
 from tests.support import assert_rows, run_sql, vectors_of
@@ -188,6 +188,61 @@ def test_each_split_is_judged_on_its_own_held_out_ratings(spark, shop):
         assert 0.5 < row.rmse / row.baseline_rmse < 1
 
 
+def test_each_year_is_predicted_from_what_was_known_before_it(spark, shop):
+    def written(comparison, year):
+        return f"(SELECT * FROM {usable_sql('reviews')} WHERE year(epoch_ms(timestamp)) {comparison} {year})"
+
+    rows = factor_model.als_backtest_job(spark, shop.data_dir).collect()
+    assert [row.test_year for row in rows] == [2020, 2021, 2022, 2023]
+    for year, n_train, n_test, n_scored, _, baseline_rmse in rows:
+        before, during = latest_sql(written("<", year)), latest_sql(written("=", year))
+        train = shop.select(f"* FROM {single_pass_sql(before)}")
+        test = shop.select(f"* FROM {during} ANTI JOIN {before} USING (user_id, parent_asin)")
+        scored = among(test, brute_force.degrees(train))
+        assert (n_train, n_test, n_scored) == (len(train), len(test), len(scored))
+        assert baseline_rmse == pytest.approx(error_of_the_mean(train, scored))
+    ours, baseline = (sum(row.n_scored * row[name] ** 2 for row in rows) for name in ("rmse", "baseline_rmse"))
+    assert 0.5 < sqrt(ours / baseline) < 0.95
+
+
+def test_too_few_iterations_and_too_little_training_raise_the_error(spark, shop):
+    rows, n = factor_model.als_training_options_job(spark, shop.data_dir).collect(), len(shop.ratings)
+    assert [row[:3] for row in rows] == [(10, 0.8, 42), (20, 0.8, 42), (10, 0.8, 43), (2, 0.8, 42), (10, 0.5, 42)]
+    assert all(row.n_train + row.n_test == n and abs(row.n_train - row.train_weight * n) < 2 * sqrt(n) for row in rows)
+    assert rows[0][3:6] == rows[1][3:6] == rows[3][3:6]
+    assert len({row.rmse for row in rows}) == 5
+    assert all(0.5 < row.rmse / pstdev(rating[2] for rating in shop.ratings) < 0.95 for row in rows[:3])
+    assert min(rows[3].rmse, rows[4].rmse) > rows[0].rmse
+
+
+def test_learned_models_cover_far_more_of_the_catalog_than_the_chart(spark, shop):
+    chart, explicit, implicit = factor_model.compare_recommenders_job(spark, shop.data_dir).collect()
+    seen, popularity = brute_force.items_by_user(shop.train), Counter(rating[1] for rating in shop.train)
+    listed = {item for user in seen for item, _ in brute_force.best(popularity, 10, seen[user])}
+    (quality,) = run_sql(shop.data_dir, baselines.POPULARITY_RANKING_SQL)[1]
+    assert_rows([chart], [("popularity", *quality, len(listed) / len(popularity))])
+    assert [explicit[:2], implicit[:2]] == [("explicit", chart.n_users), ("implicit", chart.n_users)]
+    assert min(explicit.catalog_coverage, implicit.catalog_coverage) > 2 * chart.catalog_coverage
+    assert 0.1 < explicit.mean_precision / chart.mean_precision < 1
+    assert implicit.mean_precision > chart.mean_precision / 2
+
+
+def test_leaving_out_rated_items_only_moves_the_others_up(spark, awkward):
+    rows = factor_model.recommend_from_saved_model_job(spark, awkward.data_dir).collect()
+    rated = brute_force.items_by_user(awkward.ratings)
+    asking = {user for (user,) in awkward.select("user_id FROM rec_requests")}
+    plain = checked_lists([row for row in rows if not row.exclude_rated])
+    fresh = checked_lists(
+        [row for row in rows if row.exclude_rated], lambda user: min(10, len(awkward.items) - len(rated[user]))
+    )
+    assert plain.keys() == fresh.keys() == asking & awkward.users
+    for user, entries in plain.items():
+        unrated = [entry[3:] for entry in entries if entry.parent_asin not in rated[user]]
+        assert [entry[3:] for entry in fresh[user][: len(unrated)]] == unrated
+        assert not any(entry.parent_asin in rated[user] for entry in fresh[user])
+    assert all(row.title == awkward.titles.get(row.parent_asin) for row in rows)
+
+
 def test_implicit_lists_find_held_out_picks_among_far_more_items_than_the_chart(spark, shop):
     rows = factor_model.als_implicit_top_n(spark, shop.data_dir).collect()
     seen, popularity = brute_force.items_by_user(shop.train), Counter(rating[1] for rating in shop.train)
@@ -299,6 +354,7 @@ def test_score_range(spark, shop):
         assert rows == sorted(rows, key=lambda row: -row[column])
     assert 4.3 < rows[0].mean_score < 10
     assert rows[0].n_above > 0
+    assert all((row.n_below > 0) == (row.min_score < 1) for row in rows)
 
 
 def test_ranking_metrics_follow_from_the_listed_items(spark, either_shop):
