@@ -6,11 +6,12 @@ import pyarrow.compute as pc
 
 
 def co_rating_sums(tile: pa.Table, n: int, decimals: int) -> pa.Table:
-    """``n_common`` and ``dot`` per ``item`` of the tile and ``neighbour`` that can be among its ``n`` most similar.
+    """``n_common`` and ``cosine`` per ``item`` of the tile and ``neighbour`` that can be among its ``n`` most similar.
 
-    Each input row holds one user's ratings of the tile's items (``own_*``) and of any items (``other_*``). Cosines
-    are compared at ``decimals``. Users outside the tile can add at most the product of two items' ``slack`` to
-    theirs. An item that is not ``whole`` keeps all its neighbours, to be added to its sums from other tiles.
+    Each input row holds one user's ratings, over their items' norms, of the tile's items (``own_*``) and of any items
+    (``other_*``). Cosines are compared at ``decimals``. If there is a ``slack``, users outside the tile can add at
+    most the product of two items' slack to their cosine. An item that is not ``whole`` keeps all its neighbours, to
+    be added to its sums from other tiles.
     """
     flat = {name: pc.list_flatten(tile[name]).to_numpy() for name in tile.column_names if name != "tile"}
     own, other = _terms(*(pc.list_value_length(tile[name]).to_numpy() for name in ("own_number", "other_number")))
@@ -18,20 +19,20 @@ def co_rating_sums(tile: pa.Table, n: int, decimals: int) -> pa.Table:
     cells = flat["own_number"][own].astype(np.int64) << 32 | flat["other_number"][other]
     by_cell = np.argsort(cells)
     starts, n_common = _runs(cells[by_cell])
-    dot = np.add.reduceat((flat["own_rating"][own] * flat["other_rating"][other])[by_cell], starts)
+    cosine = np.add.reduceat((flat["own_share"][own] * flat["other_share"][other])[by_cell], starts)
     own, other = own[by_cell[starts]], other[by_cell[starts]]
     item, neighbour = flat["own_number"][own], flat["other_number"][other]
 
-    def distance(cosine: np.ndarray) -> np.ndarray:
-        return 10**decimals - np.rint(cosine * 10**decimals).astype(np.int64)
+    def distance(cosines: np.ndarray) -> np.ndarray:
+        return 10**decimals - np.rint(cosines * 10**decimals).astype(np.int64)
 
-    at_least = np.where(item == neighbour, 0, dot / (flat["own_norm"][own] * flat["other_norm"][other]))
-    slack = flat["own_slack"][own] * flat["other_slack"][other]
+    at_least = np.where(item == neighbour, 0, cosine)
+    slack = flat["own_slack"][own] * flat["other_slack"][other] if "own_slack" in flat else 0
     leaders, cutoff = _nearest(item, distance(at_least), n)
     kept = ~flat["own_whole"][own] | ((slack > 0) & (distance(at_least + slack) <= cutoff + 1))
     kept[leaders] = True
     kept &= item != neighbour
-    return pa.table({"item": item[kept], "neighbour": neighbour[kept], "n_common": n_common[kept], "dot": dot[kept]})
+    return pa.table({"item": item, "neighbour": neighbour, "n_common": n_common, "cosine": cosine}).filter(kept)
 
 
 def _terms(n_own: np.ndarray, n_other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -47,15 +47,16 @@ def item_neighbours(
     whales, n_cells = _find_whales(users, whale_ratings)
     counted = lookup(ratings.select(*PAIR, "rating"), users.df, USER).withColumn("by_whale", F.col(USER).isin(whales))
     items = _describe_items(counted)
+    if not whales:
+        items = items.drop("slack")
 
     sums = _tiled_sums(counted.where(~F.col("by_whale")), items, n, n_cells, cells_per_tile)
     if whales:
         sums = _add_whales(sums, ratings, whales, items, n)
 
+    best = top_per_group(sums, ["item"], [_rounded("cosine").desc(), "neighbour"], n)
     for end, name in (("item", ITEM), ("neighbour", "neighbour_id")):
-        sums = lookup(sums, items.select("number", ITEM, "norm").toDF(end, name, f"{end}_norm"), end)
-    cosines = sums.withColumn("cosine", F.col("dot") / (F.col("item_norm") * F.col("neighbour_norm")))
-    best = top_per_group(cosines, ["item"], [_rounded("cosine").desc(), "neighbour"], n)
+        best = lookup(best, items.select("number", ITEM).toDF(end, name), end)
     return best.select(ITEM, "rank", F.col("neighbour_id").alias("neighbour"), "n_common", "cosine")
 
 
@@ -99,13 +100,14 @@ def _describe_items(counted: DataFrame) -> DataFrame:
 
 
 def _tiled_sums(counted: DataFrame, items: DataFrame, n: int, n_cells: float, cells_per_tile: int) -> DataFrame:
-    """``n_common`` and ``dot`` per ``item`` and ``neighbour``, at least for every neighbour that can make a list."""
+    """``n_common`` and ``cosine`` per ``item`` and ``neighbour``, at least for all that can make a list."""
     cores = counted.sparkSession.sparkContext.defaultParallelism
     n_tiles = max(cores, ceil(n_cells / cells_per_tile))
     item_pieces = n_pieces(F.col("cells"), max(1, cells_per_tile // 2))
     entries = lookup(counted, items, ITEM).withColumns(
         {
             "tile": F.pmod(F.xxhash64("number", piece_of(USER, item_pieces)), F.lit(n_tiles)),
+            "share": F.col("rating") / F.col("norm"),
             "whole": item_pieces == 1,
             "piece": piece_of("number", n_pieces(F.col("n_by_user"), RATINGS_PER_LIST)),
         }
@@ -115,13 +117,13 @@ def _tiled_sums(counted: DataFrame, items: DataFrame, n: int, n_cells: float, ce
         grouped = entries.groupBy(USER, per).agg(F.collect_list(F.struct(*fields)).alias("list"))
         return grouped.select(USER, per, *[F.col("list")[field].alias(f"{name}_{field}") for field in fields])
 
-    own = lists("own", "tile", ["number", "rating", "norm", "slack", "whole"])
-    other = lists("other", "piece", ["number", "rating", "norm", "slack"])
+    fields = [name for name in ("number", "share", "slack") if name in entries.columns]
+    own, other = lists("own", "tile", [*fields, "whole"]), lists("other", "piece", fields)
     tiles = spread(lookup(own, other, USER).drop(USER, "piece"), "tile").groupBy("tile")
     sums = tiles.applyInArrow(
-        lambda tile: co_rating_sums(tile, n, DECIMALS), "item int, neighbour int, n_common bigint, dot double"
+        lambda tile: co_rating_sums(tile, n, DECIMALS), "item int, neighbour int, n_common bigint, cosine double"
     )
-    return sums.groupBy("item", "neighbour").agg(F.sum("n_common").alias("n_common"), F.sum("dot").alias("dot"))
+    return sums.groupBy("item", "neighbour").agg(F.sum("n_common").alias("n_common"), F.sum("cosine").alias("cosine"))
 
 
 def _add_whales(sums: DataFrame, ratings: DataFrame, whales: list[str], items: DataFrame, n: int) -> DataFrame:
@@ -132,14 +134,14 @@ def _add_whales(sums: DataFrame, ratings: DataFrame, whales: list[str], items: D
     by_whale = [total(F.when(F.col(USER) == whale, F.col("rating"))) for whale in whales]
     rated = ratings.where(F.col(USER).isin(whales)).groupBy(ITEM).agg(F.array(*by_whale).alias("stars"))
     features = divided("stars", F.col("norm")).alias("features")
-    vectors = materialize(rated.join(items, ITEM).select(F.col("number").alias("id"), "stars", features))
+    vectors = materialize(rated.join(items, ITEM).select(F.col("number").alias("id"), features))
     found = search_within(vectors, n, DECIMALS)
     suggested = found.select(F.col("id").alias("item"), F.explode("matches.id").alias("neighbour"))
 
     cells = sums.join(suggested, ["item", "neighbour"], "full")
     for end in ("item", "neighbour"):
-        cells = lookup(cells, vectors.select("id", "stars").toDF(end, f"{end}_stars"), end, "left")
-    products = [F.zeroifnull(F.col("item_stars")[at] * F.col("neighbour_stars")[at]) for at in range(len(whales))]
+        cells = lookup(cells, vectors.toDF(end, f"{end}_shares"), end, "left")
+    products = [F.zeroifnull(F.col("item_shares")[at] * F.col("neighbour_shares")[at]) for at in range(len(whales))]
     n_common = sum(((product > 0).cast("bigint") for product in products), F.zeroifnull("n_common"))
-    completed = cells.withColumns({"n_common": n_common, "dot": sum(products, F.zeroifnull("dot"))})
+    completed = cells.withColumns({"n_common": n_common, "cosine": sum(products, F.zeroifnull("cosine"))})
     return completed.where(F.col("n_common") > 0).select(sums.columns)
