@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from starloom.defaults import LIST_LENGTH
 from starloom.functions.aggregates import collect_in_order
 from starloom.functions.vectors import divided, norm
-from starloom.operators.approximate_search import RECALL, approximate_search
 from starloom.operators.chart_lists import best_unseen
 from starloom.operators.factorization import FactorModel
 from starloom.operators.ranking import top_per_group
@@ -26,6 +25,7 @@ LISTS_SCHEMA = f"user_id string, features array<float>, recommendations {RECOMME
 
 SCORE_DECIMALS = 3
 CROWD_DISCOUNT = 0.75
+MAX_COSINE = 0.9
 
 
 def top_items(
@@ -48,9 +48,14 @@ def top_items_for(
     return _nested(items.search(user_vectors, n, None if exclude is None else seen_from(exclude, "user")))
 
 
-def approximate_top_items(model: FactorModel, n: int = LIST_LENGTH, recall: float = RECALL) -> DataFrame:
-    """:func:`top_items` for all users, with about ``recall`` of the entries from the true lists."""
-    return _nested(approximate_search(model.side("user"), model.side("item"), n, recall))
+def approximate_top_items(model: FactorModel, n: int = LIST_LENGTH, max_cosine: float = MAX_COSINE) -> DataFrame:
+    """:func:`top_items` for all users, without the items that would need a cosine above ``max_cosine`` to be listed.
+
+    Exact search goes on as long as an item could enter a list by pointing exactly the user's way, which hardly any
+    does (Teflioudi and Gemulla, 2016). Scores are exact, and a list's last is at least ``max_cosine`` times that of
+    any item it misses. Lower values are faster and miss more.
+    """
+    return _nested(VectorIndex(model.side("item")).search(model.side("user"), n, max_cosine=max_cosine))
 
 
 def distinctive_top_items(

@@ -1,9 +1,8 @@
 import numpy as np
 import pytest
 
-from starloom.operators.approximate_search import approximate_search
 from starloom.operators.factorization import VECTORS_SCHEMA, FactorModel, Settings
-from starloom.operators.recommend import distinctive_top_items, flatten, similar_items, top_items
+from starloom.operators.recommend import approximate_top_items, distinctive_top_items, flatten, similar_items, top_items
 from starloom.operators.search import VectorIndex, search_within
 from starloom.sources.outputs import small_table
 from tests import brute_force
@@ -38,19 +37,20 @@ def test_search_is_exact_with_ties_zeros_and_exclusions(spark, shelf_vectors):
     }
 
 
-def test_approximate_search_stops_early_yet_reaches_the_wanted_recall(spark, monkeypatch):
-    monkeypatch.setattr("starloom.operators.approximate_search.PROBE_QUERIES", 100)
+def test_approximate_search_stops_early_yet_misses_little(spark):
     draw = np.random.default_rng(1)
     catalog = {f"i{at}": vector for at, vector in enumerate(draw.gamma(1, size=(2_000, 16)).astype(np.float32))}
     queries = {f"u{at}": vector for at, vector in enumerate(draw.gamma(1, size=(300, 16)).astype(np.float32))}
     queries["zero"] = np.zeros(16)
 
+    model = model_of(spark, *({name: vector.tolist() for name, vector in side.items()} for side in (queries, catalog)))
     hits = []
-    for row in approximate_search(vectors_table(spark, queries), vectors_table(spark, catalog), 10, 0.9).collect():
-        scores = scores_of(queries[row.id], catalog)
-        assert len({match.id for match in row.matches}) == 10
-        assert [match.score for match in row.matches] == pytest.approx([scores[m.id] for m in row.matches], rel=1e-5)
-        hits += [match.id in dict(brute_force.best(scores, 10)) for match in row.matches]
+    for user, _, recommendations in approximate_top_items(model, 10, max_cosine=0.8).collect():
+        scores, listed = scores_of(queries[user], catalog), dict(recommendations)
+        assert len(listed) == 10
+        assert listed == pytest.approx({item: scores[item] for item in listed}, rel=1e-5)
+        assert min(listed.values()) >= 0.8 * max(score for item, score in scores.items() if item not in listed)
+        hits += [item in listed for item, _ in brute_force.best(scores, 10)]
     assert 0.9 <= np.mean(hits) < 1
 
 
