@@ -4,14 +4,15 @@ An id's core number is the largest h such that h of its neighbours have a core n
 rule to upper bounds over and over converges for all k in the same passes (Montresor, De Pellegrini and Miorandi, 2013).
 """
 
+from itertools import cycle
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.aggregates import total
 from starloom.operators.graph import RatingGraph
 from starloom.operators.sides import is_side, rating_counts
 from starloom.schema import SIDE_ID
-from starloom.sources.scratch import materialize, stage
+from starloom.sources.scratch import Staged, materialize, stage
 
 
 def core_numbers(pairs: DataFrame) -> DataFrame:
@@ -25,29 +26,54 @@ def core_numbers(pairs: DataFrame) -> DataFrame:
 
 
 def _settled_bounds(graph: RatingGraph) -> DataFrame:
-    """Lower every linked node's ``value`` from its number of ratings, users and items in turn, until it holds still."""
-    h_index = _h_index(F.sort_array(F.collect_list(F.struct("value", "count")), asc=False)).alias("value")
+    """Lower every linked node's ``value`` from its number of ratings, users and items in turn, until none falls.
+
+    A node keeps a histogram of the bounds it has ``heard``. After its first message it sends only when its bound has
+    fallen below the one it ``announced``, and only the receivers work out theirs again.
+    """
+    nodes = graph.nodes.withColumns({"value": F.col("n_ratings"), "heard": F.create_map().cast("map<bigint,bigint>")})
+    silent = nodes.withColumn("announced", F.lit(None).cast("bigint"))
+    states = {side: _stage_state(silent.where(is_side(side))) for side in ("user", "item")}
+    have_sent = set()
+    for sending, receiving in cycle([("item", "user"), ("user", "item")]):
+        senders, before = states[sending], states[receiving]
+        if not senders.figures["n_fallen"]:
+            break
+        news = senders.df.where(_has_fallen()).select("node", F.struct("announced", "value").alias("value"))
+        receivers = before.df
+        if receiving in have_sent:
+            receivers = receivers.withColumn("announced", F.col("value"))
+        states[receiving] = _stage_state(_lowered(receivers, graph.send(news, sending, senders.figures["n_fallen"])))
+        have_sent.add(sending)
+        before.discard()
+    return states["user"].df.union(states["item"].df).where(F.size("heard") > 0)
+
+
+def _has_fallen() -> Column:
+    return ~F.col("value").eqNullSafe(F.col("announced"))
+
+
+def _stage_state(nodes: DataFrame) -> Staged:
+    return stage(nodes.select("node", "value", "announced", "heard"), n_fallen=F.count_if(_has_fallen()))
 
-    def bounds_from(neighbours: DataFrame, side: str) -> DataFrame:
-        # N pairs allow fewer than sqrt(2N) different values, so even the busiest node's histogram is short.
-        return graph.send(neighbours, side).groupBy("node", "value").count().groupBy("node").agg(h_index)
 
-    item_counts = graph.nodes.where(is_side("item")).select("node", F.col("n_ratings").alias("value"))
-    items = stage(item_counts, sum_of_bounds=total("value"))
-    while True:
-        users = bounds_from(items.df, "item")
-        lowered = stage(bounds_from(users, "user"), sum_of_bounds=total("value"))
-        if lowered.figures == items.figures:
-            return users.union(items.df)
-        items.discard()
-        items = lowered
+def _lowered(nodes: DataFrame, messages: DataFrame) -> DataFrame:
+    """Let each message take its sender's old bound out of the receiver's histogram, and put the new one in."""
+    moves = messages.selectExpr("node", "stack(2, value.announced, -1, value.value, 1) AS (bound, change)").dropna()
+    # N pairs allow fewer than sqrt(2N) different bounds, so even the busiest node's histogram is short.
+    per_bound = moves.groupBy("node", "bound").agg(F.sum("change").alias("change"))
+    changes = per_bound.groupBy("node").agg(F.expr("map_from_entries(collect_list((bound, change))) AS changes"))
+    heard = F.expr("map_filter(map_zip_with(heard, changes, (_, a, b) -> nvl(a, 0) + nvl(b, 0)), (_, n) -> n > 0)")
+    updated = nodes.join(changes, "node", "left").withColumn("heard", F.coalesce(heard, "heard"))
+    lowered = _h_index(F.sort_array(F.map_entries("heard"), asc=False))
+    return updated.withColumn("value", F.when(F.col("changes").isNull(), F.col("value")).otherwise(lowered))
 
 
 def _h_index(histogram: Column) -> Column:
-    """The largest h such that h values are at least h, from an array of (value, count), highest value first."""
+    """The largest h such that h values are at least h, from the entries of their histogram, highest first."""
 
     def add_bar(state: Column, bar: Column) -> Column:
-        n_seen = state["n_seen"] + bar["count"]
-        return F.struct(n_seen.alias("n_seen"), F.greatest(state["h"], F.least(bar["value"], n_seen)).alias("h"))
+        n_seen = state["n_seen"] + bar["value"]
+        return F.struct(n_seen.alias("n_seen"), F.greatest(state["h"], F.least(bar["key"], n_seen)).alias("h"))
 
     return F.aggregate(histogram, F.expr("struct(0L AS n_seen, 0L AS h)"), add_bar)["h"]

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.sides import attach_to_pairs, is_side
-from starloom.operators.skew import lookup, n_pieces, piece_of
+from starloom.operators.skew import BROADCAST_IDS, lookup, n_pieces, piece_of
 from starloom.sources.scratch import materialize
 
 NEIGHBOURS_PER_ROW = 4_096
@@ -43,7 +43,12 @@ class RatingGraph:
         lists = ends.groupBy("side", "node", "piece").agg(F.collect_list("neighbour").alias("neighbours"))
         return cls(nodes, materialize(lists.drop("piece")))
 
-    def send(self, values: DataFrame, side: str) -> DataFrame:
-        """Deliver the ``value`` of each ``node`` on ``side`` to its neighbours: one row per receiving node and link."""
-        sent = lookup(self.links.where(is_side(side)), values.select("node", "value"), "node")
+    def send(self, values: DataFrame, side: str, at_most: int | None = None) -> DataFrame:
+        """Deliver the ``value`` of each ``node`` on ``side`` to its neighbours: one row per receiving node and link.
+
+        If ``at_most`` proves the senders to be few, the links are not shuffled.
+        """
+        links, values = self.links.where(is_side(side)), values.select("node", "value")
+        are_few = at_most is not None and at_most <= BROADCAST_IDS
+        sent = links.join(F.broadcast(values), "node") if are_few else lookup(links, values, "node")
         return sent.selectExpr("explode(neighbours) AS node", "value")

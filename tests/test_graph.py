@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.biases import fit_biases
 from starloom.operators.components import connected_components
+from starloom.operators.core_decomposition import core_numbers
 from starloom.operators.cores import core_additions, peel
 from starloom.operators.graph import RatingGraph
 from starloom.operators.sides import rating_counts
@@ -47,6 +48,20 @@ def test_core_numbers_match_peeling_for_every_k(spark, awkward_shop):
     assert_rows(graph.core_numbers(spark, awkward_shop), [(*end, degrees[end], numbers[end]) for end in degrees])
 
 
+def test_after_the_first_exchange_only_the_nodes_whose_bound_fell_send(spark, monkeypatch):
+    send, n_senders = RatingGraph.send, []
+
+    def counted_send(graph, values, *arguments):
+        n_senders.append(values.count())
+        return send(graph, values, *arguments)
+
+    monkeypatch.setattr(RatingGraph, "send", counted_send)
+    numbers = core_numbers(pairs_table(spark, [*block("b", 20, 20), *chain("c", 5, width=2)])).collect()
+    assert {(row.id[0], row.core_number) for row in numbers} == {("b", 20), ("c", 1)}
+    assert n_senders[:2] == [24, 25]
+    assert max(n_senders[2:]) == 2
+
+
 def test_a_long_shuffled_chain_is_one_component(spark):
     items = [f"i{number:03d}" for number in random.Random(0).sample(range(200), 200)]
     links = [(f"u{at}", item) for at in range(199) for item in items[at : at + 2]]
