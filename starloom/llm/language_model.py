@@ -24,7 +24,7 @@ from starloom.llm.kernels.ragged import changes, offsets_of, sum_by_key
 from starloom.operators.skew import every_piece, lookup, piece_of, spread
 from starloom.sources.scratch import Staged, materialize, stage
 
-BROADCAST_BYTES = 128 * 2**20
+BROADCAST_BYTES = 256 * 2**20
 KEYS_PER_SHARD = 2**21
 
 # A word is frequent if it is at least one in so many tokens, so there cannot be more frequent words than that.
