@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from starloom.llm.kernels.hashing import word_spans
-from starloom.llm.kernels.ragged import flat_bytes, offsets_of, to_binary
+from starloom.llm.kernels.ragged import flat_bytes, offsets_of, ranges, to_binary
 
 ORDER = 4
 N_SYMBOLS = 32
@@ -68,9 +68,14 @@ def in_word(data: np.ndarray) -> np.ndarray:
 
 
 def count_character_grams(texts: pa.Array) -> np.ndarray:
-    """How often each sequence of :data:`ORDER` symbols occurs. A run of word breaks is one break."""
+    """How often each sequence of :data:`ORDER` symbols occurs within a word, the breaks around it included.
+
+    Suspicious passages count as breaks. Otherwise the model would learn the disguises and see nothing odd in them.
+    """
     data, offsets = flat_bytes(fold(texts))
-    symbols = np.insert(_SYMBOL_OF.take(data), offsets, _BREAK)
+    symbols, (starts, ends) = _SYMBOL_OF.take(data), _suspicious_passages(data, offsets)
+    symbols[ranges(starts, ends - starts)] = _BREAK
+    symbols = np.insert(symbols, offsets, _BREAK)
     symbols = symbols[symbols != _SILENT]
     symbols = np.pad(symbols[1:][(symbols[1:] != _BREAK) | (symbols[:-1] != _BREAK)], (ORDER - 1, 0))
     grams, in_same_word = symbols[ORDER - 1 :].astype(np.int32), True
