@@ -119,8 +119,8 @@ PROPOSERS = [
         "[0-9](?:[ -]?[0-9])++",
         is_certain=lambda value: (F.length(_digits(value)) >= 16) & _is_card_number(value),
         is_valid=_is_card_number,
-        layout=r"^(?:[0-9]{4}([ -]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{4}([ -]?)[0-9]{6}\2[0-9]{5})$",
-        listed=rf"^(?=(?:[0-9][ -]?){{13,19}}$){_any_of(CARD_PREFIXES)}",
+        layout=r"^(?:[0-9]{4}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{4}([ -])[0-9]{6}\2[0-9]{5})$",
+        listed=rf"^(?=[0-9]{{4}}[ -](?:[0-9][ -]?){{9,15}}$){_any_of(CARD_PREFIXES)}",
         cues="amex card carte karte kreditkarte mastercard tarjeta visa",
     ),
     Proposer(
