@@ -23,8 +23,8 @@ def prose(seed, n_words):
     return " ".join("".join(draw.choices(_SYLLABLES, k=draw.randint(1, 4))) for _ in range(n_words))
 
 
-def sha256(text):
-    return hashlib.sha256(text.encode()).hexdigest()
+def sha256(content):
+    return hashlib.sha256(content if isinstance(content, bytes) else content.encode()).hexdigest()
 
 
 def words_of(text):

@@ -8,22 +8,11 @@ import pytest
 from starloom.llm.kernels.bloom import build_shard, read_levels
 from starloom.llm.kernels.hashing import scramble
 from starloom.llm.language_model import LanguageModel
-from tests.llm.corpora import ODD_ROWS, documents, words_of
+from tests.llm.brute_force import base_scores, tokens_of
+from tests.llm.corpora import ODD_ROWS, documents
 from tests.support import assert_rows
 
 
-def tokens_of(text):
-    return [word.encode().lower() for word in words_of(text)] + ["end"]
-
-
-def base_scores(training, rows):
-    counts = Counter(token for row in training for token in tokens_of(row[1]))
-    mass = counts.total() + 0.1 * (len(counts) + 1)
-    for doc_id, text, *_ in rows:
-        seen = [counts[token] for token in tokens_of(text)]
-        yield doc_id, len(seen), sum(map(bool, seen)), sum(log10((count + 0.1) / mass) for count in seen)
-
-
 def scores_without_a_filter(training, rows, order):
     def ngrams(text):
         tokens = ["begin"] * order + tokens_of(text)

@@ -1,13 +1,13 @@
 """All names, addresses, numbers and credentials here are made up for the tests."""
 
 import random
-import re
 
 import numpy as np
 import pytest
 
 from starloom.llm.label_model import estimate_reliabilities, fit_classifier, soft_labels
 from starloom.llm.personal_data import PersonalDataFinder
+from tests.llm.brute_force import base_spans
 from tests.llm.corpora import ODD_ROWS, documents
 from tests.support import assert_rows, final_plan
 
@@ -33,27 +33,6 @@ IMPERSONAL = [
 ]
 
 
-def base_spans(text):
-    def digits(value):
-        return [int(character) for character in value if character.isdigit()]
-
-    def passes_luhn(numbers):
-        return sum(sum(divmod(number * (1 + at % 2), 10)) for at, number in enumerate(reversed(numbers))) % 10 == 0
-
-    rules = {
-        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda value: True),
-        "ip": (r"[0-9]+(\.[0-9]+){3}", lambda value: max(map(int, value.split("."))) <= 255),
-        "card": (r"[0-9]([ -]?[0-9])+", lambda value: 16 <= len(digits(value)) <= 19 and passes_luhn(digits(value))),
-        "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda value: 8 <= len(digits(value)) <= 15),
-    }
-    return [
-        (kind, *match.span())
-        for kind, (pattern, holds) in rules.items()
-        for match in re.finditer(pattern, text or "")
-        if holds(match[0])
-    ]
-
-
 def test_base_spans_are_those_of_the_plain_patterns_on_odd_and_scrambled_rows(spark):
     draw = random.Random(0)
     scrambled = ["".join(draw.choices(FRAGMENTS, k=60)) for _ in range(600)]

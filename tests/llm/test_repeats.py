@@ -1,5 +1,3 @@
-import re
-
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -9,6 +7,7 @@ from hypothesis import strategies as st
 from starloom.llm.kernels.anchors import find_stretches
 from starloom.llm.kernels.run_index import RunIndex, repeated_windows
 from starloom.llm.repeats import remove_repeats
+from tests.llm.brute_force import without_repeats
 from tests.llm.corpora import ODD_ROWS, documents, prose, with_words_replaced
 from tests.support import assert_rows
 
@@ -29,20 +28,6 @@ def columns(pairs):
     return pa.array([text for _, text in pairs]), np.array([tag for tag, _ in pairs])
 
 
-def by_brute_force(rows, window):
-    seen, results = set(), {}
-    for doc_id, text in sorted({row[:2] for row in rows}, key=lambda row: (row[0] is None, row[0] or 0)):
-        data = (text or "").encode()
-        covered = bytearray(len(data))
-        for start in range(len(data) - window + 1):
-            if data[start : start + window] in seen:
-                covered[start : start + window] = b"\x01" * window
-            seen.add(data[start : start + window])
-        kept = bytes(byte for byte, is_covered in zip(data, covered, strict=True) if not is_covered)
-        results[doc_id, text] = doc_id, len(data), [run.span() for run in re.finditer(b"\x01+", covered)], kept
-    return [results[row[:2]] for row in rows]
-
-
 @settings(max_examples=150, deadline=None)
 @given(tagged(1), tagged(1))
 def test_matching_statistics_are_the_longest_matches_within_a_tag(texts, patterns):
@@ -103,13 +88,13 @@ def test_odd_rows_and_matches_of_every_shape(spark):
         (20, "x" * 30 + "y" * 30 + "z" * 30 + "w" * 30),
         (None, line),
     ]
-    assert_rows(remove_repeats(documents(spark, rows)), by_brute_force(rows, 100))
+    assert_rows(remove_repeats(documents(spark, rows)), without_repeats(rows, 100))
 
 
 def test_splitting_hot_anchors_changes_nothing(spark, as_if_large):
     passage = prose(0, 10)
     rows = [(at, f"{prose(at % 17, 4)} {passage} {prose(at % 23, 4)}") for at in range(60, 0, -1)]
-    assert_rows(remove_repeats(documents(spark, rows), 30, group_bytes=300), by_brute_force(rows, 30))
+    assert_rows(remove_repeats(documents(spark, rows), 30, group_bytes=300), without_repeats(rows, 30))
 
 
 def test_no_documents(no_docs):
