@@ -25,7 +25,7 @@ from starloom.plans.wide_search import WIDE_RANKS, WIDE_REG_PARAMS, search_setti
 from starloom.queries import all_queries
 from starloom.session import build_session
 from starloom.sources.json_lines import read_products, read_reviews, stream_lines
-from starloom.sources.models import ModelRegistry, load_model, save_model
+from starloom.sources.models import ModelRegistry, save_model
 from starloom.sources.outputs import UnfinishedTableError, read_finished, write_parquet, write_report_csv
 from starloom.sources.scratch import scratch_scope
 from starloom.sources.shop import stream_parquet
@@ -151,7 +151,8 @@ def _prepare(spark: SparkSession, args: Arguments) -> None:
 
 @_command(
     "train",
-    "ratings products format output ranks reg-params iterations train-weight seed feedback users list-length save-model",
+    "ratings products format output ranks reg-params iterations train-weight seed feedback "
+    "users list-length save-model",
 )
 def _train(spark: SparkSession, args: Arguments) -> None:
     """Tune the model, and write the tuning table and sample recommendations as CSV."""

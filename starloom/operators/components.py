@@ -18,7 +18,7 @@ def connected_components(pairs: DataFrame) -> DataFrame:
     anchor = F.min(F.when(is_side("user"), F.col("partner")).otherwise(F.col("id")))
     nodes = materialize(both_ends(pairs).groupBy(SIDE_ID).agg(anchor.alias("high"), F.count("*").alias("n_ratings")))
     links = lookup(pairs, one_side(nodes, "user", F.col("high").alias("low")), USER)
-    stars = collapse_links(links.select(F.col(ITEM).alias("high"), "low").where(F.col("high") > F.col("low")).distinct())
+    stars = collapse_links(links.select(F.col(ITEM).alias("high"), "low").where("high > low").distinct())
 
     labelled = materialize(lookup(nodes, stars, "high", "left").withColumn("component", F.coalesce("low", "high")))
     sizes = labelled.where(is_side("item")).groupBy("component").agg(F.sum("n_ratings").alias("component_ratings"))

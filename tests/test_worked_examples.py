@@ -60,7 +60,9 @@ DIRTY_RESULTS = {
         ("z", None, 1, 1.0, 0.0, False),
     ],
     "activity_histogram": [
-        (side, *bar) for side in ("user", "item") for bar in ((1, 2, 2 / 7, 2 / 28), (5, 4, 6 / 7, 22 / 28), (6, 1, 1, 1))
+        (side, *bar)
+        for side in ("user", "item")
+        for bar in ((1, 2, 2 / 7, 2 / 28), (5, 4, 6 / 7, 22 / 28), (6, 1, 1, 1))
     ],
     "threshold_sweep": [
         (1, 28, 7, 7, 1, 1, 28 / 49),
