@@ -3,14 +3,19 @@
 Each stage is a function of a session, the documents that the stage before has kept, and the data folder. All but the
 last return whole rows of their input, so other columns pass through unchanged whatever their names. Every stage
 treats a null text as empty, works on whole texts, and gives an empty table for an empty one.
+
+Run it as ``python corpus_pipeline.py DATA OUTPUT``, where the folder DATA holds ``documents`` and ``labels``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.llm.corpus import freeing_shuffles
 from starloom.llm.exact_dedup import drop_exact_duplicates
 from starloom.llm.near_dedup import drop_near_duplicates
 from starloom.llm.queries import read_corpus_table, round_trip, standard_mix, standard_toxicity_model
+from starloom.session import build_session
 from starloom.sources.scratch import scratch_path, scratch_scope
 
 
@@ -57,3 +62,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             apply(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into a mix of token ids.")
+    parser.add_argument("data", help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the encoded mix")
+    arguments = parser.parse_args()
+    run(build_session("corpus-pipeline"), arguments.data).write.parquet(arguments.output)
