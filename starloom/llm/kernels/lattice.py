@@ -155,7 +155,8 @@ def _readings_of(byte: int) -> list[tuple[int, int, float]]:
     """The byte that may be meant, its symbol, and the channel's cost."""
     symbol = int(_SYMBOL_OF[byte])
     literal = (byte, symbol, _PUNCTUATION if symbol == _BREAK and byte != ord(" ") else 0.0)
-    return [literal, *[(letter, int(_SYMBOL_OF[letter]), _STAND_IN) for letter in LEETSPEAK.get(chr(byte), "").encode()]]
+    letters = LEETSPEAK.get(chr(byte), "").encode()
+    return [literal, *[(letter, int(_SYMBOL_OF[letter]), _STAND_IN) for letter in letters]]
 
 
 def _between_lone_characters(written: bytes, at: int) -> bool:

@@ -34,8 +34,8 @@ class PieceCodec:
 
     def __init__(self, model: bytes):
         self._model = model
-        sections = dict(_fields(model))
-        trainer, rules, undoing = (dict(_fields(sections.get(at, b""))) for at in (_TRAINER, _NORMALISER, _DENORMALISER))
+        parts = dict(_fields(model))
+        trainer, rules, undoing = (dict(_fields(parts.get(at, b""))) for at in (_TRAINER, _NORMALISER, _DENORMALISER))
         compiled_map = rules.get(_CHARACTER_MAP, b"")
         pieces = [dict(_fields(value)) for number, value in _fields(model) if number == _PIECE]
         kinds = np.array([piece.get(_PIECE_TYPE, _NORMAL) for piece in pieces])

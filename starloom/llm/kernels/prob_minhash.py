@@ -61,7 +61,8 @@ def shingle_bags(texts: pa.Array, width: int) -> Bags:
     is_new[offsets[:-1]] = True
     firsts = np.flatnonzero(is_new)
     weights, offsets = 1 + np.log(np.diff(firsts, append=len(shingles))), np.searchsorted(firsts, offsets)
-    return Bags(shingles[firsts], weights / np.repeat(np.add.reduceat(weights, offsets[:-1]), np.diff(offsets)), offsets)
+    totals = np.add.reduceat(weights, offsets[:-1])
+    return Bags(shingles[firsts], weights / np.repeat(totals, np.diff(offsets)), offsets)
 
 
 def signatures(bags: Bags, n_slots: int) -> np.ndarray:

@@ -20,7 +20,7 @@ _SHORT_MATCH = 8
 
 
 class RunIndex:
-    """An index of a few megabytes of short ``texts``. Those with the same of the ascending ``tags`` are a collection."""
+    """An index of a few megabytes of short ``texts``. Their ``tags`` ascend, and each names a collection."""
 
     def __init__(self, texts: pa.Array, tags: np.ndarray):
         self._text, offsets = _symbols(texts, _TEXT_END)
@@ -73,7 +73,7 @@ class RunIndex:
 
             (alive,) = (places - starts >= np.maximum(shortest - matched, 1)).nonzero()
             if len(alive) < len(places):
-                starts, places, tags, rows, matched = (values[alive] for values in (starts, places, tags, rows, matched))
+                starts, places, tags, rows, matched = (each[alive] for each in (starts, places, tags, rows, matched))
         return _views(lengths, width)[offsets[:-1]] * (np.arange(width) < np.diff(offsets)[:, None])
 
     def _run_at(self, rows: np.ndarray) -> np.ndarray:
@@ -81,7 +81,7 @@ class RunIndex:
         return self._runs_before[words] + np.bitwise_count(self._run_bits[words] << (~rows & 63).view(np.uint64))
 
     def _nearest_run_ends(self, runs: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For the closest row above and below with the ``wanted`` symbol: where it leads, its sample, and if it exists."""
+        """Of the closest rows above and below with the ``wanted`` symbol: where they lead, samples, and existence."""
         place = self._by_symbol.searchsorted(wanted.astype(np.int64) << _ROW_BITS | runs)
         nearest = self._by_symbol.take([place - 1, place], mode="clip")
         above, below = nearest & (2**_ROW_BITS - 1)

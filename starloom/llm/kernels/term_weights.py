@@ -57,7 +57,7 @@ class Occurrences(NamedTuple):
 
 
 class TermWeights(NamedTuple):
-    """Log-odds are ``bias`` plus, for each term of ``lexicon``, its weight times one plus the logarithm of its count."""
+    """Log-odds are ``bias`` plus, for each term of ``lexicon``, its weight times ``1 + log(count)``."""
 
     lexicon: np.ndarray
     weights: np.ndarray

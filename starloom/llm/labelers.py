@@ -36,7 +36,9 @@ BANK_COUNTRIES = "AT BE CH DE DK ES FI FR GB IE IT LU NL NO PL PT SE".split()
 
 # Words that introduce a person, and words that introduce numbers which belong to nobody.
 ADDRESSING_WORDS = "Contact Dear Dr Frau Hello Herr Hi Madame Monsieur Mr Mrs Ms Prof Regards Señor Señora".split()
-IMPERSONAL_CUES = "build checksum commit digest hash invoice isbn md5 order release serial sha sku tracking version".split()
+IMPERSONAL_CUES = """
+build checksum commit digest hash invoice isbn md5 order release serial sha sku tracking version
+""".split()
 
 
 def _any_of(words: Iterable[str]) -> str:

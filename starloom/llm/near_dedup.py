@@ -33,7 +33,7 @@ _TEXT_OVERHEAD = 2_048
 
 @dataclass(frozen=True)
 class Likeness:
-    """What counts as a near copy. With the defaults, a pair right at the threshold shares a bucket in 99.995% of cases."""
+    """What counts as a near copy. By default, a pair right at the threshold shares a bucket in 99.995% of cases."""
 
     threshold: float = 0.8
     shingle_words: int = 5
@@ -167,8 +167,10 @@ def _without_loners(members: DataFrame, texts: DataFrame, likeness: Likeness) ->
         return members
     their_texts = texts.join(crowd.df.select("node").distinct(), "node")
     shingles = their_texts.mapInArrow(shingles_of, "node bigint, shingle bigint, weight double")
-    holders = shingles.groupBy("shingle").agg(*[F.min(name).alias(name) for name in ("node", "weight")], F.count("*"))
-    own = holders.where(F.col("count(1)") == 1).groupBy("node").agg(F.sum("weight").alias("weight"))
+    holders = shingles.groupBy("shingle").agg(
+        F.count("*").alias("n_holders"), F.min("node").alias("node"), F.min("weight").alias("weight")
+    )
+    own = holders.where(F.col("n_holders") == 1).groupBy("node").agg(F.sum("weight").alias("weight"))
     loners = own.where(F.round(1 - F.col("weight"), 6) < likeness.threshold)
     leaving = lookup(crowd.df, loners, "node", "left_semi")
     return materialize(members.join(leaving, ["bucket", "node"], "left_anti"))
@@ -184,7 +186,9 @@ def _seats(members: DataFrame, tile_bytes: int) -> DataFrame:
     def n_blocks(among: Column) -> Column:
         return F.least(n_pieces(F.sum(F.when(among, F.col("load"))), tile_bytes), F.count_if(among)).cast("int")
 
-    grids = members.groupBy("bucket").agg(n_blocks(is_outsider).alias("n_outer"), n_blocks(~is_outsider).alias("n_inner"))
+    grids = members.groupBy("bucket").agg(
+        n_blocks(is_outsider).alias("n_outer"), n_blocks(~is_outsider).alias("n_inner")
+    )
     n_outer, n_inner = F.col("n_outer"), F.col("n_inner")
     block = F.when(is_outsider, piece_of("node", n_outer)).otherwise(n_outer + piece_of("node", n_inner))
     n_partners = F.when(is_outsider, n_outer + n_inner).otherwise(n_outer)

@@ -82,8 +82,12 @@ def _with_proposals(docs: DataFrame) -> DataFrame:
     )
 
     def described(value: Column, gap: Column) -> Column:
-        opening, before = F.left(gap, F.lit(_CHARS_AFTER)), F.right(gap, F.lit(_CHARS_BEFORE))
-        return F.struct(value.alias("value"), F.length(gap).alias("gap"), opening.alias("opening"), before.alias("before"))
+        return F.struct(
+            value.alias("value"),
+            F.length(gap).alias("gap"),
+            F.left(gap, F.lit(_CHARS_AFTER)).alias("opening"),
+            F.right(gap, F.lit(_CHARS_BEFORE)).alias("before"),
+        )
 
     def proposals(number: int) -> Column:
         matches = F.col(f"matches{number}")

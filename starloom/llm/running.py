@@ -28,7 +28,7 @@ def with_running_total(df: DataFrame, order: Sequence[Column | str], amount: str
 def with_running_total_per_group(
     df: DataFrame, group: str, order: Sequence[Column | str], amount: str, name: str
 ) -> DataFrame:
-    """:func:`with_running_total` that starts afresh in each ``group``. No group may be null, nor any amount negative."""
+    """:func:`with_running_total` that starts afresh in each ``group``. Groups are not null, nor amounts negative."""
     overall = materialize(with_running_total(df, [group, *order], amount, name))
     starts = overall.groupBy(group).agg(F.min(F.col(name) - F.col(amount)).alias("_start"))
     return lookup(overall, starts, group).select(*df.columns, (F.col(name) - F.col("_start")).alias(name))

@@ -41,7 +41,9 @@ class ToxicityModel:
     one id, the first in code-point order is the labelled one. Without labels or documents nothing scores as toxic.
     """
 
-    def __init__(self, docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED, max_terms: int = MAX_TERMS):
+    def __init__(
+        self, docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED, max_terms: int = MAX_TERMS
+    ):
         with freeing_shuffles(docs.sparkSession):
             self._costs = docs.sparkSession.sparkContext.broadcast(character_costs(_character_counts(docs)))
             restored = _labelled_sample(docs, labels, max_labelled).withColumn("text", self.restore("text"))

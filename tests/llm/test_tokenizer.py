@@ -69,7 +69,9 @@ def test_pieces_point_at_the_bytes_they_were_normalised_from(spark, tmp_path):
 def test_odd_rows(spark, odd_docs):
     library = sentencepiece.SentencePieceProcessor(model_proto=model_with())
     encoded = [(doc_id, library.encode(text or "")) for doc_id, text, _ in ODD_ROWS]
-    digests = [(doc_id, len(ids), sha256(",".join(map(str, ids))), sha256(library.decode(ids))) for doc_id, ids in encoded]
+    digests = [
+        (doc_id, len(ids), sha256(",".join(map(str, ids))), sha256(library.decode(ids))) for doc_id, ids in encoded
+    ]
     assert_rows(round_trip(odd_docs).drop("ids", "offsets"), digests)
 
     lists = spark.sql("SELECT * FROM VALUES (array(1, 272, 2)), (array()), (NULL) AS lists(ids)")
