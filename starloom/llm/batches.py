@@ -6,10 +6,15 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.llm.kernels.ragged import offsets_of
+
 BLOCK_BYTES = 2**20
+BATCH_BYTES = 2**23
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # What a row counts for besides its length, so that a block of empty values is bounded too.
 _ROW_BYTES = 64
@@ -17,10 +22,20 @@ _ROW_BYTES = 64
 Kernel = Callable[[pa.Array], pa.Array]
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark send Python :data:`BATCH_BYTES` at a time, unless the session says otherwise.
+
+    A batch is held several times over outside the heap, and at Spark's default size that crowds a small executor.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
 def block_slices(values: pa.Array, limit: int = BLOCK_BYTES) -> list[slice]:
     """Cut texts or lists into stretches of about ``limit`` bytes or elements. No value is cut."""
     lengths = pc.list_value_length(values) if pa.types.is_nested(values.type) else pc.binary_length(values)
-    blocks = np.cumsum(lengths.fill_null(0).to_numpy() + _ROW_BYTES, dtype=np.int64) // limit
+    offsets = offsets_of(lengths.fill_null(0).to_numpy() + _ROW_BYTES)
+    blocks = offsets[:-1] * round(offsets[-1] / limit) // offsets[-1]
     firsts = np.flatnonzero(np.diff(blocks, prepend=-1))
     return [slice(first, end) for first, end in pairwise([*firsts, len(values)])]
 

@@ -30,7 +30,7 @@ KEYS_PER_SHARD = 2**21
 # A word is frequent if it is at least one in so many tokens, so there cannot be more frequent words than that.
 FREQUENT_WORDS = 2**22
 
-_WORD_BLOCK_BYTES = 2**23
+_WORD_BLOCK_BYTES = 2**22
 _BLOCKS_PER_SUBTOTAL = 8
 _LOOKED_UP = "struct<n_tokens:bigint,subtotal:double,rare:array<string>>"
 
@@ -74,7 +74,7 @@ class LanguageModel:
         texts = docs.select(*key_columns(), doc_id(), whole_text())
         scoring = self._score_in_place if self.filter_bytes <= self._broadcast_bytes else self._score_at_shards
         with freeing_shuffles(docs.sparkSession):
-            scores = materialize(scoring(texts))
+            scores = scoring(texts)
         return lookup(self._base_scores(texts), scores, KEY).drop(*KEY)
 
     def _whole_filter(self) -> tuple[np.ndarray, np.ndarray]:
@@ -95,7 +95,10 @@ class LanguageModel:
             levels = np.stack([read_levels(*shared.value, of_one_order) for of_one_order in keys])
             return pa.array(log_probabilities(expected_counts(levels), offsets, unigrams))
 
-        return texts.select(*KEY, block_udf(lambda: score, "double")("text").alias("score")).dropDuplicates(KEY)
+        scores = texts.select(*KEY, block_udf(lambda: score, "double")("text").alias("score"))
+        stored = materialize(scores.dropDuplicates(KEY))
+        shared.destroy()
+        return stored
 
     def _score_at_shards(self, texts: DataFrame) -> DataFrame:
         order, unigrams = self._order, self.unigrams
@@ -113,7 +116,7 @@ class LanguageModel:
         probes = materialize(texts.dropDuplicates(KEY).select(*KEY, F.posexplode(keys).alias("place", "key")))
         answered = lookup(probes, self._levels(stage(probes.select("key").distinct())), "key", "left")
         levels = answered.groupBy(KEY).agg(collect_in_order(F.coalesce("level", F.lit(0)), "place").alias("levels"))
-        return levels.select(*KEY, block_udf(lambda: score, "double")("levels").alias("score"))
+        return materialize(levels.select(*KEY, block_udf(lambda: score, "double")("levels").alias("score")))
 
     def _levels(self, asked: Staged) -> DataFrame:
         """``key`` and ``level`` for distinct keys. A shard with too many of them is copied to several tasks."""
@@ -152,6 +155,7 @@ class LanguageModel:
         found = block_udf(lambda: look_up, _LOOKED_UP, _WORD_BLOCK_BYTES)("text").alias("found")
         numbered = texts.select(*KEY, "doc_id", found).withColumn("row", F.monotonically_increasing_id())
         begun = materialize(numbered.select(*KEY, "doc_id", "row", "found.*", F.size("found.rare").alias("n_rare")))
+        frequent.destroy()
 
         unknown = F.log10(F.lit(unigrams.probability(0)))
         occurrences = begun.select("row", F.explode("rare").alias("word"))

@@ -7,6 +7,7 @@ be compared row by row. Where SQL can state a result, a constant beside the quer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.llm.batches import limit_batches
 from starloom.llm.corpus import doc_id, is_held_out
 from starloom.llm.exact_dedup import TextIndex
 from starloom.llm.labelers import PROPOSERS
@@ -25,7 +26,8 @@ TOXICITY_FOLDS = 5
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """The table ``NAME.parquet`` of the folder."""
+    """The table ``NAME.parquet`` of the folder. The session is set up for long texts on the way."""
+    limit_batches(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
