@@ -15,10 +15,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.aggregates import collect_in_order, total
+from starloom.functions.aggregates import total
 from starloom.llm.batches import block_udf, text_blocks
 from starloom.llm.corpus import KEY, doc_id, freeing_shuffles, key_columns, whole_text
 from starloom.llm.kernels.bloom import build_shard, expected_counts, read_levels, shard_of
+from starloom.llm.kernels.hashing import word_counts
 from starloom.llm.kernels.ngrams import AdditiveSmoothing, count_ngrams, log_probabilities, ngram_keys, split_words
 from starloom.llm.kernels.ragged import changes, offsets_of, sum_by_key
 from starloom.operators.skew import every_piece, lookup, piece_of, spread
@@ -27,8 +28,9 @@ from starloom.sources.scratch import Staged, materialize, stage
 BROADCAST_BYTES = 256 * 2**20
 KEYS_PER_SHARD = 2**21
 
-# A word is frequent if it is at least one in so many tokens, so there cannot be more frequent words than that.
+# A short word is broadcast if it is at least one in so many tokens, so there cannot be more such words than that.
 FREQUENT_WORDS = 2**22
+_SHORT_WORD_BYTES = 32
 
 _WORD_BLOCK_BYTES = 2**22
 _BLOCKS_PER_SUBTOTAL = 8
@@ -59,7 +61,8 @@ class LanguageModel:
             self.unigrams = AdditiveSmoothing(self._words.figures["n_tokens"], self._words.n_rows, pseudo_count)
             self._n_shards = max(ceil(order * self.unigrams.n_tokens / keys_per_shard), 1)
             self._filter = _build_filter(texts, order, self._n_shards)
-        self._is_frequent = F.col("count") >= self.unigrams.n_tokens / frequent_words
+        is_short = F.octet_length("word") <= _SHORT_WORD_BYTES
+        self._is_frequent = is_short & (F.col("count") >= self.unigrams.n_tokens / frequent_words)
 
     @property
     def filter_bytes(self) -> int:
@@ -101,41 +104,40 @@ class LanguageModel:
         return stored
 
     def _score_at_shards(self, texts: DataFrame) -> DataFrame:
-        order, unigrams = self._order, self.unigrams
-
-        def keys_of(block: pa.Array) -> pa.Array:
-            keys, offsets = ngram_keys(block, order)
-            return pa.ListArray.from_arrays(offsets * order, keys.T.ravel().view(np.int64))
-
-        def score(lists: pa.Array) -> pa.Array:
-            levels = pc.list_flatten(lists).to_numpy().reshape(-1, order).T
-            offsets = offsets_of(pc.list_value_length(lists).to_numpy()) // order
-            return pa.array(log_probabilities(expected_counts(levels), offsets, unigrams))
-
-        keys = block_udf(lambda: keys_of, "array<bigint>")("text")
-        probes = materialize(texts.dropDuplicates(KEY).select(*KEY, F.posexplode(keys).alias("place", "key")))
-        answered = lookup(probes, self._levels(stage(probes.select("key").distinct())), "key", "left")
-        levels = answered.groupBy(KEY).agg(collect_in_order(F.coalesce("level", F.lit(0)), "place").alias("levels"))
-        return materialize(levels.select(*KEY, block_udf(lambda: score, "double")("levels").alias("score")))
-
-    def _levels(self, asked: Staged) -> DataFrame:
-        """``key`` and ``level`` for distinct keys. A shard with too many of them is copied to several tasks."""
-        n_shards = self._n_shards
-        copies = F.lit(max(ceil(asked.n_rows / (n_shards * self._keys_per_shard)), 1))
-
-        @F.arrow_udf("bigint")
-        def shard(keys: pa.Array) -> pa.Array:
-            return pa.array(shard_of(keys.to_numpy().view(np.uint64), n_shards))
-
-        def answer(questions: pa.Table, held: pa.Table) -> pa.Table:
-            words = np.frombuffer(b"".join(held["bits"].to_pylist()), np.uint64)
-            levels = read_levels(words, np.array([0, len(words)]), questions["key"].to_numpy().view(np.uint64))
-            return pa.table({"key": questions["key"], "level": levels}).filter(pa.array(levels > 0))
-
-        routed = asked.df.select("key", shard("key").alias("shard"), piece_of("key", copies).alias("copy"))
-        copied = self._filter.df.withColumn("copy", every_piece(copies))
-        meetings = routed.groupBy("shard", "copy").cogroup(copied.groupBy("shard", "copy"))
-        return meetings.applyInArrow(answer, "key bigint, level tinyint")
+        """Hash the texts into bundles. Each asks every shard for its distinct keys, and is scored with the answers."""
+        order, unigrams, n_shards = self._order, self.unigrams, self._n_shards
+
+        def ask(bundle: pa.Table) -> pa.Table:
+            keys, _ = count_ngrams(bundle["text"].combine_chunks(), order)
+            questions = pa.table(_by_shard(keys, n_shards))
+            return questions.append_column("bundle", pa.repeat(bundle["bundle"][0], len(questions)))
+
+        def score(bundle: pa.Table, answers: pa.Table) -> pa.Table:
+            keys, offsets = ngram_keys(bundle["text"].combine_chunks(), order)
+            in_key_order = pc.list_flatten(answers.sort_by("shard")["levels"]).to_numpy()
+            counts = expected_counts(in_key_order)[np.unique(keys, return_inverse=True)[1]]
+            return bundle.select(KEY).append_column("score", [log_probabilities(counts, offsets, unigrams)])
+
+        n_tokens = texts.agg(total(block_udf(lambda: word_counts, "bigint")("text") + 1)).first()[0]
+        n_bundles = max(ceil(order * n_tokens / self._keys_per_shard), 1)
+        bundled = texts.select(*KEY, "text", piece_of(F.struct(*KEY), F.lit(n_bundles)).alias("bundle"))
+        bundles = bundled.dropDuplicates(KEY).groupBy("bundle")
+        questions = bundles.applyInArrow(ask, "shard bigint, keys array<bigint>, bundle int")
+        answers = materialize(self._answers(questions, n_copies=ceil(n_bundles / n_shards))).groupBy("bundle")
+        return materialize(bundles.cogroup(answers).applyInArrow(score, "id bigint, version bigint, score double"))
+
+    def _answers(self, questions: DataFrame, n_copies: int) -> DataFrame:
+        """The ``levels`` of each question's keys. Bundles are dealt to copies of a shard, which bounds its task."""
+
+        def answer(asked: pa.Table, held: pa.Table) -> pa.Table:
+            words, keys = np.frombuffer(b"".join(held["bits"].to_pylist()), np.uint64), asked["keys"].combine_chunks()
+            levels = read_levels(words, np.array([0, len(words)]), keys.flatten().to_numpy().view(np.uint64))
+            lists = pa.ListArray.from_arrays(offsets_of(keys.value_lengths().to_numpy()), levels)
+            return asked.select(["bundle", "shard"]).append_column("levels", lists)
+
+        dealt = questions.withColumn("copy", F.col("bundle") % n_copies).groupBy("shard", "copy")
+        copied = self._filter.df.withColumn("copy", every_piece(F.lit(n_copies))).groupBy("shard", "copy")
+        return dealt.cogroup(copied).applyInArrow(answer, "bundle int, shard bigint, levels array<tinyint>")
 
     def _base_scores(self, texts: DataFrame) -> DataFrame:
         """Frequent words are looked up where the text is, and only the others are joined to their counts."""
@@ -148,7 +150,8 @@ class LanguageModel:
             logs = np.append(np.log10(unigrams.probability(frequent.value["count"].to_numpy())), 0)
             rare = np.flatnonzero(places < 0)
             rare = rare[np.argsort(rows[rare], kind="stable")]
-            rare_words = pa.ListArray.from_arrays(np.searchsorted(rows[rare], np.arange(len(block) + 1)), words.take(rare))
+            bounds = np.searchsorted(rows[rare], np.arange(len(block) + 1))
+            rare_words = pa.ListArray.from_arrays(bounds, words.take(rare))
             columns = {"n_tokens": np.bincount(rows), "subtotal": np.bincount(rows, logs[places]), "rare": rare_words}
             return pa.record_batch(columns).to_struct_array()
 
@@ -191,10 +194,7 @@ def _build_filter(texts: DataFrame, order: int, n_shards: int) -> Staged:
         counted = (count_ngrams(block["text"], order) for block in text_blocks(batches))
         while several := list(islice(counted, _BLOCKS_PER_SUBTOTAL)):
             keys, counts = sum_by_key(*map(np.concatenate, zip(*several, strict=True)))
-            shards = shard_of(keys, n_shards)
-            bounds = np.append(np.flatnonzero(changes(shards)), len(keys))
-            lists = [pa.ListArray.from_arrays(bounds, values) for values in (keys.view(np.int64), counts.astype(np.int32))]
-            yield pa.record_batch([shards[bounds[:-1]], *lists], ["shard", "keys", "counts"])
+            yield _by_shard(keys, n_shards, counts=counts.astype(np.int32))
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
@@ -204,4 +204,14 @@ def _build_filter(texts: DataFrame, order: int, n_shards: int) -> Staged:
         yield pa.record_batch({"shard": batch["shard"][:1], "bits": [build_shard(keys, counts).tobytes()]})
 
     routed = spread(texts.mapInArrow(subtotals, "shard bigint, keys array<bigint>, counts array<int>"), "shard")
-    return stage(routed.groupBy("shard").applyInArrow(build, "shard bigint, bits binary"), n_bytes=total(F.length("bits")))
+    shards = routed.groupBy("shard").applyInArrow(build, "shard bigint, bits binary")
+    return stage(shards, n_bytes=total(F.length("bits")))
+
+
+def _by_shard(keys: np.ndarray, n_shards: int, **beside: np.ndarray) -> pa.RecordBatch:
+    """One row per ``shard``, with its part of the ascending ``keys`` and of the arrays ``beside`` them."""
+    shards = shard_of(keys, n_shards)
+    bounds = np.append(np.flatnonzero(changes(shards)), len(keys))
+    columns = {"keys": keys.view(np.int64)} | beside
+    lists = {name: pa.ListArray.from_arrays(bounds, values) for name, values in columns.items()}
+    return pa.record_batch({"shard": shards[bounds[:-1]]} | lists)

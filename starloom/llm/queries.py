@@ -43,7 +43,7 @@ def standard_toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
 
 
 def round_trip(docs: DataFrame) -> DataFrame:
-    """Per row: ``doc_id``, ``n_tokens``, digests of the ids and of their decoding, the ``ids`` and their ``offsets``."""
+    """Per row: ``doc_id``, ``n_tokens``, digests of the ids and of their decoding, ``ids`` and ``offsets``."""
     return docs.select(doc_id(), PieceTokenizer(docs.sparkSession).round_trip("text").alias("pieces")).select(
         "doc_id",
         F.size("pieces.ids").cast("bigint").alias("n_tokens"),
@@ -123,8 +123,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = read_corpus_table(spark, data_dir), is_held_out(LANGUAGE_MODEL_FOLDS)
     model = LanguageModel(docs.where(~held_out))
     train_tokens = F.lit(model.unigrams.n_tokens).cast("bigint").alias("train_tokens")
-    scores = model.score(docs)
-    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
+    scores = model.score(docs).withColumn("held_out", held_out)
+    return scores.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
