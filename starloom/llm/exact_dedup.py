@@ -33,6 +33,9 @@ PAGE_BYTES = 2**20
 # This bounds the directory, which is broadcast. Buckets that are still overfull only take their owners longer.
 MOST_BITS = 22
 
+# A shuffle cannot have millions of partitions, so beyond this many buckets an owner takes several in a row.
+MOST_OWNERS = 2**17
+
 _ROW_BYTES = 64
 _SPARE_BITS = 4
 _ENTRY = ["key", "link"]
@@ -43,7 +46,7 @@ Hash = Callable[[Column], Column]
 
 @dataclass(frozen=True)
 class TextIndex:
-    """The index in ``folder``: a directory of ``2 ** depth`` slots, and one Parquet file per bucket."""
+    """The index in ``folder``: a directory of ``2 ** depth`` slots, and one Parquet file per owner."""
 
     spark: SparkSession
     folder: str
@@ -78,7 +81,7 @@ class TextIndex:
             spark.createDataFrame(slots).write.parquet(f"{folder}/directory")
 
             entries, copies = _fold_overflow(rows, loads.df, loads.figures["n_hot"])
-            owned = index._with_bucket(entries).repartitionById(int(directory[-1]) + 1, F.col("bucket"))
+            owned = _dealt_to_owners(index._with_bucket(entries), n_buckets=int(directory[-1]) + 1)
             _chained(owned, ["key"]).write.parquet(f"{folder}/buckets")
             heads = index._buckets().dropna(subset="page").select(*_ON_PAGE, "link", "keep_id")
             settled = lookup(copies, heads, _ON_PAGE).select(*_ENTRY, "doc_id", "keep_id", "kept")
@@ -176,6 +179,11 @@ def _fold_overflow(rows: DataFrame, loads: DataFrame, n_hot: int) -> tuple[DataF
     return entries, folded.where(~F.col("kept")).select(*_ON_PAGE, "doc_id", "kept")
 
 
+def _dealt_to_owners(rows: DataFrame, n_buckets: int) -> DataFrame:
+    per_owner = ceil(n_buckets / MOST_OWNERS)
+    return rows.repartitionById(ceil(n_buckets / per_owner), F.expr(f"int(bucket div {per_owner})"))
+
+
 def _chained(rows: DataFrame, chain_key: Sequence[str]) -> DataFrame:
     """Add each row's ``link``, the place of its text in its chain, with ``keep_id`` and ``kept``; empty the copies."""
     ordered = rows.sortWithinPartitions(*chain_key, F.desc_nulls_last("doc_id"))
