@@ -103,9 +103,9 @@ def _with_shared_anchor(stretches: DataFrame, pieces_per_group: int) -> Staged:
 def _pieces(fragments: DataFrame, stretches: DataFrame, window: int) -> DataFrame:
     """The ``text`` of each stretch, with its place in its document and the ``group`` of its anchor and salt."""
     stretch = F.struct("start", "n_windows", "anchor", "salts", "magnitude")
-    fragment = F.struct(*_FRAGMENT).alias("fragment")
+    # With one key of exactly the same type on both sides, the join needs no shuffles beyond those of its inputs.
+    fragment = F.struct(*_FRAGMENT).cast("struct<id:bigint,version:bigint,offset:int>").alias("fragment")
     per_fragment = stretches.groupBy(fragment).agg(F.sort_array(F.collect_set(stretch)).alias("stretches"))
-    # Joined column by column, Spark would drop a constant offset from the keys and shuffle the texts a second time.
     joined = fragments.select(fragment, "text").dropDuplicates(["fragment"]).join(per_fragment, "fragment")
     cut = joined.select("fragment.*", "text", F.inline("stretches"))
     offset = (F.col("offset") + F.col("start")).alias("offset")
