@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.sides import attach_to_pairs, is_side
-from starloom.operators.skew import BROADCAST_IDS, lookup, n_pieces, piece_of
+from starloom.operators.skew import lookup, lookup_counted, n_pieces, piece_of
 from starloom.sources.scratch import materialize
 
 NEIGHBOURS_PER_ROW = 4_096
@@ -49,6 +49,5 @@ class RatingGraph:
         If ``at_most`` proves the senders to be few, the links are not shuffled.
         """
         links, values = self.links.where(is_side(side)), values.select("node", "value")
-        are_few = at_most is not None and at_most <= BROADCAST_IDS
-        sent = links.join(F.broadcast(values), "node") if are_few else lookup(links, values, "node")
+        sent = lookup(links, values, "node") if at_most is None else lookup_counted(links, values, "node", at_most)
         return sent.selectExpr("explode(neighbours) AS node", "value")

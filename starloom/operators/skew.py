@@ -28,6 +28,15 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return joined.drop("_route")
 
 
+def lookup_counted(
+    rows: DataFrame, table: DataFrame, on: str | list[str], at_most: int, how: str = "inner"
+) -> DataFrame:
+    """:func:`lookup` in a ``table`` proven to have ``at_most`` short rows. If that is few, ``rows`` is only scanned."""
+    if at_most <= BROADCAST_IDS:
+        return rows.join(F.broadcast(table), on, how)
+    return lookup(rows, table, on, how)
+
+
 def rows_with_ids(rows: DataFrame, ids: DataFrame, at_most: int) -> DataFrame:
     """A semi join to ``ids``, a list proven to have ``at_most`` rows. If that is few, ``rows`` is only scanned."""
     if at_most <= BROADCAST_IDS:
