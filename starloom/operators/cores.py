@@ -6,23 +6,24 @@ The core is what remains when the filter is repeated until nothing changes. It i
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.concurrency import side_by_side
 from starloom.defaults import MIN_RATINGS
 from starloom.operators.cleaning import drop_thin, fewest_ratings, with_activity
 from starloom.operators.profiling import density
-from starloom.operators.sides import is_side, one_side, pairs_among, rating_counts
-from starloom.operators.skew import rows_with_ids
-from starloom.schema import PAIR, SIDE_ID, SIDES
+from starloom.operators.sides import both_ends, is_side, one_side, pairs_among, rating_counts
+from starloom.operators.skew import lookup_counted
+from starloom.schema import PAIR, PARTNERS, SIDE_ID, SIDES
 from starloom.sources.outputs import small_table
 from starloom.sources.scratch import Staged, materialize, stage
 
+# An id is counted once for every threshold ``k`` that it is still in the running for.
+_COUNTED = [*SIDE_ID, "k"]
+
 
 class PeelingStep(NamedTuple):
     """What is left after one removal of thin users and then of thin items."""
@@ -63,16 +64,22 @@ def core_additions(core: DataFrame, pairs: DataFrame, k: int = MIN_RATINGS) -> D
 
 
 def core_sweep(pairs: DataFrame, thresholds: Sequence[int]) -> DataFrame:
-    """The shape of a stored table's core for every ``k`` of ``thresholds``, beside the size of its single pass."""
-    graded = materialize(with_activity(pairs).select(*PAIR, fewest_ratings().alias("fewest")))
+    """The shape of a stored table's core for every ``k`` of ``thresholds``, beside the size of its single pass.
 
-    def shape(k: int) -> tuple[int, ...]:
-        single_pass, *_, core = peel(graded.where(F.col("fewest") >= k), k).trace
-        return k, core.n_ratings, core.n_users, core.n_items, single_pass.n_ratings
+    An id has one count per ``k``, so all cores are peeled in the same scans of the pairs.
+    """
+    ks = sorted(set(thresholds))
+    graded = with_activity(pairs).select(*PAIR, fewest_ratings().alias("fewest"))
+    passing = materialize(graded.where(F.col("fewest") >= ks[0]))
+    per_k = passing.withColumn("k", F.explode(F.lit(ks))).where(F.col("fewest") >= F.col("k"))
+    live = _stage_counts(both_ends(per_k, "k").groupBy(_COUNTED).agg(F.count("*").alias("n_ratings")))
+    single_passes = materialize(live.df.groupBy("k").agg(_sizes()["n_ratings"].alias("n_single_pass")))
+    while live.figures["n_thin"]:
+        live = _peeled_once(passing, live, ks[-1])
 
-    spark = pairs.sparkSession
-    rows = side_by_side(spark, [partial(shape, k) for k in thresholds], at_once=len(thresholds))
-    shapes = small_table(spark, rows, "k int, n_ratings bigint, n_users bigint, n_items bigint, n_single_pass bigint")
+    cores = live.df.groupBy("k").agg(*[size.alias(name) for name, size in _sizes().items()])
+    asked = small_table(pairs.sparkSession, zip(ks), "k int")
+    shapes = asked.join(cores, "k", "left").join(single_passes, "k", "left").fillna(0)
     return shapes.select("k", "n_ratings", "n_users", "n_items", density("n_ratings").alias("density"), "n_single_pass")
 
 
@@ -82,19 +89,18 @@ def peel(pairs: DataFrame, k: int = MIN_RATINGS, exempt: DataFrame | None = None
     Only a count per remaining id is kept, and each step subtracts the pairs of the ids that just left. The stored
     table ``pairs`` is merely scanned for those, and rewritten only when half of its ids are gone.
     """
-    counts = rating_counts(pairs)
-    live = _stage_counts(counts if exempt is None else counts.join(exempt, SIDE_ID, "left_anti"), k)
+    counts = rating_counts(pairs).withColumn("k", F.lit(k))
+    live = _stage_counts(counts if exempt is None else counts.join(exempt, SIDE_ID, "left_anti"))
     n_stored_ids = live.n_rows
 
     def remaining_pairs() -> DataFrame:
-        return pairs_among(pairs, live.df if exempt is None else live.df.union(exempt))
+        return pairs_among(pairs, live.df if exempt is None else live.df.drop("k").union(exempt))
 
     sizes = [live.figures]
     while live.figures["n_thin"]:
         if 2 * live.n_rows <= n_stored_ids:
             pairs, n_stored_ids = materialize(remaining_pairs()), live.n_rows
-        previous, live = live, _stage_counts(_remove_thin(pairs, live, k), k)
-        previous.discard()
+        live = _peeled_once(pairs, live, k)
         sizes.append(live.figures)
 
     trace = [
@@ -104,29 +110,37 @@ def peel(pairs: DataFrame, k: int = MIN_RATINGS, exempt: DataFrame | None = None
     return Peeling(remaining_pairs(), trace)
 
 
-def _stage_counts(counts: DataFrame, k: int) -> Staged:
-    return stage(
-        counts,
-        n_ratings=F.expr("coalesce(sum(if(side = 'user', n_ratings, 0)), 0)"),
-        n_users=F.count_if(is_side("user")),
-        n_items=F.count_if(is_side("item")),
-        n_thin=F.count_if(F.col("n_ratings") < k),
-    )
+def _sizes() -> dict[str, Column]:
+    return {
+        "n_ratings": F.expr("coalesce(sum(if(side = 'user', n_ratings, 0)), 0)"),
+        "n_users": F.count_if(is_side("user")),
+        "n_items": F.count_if(is_side("item")),
+    }
+
+
+def _is_thin() -> Column:
+    return F.expr("n_ratings < k")
+
+
+def _stage_counts(counts: DataFrame) -> Staged:
+    return stage(counts, n_thin=F.count_if(_is_thin()), **_sizes())
 
 
-def _remove_thin(pairs: DataFrame, live: Staged, k: int) -> DataFrame:
-    """The counts after the thin users have left, and then the items that are thin without them."""
-    is_thin = F.col("n_ratings") < k
+def _peeled_once(pairs: DataFrame, live: Staged, largest_k: int) -> Staged:
+    """Replace ``live`` by the counts after the thin users have left, and then the items that are thin without them."""
+    is_thin = _is_thin()
     # Besides the ids that are thin already, only the items of thin users can become so.
-    most_leaving = live.figures["n_thin"] * k
+    most_leaving = live.figures["n_thin"] * largest_k
 
     def recounted(counts: DataFrame, side: str, leaving: DataFrame) -> DataFrame:
-        lost = rows_with_ids(pairs, leaving, most_leaving)
-        losses = lost.selectExpr(f"'{side}' AS side", f"{SIDES[side]} AS id", "-1 AS n_ratings")
-        # A join would add this filter to just one use of the result, and Spark would then shuffle twice.
-        entries = counts.where(is_side(side)).union(losses).where("id IS NOT NULL")
-        return entries.groupBy(SIDE_ID).agg(F.expr("sum(n_ratings) AS n_ratings")).where("n_ratings > 0")
-
-    items = recounted(live.df, "item", leaving=one_side(live.df.where(is_thin), "user"))
-    users = recounted(live.df.where(~is_thin), "user", leaving=one_side(items.where(is_thin), "item"))
-    return users.union(items.where(~is_thin))
+        lost = lookup_counted(pairs.select(PAIR), leaving, PARTNERS[side], most_leaving)
+        losses = lost.selectExpr(f"'{side}' AS side", f"{SIDES[side]} AS id", "k", "-1 AS n_ratings")
+        # A join would add these filters to just one use of the result, and Spark would then shuffle twice.
+        entries = counts.where(is_side(side)).unionByName(losses).where("id IS NOT NULL AND k IS NOT NULL")
+        return entries.groupBy(_COUNTED).agg(F.expr("sum(n_ratings) AS n_ratings")).where("n_ratings > 0")
+
+    items = recounted(live.df, "item", leaving=one_side(live.df.where(is_thin), "user", "k"))
+    users = recounted(live.df.where(~is_thin), "user", leaving=one_side(items.where(is_thin), "item", "k"))
+    remaining = _stage_counts(users.union(items.where(~is_thin)))
+    live.discard()
+    return remaining

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starloom.operators.biases import fit_biases
 from starloom.operators.components import connected_components
 from starloom.operators.core_decomposition import core_numbers
-from starloom.operators.cores import core_additions, peel
+from starloom.operators.cores import core_additions, core_sweep, peel
 from starloom.operators.graph import RatingGraph
 from starloom.operators.sides import rating_counts
 from starloom.queries import graph
@@ -36,6 +36,14 @@ def test_the_trace_of_an_empty_core_ends_with_a_step_that_removes_nothing(spark)
     assert peeling.core.isEmpty()
 
 
+def test_cores_that_are_peeled_together_are_those_peeled_alone(spark):
+    pairs, thresholds = skewed_pairs(2, n_users=300, n_draws=900) + chain("c", 8, width=3), [4, 1, 3, 2, 500]
+    cores = {k: brute_force.k_core(pairs, k) for k in thresholds}
+    expected = [(k, len(core), *(len({pair[end] for pair in core}) for end in (0, 1))) for k, core in cores.items()]
+    assert len({size for _, size, *_ in expected}) == len(thresholds)
+    assert_rows(core_sweep(pairs_table(spark, pairs), thresholds).drop("density", "n_single_pass"), expected)
+
+
 def test_one_new_pair_can_pull_a_whole_block_into_the_core(spark):
     old = block("old")
     grown = [*old, *block("new"), ("old-user0", "new-item0"), ("old-user0", "rare")]
