@@ -23,7 +23,7 @@ from starloom.functions.aggregates import total
 from starloom.llm.batches import block_slices
 from starloom.llm.corpus import doc_id, freeing_shuffles, whole_text
 from starloom.llm.kernels.ragged import changes, offsets_of
-from starloom.operators.skew import BROADCAST_IDS, lookup, n_pieces, piece_of, spread
+from starloom.operators.skew import lookup, lookup_counted, n_pieces, piece_of, spread
 from starloom.sources.files import Folder
 from starloom.sources.scratch import materialize, scratch_path, stage
 
@@ -170,7 +170,7 @@ def _grow_directory(loads: DataFrame, whole_load: int, bucket_bytes: int) -> np.
 def _fold_overflow(rows: DataFrame, loads: DataFrame, n_hot: int) -> tuple[DataFrame, DataFrame]:
     """The rows that go on to their buckets, and the copies that an overflow page has found among the others."""
     hot = loads.where(F.col("pages") > 1).select("key", "pages")
-    sized = rows.join(F.broadcast(hot), "key", "left") if n_hot <= BROADCAST_IDS else lookup(rows, hot, "key", "left")
+    sized = lookup_counted(rows, hot, "key", n_hot, "left")
     overflowing = sized.where(F.col("pages").isNotNull() & F.lit(n_hot > 0))
     paged = overflowing.select("key", "doc_id", "row", piece_of("doc_id", F.col("pages")).alias("page"))
     folded = materialize(_chained(spread(paged, "key", "page"), ["key", "page"]).withColumnRenamed("link", "page_link"))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.running import with_running_total_per_group
-from starloom.operators.skew import BROADCAST_IDS, lookup
+from starloom.operators.skew import lookup, lookup_counted
 from starloom.sources.scratch import materialize, stage
 
 SYSTEM = "system"
@@ -84,9 +84,7 @@ def _parts(rows: DataFrame, part_chars: int) -> DataFrame:
     long = stage(sizes.where(F.col("size") > part_chars).select("conversation"))
 
     def against_long(how: str) -> DataFrame:
-        if long.n_rows <= BROADCAST_IDS:
-            return rows.join(F.broadcast(long.df), "conversation", how)
-        return lookup(rows, long.df, "conversation", how)
+        return lookup_counted(rows, long.df, "conversation", long.n_rows, how)
 
     whole = against_long("left_anti").groupBy("conversation").agg(in_order)
     whole = whole.withColumns({"part": F.lit(0).cast("bigint"), "speakers": F.array_distinct("turns.speaker")})
