@@ -2,11 +2,11 @@
 
 A writer is taken to have meant some plain text and passed it through a noisy channel. Every written character offers
 a few readings at a cost, which makes a lattice, and the path with the least cost of channel and language model
-together is what was meant. Text without any sign of disguise is left as it is.
+together is what was meant. No path is pruned: a character has at most six readings, so the states are few anyway. Text
+without any sign of disguise is left as it is.
 """
 
 from functools import lru_cache
-from heapq import nsmallest
 
 import numpy as np
 import pyarrow as pa
@@ -42,10 +42,12 @@ SPACERS = b" .-_*/"
 # These follow words so often that they are no sign of disguise there.
 _CLOSING_MARKS = b"!|+*"
 
+# So many stars in a row are an ornament, not hidden vowels.
+_ORNAMENT = b"****"
+
 # The channel's costs, as negative natural logarithms. A doubled letter is mostly meant; a third one hardly ever is.
 _STAND_IN, _DOUBLING, _STRETCHING, _SPACER, _PUNCTUATION = 2.0, 4.0, 0.5, 1.0, 3.0
 
-_MOST_PATHS = 16
 _REMEMBERED_PASSAGES = 2**15
 
 # The model's symbols: a word break, a to z, any digit, and four classes of other letters.
@@ -124,11 +126,11 @@ class Restorer:
             may_be_spacer = byte in SPACERS and _between_lone_characters(written, at)
             is_repeat = at > 0 and written[at - 1] == byte
             repeating = _STRETCHING if bytes([byte] * 3) in written[max(at - 2, 0) : at + 2] else _DOUBLING
-            steps = []
+            readings, steps = self._readings[byte][: 1 if _in_ornament(written, at) else None], []
             for state, (cost, output) in paths.items():
                 if may_be_spacer:
                     steps.append((state, cost + _SPACER, output))
-                for meant, symbol, price in self._readings[byte]:
+                for meant, symbol, price in readings:
                     if symbol == _SILENT or symbol == state == _BREAK:
                         steps.append((state, cost + price * (not is_repeat), (output, meant)))
                         continue
@@ -140,8 +142,6 @@ class Restorer:
             for state, cost, output in steps:
                 if state not in paths or cost < paths[state][0]:
                     paths[state] = cost, output
-            if len(paths) > _MOST_PATHS:
-                paths = dict(nsmallest(_MOST_PATHS, paths.items(), key=lambda path: path[1][0]))
 
         last = min(paths, key=lambda state: paths[state][0] + (state and costs[state * N_SYMBOLS + _BREAK]))
         output, backwards = paths[last][1], bytearray()
@@ -159,6 +159,10 @@ def _readings_of(byte: int) -> list[tuple[int, int, float]]:
     return [literal, *[(letter, int(_SYMBOL_OF[letter]), _STAND_IN) for letter in letters]]
 
 
+def _in_ornament(written: bytes, at: int) -> bool:
+    return _ORNAMENT in written[max(at + 1 - len(_ORNAMENT), 0) : at + len(_ORNAMENT)]
+
+
 def _between_lone_characters(written: bytes, at: int) -> bool:
     beyond = written[max(at - 2, 0) : max(at - 1, 0)], written[at + 2 : at + 3]
     return 0 < at < len(written) - 1 and not any(neighbour.isalnum() for neighbour in beyond)

@@ -1,7 +1,12 @@
 """The insults here, and their deliberately corrupted spellings, are made up for the tests."""
 
+from itertools import product
+
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from starloom.llm.kernels.lattice import LEETSPEAK, N_SYMBOLS, ORDER, Restorer
 from starloom.llm.toxicity import ToxicityModel
 from starloom.sources.outputs import small_table
 from tests.llm.corpora import ODD_ROWS, documents, prose, whole_rows
@@ -35,12 +40,26 @@ def model(spark):
 
 
 def test_disguises_are_undone_and_ordinary_text_is_only_lower_cased(spark, model):
-    ordinary = ["Room 101 costs $45, or 3.50 a day!", "Ruß déjà", "", "a b", "x", "y"]
+    ordinary = ["Room 101 costs $45, or 3.50 a day!", "Ruß déjà", "", "a b", "x", "y", "Baba" + "*" * 9_000]
     expected = DISGUISES | {text: text.lower() for text in ordinary}
     texts = small_table(spark, zip(expected), "text string").coalesce(1)
     assert dict(texts.select("text", model.restore("text")).collect()) == expected
 
 
+@pytest.mark.parametrize("seed", range(5))
+def test_the_restored_word_is_the_cheapest_of_all_its_readings(seed):
+    costs = np.random.default_rng(seed).exponential(9, N_SYMBOLS**ORDER).astype(np.float32)
+    written = "m1013141517k"
+
+    def cost_of(reading):
+        symbols = [0] * (ORDER - 1) + [27 if each.isdigit() else ord(each) - ord("a") + 1 for each in reading] + [0]
+        grams = np.lib.stride_tricks.sliding_window_view(symbols, ORDER) @ N_SYMBOLS ** np.arange(ORDER)[::-1]
+        return costs[grams].sum() + 2 * sum(map(str.__ne__, reading, written))
+
+    cheapest = min(product(*[each + LEETSPEAK.get(each, "") for each in written]), key=cost_of)
+    assert Restorer(costs)(pa.array([written])).to_pylist() == ["".join(cheapest)]
+
+
 def test_unseen_texts_are_toxic_with_an_insult_in_any_disguise_and_at_any_depth(spark, model):
     insults = [disguise for disguise, meant in DISGUISES.items() if any(word in meant for word in INSULTS)]
     toxic = [f"{prose(at, 30)} {insult} {prose(at + 1, 9)}" for at, insult in enumerate(insults + INSULTS)]
