@@ -43,8 +43,13 @@ def is_held_out(folds: int) -> Column:
 
 def pick_rows(docs: DataFrame, picks: DataFrame, details: Sequence[Column] = ()) -> DataFrame:
     """One whole row of ``docs`` for every row of ``picks``, which names it by :data:`KEY`."""
+    return with_picked_row(docs, picks.select(KEY), details).select("row.*")
+
+
+def with_picked_row(docs: DataFrame, picks: DataFrame, details: Sequence[Column] = ()) -> DataFrame:
+    """``picks`` with the struct ``row``: the whole row of ``docs`` that each names by :data:`KEY`."""
     keyed = docs.select(*key_columns(*details), F.struct("*").alias("row"))
-    return top_per_group(keyed, KEY, KEY, 1).join(picks.select(KEY), KEY).select("row.*")
+    return top_per_group(keyed, KEY, KEY, 1).join(picks, KEY)
 
 
 @contextmanager

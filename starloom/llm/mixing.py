@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starloom.defaults import SEED
 from starloom.functions.aggregates import total
 from starloom.llm.batches import block_udf
-from starloom.llm.corpus import KEY, doc_id, key_columns, pick_rows, whole_text
+from starloom.llm.corpus import KEY, doc_id, key_columns, pick_rows, whole_text, with_picked_row
 from starloom.llm.kernels.hashing import word_counts
 from starloom.llm.running import with_running_total, with_running_total_per_group
 from starloom.operators.ranking import with_position
@@ -60,9 +60,21 @@ class FairMix:
         return allotted.select("doc_id", "size", "source_size", "target", "taken", "origin.source")
 
     def documents(self) -> DataFrame:
-        """The rows of ``docs`` with all their columns, each as often as it is drawn."""
+        """The rows of ``docs`` with all their columns, each as often as it is drawn, in no particular order."""
         return pick_rows(self._docs, self._schedule, [_origin()])
 
+    def shards(self, n_shards: int) -> DataFrame:
+        """:meth:`documents` in the order of the schedule, cut into ``n_shards`` partitions of about as many words.
+
+        Written out, they are files that a trainer can read one after the other, each with the target proportions.
+        """
+        if n_shards < 1:
+            raise ValueError("a mix needs at least one shard")
+        n_words = self._schedule.agg(F.max("words_served")).first()[0] or 1
+        drawn = with_picked_row(self._docs, self._schedule.select(*KEY, "words_served"), [_origin()])
+        shard = ((F.col("words_served") - 1) / n_words * n_shards).cast("int")
+        return drawn.repartitionById(n_shards, shard).sortWithinPartitions("words_served").select("row.*")
+
 
 def _origin() -> Column:
     """The source in a form that is never null and sorts a null source last."""

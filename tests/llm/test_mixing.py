@@ -1,6 +1,7 @@
 from collections import Counter
 from itertools import accumulate
 
+import pyarrow.parquet as pq
 import pytest
 
 from starloom.llm.mixing import FairMix
@@ -62,8 +63,20 @@ def test_every_prefix_of_the_mix_has_the_named_proportions(spark, rows):
     assert sum(first.doc_id > second.doc_id for first, second in zip(order, order[1:], strict=False)) > 100
 
 
+def test_shards_are_files_of_equal_size_in_the_order_of_the_schedule(spark, rows, tmp_path):
+    mix = standard_mix(documents(spark, rows))
+    mix.shards(4).write.parquet(str(tmp_path / "mix"))
+    files = [pq.read_table(path).to_pylist() for path in sorted((tmp_path / "mix").glob("part-*"))]
+    order = [draw.doc_id for draw in mix.schedule().orderBy("words_served").collect()]
+    assert [row["doc_id"] for file in files for row in file] == order
+    sizes = [sum(len(words_of(row["text"])) for row in file) for file in files]
+    assert sizes == pytest.approx([sum(sizes) / 4] * 4, abs=19)
+
+
 def test_odd_rows(odd_docs):
-    assert_standard_mix_of(ODD_ROWS, standard_mix(odd_docs).allotments().collect())
+    mix = standard_mix(odd_docs)
+    assert_standard_mix_of(ODD_ROWS, mix.allotments().collect())
+    assert_rows(mix.shards(3), mix.documents().collect())
 
 
 def test_a_budget_beyond_the_supply_draws_every_row_with_words_in_every_epoch(odd_docs):
@@ -73,7 +86,7 @@ def test_a_budget_beyond_the_supply_draws_every_row_with_words_in_every_epoch(od
 
 def test_no_documents(no_docs):
     mix = standard_mix(no_docs)
-    assert mix.allotments().collect() == mix.documents().collect() == []
+    assert mix.allotments().collect() == mix.documents().collect() == mix.shards(2).collect() == []
     with pytest.raises(ValueError, match="weights"):
         FairMix(no_docs, [1, -1])
 
