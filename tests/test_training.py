@@ -74,7 +74,16 @@ def test_the_model_is_the_same_on_a_cluster_of_any_size(split, monkeypatch):
 
 
 def test_blocks_grow_in_number_and_in_size_with_the_ratings():
-    assert [block_count(n) for n in (0, 8_000, 56_000, 10**6, 10**8, 10**12)] == [1, 1, 7, 8, 80, 1_000]
+    assert [block_count(n) for n in (0, 8_000, 56_000, 10**6, 10**8, 10**12)] == [1, 1, 4, 4, 10, 1_000]
+
+
+def test_ten_times_the_ratings_send_no_more_than_ten_times_the_vectors():
+    def user_vectors_sent(n_ratings):
+        users, items = np.random.default_rng(0).integers(n_ratings // 16, size=(2, n_ratings))
+        n_blocks = block_count(n_ratings)
+        return np.count_nonzero(np.bincount(users * n_blocks + items % n_blocks))
+
+    assert user_vectors_sent(5_000_000) == pytest.approx(10 * user_vectors_sent(500_000), rel=0.01)
 
 
 @pytest.mark.parametrize("settings", [SMALL, IMPLICIT], ids=["explicit", "implicit"])
