@@ -5,7 +5,7 @@ from starloom.operators.cores import k_core
 from starloom.operators.profiling import matrix_profile, rating_distribution
 from starloom.operators.quality import ValidationError, validate, validate_minimum
 from tests.shops import NAN, block
-from tests.support import assert_rows, ratings_table
+from tests.support import assert_rows, final_plan, ratings_table
 
 # Someone who passes the threshold only thanks to three items that do not.
 CASCADE = [*block("b"), *(("loner", item) for item in ("b-item0", "b-item1", "x", "y", "z"))]
@@ -26,6 +26,16 @@ def test_the_single_pass_can_leave_a_user_thin_and_the_core_cannot(spark):
     assert_rows(k_core(ratings).select("user_id", "parent_asin"), block("b"))
 
 
+@pytest.mark.parametrize(("broadcast_ids", "n_broadcasts"), [(6, 2), (5, 1), (4, 0)])
+def test_active_ids_are_broadcast_by_their_number_however_many_rows_are_thin(
+    spark, as_if_large, monkeypatch, broadcast_ids, n_broadcasts
+):
+    monkeypatch.setattr("starloom.operators.skew.BROADCAST_IDS", broadcast_ids)
+    kept = drop_thin(ratings_table(spark, [*CASCADE, *((f"once{at}", "b-item0") for at in range(100))]))
+    assert final_plan(kept).count("BroadcastHashJoin") == n_broadcasts
+    assert_rows(kept.select("user_id", "parent_asin"), [*block("b"), ("loner", "b-item0"), ("loner", "b-item1")])
+
+
 def test_a_null_id_counts_as_one_value_in_the_profile(spark):
     assert_rows(matrix_profile(ratings_table(spark, [(None, "i"), (None, "j"), ("a", "i")])), [(3, 2, 2, 0.75, 0.25)])
 
