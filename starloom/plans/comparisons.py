@@ -93,15 +93,20 @@ def compare_splits(ratings: DataFrame, settings: Settings) -> DataFrame:
 def compare_options(ratings: DataFrame, variants: Sequence[TrainingOptions], settings: Settings) -> DataFrame:
     """Each of ``variants`` with the ``n_train``, ``n_test``, ``n_scored`` and ``rmse`` that it gives a stored table."""
 
+    def prepare(train_weight: float, seed: int) -> tuple[TrainingSet, DataFrame]:
+        split = random_split(ratings, 1 - train_weight, seed)
+        return TrainingSet(part(split, "train")), part(split, "test")
+
     def judged(options: TrainingOptions) -> tuple:
-        split = random_split(ratings, 1 - options.train_weight, options.seed)
-        training = TrainingSet(part(split, "train"))
+        training, test = prepared[options.train_weight, options.seed]
         model = training.fit(replace(settings, iterations=options.iterations, seed=options.seed))
-        trial = Trial.of(model, part(split, "test"))
+        trial = Trial.of(model, test)
         return *options, training.n_ratings, n_ratings - training.n_ratings, trial.n_scored, trial.rmse
 
     spark, n_ratings = ratings.sparkSession, ratings.count()
+    splits = list(dict.fromkeys((options.train_weight, options.seed) for options in variants))
     with scratch_scope(spark):
+        prepared = dict(zip(splits, side_by_side(spark, [partial(prepare, *split) for split in splits]), strict=True))
         rows = side_by_side(spark, [partial(judged, options) for options in variants])
     figures = "n_train bigint, n_test bigint, n_scored bigint, rmse double"
     return small_table(spark, rows, f"iterations int, train_weight double, seed int, {figures}")

@@ -10,6 +10,7 @@ from starloom.operators.quality import ValidationError
 from starloom.operators.splits import part, portable_split
 from starloom.operators.training import TrainingSet
 from starloom.plans import end_to_end
+from starloom.plans.comparisons import TrainingOptions, compare_options
 from starloom.plans.daily_loads import load_days
 from starloom.plans.export import export_lists
 from starloom.plans.ingest import ingest_reviews
@@ -95,6 +96,22 @@ def test_a_stopped_search_trains_only_what_is_left(spark, tmp_path, monkeypatch)
     assert fitted.count(POOR) == 2
 
 
+def test_options_with_the_same_split_prepare_it_once(spark, monkeypatch):
+    ratings, prepared = ratings_table(spark, planted_ratings()), []
+    variants = [TrainingOptions(iterations=1), TrainingOptions(iterations=1, seed=7), TrainingOptions(iterations=2)]
+    alone = compare_options(ratings, variants[-1:], GOOD).collect()
+
+    def counted(training):
+        prepared.append(training)
+        return TrainingSet(training)
+
+    monkeypatch.setattr("starloom.plans.comparisons.TrainingSet", counted)
+    together = compare_options(ratings, variants, GOOD).collect()
+    assert len(prepared) == 2
+    assert len({row.rmse for row in together}) == 3
+    assert_rows(together[-1:], alone, tolerance=1e-5)
+
+
 def test_only_a_better_model_is_promoted_and_only_once_it_is_whole(spark, tmp_path, monkeypatch):
     ratings, registry = ratings_table(spark, planted_ratings()), ModelRegistry(spark, str(tmp_path))
 
