@@ -5,6 +5,7 @@ from starloom.operators.factorization import VECTORS_SCHEMA, FactorModel, Settin
 from starloom.operators.recommend import approximate_top_items, distinctive_top_items, flatten, similar_items, top_items
 from starloom.operators.search import VectorIndex, search_within
 from starloom.sources.outputs import small_table
+from starloom.sources.scratch import materialize
 from tests import brute_force
 from tests.shops import AWKWARD_IDS
 from tests.support import assert_rows, vectors_table
@@ -37,6 +38,23 @@ def test_search_is_exact_with_ties_zeros_and_exclusions(spark, shelf_vectors):
     }
 
 
+def test_copies_of_many_shelves_hold_no_more_vectors_than_visit_them(spark, monkeypatch):
+    stored = []
+
+    def remembered(table):
+        stored.append(materialize(table))
+        return stored[-1]
+
+    monkeypatch.setattr("starloom.operators.search.materialize", remembered)
+    catalog = {f"i{at:02d}": np.array([1, 0]) for at in range(40)}
+    queries = {f"u{at}": np.array([1, 1]) for at in range(16)}
+    index = VectorIndex(vectors_table(spark, catalog), shelf_vectors=8, queries_per_task=2)
+    found = index.search(vectors_table(spark, queries), 1)
+
+    assert_rows(stored[-1].select("shelf", "copies"), [(shelf, 2) for shelf in range(1, 5)])
+    assert_rows(found.selectExpr("id", "inline(matches)"), [(name, "i00", 1.0) for name in queries])
+
+
 def test_approximate_search_stops_early_yet_misses_little(spark):
     draw = np.random.default_rng(1)
     catalog = {f"i{at}": vector for at, vector in enumerate(draw.gamma(1, size=(2_000, 16)).astype(np.float32))}
