@@ -72,13 +72,14 @@ class VectorIndex:
         if exclude is not None:
             exclude = lookup(exclude, self._shelved.select(F.col("id").alias("partner"), "shelf"), "partner")
         scanner_for = partial(ShelfScanner, n=n, decimals=decimals, max_cosine=max_cosine)
-        found = self._search_first_shelf(self._visits(queries, F.lit(0), exclude), scanner_for)
+        visits = queries.select("id", F.lit(0).alias("shelf"), "features")
+        found = self._search_first_shelf(self._with_excluded(visits, exclude), scanner_for)
         if not self._has_more_shelves:
             return found
 
         found = materialize(found.withColumn("reach", norm("features") * max_cosine * ROUNDING_SLACK))
-        onward = self._visits(self._with_promising_shelves(found, n, decimals), F.explode("shelves"), exclude)
-        lists = found.select("id", "matches").union(self._search_later_shelves(onward, scanner_for))
+        onward = self._promising_visits(found, n, decimals)
+        lists = found.select("id", "matches").union(self._search_later_shelves(onward, exclude, scanner_for))
         merged = found.select("id", "features").join(_best_of(lists, n), "id", "left")
         return merged.withColumn("matches", F.coalesce("matches", F.array()))
 
@@ -86,9 +87,8 @@ class VectorIndex:
         """Free the broadcast shelf, once no search result is needed any more."""
         self._first_shelf.destroy()
 
-    def _visits(self, queries: DataFrame, shelf: Column, exclude: DataFrame | None) -> DataFrame:
-        """Queries with a ``shelf`` and the ids ``excluded`` on it, of which there are no more than the shelf holds."""
-        visits = queries.select("id", shelf.alias("shelf"), "features")
+    def _with_excluded(self, visits: DataFrame, exclude: DataFrame | None) -> DataFrame:
+        """Add the ids ``excluded`` on the ``shelf`` of each visit, of which there are no more than the shelf holds."""
         if exclude is None:
             return visits.withColumn("excluded", F.lit(None).cast(ArrayType(self._id_type)))
         per_shelf = exclude.groupBy("id", "shelf").agg(F.collect_set("partner").alias("excluded"))
@@ -106,17 +106,23 @@ class VectorIndex:
         # Spreading by the id itself would be skipped after a join on it, which may have left few partitions.
         return spread(visits.drop("shelf"), F.xxhash64("id")).mapInArrow(match, schema)
 
-    def _with_promising_shelves(self, found: DataFrame, n: int, decimals: int | None) -> DataFrame:
-        """Add the later ``shelves`` that are within the ``reach`` of a query, given its ``matches`` from the first."""
+    def _promising_visits(self, found: DataFrame, n: int, decimals: int | None) -> DataFrame:
+        """Each query with every later ``shelf`` within its ``reach``, and the score ``to_beat`` from the first."""
         longest = self._shelved.where("shelf > 0").groupBy("shelf").agg(F.max("length").alias("length"))
         shelves = longest.agg(F.collect_list(F.struct("shelf", "length"))).scalar()
         to_beat = F.coalesce(F.get("matches", n - 1)["score"], F.lit(float("-inf")))
         margin = 0.0 if decimals is None else 10.0**-decimals
         promising = F.filter("shelves", lambda shelf: F.col("reach") * shelf["length"] + margin >= to_beat)
-        return found.withColumn("shelves", shelves).withColumn("shelves", promising["shelf"])
+        routed = found.withColumn("shelves", shelves).withColumn("shelves", promising["shelf"])
+        return routed.select("id", F.explode("shelves").alias("shelf"), "features", to_beat.alias("to_beat"))
 
-    def _search_later_shelves(self, visits: DataFrame, scanner_for: Callable[[pa.Table], ShelfScanner]) -> DataFrame:
-        """``id`` and ``matches`` per visit. A shelf with many visitors is copied, and they are dealt to the copies."""
+    def _search_later_shelves(
+        self, visits: DataFrame, exclude: DataFrame | None, scanner_for: Callable[[pa.Table], ShelfScanner]
+    ) -> DataFrame:
+        """Per visit, its ``id`` and those ``matches`` that can still enter the query's list.
+
+        A shelf with many visitors is copied, and they are dealt to the copies.
+        """
         copies = n_pieces(F.col("n_visits"), self._queries_per_task).alias("copies")
         demand = materialize(count_per(visits, "shelf", "n_visits").select("shelf", copies))
 
@@ -128,11 +134,12 @@ class VectorIndex:
         def match(queries: pa.Table, shelf: pa.Table) -> pa.Table:
             if not queries.num_rows:
                 return pa.table({})
-            return scanner_for(shelf).add_matches(queries).select(["id", "matches"])
+            return scanner_for(shelf).add_matches(queries).select(["id", "to_beat", "matches"])
 
-        dealt = by_copy(visits, piece_of("id", F.col("copies")))
+        dealt = by_copy(self._with_excluded(visits, exclude), piece_of("id", F.col("copies")))
         copied = by_copy(self._shelved.select("shelf", "id", "features"), every_piece(F.col("copies")))
-        return dealt.cogroup(copied).applyInArrow(match, self._with_matches(visits.select("id")))
+        found = dealt.cogroup(copied).applyInArrow(match, self._with_matches(visits.select("id", "to_beat")))
+        return found.select("id", F.filter("matches", lambda one: one["score"] >= F.col("to_beat")).alias("matches"))
 
     def _with_matches(self, columns: DataFrame) -> StructType:
         match = StructType().add("id", self._id_type).add("score", DoubleType())

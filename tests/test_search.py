@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 
 from starloom.operators.factorization import VECTORS_SCHEMA, FactorModel, Settings
+from starloom.operators.ranking import top_per_group
 from starloom.operators.recommend import approximate_top_items, distinctive_top_items, flatten, similar_items, top_items
 from starloom.operators.search import VectorIndex, search_within
 from starloom.sources.outputs import small_table
@@ -72,6 +73,21 @@ def test_approximate_search_stops_early_yet_misses_little(spark):
     assert 0.9 <= np.mean(hits) < 1
 
 
+def test_later_shelves_send_back_only_what_can_enter_a_list(spark, monkeypatch):
+    merged = []
+
+    def remembered(matches, *arguments):
+        merged.extend(row.match.id for row in matches.collect())
+        return top_per_group(matches, *arguments)
+
+    monkeypatch.setattr("starloom.operators.search.top_per_group", remembered)
+    catalog = {"longest": [2, 9], "worse": [1, 8], "also worse": [0, 7], "a tie": [2, 0]}
+    found = VectorIndex(vectors_table(spark, catalog), shelf_vectors=1).search(vectors_table(spark, {"u": [1, 0]}), 1)
+
+    assert sorted(merged) == ["a tie", "longest"]
+    assert_rows(found.selectExpr("inline(matches)"), [("a tie", 2.0)])
+
+
 def test_among_many_equal_vectors_the_smallest_other_ids_win(spark):
     vectors = {f"i{at:02d}": np.array([at % 3, 1]) for at in range(60)}
     found = search_within(vectors_table(spark, vectors), 4).collect()
