@@ -18,7 +18,7 @@ from starloom.functions.vectors import norm
 from starloom.kernels.top_scores import ROUNDING_SLACK, ShelfScanner
 from starloom.operators.ranking import top_per_group, with_position
 from starloom.operators.sides import count_per
-from starloom.operators.skew import every_piece, lookup, n_pieces, piece_of, spread
+from starloom.operators.skew import every_piece, lookup, lookup_counted, n_pieces, piece_of, spread
 from starloom.sources.scratch import materialize
 
 # A shelf is the part of a catalog that one task holds: at most this many vectors and this many numbers.
@@ -42,6 +42,7 @@ class VectorIndex:
         catalog = catalog.select("id", "features")
         size, width = catalog.agg(F.count("*"), F.max(F.size("features"))).first()
         shelf_size = min(shelf_vectors, SHELF_NUMBERS // (width or 1))
+        self._size = size
         self._has_more_shelves = size > shelf_size
         # Each task needs a copy of a shelf. The more shelves there are to keep the cores busy, the more queries a task
         # takes, up to as many as its shelf has vectors.
@@ -70,7 +71,7 @@ class VectorIndex:
         lets it skip the vectors that could only enter a list at a higher cosine.
         """
         if exclude is not None:
-            exclude = lookup(exclude, self._shelved.select(F.col("id").alias("partner"), "shelf"), "partner")
+            exclude = self._per_shelf(exclude)
         scanner_for = partial(ShelfScanner, n=n, decimals=decimals, max_cosine=max_cosine)
         visits = queries.select("id", F.lit(0).alias("shelf"), "features")
         found = self._search_first_shelf(self._with_excluded(visits, exclude), scanner_for)
@@ -87,12 +88,18 @@ class VectorIndex:
         """Free the broadcast shelf, once no search result is needed any more."""
         self._first_shelf.destroy()
 
+    def _per_shelf(self, exclude: DataFrame) -> DataFrame:
+        """The ids ``excluded`` per query and ``shelf``, of which there are no more than the shelf holds."""
+        shelves = self._shelved.select(F.col("id").alias("partner"), "shelf")
+        shelved = lookup_counted(exclude, shelves, "partner", self._size)
+        grouped = shelved.groupBy("id", "shelf").agg(F.collect_set("partner").alias("excluded"))
+        return materialize(grouped) if self._has_more_shelves else grouped
+
     def _with_excluded(self, visits: DataFrame, exclude: DataFrame | None) -> DataFrame:
-        """Add the ids ``excluded`` on the ``shelf`` of each visit, of which there are no more than the shelf holds."""
+        """Add the ids that are ``excluded`` on the ``shelf`` of each visit."""
         if exclude is None:
             return visits.withColumn("excluded", F.lit(None).cast(ArrayType(self._id_type)))
-        per_shelf = exclude.groupBy("id", "shelf").agg(F.collect_set("partner").alias("excluded"))
-        return visits.join(per_shelf, ["id", "shelf"], "left")
+        return visits.join(exclude, ["id", "shelf"], "left")
 
     def _search_first_shelf(self, visits: DataFrame, scanner_for: Callable[[pa.Table], ShelfScanner]) -> DataFrame:
         first_shelf = self._first_shelf

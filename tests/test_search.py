@@ -96,6 +96,22 @@ def test_among_many_equal_vectors_the_smallest_other_ids_win(spark):
     }
 
 
+def test_exclusions_are_read_once_for_all_shelves(spark):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    pairs = small_table(spark, [("u", "i4"), ("u", "i2")], "id string, partner string")
+    index = VectorIndex(vectors_table(spark, {f"i{at}": [at] for at in range(1, 5)}), shelf_vectors=2)
+    found = index.search(vectors_table(spark, {"u": [1]}), 2, pairs.mapInArrow(counted, pairs.schema))
+
+    assert_rows(found.selectExpr("inline(matches)"), [("i3", 3.0), ("i1", 1.0)])
+    assert n_read.value == 2
+
+
 def test_a_zero_vector_has_no_neighbours_and_is_nobodys(spark):
     model = model_of(spark, {}, {"a": [1.0, 0.0], "twin": [2.0, 0.0], "b": [3.0, 4.0], "zero": [0.0, 0.0]})
     neighbours = {row.parent_asin: dict(row.neighbours) for row in similar_items(model).collect()}
