@@ -1,6 +1,6 @@
 """Experiments that vary one choice at a time: how the data is prepared or split, or which model is trained."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from functools import partial
 from typing import NamedTuple
@@ -21,7 +21,7 @@ from starloom.operators.sides import pairs_among
 from starloom.operators.splits import leave_last_out, part, portable_split, random_split, split_by_time
 from starloom.operators.training import TrainingSet, train
 from starloom.operators.tuning import Trial
-from starloom.schema import ITEM, USER
+from starloom.schema import ITEM, PAIR, USER
 from starloom.sources.outputs import small_table
 from starloom.sources.scratch import materialize, scratch_scope, stage
 
@@ -80,16 +80,25 @@ def compare_splits(ratings: DataFrame, settings: Settings) -> DataFrame:
     Returns the figures of :func:`held_out_errors` for each ``split`` of :data:`SPLITS`.
     """
 
-    def judged(name: str, add_split: Callable[[DataFrame], DataFrame]) -> tuple:
-        split = materialize(add_split(ratings))
-        return name, *held_out_errors(part(split, "train"), part(split, "test"), settings)
+    def judged(name: str) -> tuple:
+        training, test = (marked.where(F.col(name) == held_out).select(*PAIR, "rating") for held_out in (False, True))
+        return name, *held_out_errors(training, test, settings)
 
     spark = ratings.sparkSession
     with scratch_scope(spark):
-        rows = side_by_side(spark, [partial(judged, name, add_split) for name, add_split in SPLITS.items()])
+        marked = materialize(_with_every_split(ratings).select(*PAIR, "rating", *SPLITS))
+        rows = side_by_side(spark, [partial(judged, name) for name in SPLITS])
     return small_table(spark, rows, f"split string, {HELD_OUT_ERRORS}")
 
 
+def _with_every_split(ratings: DataFrame) -> DataFrame:
+    """Add, under the name of each of :data:`SPLITS`, whether it holds the rating out."""
+    # Splits read their input twice, so the one that needs a join goes last.
+    for name in sorted(SPLITS, key=lambda name: SPLITS[name] is leave_last_out):
+        ratings = SPLITS[name](ratings).withColumn(name, F.col("split") == "test").drop("split")
+    return ratings
+
+
 def compare_options(ratings: DataFrame, variants: Sequence[TrainingOptions], settings: Settings) -> DataFrame:
     """Each of ``variants`` with the ``n_train``, ``n_test``, ``n_scored`` and ``rmse`` that it gives a stored table."""
 

@@ -4,10 +4,19 @@ import re
 
 import pytest
 
+from starloom.functions.times import MILLIS_PER_DAY
+from starloom.operators.factorization import Settings
 from starloom.operators.search import VectorIndex
+from starloom.operators.splits import part
+from starloom.plans.comparisons import SPLITS, compare_splits, held_out_errors
+from starloom.schema import PAIR
 from starloom.sources import scratch
 from starloom.sources.outputs import small_table
-from tests.support import assert_rows, vectors_table
+from tests.support import assert_rows, ratings_table, vectors_table
+
+TINY = Settings(rank=2, iterations=1)
+STARS = [*PAIR, "rating"]
+REVIEWS = [(f"u{at // 6}", f"i{at % 6}", 1.0 + at % 5, at * 7 % 36 * MILLIS_PER_DAY) for at in range(36)]
 
 
 @pytest.fixture
@@ -24,6 +33,10 @@ def stored(configure, monkeypatch):
     return tables
 
 
+def holding(columns, tables):
+    return [table for table in tables if set(columns) <= set(table.columns)]
+
+
 def shuffles_of(columns, *tables):
     """How many shuffles in the plans of ``tables`` carry all of ``columns``."""
     explain = tables[0].sparkSession._jvm.PythonSQLUtils.explainString
@@ -44,3 +57,13 @@ def test_exclusions_cost_no_further_shuffle_of_vectors(spark, stored, shelf_vect
 
     pairs = small_table(spark, [("u", "i4"), ("u", "i2"), ("absent", "i1")], "id string, partner string")
     assert vector_shuffles(pairs, ["i3", "i1"]) == vector_shuffles(None, ["i4", "i3", "i2"]) > 0
+
+
+def test_all_splits_are_judged_from_one_stored_copy_of_the_ratings(spark, stored):
+    ratings = ratings_table(spark, REVIEWS)
+    compared = compare_splits(ratings, TINY)
+    assert len(holding(STARS, stored)) == 1
+
+    alone = {name: add_split(ratings) for name, add_split in SPLITS.items()}
+    errors = [(name, *held_out_errors(part(rows, "train"), part(rows, "test"), TINY)) for name, rows in alone.items()]
+    assert_rows(compared, errors, tolerance=1e-6)
