@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from datetime import UTC, datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.concurrency import side_by_side
@@ -13,7 +13,7 @@ from starloom.operators.factorization import DEFAULT_SETTINGS, Settings
 from starloom.plans.comparisons import HELD_OUT_ERRORS, held_out_errors
 from starloom.schema import PAIR
 from starloom.sources.outputs import small_table
-from starloom.sources.scratch import materialize, scratch_scope, stage
+from starloom.sources.scratch import Staged, scratch_scope, stage
 
 TEST_YEARS = (2020, 2021, 2022, 2023)
 
@@ -25,19 +25,32 @@ def backtest(reviews: DataFrame, years: Sequence[int] = TEST_YEARS, settings: Se
     influence. Returns ``n_train`` and the figures of :func:`starloom.plans.comparisons.held_out_errors`.
     """
 
-    def replay(usable: DataFrame, year: int) -> tuple:
-        known = stage(latest_per_pair(usable.where(_is_before(year))))
-        training = stage(drop_thin_stored(known.df, known.n_rows))
-        that_year = latest_per_pair(usable.where(~_is_before(year) & _is_before(year + 1)))
-        test = that_year.join(known.df, PAIR, "left_anti")
+    def replay(versions: Staged, year: int) -> tuple:
+        is_replaced = F.coalesce(_is_before(year, "next_timestamp"), F.lit(False))
+        known = versions.df.where(_is_before(year) & ~is_replaced).select(*PAIR, "rating")
+        training = stage(drop_thin_stored(known, versions.n_rows))
+        test = versions.df.where(F.col("is_first") & ~_is_before(year) & _is_before(year + 1)).select(*PAIR, "rating")
         return year, training.n_rows, *held_out_errors(training.df, test, settings)
 
     spark = reviews.sparkSession
     with scratch_scope(spark):
-        usable = materialize(usable_rows(reviews))
-        rows = side_by_side(spark, [partial(replay, usable, year) for year in years])
+        versions = stage(_versions(usable_rows(reviews), sorted({*years, *(year + 1 for year in years)})))
+        rows = side_by_side(spark, [partial(replay, versions, year) for year in years])
     return small_table(spark, rows, f"test_year int, n_train bigint, {HELD_OUT_ERRORS}")
 
 
-def _is_before(year: int) -> Column:
-    return F.col("timestamp") < int(datetime(year, 1, 1, tzinfo=UTC).timestamp()) * 1000
+def _versions(usable: DataFrame, new_years: Sequence[int]) -> DataFrame:
+    """Each pair's latest rating in every period that ends with one of ``new_years``.
+
+    A version has the ``next_timestamp`` of the one that follows it, and says whether it ``is_first``.
+    """
+    period = sum((_is_before(year).cast("int") for year in new_years), F.lit(0))
+    latest = latest_per_pair(usable.withColumn("period", period).where("period > 0"), "period").drop("period")
+    # One row per period, so the windows stay small.
+    in_turn = Window.partitionBy(*PAIR).orderBy("timestamp")
+    is_first = F.row_number().over(in_turn) == 1
+    return latest.withColumns({"next_timestamp": F.lead("timestamp").over(in_turn), "is_first": is_first})
+
+
+def _is_before(year: int, column: str = "timestamp") -> Column:
+    return F.col(column) < int(datetime(year, 1, 1, tzinfo=UTC).timestamp()) * 1000

@@ -1,6 +1,7 @@
 """What the model jobs shuffle and store once their tables are too large for Spark to broadcast."""
 
 import re
+from datetime import UTC, datetime
 
 import pytest
 
@@ -8,6 +9,7 @@ from starloom.functions.times import MILLIS_PER_DAY
 from starloom.operators.factorization import Settings
 from starloom.operators.search import VectorIndex
 from starloom.operators.splits import part
+from starloom.plans.backtest import backtest
 from starloom.plans.comparisons import SPLITS, compare_splits, held_out_errors
 from starloom.schema import PAIR
 from starloom.sources import scratch
@@ -67,3 +69,17 @@ def test_all_splits_are_judged_from_one_stored_copy_of_the_ratings(spark, stored
     alone = {name: add_split(ratings) for name, add_split in SPLITS.items()}
     errors = [(name, *held_out_errors(part(rows, "train"), part(rows, "test"), TINY)) for name, rows in alone.items()]
     assert_rows(compared, errors, tolerance=1e-6)
+
+
+def test_a_backtest_collapses_the_reviews_once_for_all_years(spark, stored):
+    def new_year(year):
+        return int(datetime(year, 1, 1, tzinfo=UTC).timestamp()) * 1000
+
+    early = [(user, item, 3.0, 0) for user, item, *_ in REVIEWS[1:]]
+    edits = [(1.0, new_year(2020)), (5.0, new_year(2021) - 1), (3.0, new_year(2021)), (1.0, new_year(2022))]
+    late = [("u1", "i6", 3.0, new_year(2022)), ("u2", "i6", 3.0, new_year(2023))]
+    reviews = ratings_table(spark, [*early, *(("u0", "i0", *edit) for edit in edits), *late])
+    replayed = backtest(reviews, [2020, 2022], TINY)
+
+    assert_rows(replayed.drop("rmse"), [(2020, 35, 1, 1, 2.0), (2022, 36, 1, 0, None)])
+    assert len(holding(["timestamp"], stored)) == 1
