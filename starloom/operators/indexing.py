@@ -3,6 +3,8 @@
 The maps are ordinary tables. MLlib's ``StringIndexer`` gives the same numbers but holds every id in one process.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,7 +35,7 @@ def index_additions(index: DataFrame, pairs: DataFrame) -> DataFrame:
     return continued.select(*SIDE_ID, (F.zeroifnull("first_free") + F.col("idx")).alias("idx"))
 
 
-def with_index(ratings: DataFrame, index: DataFrame) -> DataFrame:
+def with_index(ratings: DataFrame, index: DataFrame, n_ids: Mapping[str, int] | None = None) -> DataFrame:
     """Add ``user_id_idx`` and ``parent_asin_idx``, skipping rows with an id that ``index`` does not know."""
     numbers = [F.col(f"{side}_idx").alias(f"{key}_idx") for side, key in SIDES.items()]
-    return attach_to_pairs(ratings, index, "idx").select(*ratings.columns, *numbers)
+    return attach_to_pairs(ratings, index, "idx", n_ids=n_ids).select(*ratings.columns, *numbers)

@@ -1,9 +1,11 @@
 """Moving between tables of pairs and tables that list users and items together by ``side`` and ``id``."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.skew import lookup
+from starloom.operators.skew import lookup, lookup_counted
 from starloom.schema import PARTNERS, SIDE_ID, SIDES
 
 
@@ -44,11 +46,16 @@ def stack_sides(users: DataFrame, items: DataFrame) -> DataFrame:
     return users.unionByName(items, allowMissingColumns=True)
 
 
-def attach_to_pairs(pairs: DataFrame, ids: DataFrame, *columns: str, how: str = "inner") -> DataFrame:
-    """Add ``columns`` of each pair's user and item in ``ids``, as ``user_<column>`` and ``item_<column>``."""
+def attach_to_pairs(
+    pairs: DataFrame, ids: DataFrame, *columns: str, how: str = "inner", n_ids: Mapping[str, int] | None = None
+) -> DataFrame:
+    """Add ``columns`` of each pair's user and item in ``ids``, as ``user_<column>`` and ``item_<column>``.
+
+    If the columns are short, ``n_ids`` may give the size of each side, so that a small one needs no shuffle.
+    """
     for side, key in SIDES.items():
         renamed = one_side(ids, side, *columns).toDF(key, *[f"{side}_{column}" for column in columns])
-        pairs = lookup(pairs, renamed, key, how)
+        pairs = lookup_counted(pairs, renamed, key, n_ids[side], how) if n_ids else lookup(pairs, renamed, key, how)
     return pairs
 
 

@@ -7,12 +7,13 @@ from math import ceil
 
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starloom.functions.aggregates import total
 from starloom.operators.factorization import DEFAULT_SETTINGS, VECTORS_SCHEMA, FactorModel, Settings
 from starloom.operators.indexing import number_ids, with_index
-from starloom.operators.sides import rating_counts, stack_sides
-from starloom.schema import SIDE_ID
+from starloom.operators.sides import is_side, rating_counts, stack_sides
+from starloom.schema import SIDE_ID, SIDES
 from starloom.sources.outputs import small_table
 from starloom.sources.scratch import materialize, stage
 
@@ -38,10 +39,12 @@ class TrainingSet:
     """A stored table of ratings, prepared once so that any number of models can be fitted to it."""
 
     def __init__(self, ratings: DataFrame):
-        counts = stage(rating_counts(ratings), n_ends=total("n_ratings"))
+        per_side = {side: F.count_if(is_side(side)) for side in SIDES}
+        counts = stage(rating_counts(ratings), n_ends=total("n_ratings"), **per_side)
         self.n_ratings = counts.figures["n_ends"] // 2
         self._ids = number_ids(counts.df)
-        numbered = with_index(ratings, self._ids).select("user_id_idx", "parent_asin_idx", "rating")
+        n_ids = {side: counts.figures[side] for side in SIDES}
+        numbered = with_index(ratings, self._ids, n_ids).select("user_id_idx", "parent_asin_idx", "rating")
         self._ratings = materialize(numbered.toDF("user", "item", "rating"))
 
     def fit(self, settings: Settings = DEFAULT_SETTINGS) -> FactorModel:

@@ -9,6 +9,7 @@ from starloom.functions.times import MILLIS_PER_DAY
 from starloom.operators.factorization import Settings
 from starloom.operators.search import VectorIndex
 from starloom.operators.splits import part
+from starloom.operators.training import TrainingSet
 from starloom.plans.backtest import backtest
 from starloom.plans.comparisons import SPLITS, compare_splits, held_out_errors
 from starloom.schema import PAIR
@@ -83,3 +84,13 @@ def test_a_backtest_collapses_the_reviews_once_for_all_years(spark, stored):
 
     assert_rows(replayed.drop("rmse"), [(2020, 35, 1, 1, 2.0), (2022, 36, 1, 0, None)])
     assert len(holding(["timestamp"], stored)) == 1
+
+
+@pytest.mark.parametrize(("broadcast_ids", "n_shuffles"), [(3, 0), (2, 1), (1, 2)])
+def test_ratings_are_numbered_without_a_shuffle_for_each_side_with_few_ids(
+    spark, stored, monkeypatch, broadcast_ids, n_shuffles
+):
+    monkeypatch.setattr("starloom.operators.skew.BROADCAST_IDS", broadcast_ids)
+    TrainingSet(ratings_table(spark, [("a", "y", 1.0), ("b", "y", 2.0), ("c", "y", 3.0), ("c", "x", 4.0)]))
+    assert shuffles_of(["rating"], stored[-1]) == n_shuffles
+    assert_rows(stored[-1], [(1, 0, 1.0), (2, 0, 2.0), (0, 0, 3.0), (0, 1, 4.0)])
