@@ -37,7 +37,7 @@ def als_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 def als_test_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions for the held-out ratings whose user and item training saw."""
     training, test = load_train_and_test(spark, data_dir)
-    return train(training).predict(test.drop("timestamp"))
+    return train(training).predict(test)
 
 
 def als_tuning_grid(spark: SparkSession, data_dir: str) -> DataFrame:

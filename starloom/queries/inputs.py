@@ -39,8 +39,8 @@ def load_grown_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_train_and_test(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The two parts of the portable split of the cleaned ratings, as stored tables."""
-    split = materialize(portable_split(clean_ratings(read_table(spark, data_dir, "reviews"))))
+    """The two parts of the portable split of the cleaned ratings, as stored tables without timestamps."""
+    split = materialize(portable_split(clean_ratings(read_table(spark, data_dir, "reviews"))).drop("timestamp"))
     return part(split, "train"), part(split, "test")
 
 

@@ -12,6 +12,7 @@ from starloom.operators.splits import part
 from starloom.operators.training import TrainingSet
 from starloom.plans.backtest import backtest
 from starloom.plans.comparisons import SPLITS, compare_splits, held_out_errors
+from starloom.queries.inputs import load_train_and_test
 from starloom.schema import PAIR
 from starloom.sources import scratch
 from starloom.sources.outputs import small_table
@@ -36,6 +37,14 @@ def stored(configure, monkeypatch):
     return tables
 
 
+@pytest.fixture(scope="module")
+def shop(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("shop")
+    ratings_table(spark, REVIEWS).write.parquet(f"{folder}/reviews.parquet")
+    small_table(spark, [], "parent_asin string, title string").write.parquet(f"{folder}/products.parquet")
+    return str(folder)
+
+
 def holding(columns, tables):
     return [table for table in tables if set(columns) <= set(table.columns)]
 
@@ -94,3 +103,11 @@ def test_ratings_are_numbered_without_a_shuffle_for_each_side_with_few_ids(
     TrainingSet(ratings_table(spark, [("a", "y", 1.0), ("b", "y", 2.0), ("c", "y", 3.0), ("c", "x", 4.0)]))
     assert shuffles_of(["rating"], stored[-1]) == n_shuffles
     assert_rows(stored[-1], [(1, 0, 1.0), (2, 0, 2.0), (0, 0, 3.0), (0, 1, 4.0)])
+
+
+def test_the_split_for_tuning_leaves_timestamps_behind_once_the_latest_rating_is_known(
+    spark, shop, stored, as_if_large
+):
+    training, test = load_train_and_test(spark, shop)
+    assert shuffles_of(["timestamp"], *stored[1:]) == 0
+    assert_rows(training.union(test), [review[:3] for review in REVIEWS])
