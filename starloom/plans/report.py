@@ -26,7 +26,7 @@ def write_chart_tables(reviews: DataFrame, output_dir: str, grid: Sequence[Setti
     stars = range(int(LOWEST_RATING), int(HIGHEST_RATING) + 1)
     n_raw, *per_star = reviews.agg(F.count("*"), *[F.count_if(F.col("rating") == star) for star in stars]).first()
     with scratch_scope(spark):
-        ratings = stage(clean_ratings(reviews))
+        ratings = stage(clean_ratings(reviews).drop("timestamp"))
         errors = tune_on_random_split(ratings.df, grid).table()
 
     def bars(heights: dict) -> DataFrame:

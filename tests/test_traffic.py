@@ -12,6 +12,7 @@ from starloom.operators.splits import part
 from starloom.operators.training import TrainingSet
 from starloom.plans.backtest import backtest
 from starloom.plans.comparisons import SPLITS, compare_splits, held_out_errors
+from starloom.plans.report import write_chart_tables
 from starloom.queries.inputs import load_train_and_test
 from starloom.schema import PAIR
 from starloom.sources import scratch
@@ -111,3 +112,9 @@ def test_the_split_for_tuning_leaves_timestamps_behind_once_the_latest_rating_is
     training, test = load_train_and_test(spark, shop)
     assert shuffles_of(["timestamp"], *stored[1:]) == 0
     assert_rows(training.union(test), [review[:3] for review in REVIEWS])
+
+
+def test_the_report_leaves_timestamps_behind_once_the_latest_rating_is_known(spark, stored, as_if_large, tmp_path):
+    charts = write_chart_tables(ratings_table(spark, REVIEWS * 2), str(tmp_path), [TINY])
+    assert shuffles_of(["timestamp"], *stored[1:]) == 0
+    assert_rows(charts.where("figure = 'data_reduction'").select("label", "value"), [("raw", 72.0), ("cleaned", 36.0)])
