@@ -15,10 +15,10 @@ from starloom.operators.factorization import FactorModel
 from starloom.operators.ranking import top_per_group
 from starloom.operators.search import VectorIndex, search_within
 from starloom.operators.sides import one_side, seen_from, stack_sides
-from starloom.operators.skew import lookup
+from starloom.operators.skew import lookup, lookup_counted, narrowed_to
 from starloom.operators.titles import with_titles
 from starloom.schema import ITEM, PAIR, USER
-from starloom.sources.scratch import materialize
+from starloom.sources.scratch import Staged, materialize, stage
 
 RECOMMENDATIONS = "array<struct<parent_asin:string,score:double>>"
 LISTS_SCHEMA = f"user_id string, features array<float>, recommendations {RECOMMENDATIONS}"
@@ -37,10 +37,17 @@ def top_items(
     """
     vectors = model.side("user")
     if users is not None:
-        vectors = vectors.join(users.select(F.col(USER).alias("id")), "id", "left_semi")
+        known = _known_users(model, users)
+        vectors = lookup_counted(vectors, known.df.toDF("id"), "id", known.n_rows, "left_semi")
+        exclude = None if exclude is None else narrowed_to(exclude, known.df, known.n_rows)
     return top_items_for(vectors, VectorIndex(model.side("item")), n, exclude)
 
 
+def _known_users(model: FactorModel, users: DataFrame) -> Staged:
+    """Those of the distinct ``users`` who have a vector, stored and counted."""
+    return stage(one_side(model.vectors, "user").join(users.select(USER), USER, "left_semi"))
+
+
 def top_items_for(
     user_vectors: DataFrame, items: VectorIndex, n: int = LIST_LENGTH, exclude: DataFrame | None = None
 ) -> DataFrame:

@@ -44,6 +44,11 @@ def rows_with_ids(rows: DataFrame, ids: DataFrame, at_most: int) -> DataFrame:
     return lookup(rows, ids.distinct(), ids.columns, "left_semi")
 
 
+def narrowed_to(rows: DataFrame, ids: DataFrame, at_most: int) -> DataFrame:
+    """:func:`rows_with_ids` if a scan can do it, else all ``rows``. For use ahead of a join that ignores the others."""
+    return rows_with_ids(rows, ids, at_most) if at_most <= BROADCAST_IDS else rows
+
+
 def with_tight_bound(ids: DataFrame, at_most: int) -> tuple[DataFrame, int]:
     """``ids`` and a bound on their number. If ``at_most`` is too loose to allow a broadcast, they are counted."""
     if at_most <= BROADCAST_IDS:

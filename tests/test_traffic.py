@@ -6,7 +6,8 @@ from datetime import UTC, datetime
 import pytest
 
 from starloom.functions.times import MILLIS_PER_DAY
-from starloom.operators.factorization import Settings
+from starloom.operators.factorization import VECTORS_SCHEMA, FactorModel, Settings
+from starloom.operators.recommend import flatten, top_items
 from starloom.operators.search import VectorIndex
 from starloom.operators.splits import part
 from starloom.operators.training import TrainingSet
@@ -46,6 +47,13 @@ def shop(spark, tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def model(spark):
+    users = [("user", name, at, 1, [1.0]) for at, name in enumerate(["asking", "silent"])]
+    items = [("item", f"i{at}", at, 4 - at, [float(at)]) for at in range(1, 4)]
+    return FactorModel(small_table(spark, [*users, *items], VECTORS_SCHEMA), Settings(rank=1))
+
+
 def holding(columns, tables):
     return [table for table in tables if set(columns) <= set(table.columns)]
 
@@ -118,3 +126,20 @@ def test_the_report_leaves_timestamps_behind_once_the_latest_rating_is_known(spa
     charts = write_chart_tables(ratings_table(spark, REVIEWS * 2), str(tmp_path), [TINY])
     assert shuffles_of(["timestamp"], *stored[1:]) == 0
     assert_rows(charts.where("figure = 'data_reduction'").select("label", "value"), [("raw", 72.0), ("cleaned", 36.0)])
+
+
+@pytest.mark.parametrize(("broadcast_ids", "searched"), [(1, ["asking"]), (0, ["asking", "silent"])])
+def test_lists_for_few_users_move_no_ratings_of_the_others(spark, model, monkeypatch, broadcast_ids, searched):
+    excluded, search = [], VectorIndex.search
+
+    def remembered(index, queries, n, exclude):
+        excluded.extend(row.id for row in exclude.collect())
+        return search(index, queries, n, exclude)
+
+    monkeypatch.setattr(VectorIndex, "search", remembered)
+    monkeypatch.setattr("starloom.operators.skew.BROADCAST_IDS", broadcast_ids)
+    users = small_table(spark, [("asking",), ("stranger",), (None,)], "user_id string")
+    lists = top_items(model, 1, users, ratings_table(spark, [("asking", "i3"), ("silent", "i2")]))
+
+    assert sorted(excluded) == searched
+    assert_rows(flatten(lists), [("asking", 1, "i2", 2.0)])
