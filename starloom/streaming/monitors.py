@@ -113,7 +113,8 @@ class ModelErrorStream(StreamJob):
         if not has_model(spark, f"{folder}/model"):
             save_model(load_model(spark, model_path), f"{folder}/model")
         model = load_model(spark, f"{folder}/model")
-        self._vectors, self._settings = IdFolder.copy_of(model.vectors, "id"), model.settings
+        self._vectors = IdFolder(spark, f"{folder}/model", model.vectors.schema, "id").split_if_large()
+        self._settings = model.settings
         columns = "arrival_day date, n_ratings bigint, n_scored bigint, squared_error double"
         self._days = RunningTotals(spark, f"{folder}/days", columns, ["arrival_day"])
 

@@ -1,7 +1,7 @@
 """What the model jobs shuffle and store once their tables are too large for Spark to broadcast."""
 
 import re
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 import pytest
 
@@ -17,7 +17,9 @@ from starloom.plans.report import write_chart_tables
 from starloom.queries.inputs import load_train_and_test
 from starloom.schema import PAIR
 from starloom.sources import scratch
+from starloom.sources.models import load_model, save_model
 from starloom.sources.outputs import small_table
+from starloom.streaming.monitors import ModelErrorStream
 from tests.support import assert_rows, ratings_table, vectors_table
 
 TINY = Settings(rank=2, iterations=1)
@@ -143,3 +145,18 @@ def test_lists_for_few_users_move_no_ratings_of_the_others(spark, model, monkeyp
 
     assert sorted(excluded) == searched
     assert_rows(flatten(lists), [("asking", 1, "i2", 2.0)])
+
+
+@pytest.mark.parametrize("bucket_bytes", [2**20, 2_000], ids=["whole", "in buckets"])
+def test_the_error_monitor_looks_vectors_up_without_another_plain_copy(
+    spark, model, stored, monkeypatch, tmp_path, bucket_bytes
+):
+    monkeypatch.setattr("starloom.sources.buckets.BUCKET_BYTES", bucket_bytes)
+    save_model(model, f"{tmp_path}/saved")
+    job = ModelErrorStream(spark, f"{tmp_path}/job", f"{tmp_path}/saved")
+    assert not holding(["features"], stored)
+
+    arrived = ratings_table(spark, [("asking", "i3", 5.0), ("stranger", "i3", 1.0)])
+    job.absorb(scratch.stage(arrived.selectExpr("date '2024-01-01' AS arrival_day", *STARS)), 0)
+    assert_rows(job.read(), [(date(2024, 1, 1), 2, 1, 2.0)])
+    assert_rows(load_model(spark, f"{tmp_path}/job/model").vectors, model.vectors.collect())
