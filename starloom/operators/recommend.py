@@ -150,6 +150,8 @@ def rank_candidates(model: FactorModel, requests: DataFrame, ratings: DataFrame)
 
     A retried request counts once. A request's window is as small as the one array its candidates came in.
     """
+    asking = _known_users(model, requests.select(USER).distinct())
+    requests, ratings = (narrowed_to(rows, asking.df, asking.n_rows) for rows in (requests, ratings))
     scored = model.predict(request_candidates(requests.distinct())).withColumnRenamed("prediction", "score")
     known = lookup(scored, ratings.select(*PAIR, F.col("rating").alias("known_rating")), PAIR, "left")
     rank = F.row_number().over(Window.partitionBy("request_id").orderBy(F.desc("score"), ITEM))

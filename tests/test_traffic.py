@@ -7,8 +7,9 @@ import pytest
 
 from starloom.functions.times import MILLIS_PER_DAY
 from starloom.operators.factorization import VECTORS_SCHEMA, FactorModel, Settings
-from starloom.operators.recommend import flatten, top_items
+from starloom.operators.recommend import flatten, rank_candidates, top_items
 from starloom.operators.search import VectorIndex
+from starloom.operators.skew import lookup
 from starloom.operators.splits import part
 from starloom.operators.training import TrainingSet
 from starloom.plans.backtest import backtest
@@ -160,3 +161,19 @@ def test_the_error_monitor_looks_vectors_up_without_another_plain_copy(
     job.absorb(scratch.stage(arrived.selectExpr("date '2024-01-01' AS arrival_day", *STARS)), 0)
     assert_rows(job.read(), [(date(2024, 1, 1), 2, 1, 2.0)])
     assert_rows(load_model(spark, f"{tmp_path}/job/model").vectors, model.vectors.collect())
+
+
+def test_candidates_are_joined_only_to_the_ratings_of_those_who_ask(spark, model, monkeypatch):
+    raters = []
+
+    def remembered(rows, table, *arguments):
+        raters.extend(row.user_id for row in table.collect())
+        return lookup(rows, table, *arguments)
+
+    monkeypatch.setattr("starloom.operators.recommend.lookup", remembered)
+    asked = [(1, "asking", ["i1", "i2", "unheard of"])] * 2 + [(2, "stranger", ["i1"]), (3, None, ["i1"])]
+    requests = small_table(spark, asked, "request_id bigint, user_id string, candidates array<string>")
+    ranked = rank_candidates(model, requests, ratings_table(spark, [("asking", "i1", 5.0), ("silent", "i2", 1.0)]))
+
+    assert raters == ["asking"]
+    assert_rows(ranked, [(1, "i2", "asking", None, 2.0, 1), (1, "i1", "asking", 5.0, 1.0, 2)])
