@@ -110,10 +110,11 @@ def unseen_or_popular(model: FactorModel, users: DataFrame, reviews: DataFrame,
     Users the model knows get its predictions ('model'); others get the most rated items, scored by their number of
     ratings ('popular').
     """
-    asking = materialize(users.select(USER).dropna().distinct())
-    seen = materialize(lookup(reviews.select(PAIR).dropna(), asking, USER, "left_semi").distinct())
-    personal = flatten(top_items(model, n, asking, exclude=seen))
-    strangers = asking.join(one_side(model.vectors, "user"), USER, "left_anti")
+    asking = stage(users.select(USER).dropna().distinct())
+    reviewed = lookup_counted(reviews.select(PAIR).dropna(), asking.df, USER, asking.n_rows, "left_semi")
+    seen = materialize(reviewed.distinct())
+    personal = flatten(top_items(model, n, asking.df, exclude=seen))
+    strangers = asking.df.join(one_side(model.vectors, "user"), USER, "left_anti")
     popular = best_unseen(_popularity(model), strangers, seen, n)
     lists = personal.withColumn("source", F.lit("model")).union(popular.withColumn("source", F.lit("popular")))
     return lists.select(USER, "rank", "source", ITEM, "score")

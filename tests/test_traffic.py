@@ -7,7 +7,7 @@ import pytest
 
 from starloom.functions.times import MILLIS_PER_DAY
 from starloom.operators.factorization import VECTORS_SCHEMA, FactorModel, Settings
-from starloom.operators.recommend import flatten, rank_candidates, top_items
+from starloom.operators.recommend import flatten, rank_candidates, top_items, unseen_or_popular
 from starloom.operators.search import VectorIndex
 from starloom.operators.skew import lookup
 from starloom.operators.splits import part
@@ -177,3 +177,12 @@ def test_candidates_are_joined_only_to_the_ratings_of_those_who_ask(spark, model
 
     assert raters == ["asking"]
     assert_rows(ranked, [(1, "i2", "asking", None, 2.0, 1), (1, "i1", "asking", 5.0, 1.0, 2)])
+
+
+def test_reviews_of_those_who_do_not_ask_are_dropped_in_the_scan(spark, model, stored):
+    users = small_table(spark, [("asking",), ("stranger",), ("stranger",), (None,)], "user_id string")
+    reviews = ratings_table(spark, [("asking", "i3"), ("asking", "i3"), ("stranger", "i1"), ("silent", "i2")])
+    lists = unseen_or_popular(model, users, reviews, 1)
+
+    assert shuffles_of(PAIR, holding(PAIR, stored)[0]) == 1
+    assert_rows(lists, [("asking", 1, "model", "i2", 2.0), ("stranger", 1, "popular", "i2", 2.0)])
