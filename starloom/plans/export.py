@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from starloom.defaults import LIST_LENGTH
 from starloom.operators.recommend import flatten, readable, top_items
 from starloom.operators.sides import one_side
-from starloom.schema import PAIR, USER
+from starloom.operators.skew import rows_with_ids
+from starloom.schema import ITEM, PAIR, USER
 from starloom.sources.models import load_model
 from starloom.sources.outputs import read_csv, write_csv
 from starloom.sources.scratch import materialize, stage
@@ -50,6 +51,10 @@ def export_from_saved_model(
 
 def _write_titled(lists: DataFrame, products: DataFrame, output: str) -> DataFrame:
     # A sort reads its input twice, the first time to choose its ranges, and would otherwise search twice.
-    titled = materialize(readable(lists, products))
+    lists = materialize(lists)
+    # Lists tend to share few items. Stored on their own, those products are seen to be small enough to broadcast.
+    listed = stage(lists.select(ITEM).distinct())
+    named = materialize(rows_with_ids(products.select(ITEM, "title"), listed.df, listed.n_rows))
+    titled = readable(lists, named)
     write_csv(titled, output, order=[USER, "rank"])
     return titled

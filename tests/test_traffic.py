@@ -14,12 +14,13 @@ from starloom.operators.splits import part
 from starloom.operators.training import TrainingSet
 from starloom.plans.backtest import backtest
 from starloom.plans.comparisons import SPLITS, compare_splits, held_out_errors
+from starloom.plans.export import export_lists
 from starloom.plans.report import write_chart_tables
 from starloom.queries.inputs import load_train_and_test
 from starloom.schema import PAIR
 from starloom.sources import scratch
 from starloom.sources.models import load_model, save_model
-from starloom.sources.outputs import small_table
+from starloom.sources.outputs import small_table, write_csv
 from starloom.streaming.monitors import ModelErrorStream
 from tests.support import assert_rows, ratings_table, vectors_table
 
@@ -186,3 +187,21 @@ def test_reviews_of_those_who_do_not_ask_are_dropped_in_the_scan(spark, model, s
 
     assert shuffles_of(PAIR, holding(PAIR, stored)[0]) == 1
     assert_rows(lists, [("asking", 1, "model", "i2", 2.0), ("stranger", 1, "popular", "i2", 2.0)])
+
+
+def test_lists_get_their_titles_without_a_shuffle_however_large_the_catalog(
+    spark, stored, configure, monkeypatch, tmp_path
+):
+    def remembered(table, *arguments, **options):
+        stored.append(table)
+        write_csv(table, *arguments, **options)
+
+    monkeypatch.setattr("starloom.plans.export.write_csv", remembered)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "64k"})
+    products = spark.range(50_000).selectExpr("concat('i', id div 2) AS parent_asin", "concat('title ', id) AS title")
+    rows = [("u", 1, "i1", 4.5678), ("u", 2, "unheard of", 3.0)]
+    lists = small_table(spark, rows, "user_id string, rank int, parent_asin string, score double")
+    exported = export_lists(lists, products, str(tmp_path))
+
+    assert shuffles_of(["score"], *stored) == 0
+    assert_rows(exported, [("u", 1, "i1", "title 2", 4.568), ("u", 2, "unheard of", None, 3.0)])
