@@ -78,10 +78,12 @@ class VectorIndex:
             return found
 
         found = materialize(found.withColumn("reach", norm("features") * max_cosine * ROUNDING_SLACK))
-        onward = self._promising_visits(found, n, decimals)
-        lists = found.select("id", "matches").union(self._search_later_shelves(onward, exclude, scanner_for))
-        merged = found.select("id", "features").join(_best_of(lists, n), "id", "left")
-        return merged.withColumn("matches", F.coalesce("matches", F.array()))
+        routed = self._with_promising_shelves(found, n, decimals)
+        settled, unsettled = routed.where(F.size("shelves") == 0), routed.where(F.size("shelves") > 0)
+        onward = routed.select("id", F.explode("shelves").alias("shelf"), "features", "to_beat")
+        lists = unsettled.select("id", "matches").union(self._search_later_shelves(onward, exclude, scanner_for))
+        merged = unsettled.select("id", "features").join(_best_of(lists, n), "id", "left")
+        return merged.withColumn("matches", F.coalesce("matches", F.array())).union(settled.select(merged.columns))
 
     def release(self) -> None:
         """Free the broadcast shelf, once no search result is needed any more."""
@@ -117,15 +119,14 @@ class VectorIndex:
             visits = visits.join(exclude.where("shelf = 0").select(route, "id", "excluded"), keys, "left")
         return visits.drop("route").mapInArrow(match, self._with_matches(queries))
 
-    def _promising_visits(self, found: DataFrame, n: int, decimals: int | None) -> DataFrame:
-        """Each query with every later ``shelf`` within its ``reach``, and the score ``to_beat`` from the first."""
+    def _with_promising_shelves(self, found: DataFrame, n: int, decimals: int | None) -> DataFrame:
+        """Add the later ``shelves`` within each query's ``reach``, and the score ``to_beat`` from the first."""
         longest = self._shelved.where("shelf > 0").groupBy("shelf").agg(F.max("length").alias("length"))
         shelves = longest.agg(F.collect_list(F.struct("shelf", "length"))).scalar()
         to_beat = F.coalesce(F.get("matches", n - 1)["score"], F.lit(float("-inf")))
         margin = 0.0 if decimals is None else 10.0**-decimals
         promising = F.filter("shelves", lambda shelf: F.col("reach") * shelf["length"] + margin >= to_beat)
-        routed = found.withColumn("shelves", shelves).withColumn("shelves", promising["shelf"])
-        return routed.select("id", F.explode("shelves").alias("shelf"), "features", to_beat.alias("to_beat"))
+        return found.withColumn("shelves", shelves).withColumns({"shelves": promising["shelf"], "to_beat": to_beat})
 
     def _search_later_shelves(
         self, visits: DataFrame, exclude: DataFrame | None, scanner_for: Callable[[pa.Table], ShelfScanner]

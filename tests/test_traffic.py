@@ -7,6 +7,7 @@ import pytest
 
 from starloom.functions.times import MILLIS_PER_DAY
 from starloom.operators.factorization import VECTORS_SCHEMA, FactorModel, Settings
+from starloom.operators.ranking import top_per_group
 from starloom.operators.recommend import flatten, rank_candidates, top_items, unseen_or_popular
 from starloom.operators.search import VectorIndex
 from starloom.operators.skew import lookup
@@ -205,3 +206,19 @@ def test_lists_get_their_titles_without_a_shuffle_however_large_the_catalog(
 
     assert shuffles_of(["score"], *stored) == 0
     assert_rows(exported, [("u", 1, "i1", "title 2", 4.568), ("u", 2, "unheard of", None, 3.0)])
+
+
+def test_lists_that_no_later_shelf_can_improve_are_not_merged(spark, monkeypatch):
+    merged = set()
+
+    def remembered(matches, *arguments):
+        merged.update(row.id for row in matches.collect())
+        return top_per_group(matches, *arguments)
+
+    monkeypatch.setattr("starloom.operators.search.top_per_group", remembered)
+    index = VectorIndex(vectors_table(spark, {"long": [9, 0], "short": [0, 2]}), shelf_vectors=1)
+    found = index.search(vectors_table(spark, {"settled": [1, 0], "unsettled": [0, 1]}), 1)
+
+    assert merged == {"unsettled"}
+    expected = [("settled", [1.0, 0.0], "long", 9.0), ("unsettled", [0.0, 1.0], "short", 2.0)]
+    assert_rows(found.selectExpr("id", "features", "inline(matches)"), expected)
