@@ -49,10 +49,14 @@ class VectorIndex:
         n_later_shelves = (size - 1) // shelf_size
         self._queries_per_task = max(queries_per_task, min(queries_per_task * n_later_shelves, shelf_size))
         self._id_type = catalog.schema["id"].dataType
-        self._shelved = catalog.withColumn("shelf", F.lit(0))
+        self._shelved = self._places = catalog.withColumn("shelf", F.lit(0))
         if self._has_more_shelves:
-            ordered = with_position(catalog.withColumn("length", norm("features")), [F.desc("length"), "id"])
-            self._shelved = ordered.withColumn("shelf", F.expr(f"int(position div {shelf_size})"))
+            # Only ids and lengths are sorted. A vector finds its shelf by comparing itself with the first of each.
+            measured = catalog.withColumn("length", norm("features"))
+            ordered = with_position(measured.drop("features"), [F.desc("length"), "id"])
+            self._places = ordered.withColumn("shelf", F.expr(f"int(position div {shelf_size})"))
+            self._heads = materialize(self._places.where(f"shelf > 0 AND position % {shelf_size} = 0"))
+            self._shelved = _with_shelf(measured, self._heads)
         first_shelf = self._shelved.where("shelf = 0").select("id", "features")
         self._first_shelf = catalog.sparkSession.sparkContext.broadcast(first_shelf.toArrow())
 
@@ -91,7 +95,7 @@ class VectorIndex:
 
     def _per_shelf(self, exclude: DataFrame) -> DataFrame:
         """The ids ``excluded`` per query and ``shelf``, of which there are no more than the shelf holds."""
-        shelves = self._shelved.select(F.col("id").alias("partner"), "shelf")
+        shelves = self._places.select(F.col("id").alias("partner"), "shelf")
         shelved = lookup_counted(exclude, shelves, "partner", self._size)
         grouped = shelved.groupBy("id", "shelf").agg(F.collect_set("partner").alias("excluded"))
         return materialize(grouped) if self._has_more_shelves else grouped
@@ -121,8 +125,7 @@ class VectorIndex:
 
     def _with_promising_shelves(self, found: DataFrame, n: int, decimals: int | None) -> DataFrame:
         """Add the later ``shelves`` within each query's ``reach``, and the score ``to_beat`` from the first."""
-        longest = self._shelved.where("shelf > 0").groupBy("shelf").agg(F.max("length").alias("length"))
-        shelves = longest.agg(F.collect_list(F.struct("shelf", "length"))).scalar()
+        shelves = self._heads.agg(F.collect_list(F.struct("shelf", "length"))).scalar()
         to_beat = F.coalesce(F.get("matches", n - 1)["score"], F.lit(float("-inf")))
         margin = 0.0 if decimals is None else 10.0**-decimals
         promising = F.filter("shelves", lambda shelf: F.col("reach") * shelf["length"] + margin >= to_beat)
@@ -174,6 +177,15 @@ def search_within(vectors: DataFrame, n: int, decimals: int | None = None) -> Da
     return found.select("id", F.slice(others, 1, n).alias("matches"))
 
 
+def _with_shelf(measured: DataFrame, heads: DataFrame) -> DataFrame:
+    """Add each vector's ``shelf``: how many of the later shelves' ``heads`` do not come after it."""
+    place = F.struct((-F.col("length")).alias("shortness"), "id")
+    # Inside the lambda, the length would be worked out anew for each head.
+    passed = F.zip_with("heads", F.array_repeat(place, F.size("heads")), lambda head, own: head <= own)
+    compared = measured.withColumn("heads", heads.agg(F.collect_list(place)).scalar())
+    return compared.select("id", "features", F.size(F.array_remove(passed, False)).alias("shelf"))
+
+
 def _best_of(lists: DataFrame, n: int) -> DataFrame:
     """Merge the ``matches`` that each ``id`` found on different shelves."""
     matches = lists.select("id", F.explode("matches").alias("match"))

@@ -222,3 +222,12 @@ def test_lists_that_no_later_shelf_can_improve_are_not_merged(spark, monkeypatch
     assert merged == {"unsettled"}
     expected = [("settled", [1.0, 0.0], "long", 9.0), ("unsettled", [0.0, 1.0], "short", 2.0)]
     assert_rows(found.selectExpr("id", "features", "inline(matches)"), expected)
+
+
+def test_a_catalog_is_shelved_without_moving_its_vectors(spark, stored):
+    catalog = {"e": [3], "a": [2], "b": [-2], "c": [2], "d": [1], "f": [0], "g": [0]}
+    index = VectorIndex(vectors_table(spark, catalog), shelf_vectors=2)
+
+    assert not holding(["features"], stored)
+    assert shuffles_of(["features"], *stored) == 0
+    assert_rows(index._shelved.select("id", "shelf"), [(name, at // 2) for at, name in enumerate(catalog)])
