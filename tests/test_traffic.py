@@ -17,6 +17,7 @@ from starloom.plans.backtest import backtest
 from starloom.plans.comparisons import SPLITS, compare_splits, held_out_errors
 from starloom.plans.export import export_lists
 from starloom.plans.report import write_chart_tables
+from starloom.queries.factor_model import als_popularity_bias
 from starloom.queries.inputs import load_train_and_test
 from starloom.schema import PAIR
 from starloom.sources import scratch
@@ -231,3 +232,9 @@ def test_a_catalog_is_shelved_without_moving_its_vectors(spark, stored):
     assert not holding(["features"], stored)
     assert shuffles_of(["features"], *stored) == 0
     assert_rows(index._shelved.select("id", "shelf"), [(name, at // 2) for at, name in enumerate(catalog)])
+
+
+def test_a_model_of_all_ratings_leaves_timestamps_behind_once_the_latest_is_known(spark, shop, stored, as_if_large):
+    exposure = als_popularity_bias(spark, shop)
+    assert shuffles_of(["timestamp"], exposure, *stored[1:]) == 0
+    assert_rows(exposure, [(f"i{at}", None, 6, 6, 1.0) for at in range(6)])
